@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, and the models fitted on them."""
+"""Transformations from DataFrames to DataFrames."""

@@ -70,9 +70,14 @@ def fill_missing_numbers(campaigns: DataFrame) -> DataFrame:
     return campaigns.fillna(MISSING_NUMBER, list(NUMERIC_FEATURES))
 
 
+def read_numbers(raw: DataFrame) -> DataFrame:
+    """Type the numbers and derive the durations: all that the ``rules`` need."""
+    return _evaluate_once(derive_durations(type_numbers(raw)), _RULE_INPUTS)
+
+
 def prepare(raw: DataFrame) -> DataFrame:
     """Give every raw row the cleaned layout, dropping none. Unknown columns pass through."""
-    typed = _evaluate_once(derive_durations(drop_unusable(type_numbers(raw))), _RULE_INPUTS)
+    typed = drop_unusable(read_numbers(raw))
     prepared = merge_text(repair_codes(typed))
     kept = [name for name in raw.columns if name in typed.columns]
     derived = [name for name in typed.columns if name not in kept]
@@ -105,7 +110,6 @@ def add_rejection_reason(raw: DataFrame) -> DataFrame:
     """Add ``reason`` to the unchanged raw rows: why ``clean`` drops the row, or null."""
     inputs = {*TIME_FIELDS, *INTEGER_FIELDS}
     originals = raw.withColumns({f"_raw_{name}": F.col(name) for name in sorted(inputs)})
-    typed = _evaluate_once(derive_durations(type_numbers(originals)), _RULE_INPUTS)
     fails = {name: ~rule.eqNullSafe(True) for name, rule in rules().items()}
     reason = (
         F.when(F.col("days_campaign").isNull() | F.col("hours_prepa").isNull(), "bad_time")
@@ -113,8 +117,10 @@ def add_rejection_reason(raw: DataFrame) -> DataFrame:
         .when(fails["goal"], "bad_goal")
         .when(fails["status"], "bad_status")
     )
-    restored = (F.col(f"_raw_{name}").alias(name) if name in inputs else name for name in raw.columns)
-    return typed.select(*restored, reason.alias("reason"))
+    restored = (
+        F.col(f"_raw_{name}").alias(name) if name in inputs else name for name in raw.columns
+    )
+    return read_numbers(originals).select(*restored, reason.alias("reason"))
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -122,25 +128,6 @@ def rejected(raw: DataFrame) -> DataFrame:
     return add_rejection_reason(raw).where(F.col("reason").isNotNull())
 
 
-def funnel(raw: DataFrame) -> DataFrame:
-    """Count, in one pass, the rows that reach, pass and fail each rule."""
-    names = list(rules())
-    survivors = (F.count_if(passes(*names[: stage + 1])) for stage in range(len(names)))
-    stage, left = F.col("pos"), F.col("left")
-    return (
-        prepare(raw)
-        .agg(F.array(F.count("*"), *survivors).alias("left"))
-        .select("left", F.posexplode(F.lit(names)))
-        .select(
-            (stage + 1).alias("stage_no"),
-            F.col("col").alias("stage"),
-            left[stage].alias("n_in"),
-            left[stage + 1].alias("n_kept"),
-            (left[stage] - left[stage + 1]).alias("n_dropped"),
-        )
-    )
-
-
 def _evaluate_once(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Pass computed columns through a one-row generator, which filters cannot be pushed below.
 

@@ -53,13 +53,14 @@ def rank_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
             {"_slice": F.spark_partition_id(), rank: F.monotonically_increasing_id()}
         )
     )
+    if numbered.rdd.getNumPartitions() <= 1:
+        return numbered.withColumn(rank, F.col(rank) + 1).drop("_slice")
     slices = sorted(numbered.groupBy("_slice").agg(F.count("*"), F.min(rank)).collect())
     first_ranks = accumulate((size for _, size, _ in slices), initial=1)
     shifts = small_table(
         rows.sparkSession,
         "_slice int, _shift bigint",
-        _slice=[number for number, _, _ in slices],
-        _shift=[first - first_id for (_, _, first_id), first in zip(slices, first_ranks)],
+        [(number, first - first_id) for (number, _, first_id), first in zip(slices, first_ranks)],
     )
     return (
         numbered.join(F.broadcast(shifts), "_slice")

@@ -1,10 +1,12 @@
 """Token lists and the two filters on them: stop words and once-only terms (hapaxes)."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.functions.text import TOKEN_PATTERN, drop_positions, tokenize
 from pledgecast.operators.lookup import LookupTable, broadcast_budget, row_bytes
+from pledgecast.sources.tables import small_table
 
 # A stop list up to this size is written into the query itself.
 _MAX_INLINE_BYTES = 256 << 10
@@ -21,6 +23,11 @@ def stop_terms(stop_words: DataFrame, language: str = "english") -> DataFrame:
     return listed.select(F.lower("word").alias("term")).distinct()
 
 
+def default_stop_terms(spark: SparkSession, language: str = "english") -> DataFrame:
+    """The stop list that ships with Spark for a language, as ``term``."""
+    return small_table(spark, "term string", zip(StopWordsRemover.loadDefaultStopWords(language)))
+
+
 def hapax_terms(documents: DataFrame, key: str) -> DataFrame:
     """Each ``term`` that occurs once in all documents, with its document and ``position``."""
     return (

@@ -32,20 +32,25 @@ def term_statistics(
 ) -> DataFrame:
     """Each ``term`` with its occurrences ``tf`` and its number of documents ``df``.
 
-    Terms below either minimum are left out, as are those listed in ``excluded``.
+    Terms below either minimum are left out, as are those listed in ``excluded``. A document lists
+    its tokens and then its distinct tokens, so one plain aggregation gives both numbers.
     """
+    listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term")
+    is_occurrence = F.col("position") < F.col("n_tokens")
     statistics = (
-        term_counts(documents)
+        documents.select(tokenize(F.col("text")).alias("tokens"))
+        .withColumn("n_tokens", F.size("tokens"))
+        .select("n_tokens", listed)
         .groupBy("term")
-        .agg(F.sum("count").alias("tf"), F.count("*").alias("df"))
+        .agg(F.count_if(is_occurrence).alias("tf"), F.count_if(~is_occurrence).alias("df"))
         .where((F.col("tf") >= min_tf) & (F.col("df") >= min_df))
     )
-    return statistics if excluded is None else without_terms(statistics, excluded)
+    return without_terms(statistics, excluded)
 
 
-def without_terms(statistics: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Leave out the statistics of the ``excluded`` terms."""
-    return statistics.join(excluded, "term", "left_anti")
+def without_terms(statistics: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Leave out the statistics of the ``excluded`` terms, if any."""
+    return statistics if excluded is None else statistics.join(excluded, "term", "left_anti")
 
 
 def most_frequent_terms(statistics: DataFrame, max_terms: int | None = MAX_TERMS) -> LookupTable:

@@ -10,10 +10,16 @@ REPORT_WORDS = 20
 PREVIEW_LINES = 5
 
 
-def explode_words(lines: DataFrame, *keys: str, fold_case: bool = False) -> DataFrame:
-    """One row per ``word`` occurrence, beside the line's ``keys``."""
+def explode_words(
+    lines: DataFrame, *keys: str, fold_case: bool = False, keep_wordless: bool = False
+) -> DataFrame:
+    """One row per ``word`` occurrence, beside the line's ``keys``.
+
+    With ``keep_wordless``, a line without words gives one row with a null word.
+    """
     line = F.lower("line") if fold_case else F.col("line")
-    return lines.select(*keys, F.explode(split_words(line)).alias("word"))
+    explode = F.explode_outer if keep_wordless else F.explode
+    return lines.select(*keys, explode(split_words(line)).alias("word"))
 
 
 def count_words(lines: DataFrame, *keys: str, fold_case: bool = False) -> DataFrame:

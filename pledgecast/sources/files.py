@@ -1,13 +1,10 @@
 """Text, CSV and Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pledgecast.sources.versions import live_versions
-
-# Spark puts the id of the write into the name of every part file.
-_WRITE_ID = r"-\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+from pledgecast.sources.versions import current_paths
 
 # Standard CSV quoting, without the trimming that Spark's writer does by default.
 _LOSSLESS_CSV = {
@@ -27,23 +24,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 text files as one ``line`` per row, blank lines included."""
-    return spread(spark.read.text(path).select(F.col("value").alias("line")))
+def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+    """Read UTF-8 text files as one ``line`` per row, blank lines included, and maybe its ``file``."""
+    origin = [F.col("_metadata.file_path").alias("file")] if with_file else []
+    return spread(spark.read.text(path).select(*origin, F.col("value").alias("line")))
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read every ``*.parquet`` file of a folder or glob; of a versioned folder, the live ones."""
+    return spark.read.parquet(*current_paths(spark, path), pathGlobFilter="*.parquet")
 
 
-def read_parquet(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
-    """Read every ``*.parquet`` file of a folder or glob; of a versioned folder, the current ones.
+def stored_position() -> Column:
+    """Where a row of a freshly read Parquet table lies: its file and its place in it.
 
-    ``position`` names an extra column for a hash of where each row is stored. It tells equal rows
-    apart without a shuffle and is the same on every read.
+    It tells equal rows apart without a shuffle, and is the same on every read.
     """
-    paths = [version.path for version in live_versions(spark, path)] or [path]
-    rows = spark.read.parquet(*paths, pathGlobFilter="*.parquet")
-    if position is None:
-        return rows
-    part = F.regexp_replace("_metadata.file_name", _WRITE_ID, "")
-    return rows.withColumn(position, F.xxhash64(part, "_metadata.row_index"))
+    return F.struct("_metadata.file_path", "_metadata.row_index")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

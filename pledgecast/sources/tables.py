@@ -1,9 +1,11 @@
 """The named Parquet tables of a data folder, and small tables built in memory."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pledgecast.schemas import TABLE_SCHEMAS
 from pledgecast.sources.files import spread
@@ -24,6 +26,8 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def small_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
-    """Turn bounded lists into a frame. Going through Arrow keeps Python workers out of the plan."""
-    return spark.createDataFrame(pa.table(columns), schema)
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Turn a bounded list into a frame. Going through Arrow keeps Python workers out of the plan."""
+    layout = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(layout)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(layout)), layout)

@@ -43,6 +43,11 @@ def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     return list(reversed(live.values()))
 
 
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """What to read for ``path``: its live versions, or the path itself if it has none."""
+    return [version.path for version in live_versions(spark, path)] or [path]
+
+
 def replacement_path(spark: SparkSession, folder: str) -> str:
     """Name the subfolder for a full version that will replace the folder's current content."""
     return _new_path(folder, _next_number(live_versions(spark, folder)), FULL)
