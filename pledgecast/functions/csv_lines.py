@@ -14,6 +14,9 @@ HEADER_START = f"{CAMPAIGN_FIELDS[0]},"
 # Spark's parser fails the whole job on a line with more fields than this (20,480 by default).
 MAX_FIELDS = 1 << 20
 
+# from_csv stops at this character, so it is swapped for one that no line can hold.
+_RECORD_END, _STAND_IN = "\uffff", "\r"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -72,10 +75,16 @@ def count_fields(line: Column, dialect: Dialect) -> Column:
 
 
 def split_fields(line: Column, dialect: Dialect) -> Column:
-    """A struct of the campaign fields, by position. Missing ones are null."""
-    return F.from_csv(line, F.lit(EXPORT_SCHEMA), dialect.reader_options)
+    """A struct of the campaign fields, by position, for ``restore_field``. Missing ones are null."""
+    whole = F.replace(line, F.lit(_RECORD_END), F.lit(_STAND_IN))
+    return F.from_csv(whole, F.lit(EXPORT_SCHEMA), dialect.reader_options)
+
+
+def restore_field(field: Column) -> Column:
+    """Put back the one character that ``split_fields`` had to hide from Spark's parser."""
+    return F.replace(field, F.lit(_STAND_IN), F.lit(_RECORD_END))
 
 
 def scrub_quote_runs(line: Column) -> Column:
     """Turn each run of two or more double quotes, left by repeated re-exports, into one space."""
-    return F.regexp_replace(line, '"{2,}', " ")
+    return F.when(line.contains('""'), F.regexp_replace(line, '""+', " ")).otherwise(line)

@@ -1,6 +1,7 @@
 """Splitting text into words and tokens, and work on one document's token list."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,29 +24,18 @@ def tokenize(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
-def count_tokens(tokens: Column) -> Column:
-    """Turn a token list into one ``(term, count)`` per distinct token.
+def mentions_any(text: Column, terms: Sequence[str]) -> Column:
+    """Whether one of a few ``terms`` is among the text's tokens. Stops reading at the first."""
+    if not terms:
+        return F.lit(False)
+    choices = "|".join(map(re.escape, terms))
+    return F.lower(text).rlike(rf"(?<!\w)(?:{choices})(?!\w)").eqNullSafe(True)
 
-    Sorting the list and measuring its runs counts inside the row, which saves the shuffle of every
-    token that grouping by document and term would cost.
-    """
-
-    def measure_runs(ordered: Column) -> Column:
-        run_ends = F.array_compact(
-            F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i))
-        )
-        return _bind(
-            run_ends,
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.get(ordered, end).alias("term"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("long").alias("count"),
-                ),
-            ),
-        )
 
-    return _bind(F.sort_array(tokens), measure_runs)
+def run_ends(ordered: Column) -> Column:
+    """For each run of equal items in a sorted list, the number of items up to the run's end."""
+    lengths = F.sequence(F.lit(1), F.size(ordered))
+    return F.filter(lengths, lambda end: ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end)))
 
 
 def drop_positions(tokens: Column, positions: Column) -> Column:
@@ -55,8 +45,3 @@ def drop_positions(tokens: Column, positions: Column) -> Column:
     return F.flatten(
         F.zip_with(starts, ends, lambda start, end: F.slice(tokens, start + 2, end - start - 1))
     )
-
-
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; inside a lambda it would run again per element."""
-    return F.transform(F.array(value), body)[0]

@@ -20,6 +20,7 @@ JOBS = {
     "train-stop-words": training.train_without_stop_words,
     "featurize": scoring.featurize_campaigns,
     "score": scoring.score_campaigns,
+    "export-pipeline": scoring.export_pipeline,
     "evaluate": scoring.evaluate_scores,
     "stream-word-count": streams.count_words,
     "stream-clean": streams.clean_exports,

@@ -79,7 +79,7 @@ def upsert_records(spark: SparkSession, records: str, table: str) -> Report:
 
 def _profile(raw: DataFrame) -> Report:
     """Parse the exports once for all reports, keeping only the short fields that they read."""
-    with scratch_table(raw.select(*quality.PROFILED_FIELDS)) as fields:
+    with scratch_table(cleaning.read_numbers(raw).select(*quality.PROFILED_FIELDS)) as fields:
 
         def fetch(profile: Callable[[DataFrame], DataFrame]) -> list:
             return table_rows(profile(fields))

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from pledgecast.jobs.reports import Report
+from pledgecast.modeling.pipeline import as_pipeline
 from pledgecast.modeling.storage import load_classifier
 from pledgecast.operators import evaluation
 from pledgecast.sources.files import read_parquet, spread
@@ -28,6 +29,12 @@ def featurize_campaigns(
     return {"output": replace_parquet(vectors, output)}
 
 
+def export_pipeline(spark: SparkSession, model: str, output: str) -> Report:
+    """Save a model as a plain MLlib pipeline in a new folder, for use without this library."""
+    as_pipeline(load_classifier(spark, model)).save(output)
+    return {"output": output}
+
+
 def evaluate_scores(spark: SparkSession, log: str, output: str) -> Report:
     """Store each logged model's F1 scores beside the threshold that would have served it best."""
     scores = evaluation.usable_scores(read_parquet(spark, log))

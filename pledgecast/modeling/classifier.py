@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from pledgecast.concurrency import run_concurrently
 from pledgecast.modeling.features import ALL_COMMON_TERMS, FeatureSpace, TermRule, fit_features
-from pledgecast.modeling.regression import TrainingSet, add_scores, require_both_outcomes
+from pledgecast.modeling.regression import (
+    Trainer,
+    add_scores,
+    labelled_vectors,
+    require_both_outcomes,
+)
 from pledgecast.sources.tables import small_table
+from pledgecast.workspace import scratch_table
 
 DEFAULT_REG_PARAM = 0.01
 SCORE_COLUMNS = ("margin", "probability", "prediction")
@@ -62,9 +68,10 @@ def fit_classifiers(
     space, _ = run_concurrently(
         spark, [partial(fit_features, campaigns, rule), partial(require_both_outcomes, campaigns)]
     )
-    training = TrainingSet.build(campaigns, space, len(reg_params))
-    fits = [partial(training.fit, reg_param) for reg_param in reg_params]
-    return [
-        Classifier(space, regression, regression.summary.objectiveHistory[-1])
-        for regression in run_concurrently(spark, fits, training.concurrent_fits)
-    ]
+    with scratch_table(labelled_vectors(campaigns, space)) as vectors:
+        trainer = Trainer(vectors, space, len(reg_params))
+        fits = [partial(trainer.fit, reg_param) for reg_param in reg_params]
+        return [
+            Classifier(space, regression, regression.summary.objectiveHistory[-1])
+            for regression in run_concurrently(spark, fits, trainer.concurrent_fits)
+        ]

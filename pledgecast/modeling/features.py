@@ -5,17 +5,18 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.concurrency import run_concurrently
-from pledgecast.functions.text import tokenize
 from pledgecast.operators import vocabulary
 from pledgecast.operators.categories import apply_codes, fit_codes
 from pledgecast.operators.cleaning import NUMERIC_FEATURES, fill_missing_numbers
 from pledgecast.operators.lookup import LookupTable
+from pledgecast.operators.tokens import add_tokens
 from pledgecast.sources.tables import small_table
 from pledgecast.workspace import materialize
 
@@ -63,16 +64,26 @@ class FeatureSpace:
         """How many values the vectors of the fitted campaigns hold together."""
         return sum(self.terms.values()) + len(PLAIN_FEATURES) * self.n_campaigns
 
+    @cached_property
+    def stages(self) -> list[Transformer]:
+        """The MLlib stages from ``tokens`` and the ``PLAIN_FEATURES`` to ``features``."""
+        if not self.terms:
+            return [VectorAssembler(inputCols=PLAIN_FEATURES, outputCol="features")]
+        df = np.fromiter(self.terms.values(), float)
+        idf = Vectors.dense(np.log((self.n_campaigns + 1) / (df + 1)))
+        return [
+            CountVectorizerModel.from_vocabulary(list(self.terms), "tokens", "term_counts"),
+            ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="tfidf"),
+            VectorAssembler(inputCols=["tfidf", *PLAIN_FEATURES], outputCol="features"),
+        ]
+
     def transform(self, campaigns: DataFrame) -> DataFrame:
-        """Add the vector ``features`` and its parts, without a shuffle.
+        """Add the vector ``features`` and its parts.
 
         Unknown terms are ignored, missing numbers become -1 and unknown categories share one code.
         """
-        rows = index_categories(fill_missing_numbers(campaigns), self.codes)
-        parts = list(PLAIN_FEATURES)
-        if self.terms:
-            rows, parts = self._add_tfidf(rows), ["tfidf", *parts]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        parts = add_tokens(index_categories(fill_missing_numbers(campaigns), self.codes))
+        return PipelineModel(self.stages).transform(parts)
 
     def list_features(self, campaigns: DataFrame, key: str) -> DataFrame:
         """Each campaign's vector as rows of ``feature`` and ``value``, without the absent terms."""
@@ -80,35 +91,21 @@ class FeatureSpace:
         listed = F.lit(list(range(len(self.terms), len(names))))
         if self.terms:
             listed = F.concat(F.unwrap_udt("tfidf")["indices"], listed)
-        # A sparse vector lacks the zeros that must be listed; a dense one has the absent terms too.
-        vector = F.unwrap_udt("features")
-        stored = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(len(names) - 1)))
-        entries = F.map_zip_with(
-            F.map_from_arrays(listed, listed),
-            F.map_from_arrays(stored, vector["values"]),
-            lambda _, position, value: F.when(position.isNotNull(), F.zeroifnull(value)),
+        # A sparse vector lacks the zeros that are listed; a dense one has the absent terms too.
+        stored, values = F.unwrap_udt("features")["indices"], F.unwrap_udt("features")["values"]
+        entries = F.when(stored.isNotNull(), _zip(F.array_union(stored, listed), values)).otherwise(
+            _zip(listed, F.transform(listed, lambda position: values[position]))
         )
         spark = campaigns.sparkSession
         positions = small_table(spark, "position int, feature string", enumerate(names))
         return (
             self.transform(campaigns)
-            .select(key, F.explode(entries).alias("position", "value"))
-            .where(F.col("value").isNotNull())
+            .select(key, entries.alias("entries"))
+            .select(key, F.inline_outer("entries"))
             .join(F.broadcast(positions), "position")
-            .select(key, "feature", "value")
+            .select(key, "feature", F.zeroifnull("value").alias("value"))
         )
 
-    def _add_tfidf(self, campaigns: DataFrame) -> DataFrame:
-        df = np.fromiter(self.terms.values(), float)
-        idf = Vectors.dense(np.log((self.n_campaigns + 1) / (df + 1)))
-        counted = self._counter.transform(campaigns.withColumn("_tokens", tokenize(F.col("text"))))
-        weighting = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="tfidf")
-        return weighting.transform(counted).drop("_tokens", "_counts")
-
-    @cached_property
-    def _counter(self) -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(list(self.terms), "_tokens", "_counts")
-
 
 def fit_categories(campaigns: DataFrame) -> list[LookupTable]:
     """Learn the codes of country and currency."""
@@ -163,9 +160,13 @@ def _fit_vocabularies(
         common = statistics.where(F.col("df") >= rule.min_df)
         allowed = vocabulary.without_terms(common, rule.excluded)
         # At most max_terms rows, which is what bounds the model's size.
-        chosen = vocabulary.most_frequent_terms(allowed, rule.max_terms).table.toArrow()
+        chosen = allowed.where(vocabulary.among_most_frequent(allowed, rule.max_terms)).toArrow()
         ordered = chosen.sort_by([("tf", "descending"), ("term", "ascending")]).to_pydict()
         return dict(zip(ordered["term"], ordered["df"]))
 
     selections = [partial(select, rule) for rule in rules]
     return dict(zip(rules, run_concurrently(campaigns.sparkSession, selections)))
+
+
+def _zip(positions: Column, values: Column) -> Column:
+    return F.arrays_zip(positions.alias("position"), values.alias("value"))

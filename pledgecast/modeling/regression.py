@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pledgecast.functions.metrics import DECISION_THRESHOLD, predict, probability_of
 from pledgecast.modeling.features import PLAIN_FEATURES, FeatureSpace
 from pledgecast.schemas import FAILED, FUNDED, LABEL
-from pledgecast.workspace import materialize
 
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-6
@@ -39,33 +38,26 @@ def require_both_outcomes(campaigns: DataFrame) -> None:
 
 
 def labelled_vectors(campaigns: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Store the campaigns' ``features`` and outcomes, so that no text is tokenized twice."""
+    """The campaigns' ``features`` and outcomes, and nothing else."""
     # Dropping the column's metadata keeps a name for every feature out of each iteration's tasks.
-    vectors = space.transform(campaigns).select("features", LABEL).withMetadata("features", {})
-    return materialize(vectors)
+    return space.transform(campaigns).select("features", LABEL).withMetadata("features", {})
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """The vectors of the campaigns that ``space`` was fitted on, ready for ``n_fits`` fits."""
+class Trainer:
+    """Runs ``n_fits`` fits on the stored vectors of the campaigns that ``space`` was fitted on.
 
-    space: FeatureSpace
-    vectors: DataFrame
-    n_tasks: int
-    concurrent_fits: int
+    Each running fit caches its own copy of the vectors, so fits overlap only while a single one
+    is too small to keep the cluster busy: no more than ``concurrent_fits`` at a time.
+    """
 
-    @classmethod
-    def build(cls, campaigns: DataFrame, space: FeatureSpace, n_fits: int = 1) -> "TrainingSet":
-        """Store the vectors and share out the cores.
-
-        Each running fit caches its own copy of the vectors, so fits overlap only while a single
-        one is too small to keep the cluster busy.
-        """
-        cores = campaigns.sparkSession.sparkContext.defaultParallelism
+    def __init__(self, vectors: DataFrame, space: FeatureSpace, n_fits: int) -> None:
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
         fewest = math.ceil(space.n_entries / _MAX_TASK_ENTRIES)
         most = space.n_entries // _MIN_TASK_ENTRIES
-        n_tasks = max(1, fewest, min(most, cores // n_fits))
-        return cls(space, labelled_vectors(campaigns, space), n_tasks, math.ceil(cores / n_tasks))
+        self.n_tasks = max(1, fewest, min(most, cores // n_fits))
+        self.concurrent_fits = math.ceil(cores / self.n_tasks)
+        self.vectors = vectors.coalesce(self.n_tasks)
+        self.space = space
 
     def fit(self, reg_param: float, terms: Container[str] | None = None) -> LogisticRegressionModel:
         """Minimise the mean log loss plus an L2 penalty on the standardised coefficients.
@@ -73,7 +65,6 @@ class TrainingSet:
         With ``terms``, all other terms are zeroed. A constant feature gets the coefficient 0, so
         the result equals a fit without them.
         """
-        vectors = self.vectors.coalesce(self.n_tasks)
         solver = LogisticRegression(
             labelCol=LABEL,
             regParam=reg_param,
@@ -82,14 +73,15 @@ class TrainingSet:
             threshold=DECISION_THRESHOLD,
             aggregationDepth=max(2, math.ceil(math.log(self.n_tasks, _MAX_FAN_IN))),
         )
-        return solver.fit(vectors if terms is None else self._restrict(vectors, terms))
+        return solver.fit(self.vectors if terms is None else self._restricted(terms))
 
-    def _restrict(self, vectors: DataFrame, terms: Container[str]) -> DataFrame:
+    def _restricted(self, terms: Container[str]) -> DataFrame:
         kept = [term in terms for term in self.space.terms] + [True] * len(PLAIN_FEATURES)
         if all(kept):
-            return vectors
-        mask = ElementwiseProduct(scalingVec=Vectors.dense(kept), inputCol="all", outputCol="features")
-        return mask.transform(vectors.withColumnRenamed("features", "all"))
+            return self.vectors
+        mask = Vectors.dense(kept)
+        masking = ElementwiseProduct(scalingVec=mask, inputCol="unmasked", outputCol="features")
+        return masking.transform(self.vectors.withColumnRenamed("features", "unmasked"))
 
 
 def add_scores(vectors: DataFrame, model: LogisticRegressionModel) -> DataFrame:

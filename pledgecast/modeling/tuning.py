@@ -11,20 +11,30 @@ from pledgecast.concurrency import run_concurrently
 from pledgecast.functions.metrics import log_loss
 from pledgecast.modeling import splits
 from pledgecast.modeling.classifier import DEFAULT_REG_PARAM, Classifier, fit_classifier
-from pledgecast.modeling.features import ALL_COMMON_TERMS, TermRule, fit_feature_spaces, unite
+from pledgecast.modeling.features import (
+    ALL_COMMON_TERMS,
+    FeatureSpace,
+    TermRule,
+    fit_feature_spaces,
+    unite,
+)
 from pledgecast.modeling.regression import (
-    TrainingSet,
+    Trainer,
     add_scores,
     labelled_vectors,
     require_both_outcomes,
 )
 from pledgecast.operators.evaluation import add_f1, count_cells
 from pledgecast.schemas import LABEL
+from pledgecast.workspace import scratch_table
 
 # The tuning grid: regularisation strengths, and the fewest campaigns that a term must occur in.
 REG_PARAMS = (1e-8, 1e-6, 1e-4, 1e-2)
 MIN_DFS = (55, 75, 85, 95)
 
+# All that tells two fits apart: the strength and the terms.
+_Setting = tuple[float, frozenset[str]]
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -79,24 +89,7 @@ def run_trials(
     )
     terms = {rule: frozenset(space.terms) for rule, space in spaces.items()}
     settings = [(candidate.reg_param, terms[candidate.rule]) for candidate in candidates]
-    distinct = list(dict.fromkeys(settings))
-
-    shared = unite(list(spaces.values()))
-    training, validation = run_concurrently(
-        spark,
-        [
-            partial(TrainingSet.build, fitted, shared, len(distinct)),
-            partial(labelled_vectors, held_out, shared),
-        ],
-    )
-
-    def judge(reg_param: float, kept_terms: frozenset[str]) -> Row:
-        scores = add_scores(validation, training.fit(reg_param, kept_terms))
-        mean_loss = F.avg(log_loss(F.col(LABEL), F.col("margin"))).alias("log_loss")
-        return add_f1(scores.agg(*count_cells(), mean_loss)).first()
-
-    runs = [partial(judge, *setting) for setting in distinct]
-    outcomes = dict(zip(distinct, run_concurrently(spark, runs, training.concurrent_fits)))
+    outcomes = _judge(fitted, held_out, unite(list(spaces.values())), list(dict.fromkeys(settings)))
     return [
         Trial(candidate, len(terms[candidate.rule]), **outcomes[setting].asDict())
         for candidate, setting in zip(candidates, settings)
@@ -115,3 +108,22 @@ def tune(campaigns: DataFrame, candidates: Sequence[Candidate]) -> tuple[Classif
     best = best_trial(trials).candidate
     training = splits.part(campaigns, splits.FIT, splits.VALIDATION)
     return fit_classifier(training, best.reg_param, best.rule), trials
+
+
+def _judge(
+    fitted: DataFrame, held_out: DataFrame, space: FeatureSpace, settings: Sequence[_Setting]
+) -> dict[_Setting, Row]:
+    with (
+        scratch_table(labelled_vectors(fitted, space)) as training,
+        scratch_table(labelled_vectors(held_out, space)) as validation,
+    ):
+        trainer = Trainer(training, space, len(settings))
+
+        def fit_and_score(reg_param: float, terms: frozenset[str]) -> Row:
+            scores = add_scores(validation, trainer.fit(reg_param, terms))
+            mean_loss = F.avg(log_loss(F.col(LABEL), F.col("margin"))).alias("log_loss")
+            return add_f1(scores.agg(*count_cells(), mean_loss)).first()
+
+        runs = [partial(fit_and_score, *setting) for setting in settings]
+        outcomes = run_concurrently(fitted.sparkSession, runs, trainer.concurrent_fits)
+        return dict(zip(settings, outcomes))

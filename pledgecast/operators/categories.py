@@ -24,7 +24,14 @@ def read_codes(spark: SparkSession, path: str, column: str) -> LookupTable:
     return LookupTable.measure(table, column, "count")
 
 
-def apply_codes(rows: DataFrame, codes: LookupTable, output: str) -> DataFrame:
-    """Add the code of each row's value as ``output``. Null and unseen values share the next one."""
-    code = F.coalesce("code", F.lit(codes.n_rows)).cast("double")
+def apply_codes(
+    rows: DataFrame, codes: LookupTable, output: str, strict: bool = False
+) -> DataFrame:
+    """Add the code of each row's value as ``output``.
+
+    Null and unseen values share the next free code, or fail the job if ``strict``.
+    """
+    complaint = F.format_string("unknown value: %s", codes.key)
+    unknown = F.raise_error(complaint) if strict else F.lit(codes.n_rows)
+    code = F.coalesce("code", unknown).cast("double")
     return codes.attach(rows, ["code"], keep_unknown=True).withColumn(output, code).drop("code")

@@ -19,12 +19,11 @@ NUMERIC_FEATURES = ("days_campaign", "hours_prepa", "goal")
 # The flag is nearly constant. The other two are known only after launch and would leak the outcome.
 UNUSABLE_FIELDS = ("disable_communication", "backers_count", "state_changed_at")
 
-_RULE_INPUTS = (*NUMERIC_FEATURES, LABEL)
-
 
 def type_numbers(campaigns: DataFrame) -> DataFrame:
     """Turn goal, backers and status into integers; what is not a number becomes null."""
-    return campaigns.withColumns({name: lenient_integer(F.col(name)) for name in INTEGER_FIELDS})
+    typed = campaigns.withColumns({name: lenient_integer(F.col(name)) for name in INTEGER_FIELDS})
+    return _evaluate_once(typed, ("goal", LABEL))
 
 
 def drop_unusable(campaigns: DataFrame) -> DataFrame:
@@ -43,8 +42,9 @@ def repair_codes(campaigns: DataFrame) -> DataFrame:
 def derive_durations(campaigns: DataFrame) -> DataFrame:
     """Replace the three epoch fields by readable times, ``days_campaign`` and ``hours_prepa``."""
     deadline, launched, created = map(F.col, TIME_FIELDS)
+    seconds = {name: lenient_integer(F.col(name), "bigint") for name in TIME_FIELDS}
     return (
-        campaigns.withColumns({name: lenient_integer(F.col(name), "long") for name in TIME_FIELDS})
+        _evaluate_once(campaigns.withColumns(seconds), TIME_FIELDS)
         .withColumns({name: times.plausible_epoch(F.col(name)) for name in TIME_FIELDS})
         .withColumns(
             {
@@ -72,7 +72,7 @@ def fill_missing_numbers(campaigns: DataFrame) -> DataFrame:
 
 def read_numbers(raw: DataFrame) -> DataFrame:
     """Type the numbers and derive the durations: all that the ``rules`` need."""
-    return _evaluate_once(derive_durations(type_numbers(raw)), _RULE_INPUTS)
+    return derive_durations(type_numbers(raw))
 
 
 def prepare(raw: DataFrame) -> DataFrame:
@@ -81,9 +81,8 @@ def prepare(raw: DataFrame) -> DataFrame:
     prepared = merge_text(repair_codes(typed))
     kept = [name for name in raw.columns if name in typed.columns]
     derived = [name for name in typed.columns if name not in kept]
-    return prepared.select(*kept, "country2", "currency2", *derived, "text").drop(
-        "country", "currency"
-    )
+    layout = [*kept, "country2", "currency2", *derived, "text"]
+    return prepared.select(*map(_quoted, layout)).drop("country", "currency")
 
 
 def rules() -> dict[str, Column]:
@@ -117,10 +116,8 @@ def add_rejection_reason(raw: DataFrame) -> DataFrame:
         .when(fails["goal"], "bad_goal")
         .when(fails["status"], "bad_status")
     )
-    restored = (
-        F.col(f"_raw_{name}").alias(name) if name in inputs else name for name in raw.columns
-    )
-    return read_numbers(originals).select(*restored, reason.alias("reason"))
+    restored = (f"_raw_{name}" if name in inputs else _quoted(name) for name in raw.columns)
+    return read_numbers(originals).select(*restored, reason).toDF(*raw.columns, "reason")
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -134,5 +131,11 @@ def _evaluate_once(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     Otherwise a filter on them is rewritten in terms of the raw text and repeats all the parsing
     for every mention.
     """
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+    others = [_quoted(name) for name in rows.columns if name not in names]
+    generated = rows.select(*others, F.inline(F.array(F.struct(*names))))
+    return generated.select(*map(_quoted, rows.columns))
+
+
+def _quoted(name: str) -> str:
+    """Columns that pass through may be named anything, dots included."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,4 +1,7 @@
-"""Reports on the quality of raw campaigns."""
+"""Reports on the quality of campaigns before cleaning.
+
+A ``typed`` argument is raw campaigns after ``cleaning.read_numbers``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +10,14 @@ from pledgecast.operators import cleaning, profiling
 from pledgecast.operators.ranking import most_frequent_first
 from pledgecast.schemas import LABEL
 
-# All that the reports read.
+# All that the summaries and frequency reports read.
 PROFILED_FIELDS = (
     "disable_communication",
     "country",
     "currency",
     *cleaning.INTEGER_FIELDS,
-    *cleaning.TIME_FIELDS,
+    "days_campaign",
+    "hours_prepa",
 )
 
 # The length of the reports on codes, and of all other frequency reports.
@@ -21,9 +25,9 @@ TOP_CODES = 50
 TOP_VALUES = 20
 
 
-def number_summary(raw: DataFrame) -> DataFrame:
+def number_summary(typed: DataFrame) -> DataFrame:
     """Count, mean, spread and range of goal, backers and status."""
-    return profiling.describe_numeric(cleaning.type_numbers(raw), cleaning.INTEGER_FIELDS)
+    return profiling.describe_numeric(typed, cleaning.INTEGER_FIELDS)
 
 
 def communication_flags(raw: DataFrame, k: int = TOP_VALUES) -> DataFrame:
@@ -41,31 +45,28 @@ def code_pairs(raw: DataFrame, k: int = TOP_CODES) -> DataFrame:
     return profiling.top_values(cleaning.repair_codes(raw), "country2", "currency2", k=k)
 
 
-def preparation_hours(raw: DataFrame, k: int = TOP_VALUES) -> DataFrame:
+def preparation_hours(typed: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     """The most frequent preparation times of campaigns with valid durations."""
-    valid = cleaning.read_numbers(raw).where(cleaning.passes("durations"))
-    return profiling.top_values(valid, "hours_prepa", k=k)
+    return profiling.top_values(typed.where(cleaning.passes("durations")), "hours_prepa", k=k)
 
 
-def class_balance(raw: DataFrame) -> DataFrame:
+def class_balance(typed: DataFrame) -> DataFrame:
     """Count and share of each status among the campaigns that satisfy all other rules."""
-    usable = cleaning.read_numbers(raw).where(cleaning.passes("durations", "goal"))
-    return profiling.value_shares(usable, LABEL)
+    return profiling.value_shares(typed.where(cleaning.passes("durations", "goal")), LABEL)
 
 
-def commonest_statuses(raw: DataFrame, k: int = TOP_VALUES) -> DataFrame:
+def commonest_statuses(typed: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     """The head of the ``class_balance``; shifted fields can put any number into the status."""
-    return class_balance(raw).orderBy(*most_frequent_first(LABEL)).limit(k)
+    return class_balance(typed).orderBy(*most_frequent_first(LABEL)).limit(k)
 
 
-def funnel(raw: DataFrame) -> DataFrame:
+def funnel(typed: DataFrame) -> DataFrame:
     """Count, in one pass, the rows that reach, pass and fail each cleaning rule."""
     names = list(cleaning.rules())
     survivors = (F.count_if(cleaning.passes(*names[: last + 1])) for last in range(len(names)))
     stage, left = F.col("pos"), F.col("left")
     return (
-        cleaning.read_numbers(raw)
-        .agg(F.array(F.count("*"), *survivors).alias("left"))
+        typed.agg(F.array(F.count("*"), *survivors).alias("left"))
         .select("left", F.posexplode(F.lit(names)))
         .select(
             (stage + 1).alias("stage_no"),

@@ -24,7 +24,7 @@ _FREQUENT_ITEMS_ERROR = 3.5 * 0.75
 
 def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``n_filled`` and estimated ``n_distinct`` non-null values."""
-    lanes = rows.groupBy(_lane()).agg(
+    lanes = _hashed(rows, columns).groupBy(_lane()).agg(
         *(
             F.struct(F.count(name).alias("n"), _distinct_sketch(name).alias("sketch")).alias(name)
             for name in columns
@@ -47,7 +47,7 @@ def distinct_per_group(rows: DataFrame, group: str, value: str) -> DataFrame:
 
     The overall row is merged from the groups' sketches, so the values are read once.
     """
-    groups = rows.groupBy(group).agg(
+    groups = _hashed(rows, [value]).groupBy(group).agg(
         F.count(value).alias("n_values"), _distinct_sketch(value).alias("sketch")
     )
     merged = (
@@ -119,6 +119,10 @@ def _lane() -> Column:
     return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
 
 
+def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace values by their hashes: these are short, and the sketch would skip empty strings."""
+    return rows.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns})
+
+
 def _distinct_sketch(name: str) -> Column:
-    # The sketch would skip empty strings, so it is given their hashes.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS)
+    return F.hll_sketch_agg(name, _HLL_BITS)

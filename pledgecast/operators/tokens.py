@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.functions.text import TOKEN_PATTERN, drop_positions, tokenize
 from pledgecast.operators.lookup import LookupTable, broadcast_budget, row_bytes
+from pledgecast.operators.vocabulary import without_terms
 from pledgecast.sources.tables import small_table
 
 # A stop list up to this size is written into the query itself.
@@ -31,7 +32,7 @@ def default_stop_terms(spark: SparkSession, language: str = "english") -> DataFr
 def hapax_terms(documents: DataFrame, key: str) -> DataFrame:
     """Each ``term`` that occurs once in all documents, with its document and ``position``."""
     return (
-        _occurrences(documents, key)
+        _occurrences(add_tokens(documents), key)
         .groupBy("term")
         .agg(F.count("*").alias("tf"), F.min(key).alias(key), F.min("position").alias("position"))
         .where(F.col("tf") == 1)
@@ -39,19 +40,24 @@ def hapax_terms(documents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def remove_hapax(documents: DataFrame, key: str, removed: str = "n_removed") -> DataFrame:
-    """Drop the tokens that occur once in all documents, and count them in ``removed``.
+def remove_hapax(
+    documents: DataFrame, key: str, removed: str = "n_removed", spared: DataFrame | None = None
+) -> DataFrame:
+    """Add ``tokens`` without those that occur once in all documents; count these in ``removed``.
 
     About half of all terms are hapaxes, so their list is never gathered anywhere. Each one knows
-    where it stands and is sent to that one document, by the documents' unique ``key``.
+    where it stands and is sent to that one document, by the documents' unique ``key``. Terms
+    listed in ``spared`` stay.
     """
-    return _drop_occurrences(documents, hapax_terms(documents, key), key, removed)
+    hapaxes = without_terms(hapax_terms(documents, key), spared)
+    # Text is half the size of its token list, so it is tokenized only after the join.
+    return _apply_cuts(add_tokens(_attach_cuts(documents, hapaxes, key)), removed)
 
 
 def remove_terms(
     documents: DataFrame, terms: DataFrame, key: str, removed: str = "n_removed"
 ) -> DataFrame:
-    """Drop the tokens listed in ``terms``, and count them in ``removed``.
+    """Drop from ``tokens`` those listed in ``terms``, and count them in ``removed``.
 
     A list of ordinary length is applied inside each row. A longer one is joined to the tokens.
     """
@@ -64,7 +70,7 @@ def remove_terms(
     occurrences = _occurrences(documents, key)
     used = occurrences.groupBy("term").count().join(terms, "term", "left_semi")
     unwanted = LookupTable.build(used, "term", "count").attach(occurrences, [])
-    return _drop_occurrences(documents, unwanted, key, removed)
+    return _apply_cuts(_attach_cuts(documents, unwanted, key), removed)
 
 
 def _occurrences(documents: DataFrame, key: str) -> DataFrame:
@@ -73,14 +79,15 @@ def _occurrences(documents: DataFrame, key: str) -> DataFrame:
     return exploded.where(F.col("term").isNotNull())
 
 
-def _drop_occurrences(
-    documents: DataFrame, occurrences: DataFrame, key: str, removed: str
-) -> DataFrame:
+def _attach_cuts(documents: DataFrame, occurrences: DataFrame, key: str) -> DataFrame:
     # A document's positions are never more than its own tokens.
     cuts = occurrences.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
+    return documents.join(cuts, key, "left")
+
+
+def _apply_cuts(documents: DataFrame, removed: str) -> DataFrame:
     kept = F.coalesce(drop_positions(F.col("tokens"), F.col("_cuts")), "tokens")
-    marked = documents.join(cuts, key, "left").withColumn("_kept", kept).drop("_cuts")
-    return _replace_tokens(marked, removed)
+    return _replace_tokens(documents.withColumn("_kept", kept).drop("_cuts"), removed)
 
 
 def _replace_tokens(documents: DataFrame, removed: str) -> DataFrame:

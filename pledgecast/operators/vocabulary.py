@@ -1,13 +1,14 @@
 """Vocabularies, term counts and TF-IDF weights as tables, for documents with a ``text`` column."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgecast.concurrency import run_concurrently
 from pledgecast.functions.metrics import inverse_document_frequency
-from pledgecast.functions.text import count_tokens, tokenize
+from pledgecast.functions.text import mentions_any, run_ends, tokenize
 from pledgecast.operators.lookup import LookupTable
 from pledgecast.operators.ranking import rank_all, top_k_per_group
 from pledgecast.workspace import materialize
@@ -15,10 +16,23 @@ from pledgecast.workspace import materialize
 # The size of a vocabulary unless told otherwise, as in Spark's CountVectorizer.
 MAX_TERMS = 1 << 18
 
+_COMMONEST_TERMS = 16
+
 
 def term_counts(documents: DataFrame, *keys: str) -> DataFrame:
-    """One row per document and ``term`` with its ``count`` there. Needs no shuffle."""
-    return documents.select(*keys, F.inline(count_tokens(tokenize(F.col("text")))))
+    """One row per document and ``term`` with its ``count`` there.
+
+    Sorting a document's tokens and measuring their runs counts inside the row. That saves the
+    shuffle of every token that grouping by document and term would cost.
+    """
+    runs = F.arrays_zip(F.array_distinct("tokens"), F.array_prepend("ends", 0), "ends")
+    return (
+        documents.select(*keys, F.sort_array(tokenize(F.col("text"))).alias("tokens"))
+        .withColumn("ends", run_ends(F.col("tokens")))
+        .select(*keys, F.inline(runs).alias("term", "start", "end"))
+        .where(F.col("term").isNotNull())
+        .select(*keys, "term", (F.col("end") - F.col("start")).cast("bigint").alias("count"))
+    )
 
 
 def distinct_terms(documents: DataFrame, *keys: str) -> DataFrame:
@@ -53,18 +67,22 @@ def without_terms(statistics: DataFrame, excluded: DataFrame | None) -> DataFram
     return statistics if excluded is None else statistics.join(excluded, "term", "left_anti")
 
 
-def most_frequent_terms(statistics: DataFrame, max_terms: int | None = MAX_TERMS) -> LookupTable:
-    """Cut stored term statistics to the ``max_terms`` with the highest ``tf``; ties go by term.
+def among_most_frequent(statistics: DataFrame, max_terms: int) -> Column:
+    """Whether a row of stored term statistics is one of the ``max_terms`` with the highest ``tf``.
 
     Sorting with so large a limit would pull that many rows from every partition into one task.
-    Instead a histogram of ``tf`` finds the lowest that can make it, and only the rest are ranked.
+    Instead a histogram finds the lowest ``tf`` that makes it, and only its ties are ranked by term.
     """
-    vocabulary = LookupTable.measure(statistics, "term", "df")
-    if max_terms is None or vocabulary.n_rows <= max_terms:
-        return vocabulary
-    contenders = statistics.where(F.col("tf") >= _lowest_admitted_tf(statistics, max_terms))
-    admitted = number_terms(contenders).where(F.col("term_index") < max_terms).drop("term_index")
-    return LookupTable.build(admitted, "term", "df")
+    tf = F.col("tf")
+    histogram = statistics.groupBy(tf).count().orderBy(tf.desc()).limit(max_terms).toArrow()
+    places = max_terms
+    for level in histogram.to_pylist():
+        if level["count"] >= places:
+            tied = rank_all(statistics.where(tf == level["tf"]).select("term"), ["term"], "place")
+            (last,) = tied.where(F.col("place") == places).collect()
+            return (tf > level["tf"]) | ((tf == level["tf"]) & (F.col("term") <= last.term))
+        places -= level["count"]
+    return F.lit(True)
 
 
 def fit_vocabulary(
@@ -75,8 +93,11 @@ def fit_vocabulary(
     max_terms: int | None = MAX_TERMS,
 ) -> LookupTable:
     """Learn a vocabulary of ``term``, ``tf`` and ``df``. A ``min_tf`` of 2 leaves out hapaxes."""
-    statistics = term_statistics(documents, min_tf, min_df, excluded)
-    return most_frequent_terms(materialize(statistics), max_terms)
+    terms = LookupTable.build(term_statistics(documents, min_tf, min_df, excluded), "term", "df")
+    if max_terms is None or terms.n_rows <= max_terms:
+        return terms
+    admitted = among_most_frequent(terms.table, max_terms)
+    return LookupTable.build(terms.table.where(admitted), "term", "df")
 
 
 def number_terms(statistics: DataFrame) -> DataFrame:
@@ -113,41 +134,37 @@ def vocabulary_coverage(
     """For each ``min_df``: the vocabulary's size, its occurrences and the documents it misses.
 
     Each term carries one bit per vocabulary, so one further pass over the text serves them all.
+    That pass tokenizes only the few documents without any of the commonest terms.
     """
     statistics = materialize(term_statistics(documents, min_df=min(min_dfs)))
     bits = {min_df: 1 << position for position, min_df in enumerate(min_dfs)}
-    vocabularies = (
-        most_frequent_terms(statistics.where(F.col("df") >= min_df), max_terms).table.withColumn(
-            "bits", F.lit(bit)
-        )
-        for min_df, bit in bits.items()
-    )
-    any_bit = F.bit_or("bits").alias("bits")
-    terms = LookupTable.build(
-        reduce(DataFrame.union, vocabularies).groupBy("term", "tf", "df").agg(any_bit), "term", "df"
+
+    def membership(min_df: int) -> Column:
+        common = F.col("df") >= min_df
+        admitted = common & among_most_frequent(statistics.where(common), max_terms)
+        return F.when(admitted, bits[min_df]).otherwise(0)
+
+    memberships = run_concurrently(documents.sparkSession, [partial(membership, m) for m in bits])
+    marked = statistics.withColumn("bits", sum(memberships)).where(F.col("bits") != 0)
+    terms = LookupTable.build(marked, "term", "df")
+
+    everywhere = terms.table.where(F.col("bits") == sum(bits.values()))
+    commonest = [row.term for row in everywhere.orderBy(F.desc("df")).take(_COMMONEST_TERMS)]
+    doubtful = documents.where(~mentions_any(F.col("text"), commonest)).select(
+        key, F.explode_outer(tokenize(F.col("text"))).alias("term")
     )
-    covered = terms.attach(distinct_terms(documents, key), ["bits"]).groupBy(key).agg(any_bit)
+    found = terms.attach(doubtful, ["bits"], keep_unknown=True)
+    coverage = found.groupBy(key).agg(F.bit_or("bits").alias("bits"))
     # A row with a tf stands for a term, a row without for a document.
-    members = terms.table.unionByName(covered, allowMissingColumns=True)
+    members = terms.table.unionByName(coverage, allowMissingColumns=True)
 
     def totals(min_df: int) -> Column:
-        member = F.col("bits").bitwiseAND(bits[min_df]) != 0
+        member = F.zeroifnull("bits").bitwiseAND(bits[min_df]) != 0
         return F.struct(
             F.lit(min_df).alias("min_df"),
             F.count(F.when(member, F.col("tf"))).alias("n_terms"),
             F.zeroifnull(F.sum(F.when(member, F.col("tf")))).alias("n_occurrences"),
-            F.count_if(member & F.col("tf").isNull()).alias("n_covered"),
+            F.count_if(~member & F.col("tf").isNull()).alias("n_uncovered"),
         )
 
-    return (
-        members.agg(F.array(*map(totals, bits)).alias("totals"))
-        .select(F.inline("totals"))
-        .withColumn("n_uncovered", documents.agg(F.count("*")).scalar() - F.col("n_covered"))
-        .drop("n_covered")
-    )
-
-
-def _lowest_admitted_tf(statistics: DataFrame, max_terms: int) -> int:
-    histogram = statistics.groupBy("tf").count().orderBy(F.desc("tf")).limit(max_terms).toArrow()
-    terms_so_far = histogram["count"].to_numpy().cumsum()
-    return histogram["tf"][terms_so_far.searchsorted(max_terms)].as_py()
+    return members.agg(F.array(*map(totals, bits)).alias("totals")).select(F.inline("totals"))

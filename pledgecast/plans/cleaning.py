@@ -47,7 +47,7 @@ def clean_scrubbed_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records reach, pass and fail each cleaning rule."""
-    return quality.funnel(_raw(spark, data_dir))
+    return quality.funnel(cleaning.read_numbers(_raw(spark, data_dir)))
 
 
 def rejected_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.functions.numbers import lenient_integer
-from pledgecast.operators import profiling, quality, signals, sketches
-from pledgecast.operators.cleaning import INTEGER_FIELDS, NUMERIC_FEATURES
+from pledgecast.operators import cleaning, profiling, quality, signals, sketches
 from pledgecast.schemas import CAMPAIGN_FIELDS, LABEL
 from pledgecast.sources.tables import read_table, read_text_table
 
@@ -19,13 +18,13 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw field's type, and how many values it holds before and after typing."""
-    conversions = {name: lenient_integer(F.col(name)) for name in INTEGER_FIELDS}
+    conversions = {name: lenient_integer(F.col(name)) for name in cleaning.INTEGER_FIELDS}
     return profiling.schema_profile(_raw(spark, data_dir).select(*CAMPAIGN_FIELDS), conversions)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and range of the raw goal, backers and status."""
-    return quality.number_summary(_raw(spark, data_dir))
+    return quality.number_summary(cleaning.type_numbers(_raw(spark, data_dir)))
 
 
 def communication_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +44,12 @@ def country_currency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preparation_hours_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent preparation times among records with valid durations."""
-    return quality.preparation_hours(_raw(spark, data_dir))
+    return quality.preparation_hours(cleaning.derive_durations(_raw(spark, data_dir)))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Otherwise usable records by status, before all but failed and funded are dropped."""
-    return quality.class_balance(_raw(spark, data_dir))
+    return quality.class_balance(cleaning.read_numbers(_raw(spark, data_dir)))
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of goal and durations, for failed and for funded campaigns."""
     campaigns = read_table(spark, data_dir, "training_campaigns")
-    return sketches.quantiles(campaigns, LABEL, NUMERIC_FEATURES, PERCENTILES)
+    return sketches.quantiles(campaigns, LABEL, cleaning.NUMERIC_FEATURES, PERCENTILES)
 
 
 def success_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,19 +23,19 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hapax_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that occur once in all campaigns, each with the campaign that holds it."""
-    return tokens.hapax_terms(_tokenized(spark, data_dir), "row_id").select("term", "row_id")
+    return tokens.hapax_terms(_campaigns(spark, data_dir), "row_id").select("term", "row_id")
 
 
 def remove_hapax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's tokens without the terms that occur once in all campaigns."""
-    return _listed(tokens.remove_hapax(_tokenized(spark, data_dir), "row_id"), "n_removed")
+    return _listed(tokens.remove_hapax(_campaigns(spark, data_dir), "row_id"), "n_removed")
 
 
 def remove_stop_and_hapax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's tokens without English stop words and without once-only terms."""
     unwanted = english_stop_terms(spark, data_dir)
-    content = tokens.remove_terms(_tokenized(spark, data_dir), unwanted, "row_id", "n_stop")
-    return _listed(tokens.remove_hapax(content, "row_id", "n_hapax"), "n_stop", "n_hapax")
+    repeated = tokens.remove_hapax(_campaigns(spark, data_dir), "row_id", "n_hapax", unwanted)
+    return _listed(tokens.remove_terms(repeated, unwanted, "row_id", "n_stop"), "n_stop", "n_hapax")
 
 
 def term_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +103,5 @@ def _without_hapaxes(campaigns: DataFrame) -> LookupTable:
 
 
 def _listed(tokenized: DataFrame, *counts: str) -> DataFrame:
-    joined, size = F.array_join("tokens", " "), F.size("tokens")
+    joined, size = F.concat_ws(" ", "tokens"), F.size("tokens")
     return tokenized.select("row_id", joined.alias("tokens"), size.alias("n_tokens"), *counts)

@@ -91,4 +91,5 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 def _split(lines: DataFrame, dialect: Dialect) -> DataFrame:
     # Filters cannot be pushed through a generator, so none of them parses the line again.
     fields = F.inline(F.array(csv_lines.split_fields(F.col("line"), dialect)))
-    return lines.select("*", fields).drop("line")
+    restored = {name: csv_lines.restore_field(F.col(name)) for name in CAMPAIGN_FIELDS}
+    return lines.select("*", fields).withColumns(restored).drop("line")

@@ -16,12 +16,16 @@ _LOSSLESS_CSV = {
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a freshly read input out to all cores if it has too few splits to keep them busy.
+    """Deal a freshly read input out to all cores if its own splits would leave half of them idle.
 
     Inputs of any real size have more splits than there are cores, and are returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    n_splits = rows.rdd.getNumPartitions()
+    if cores / 2 < n_splits <= cores and _is_parquet(rows):
+        # A row group is never divided, so splits can be empty. Counting reads only the footers.
+        n_splits = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if n_splits <= cores / 2 else rows
 
 
 def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
@@ -55,3 +59,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     That makes a line break the one null marker that no value can be mistaken for.
     """
     return spark.read.options(**_LOSSLESS_CSV).csv(folder, schema, nullValue="\n", mode="FAILFAST")
+
+
+def _is_parquet(rows: DataFrame) -> bool:
+    return all(path.endswith(".parquet") for path in rows.inputFiles())

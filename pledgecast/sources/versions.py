@@ -17,6 +17,9 @@ from pledgecast.sources import folders
 
 FULL, DELTA = "full", "delta"
 
+# Some clusters turn the success marker off.
+MARK_SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _NUMBER_WIDTH = 10
 _NAME_PATTERN = f"v{'[0-9]' * _NUMBER_WIDTH}-*-*"
 
@@ -92,11 +95,14 @@ class VersionedTable:
             number = _next_number(live)
         elif number < _next_number(live):
             return False
-        if self.merge and sum(version.kind == DELTA for version in live) >= self.max_deltas:
-            rows = _read(spark, live).unionByName(changes) if live else changes
-            _write(self.merge(rows), _new_path(self.folder, number, FULL))
-        else:
-            _write(changes, _new_path(self.folder, number, DELTA))
+        kind = DELTA
+        if self.merge:
+            if not live or sum(version.kind == DELTA for version in live) >= self.max_deltas:
+                kind = FULL
+            if live and kind == FULL:
+                changes = _read(spark, live).unionByName(changes, allowMissingColumns=True)
+            changes = self.merge(changes)
+        _write(changes, _new_path(self.folder, number, kind))
         return True
 
 
@@ -113,4 +119,4 @@ def _read(spark: SparkSession, versions: list[Version]) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    rows.write.option(MARK_SUCCESS_OPTION, "true").parquet(path)

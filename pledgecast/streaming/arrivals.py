@@ -1,6 +1,7 @@
 """Folders that files keep arriving in, read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgecast.schemas import TABLE_SCHEMAS
 
@@ -19,3 +20,20 @@ def arriving_rows(
     """The rows of the Parquet files that arrive in ``folder``, in the layout of ``table``."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files)
     return reader.schema(TABLE_SCHEMAS[table]).parquet(folder)
+
+
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Let each ``key`` through once, in the batch in which it first arrives. Needs update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines
+    them where they are read. A stream's current timestamp is that of the batch, so a key is new
+    if its earliest and latest deliveries have the same one.
+    """
+    fields = (F.first(name).alias(name) for name in rows.columns if name != key)
+    return (
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(key)
+        .agg(*fields, (F.min("_batch") == F.max("_batch")).alias("_new"))
+        .where(F.col("_new"))
+        .select(*rows.columns)
+    )

@@ -7,7 +7,9 @@ from pledgecast.modeling.storage import current_model, load_classifier
 from pledgecast.operators.cleaning import clean
 from pledgecast.sources import folders
 from pledgecast.sources.exports import parse_lines
-from pledgecast.streaming.sinks import append_rows
+from pledgecast.sources.versions import VersionedTable
+from pledgecast.streaming.arrivals import first_deliveries
+from pledgecast.streaming.sinks import append_rows, apply_batches
 
 _MODEL_PIN = "_model"
 
@@ -28,7 +30,7 @@ def score_launches(
     spark = campaigns.sparkSession
     classifier = load_classifier(spark, _pinned_model(spark, model, folder))
     scores = classifier.score(campaigns, "row_id", "project_id").drop("margin")
-    return append_rows(scores.dropDuplicates(["row_id"]), folder, interval)
+    return apply_batches(first_deliveries(scores, "row_id"), VersionedTable(folder), interval)
 
 
 def _pinned_model(spark: SparkSession, model: str, folder: str) -> str:

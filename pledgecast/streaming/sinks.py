@@ -22,6 +22,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _start_lock = threading.Lock()
@@ -33,21 +34,18 @@ def append_rows(rows: DataFrame, folder: str, interval: str | None = None) -> St
     return _start(rows.sparkSession, writer, folder, interval)
 
 
-def keep_totals(
-    amounts: DataFrame, table: VersionedTable, interval: str | None = None
+def apply_batches(
+    changes: DataFrame, table: VersionedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to a table whose ``merge`` adds up the amounts of equal keys.
-
-    The totals live in the table and not in the stream's state, so no row is too late to count.
-    """
+    """Store each batch as the table's version of the same number, so that none is applied twice."""
 
     def store(batch: DataFrame, number: int) -> None:
-        if not table.apply(table.merge(batch), number):
+        if not table.apply(batch, number):
             # Stored just before a stop. The stream's state still has to see the batch again.
             batch.write.format("noop").mode("append").save()
 
-    writer = amounts.writeStream.foreachBatch(store)
-    return _start(amounts.sparkSession, writer, table.folder, interval)
+    writer = changes.writeStream.outputMode("update").foreachBatch(store)
+    return _start(changes.sparkSession, writer, table.folder, interval)
 
 
 def _start(

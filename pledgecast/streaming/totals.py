@@ -1,4 +1,7 @@
-"""Counts that stay current as data arrives: words, rejected records and model quality."""
+"""Counts that stay current as data arrives: words, rejected records and model quality.
+
+The totals live in stored tables and not in a stream's state, so no row is too late to count.
+"""
 
 from collections.abc import Iterable
 
@@ -8,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pledgecast.operators import cleaning, evaluation, words
 from pledgecast.sources.versions import VersionedTable
-from pledgecast.streaming.sinks import keep_totals
+from pledgecast.streaming.arrivals import first_deliveries
+from pledgecast.streaming.sinks import apply_batches
 
 
 def word_totals(folder: str) -> VersionedTable:
@@ -19,7 +23,7 @@ def word_totals(folder: str) -> VersionedTable:
 def count_words(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the lower-cased words of arriving lines counted in ``word_totals``."""
     occurrences = words.explode_words(lines, fold_case=True).withColumn("count", F.lit(1))
-    return keep_totals(occurrences, word_totals(folder), interval)
+    return apply_batches(occurrences, word_totals(folder), interval)
 
 
 def daily_rejections(folder: str) -> VersionedTable:
@@ -36,7 +40,7 @@ def count_rejections(raw: DataFrame, folder: str, interval: str | None = None) -
         F.coalesce("reason", F.lit("kept")).alias("reason"),
         F.lit(1).alias("count"),
     )
-    return keep_totals(verdicts.dropDuplicates(["record_id"]), daily_rejections(folder), interval)
+    return apply_batches(first_deliveries(verdicts, "record_id"), daily_rejections(folder), interval)
 
 
 def daily_f1(folder: str) -> VersionedTable:
@@ -56,7 +60,7 @@ def track_f1(log: DataFrame, folder: str, interval: str | None = None) -> Stream
         F.to_date("scored_at").alias("score_day"),
         *(evaluation.in_cell(cell).cast("int").alias(cell) for cell in evaluation.CELLS),
     )
-    return keep_totals(cells.dropDuplicates(["score_id"]), daily_f1(folder), interval)
+    return apply_batches(first_deliveries(cells, "score_id"), daily_f1(folder), interval)
 
 
 def _add_up(rows: DataFrame, keys: Iterable[str], amounts: Iterable[str]) -> DataFrame:

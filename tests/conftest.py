@@ -1,3 +1,73 @@
-"""The Spark session and the data folders that all tests share."""
+"""The Spark session and the data folders of the tests."""
 
-pytest_plugins = ["tests.support.fixtures"]
+import os
+
+import pytest
+from pyspark.sql import SparkSession
+
+from pledgecast.operators.lookup import BROADCAST_SETTING
+from pledgecast.schemas import TABLE_SCHEMAS
+from tests.support import odd_tables
+from tests.support.frames import settings, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Far from UTC, so that any dependence on the session's zone shows.
+        .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def filled_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small inputs take the paths of large ones: many partitions and next to no broadcasts."""
+    large = {
+        BROADCAST_SETTING: "400",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 
@@ -23,6 +24,28 @@ def weighted_f1(labels, predictions):
     return total / len(labels)
 
 
+def assert_tuned(predictions, campaigns, stop_words=()):
+    """The predictions, one per campaign and in its order, are the refit of the best candidate."""
+
+    def part(*names):
+        return [row for row, result in zip(campaigns, predictions) if result.split in names]
+
+    ((reg_param, min_df, test_f1),) = {row[-3:] for row in predictions}
+    scores = {
+        settings: ExactModel(part("fit"), *settings, stop_words).f1(part("validation"))
+        for settings in product((1e-8, 1e-6, 1e-4, 1e-2), (55, 75, 85, 95))
+    }
+    assert scores[reg_param, min_df] >= max(scores.values()) - 0.002, scores
+
+    refit = ExactModel(part("fit", "validation"), reg_param, min_df, stop_words)
+    errors = refit.probabilities(campaigns) - [row.probability for row in predictions]
+    assert np.abs(errors).mean() < 0.001
+    assert all(row.prediction == (row.probability > 0.3) for row in predictions)
+    assert [row.final_status for row in predictions] == [row.final_status for row in campaigns]
+    tested = [(row.final_status, row.prediction) for row in predictions if row.split == "test"]
+    assert math.isclose(test_f1, weighted_f1(*zip(*tested)))
+
+
 class ExactModel:
     def __init__(self, rows, reg_param=0.01, min_df=55, stop_words=()):
         self.rows, self.reg_param = rows, reg_param
@@ -69,6 +92,20 @@ class ExactModel:
         standardised = self.spread * [named[name] for name in self.names]
         return self.log_loss(self.rows, named) + self.reg_param / 2 * (standardised**2).sum()
 
+    def assert_scores(self, scores, live):
+        """Each distinct live campaign has this model's score once, or none for infinite hours."""
+        campaigns = {row.row_id: row for row in live}
+        assert sorted(score.row_id for score in scores) == sorted(campaigns)
+        for score in scores:
+            campaign = campaigns[score.row_id]
+            assert score.project_id == campaign.project_id
+            if math.isinf(campaign.hours_prepa or 0):
+                assert score.probability is None and score.prediction is None, score
+            else:
+                (expected,) = self.probabilities([campaign])
+                assert math.isclose(score.probability, expected, rel_tol=0.005, abs_tol=1e-12), score
+                assert score.prediction == (score.probability > 0.3), score
+
     def _solve(self, matrix):
         mean, scale = matrix.mean(axis=0), 1 / np.where(self.spread > 0, self.spread, np.inf)
         design = np.column_stack([(matrix - mean) * scale, np.ones(len(matrix))])

@@ -39,7 +39,7 @@ _TIMES = [
 _CODES = [None, "", "US", "us", "US ", "EUR", "EURO", "False", "€€€", "🚀🚀🚀", "～", "\U00010000"]
 _TEXTS = [
     *("", " ", "   ", "a", " a  b  ", "a\tb", "a\xa0b ", "The the THE the,", "Café don't A_b 3D-x"),
-    *("İSTANBUL ΟΔΟΣ Σ STRAẞE K", "灯森 — 🚀", "﻿mark", "é é", "a b\x85", "x" * 5000),
+    *("İSTANBUL ΟΔΟΣ Σ STRAẞE \u212a", "灯森 — 🚀", "\ufeffmark", "e\u0301 é", "a\u2028b\x85", "x" * 5000),
     *("～ \U00010000", "once twice twice", "the of and", " ".join(map(str, range(3000)))),
 ]
 _CSV_FIELDS = [

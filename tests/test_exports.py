@@ -13,7 +13,7 @@ from pledgecast.sources.tables import read_table, small_table
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import HEADER, csv_line
 
-PIECES = ['"', '"', '"', ",", ",", ',"', '",', "\\", "\\", "a", " ", "false", "\t", "#", "é", "\x00"]
+PIECES = [*'""",,\\\\a \t#é\x00\uffff', ',"', '",', "false"]
 
 
 def random_lines(count):

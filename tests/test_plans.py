@@ -75,3 +75,17 @@ QUERIES = {
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, any_dir, query):
     assert_matches_sql(query(spark, any_dir), QUERIES[query], any_dir)
+
+
+# These rank whole tables or join lookup tables, and do so differently when those are large.
+SIZE_DEPENDENT = [
+    profiles.communication_flag_counts,
+    scores.best_threshold,
+    *(query for query in QUERIES if query.__module__ in (terms.__name__, features.__name__)),
+]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_as_if_large(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), QUERIES[query], odd_dir)
