@@ -39,9 +39,6 @@ def run_ends(ordered: Column) -> Column:
 
 
 def drop_positions(tokens: Column, positions: Column) -> Column:
-    """Remove the tokens at the sorted, zero-based ``positions``, in one pass over the list."""
-    starts = F.array_prepend(positions, -1)
-    ends = F.array_append(positions, F.size(tokens))
-    return F.flatten(
-        F.zip_with(starts, ends, lambda start, end: F.slice(tokens, start + 2, end - start - 1))
-    )
+    """Remove the tokens at the zero-based ``positions`` of a list that is not empty."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), positions)
+    return F.transform(kept, lambda position: tokens[position])

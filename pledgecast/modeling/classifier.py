@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.concurrency import run_concurrently
-from pledgecast.modeling.features import ALL_COMMON_TERMS, FeatureSpace, TermRule, fit_features
+from pledgecast.modeling.features import (
+    ALL_COMMON_TERMS,
+    TERM_PREFIX,
+    FeatureSpace,
+    TermRule,
+    fit_features,
+)
 from pledgecast.modeling.regression import (
     Trainer,
     add_scores,
     labelled_vectors,
     require_both_outcomes,
 )
+from pledgecast.operators.ranking import top_k_per_group
 from pledgecast.sources.tables import small_table
 from pledgecast.workspace import scratch_table
 
@@ -52,6 +59,20 @@ class Classifier:
         listed = small_table(spark, "feature string, coefficient double", rows)
         return listed.withColumn("objective", F.lit(self.objective))
 
+    def explain(self, campaigns: DataFrame, key: str, k: int) -> DataFrame:
+        """The ``k`` terms of each campaign with the largest ``effect`` on its log-odds."""
+        effects = (
+            self.space.list_features(campaigns, key)
+            .where(F.col("feature").startswith(TERM_PREFIX))
+            .join(F.broadcast(self.coefficients(campaigns.sparkSession)), "feature")
+            .select(
+                key,
+                F.substr("feature", F.lit(len(TERM_PREFIX) + 1)).alias("term"),
+                (F.col("value") * F.col("coefficient")).alias("effect"),
+            )
+        )
+        return top_k_per_group(effects, key, k, [F.abs("effect").desc(), "term"], "term_rank")
+
 
 def fit_classifier(
     campaigns: DataFrame, reg_param: float = DEFAULT_REG_PARAM, rule: TermRule = ALL_COMMON_TERMS

@@ -23,6 +23,7 @@ from pledgecast.workspace import materialize
 # The categorical columns and the names of their codes.
 CATEGORY_FEATURES = {"country2": "country_indexed", "currency2": "currency_indexed"}
 PLAIN_FEATURES = (*NUMERIC_FEATURES, *CATEGORY_FEATURES.values())
+TERM_PREFIX = "term:"
 
 DEFAULT_MIN_DF = 55
 
@@ -57,7 +58,7 @@ class FeatureSpace:
     @property
     def names(self) -> list[str]:
         """The name of each position of the vector."""
-        return [*(f"term:{term}" for term in self.terms), *PLAIN_FEATURES]
+        return [*(TERM_PREFIX + term for term in self.terms), *PLAIN_FEATURES]
 
     @property
     def n_entries(self) -> int:

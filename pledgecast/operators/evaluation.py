@@ -130,6 +130,35 @@ def best_threshold(scores: DataFrame, key: str, default: float = DECISION_THRESH
     )
 
 
+def roc_auc(scores: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the exact chance that a funded campaign scores above a failed one.
+
+    Ties count half. The ``auc`` is null if an outcome never occurs.
+    """
+    levels = _count_outcomes(scores, key, "probability")
+    beaten = F.col("failed_so_far") - F.col("failed") / 2
+    mean_beaten = F.try_divide(F.sum(F.col("funded") * beaten), F.sum("funded"))
+    return (
+        running_totals(levels, key, "probability", ["failed"])
+        .groupBy(key)
+        .agg(
+            F.sum("failed").alias("n_failed"),
+            F.sum("funded").alias("n_funded"),
+            F.try_divide(mean_beaten, F.sum("failed")).alias("auc"),
+        )
+    )
+
+
+def calibration(scores: DataFrame, key: str, bins: int = 10) -> DataFrame:
+    """Per ``key`` and equally wide ``bin`` of probability, the promised and the actual success."""
+    position = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1))
+    return scores.groupBy(key, position.cast("int").alias("bin")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(LABEL).alias("success_rate"),
+    )
+
+
 def _class_counts(label: int, correct: Column, missed: Column, mistaken: Column) -> Column:
     return F.struct(
         F.lit(label).alias("label"),

@@ -3,12 +3,15 @@
 A ``typed`` argument is raw campaigns after ``cleaning.read_numbers``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.operators import cleaning, profiling
 from pledgecast.operators.ranking import most_frequent_first
 from pledgecast.schemas import LABEL
+from pledgecast.sources.exports import PARSERS
 
 # All that the summaries and frequency reports read.
 PROFILED_FIELDS = (
@@ -78,6 +81,19 @@ def funnel(typed: DataFrame) -> DataFrame:
     )
 
 
+def parser_yields(lines: DataFrame) -> DataFrame:
+    """For each ``parser``, the export lines that it reads and those that then satisfy the rules."""
+    yields = (
+        cleaning.read_numbers(parse(lines)).agg(
+            F.lit(name).alias("parser"),
+            F.count("*").alias("n_parsed"),
+            F.count_if(cleaning.passes()).alias("n_cleaned"),
+        )
+        for name, parse in PARSERS.items()
+    )
+    return reduce(DataFrame.union, yields)
+
+
 def count_lost_numbers(raw: DataFrame) -> DataFrame:
     """Type goal, backers and status, and add ``n_lost``: how many of them were not numbers."""
     n_filled = sum(F.col(name).isNotNull().cast("int") for name in cleaning.INTEGER_FIELDS)

@@ -81,12 +81,13 @@ def _occurrences(documents: DataFrame, key: str) -> DataFrame:
 
 def _attach_cuts(documents: DataFrame, occurrences: DataFrame, key: str) -> DataFrame:
     # A document's positions are never more than its own tokens.
-    cuts = occurrences.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
+    cuts = occurrences.groupBy(key).agg(F.collect_list("position").alias("_cuts"))
     return documents.join(cuts, key, "left")
 
 
 def _apply_cuts(documents: DataFrame, removed: str) -> DataFrame:
-    kept = F.coalesce(drop_positions(F.col("tokens"), F.col("_cuts")), "tokens")
+    tokens, cuts = F.col("tokens"), F.col("_cuts")
+    kept = F.when(cuts.isNull(), tokens).otherwise(drop_positions(tokens, cuts))
     return _replace_tokens(documents.withColumn("_kept", kept).drop("_cuts"), removed)
 
 

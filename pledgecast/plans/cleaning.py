@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.jobs import run_job
 from pledgecast.operators import cleaning, quality
-from pledgecast.sources.exports import parse_scrubbed_lines
+from pledgecast.sources import exports
 from pledgecast.sources.tables import read_table, read_text_table, table_path
 from pledgecast.workspace import new_folder
 
@@ -41,8 +41,17 @@ def clean_loaded_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_scrubbed_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned export lines, including those rescued by blanking out runs of quotes."""
-    lines = read_text_table(spark, data_dir, "campaign_csv_lines")
-    return cleaning.clean(parse_scrubbed_lines(lines))
+    return cleaning.clean(exports.parse_scrubbed_lines(_lines(spark, data_dir)))
+
+
+def clean_salvaged_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned export lines, including ill-quoted ones whose salvaged fields pass the rules."""
+    return cleaning.clean(exports.salvage_lines(_lines(spark, data_dir)))
+
+
+def compare_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many export lines each parser reads and how many survive cleaning, to choose one."""
+    return quality.parser_yields(_lines(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +69,7 @@ def rejected_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_campaigns")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_text_table(spark, data_dir, "campaign_csv_lines")

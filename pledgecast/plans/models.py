@@ -79,6 +79,12 @@ def score_live_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(report["output"])
 
 
+def explain_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three terms that raise or lower each running campaign's score the most."""
+    live = read_table(spark, data_dir, "live_campaigns").dropDuplicates(["row_id"])
+    return fit_classifier(_campaigns(spark, data_dir)).explain(live, "row_id", 3)
+
+
 def fit_and_save(spark: SparkSession, data_dir: str) -> str:
     """Fit the classifier on all finished campaigns; return the new folder that it is saved in."""
     model = new_folder(spark, "model")

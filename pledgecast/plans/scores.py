@@ -31,5 +31,15 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_threshold(_scores(spark, data_dir), "model_id")
 
 
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's area under the ROC curve: how well it ranks, whatever the threshold."""
+    return evaluation.roc_auc(_scores(spark, data_dir), "model_id")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean probability against the share that got funded, in ten bins."""
+    return evaluation.calibration(_scores(spark, data_dir), "model_id")
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.usable_scores(read_table(spark, data_dir, "score_log"))

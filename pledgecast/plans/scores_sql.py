@@ -64,3 +64,26 @@ BEST_THRESHOLDS = f"""
     FROM (SELECT *, {F1} AS score FROM cells) JOIN ({F1_SCORES}) USING (model_id)
     GROUP BY model_id
 """
+
+# The rank-sum form of the area under the curve.
+ROC_AUC = f"""
+    WITH ranked AS (
+        SELECT model_id, final_status, (rank() OVER upward + count(*) OVER upward) / 2 AS mid_rank
+        FROM ({USABLE_SCORES})
+        WINDOW upward AS (PARTITION BY model_id ORDER BY probability)
+    )
+    SELECT model_id,
+        count(*) FILTER (final_status = 0) AS n_failed,
+        count(*) FILTER (final_status = 1) AS n_funded,
+        (sum(mid_rank * final_status) - n_funded * (n_funded + 1) / 2)
+            / nullif(n_failed * n_funded, 0) AS auc
+    FROM ranked
+    GROUP BY model_id
+"""
+
+CALIBRATION = f"""
+    SELECT model_id, least(floor(probability * 10), 9)::INTEGER AS bin, count(*) AS n_rows,
+        avg(probability) AS mean_probability, avg(final_status) AS success_rate
+    FROM ({USABLE_SCORES})
+    GROUP BY model_id, bin
+"""

@@ -34,24 +34,24 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     return _split(_data_lines(lines), BACKSLASH)
 
 
-_LINE_PARSERS = {
+PARSERS = {
     "strict": parse_lines,
     "doubled-quotes": parse_doubled_quotes,
     "scrubbed": parse_scrubbed_lines,
+    "permissive": salvage_lines,
 }
-PARSERS = (*_LINE_PARSERS, "permissive")
 
 
 def read_exports(spark: SparkSession, path: str, parser: str = "strict") -> DataFrame:
     """Read export files into string columns with one of the ``PARSERS``.
 
     All but ``permissive`` take the 14 fields by position. That one salvages ill-quoted lines and
-    names the columns from the header, so it also reads exports with other or reordered columns.
+    names the columns from the header, so it also reads exports with more or reordered columns.
     """
-    if parser in _LINE_PARSERS:
-        return _LINE_PARSERS[parser](read_lines(spark, path))
     if parser not in PARSERS:
         raise ValueError(f"unknown parser {parser!r}; choose from {', '.join(PARSERS)}")
+    if parser != "permissive":
+        return PARSERS[parser](read_lines(spark, path))
     table = spark.read.options(**BACKSLASH.reader_options).csv(path, header=True)
     return table.withColumnRenamed("desc", "description")
 

@@ -1,6 +1,7 @@
 """Features, fits and scores, against an exact fit by brute force and against MLlib's own stages."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from pledgecast.modeling.pipeline import as_pipeline
 from pledgecast.plans import models
 from pledgecast.sources.tables import read_table
 from tests.support.compare import assert_same_rows
-from tests.support.exact_model import ExactModel
+from tests.support.exact_model import ExactModel, tokens_of
 
 
 def training(spark, data_dir):
@@ -93,6 +94,22 @@ def test_live_scores_are_those_of_the_exact_fit(spark, filled_dir):
         assert row.probability == pytest.approx(expected)
 
 
+def test_explanations_name_the_terms_with_the_largest_effects(spark, filled_dir):
+    exact = ExactModel(training(spark, filled_dir).collect())
+    expected = {}
+    for row in read_table(spark, filled_dir, "live_campaigns").collect():
+        effects = {
+            term: count * exact.idf[term] * exact.coefficients[f"term:{term}"]
+            for term, count in Counter(tokens_of(row.text)).items()
+            if term in exact.idf
+        }
+        for rank, term in enumerate(sorted(effects, key=lambda term: -abs(effects[term]))[:3], 1):
+            expected[row.row_id, rank, term] = effects[term]
+    explained = models.explain_live_scores(spark, filled_dir).collect()
+    actual = {(row.row_id, row.term_rank, row.term): row.effect for row in explained}
+    assert len(actual) == len(explained) and actual == pytest.approx(expected, 1e-3, 1e-5)
+
+
 def test_predictions_equal_those_of_mllibs_own_stages(spark, sample_dir, classifier):
     campaigns = training(spark, sample_dir)
     stages = [

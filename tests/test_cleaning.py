@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgecast.operators import cleaning, upserts
+from pledgecast.plans.cleaning import clean_salvaged_campaigns, compare_parsers
+from pledgecast.plans.exports import scan_csv_permissive
+from pledgecast.sources.exports import PARSERS
 from pledgecast.sources.tables import read_table
 from tests.support.compare import assert_same_rows
-from tests.support.frames import table
+from tests.support.frames import settings, table
 from tests.support.odd_tables import raw_record
 
 KEPT = [
@@ -71,6 +74,33 @@ def test_unknown_columns_pass_and_leaking_ones_go(examples):
     assert set(cleaning.rejected(examples.withColumns(extra)).columns) >= set(extra)
 
 
+def test_salvaged_lines_are_cleaned_as_by_sparks_lenient_functions(spark, sample_dir):
+    columns = ("file_id", "line_no", "goal", "final_status", "days_campaign", "hours_prepa", "text")
+    with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "UTC"}):
+        derived = scan_csv_permissive(spark, sample_dir).selectExpr(
+            "file_id",
+            "line_no",
+            "int(goal) AS goal",
+            "int(final_status) AS status",
+            "datediff(from_unixtime(deadline), from_unixtime(launched_at)) AS days",
+            "round((launched_at - created_at) / 3600, 3) AS hours",
+            "lower(concat_ws(' ', name, description, keywords))",
+            "year(timestamp_seconds(bigint(deadline))) AS year",
+        )
+        valid = "days >= 0 AND hours >= 0 AND goal > 0 AND status IN (0, 1) AND year <= 9999"
+        expected = derived.where(valid).drop("year").collect()
+    assert_same_rows(clean_salvaged_campaigns(spark, sample_dir).select(*columns).collect(), expected)
+
+
+def test_parser_yields_count_what_each_parser_gives(spark, any_dir):
+    lines = read_table(spark, any_dir, "campaign_csv_lines")
+    expected = [
+        (name, parse(lines).count(), cleaning.clean(parse(lines)).count())
+        for name, parse in PARSERS.items()
+    ]
+    assert_same_rows(compare_parsers(spark, any_dir).collect(), expected)
+
+
 def test_upserts_insert_replace_and_remove(spark, tmp_path):
     def load(*rows):
         upserts.upsert_campaigns(records(spark, rows), str(tmp_path))

@@ -69,6 +69,8 @@ QUERIES = {
     scores.class_scores_by_country: scores_sql.CLASS_SCORES,
     scores.threshold_sweep: scores_sql.THRESHOLD_SWEEP,
     scores.best_threshold: scores_sql.BEST_THRESHOLDS,
+    scores.roc_auc: scores_sql.ROC_AUC,
+    scores.score_calibration: scores_sql.CALIBRATION,
 }
 
 
@@ -81,6 +83,7 @@ def test_query_matches_its_sql(spark, any_dir, query):
 SIZE_DEPENDENT = [
     profiles.communication_flag_counts,
     scores.best_threshold,
+    scores.roc_auc,
     *(query for query in QUERIES if query.__module__ in (terms.__name__, features.__name__)),
 ]
 
