@@ -16,6 +16,7 @@ from pledgecast.session import build_session
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. Its paths are positional and its keyword arguments are options."""
     parser = argparse.ArgumentParser(prog="pledgecast", description=pledgecast.__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page during the job")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
@@ -30,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print its report."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("job")
-    result = run_job(build_session(f"pledgecast {name}"), name, **options)
+    spark = build_session(f"pledgecast {name}", options.pop("ui"))
+    result = run_job(spark, name, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

@@ -75,7 +75,10 @@ def count_fields(line: Column, dialect: Dialect) -> Column:
 
 
 def split_fields(line: Column, dialect: Dialect) -> Column:
-    """A struct of the campaign fields, by position, for ``restore_field``. Missing ones are null."""
+    """A struct of the campaign fields, by position. Missing ones are null.
+
+    Each field must then go through ``restore_field``.
+    """
     whole = F.replace(line, F.lit(_RECORD_END), F.lit(_STAND_IN))
     return F.from_csv(whole, F.lit(EXPORT_SCHEMA), dialect.reader_options)
 

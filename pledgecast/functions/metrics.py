@@ -1,4 +1,4 @@
-"""Formulas for weighting terms and for judging a binary classifier."""
+"""Formulas for weighting terms and for evaluating a binary classifier."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

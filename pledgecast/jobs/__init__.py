@@ -11,11 +11,13 @@ from pledgecast.jobs.reports import Report
 JOBS = {
     "word-count": words.report_words,
     "word-ranking": words.store_ranking,
+    "word-totals": words.report_totals,
     "audit": cleaning.audit_exports,
     "scrub": cleaning.scrub_exports,
     "clean": cleaning.clean_exports,
     "quarantine": cleaning.quarantine_records,
     "upsert": cleaning.upsert_records,
+    "snapshot": cleaning.snapshot_campaigns,
     "train": training.train,
     "train-stop-words": training.train_without_stop_words,
     "featurize": scoring.featurize_campaigns,

@@ -38,7 +38,8 @@ def clean_exports(
         "n_rows": profiles["funnel"][0]["n_in"],
         "n_columns": len(raw.columns),
         "schema": [
-            {"column": name, "as_read": as_read, "typed": typed[name]} for name, as_read in raw.dtypes
+            {"column": name, "as_read": as_read, "typed": typed[name]}
+            for name, as_read in raw.dtypes
         ],
         **profiles,
         "n_cleaned": profiles["funnel"][-1]["n_kept"],
@@ -77,6 +78,11 @@ def upsert_records(spark: SparkSession, records: str, table: str) -> Report:
     return {"table": table}
 
 
+def snapshot_campaigns(spark: SparkSession, table: str, output: str) -> Report:
+    """Write the current campaigns of an upserted table as a feature table to train on."""
+    return {"output": replace_parquet(upserts.read_campaigns(spark, table), output)}
+
+
 def _profile(raw: DataFrame) -> Report:
     """Parse the exports once for all reports, keeping only the short fields that they read."""
     with scratch_table(cleaning.read_numbers(raw).select(*quality.PROFILED_FIELDS)) as fields:

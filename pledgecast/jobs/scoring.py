@@ -1,4 +1,4 @@
-"""Applying a saved classifier, and judging logged scores once the outcomes are known."""
+"""Applying a saved classifier, and evaluating logged scores once the outcomes are known."""
 
 from pyspark.sql import SparkSession
 

@@ -6,16 +6,22 @@ from pledgecast.jobs.reports import Report
 from pledgecast.operators import words
 from pledgecast.sources.files import read_lines
 from pledgecast.sources.versions import replace_parquet
+from pledgecast.streaming.totals import word_totals
 
 
 def report_words(
     spark: SparkSession, texts: str, *, top: int = words.REPORT_WORDS, lower: bool = False
 ) -> DataFrame:
     """Report the most frequent words of a folder of text files."""
-    return words.top_words(read_lines(spark, texts), top, fold_case=lower)
+    return words.most_frequent(words.count_words(read_lines(spark, texts), fold_case=lower), top)
 
 
 def store_ranking(spark: SparkSession, texts: str, output: str, *, lower: bool = False) -> Report:
     """Store every word of a folder of text files with its count, in rank order."""
     ranking = words.rank_words(read_lines(spark, texts), fold_case=lower)
     return {"output": replace_parquet(ranking, output)}
+
+
+def report_totals(spark: SparkSession, totals: str, *, top: int = words.REPORT_WORDS) -> DataFrame:
+    """Report the most frequent words that a word count stream has seen so far."""
+    return words.most_frequent(word_totals(totals).read(spark), top)

@@ -17,6 +17,7 @@ from pledgecast.modeling.features import (
     fit_features,
 )
 from pledgecast.modeling.regression import (
+    TOLERANCE,
     Trainer,
     add_scores,
     labelled_vectors,
@@ -75,14 +76,20 @@ class Classifier:
 
 
 def fit_classifier(
-    campaigns: DataFrame, reg_param: float = DEFAULT_REG_PARAM, rule: TermRule = ALL_COMMON_TERMS
+    campaigns: DataFrame,
+    reg_param: float = DEFAULT_REG_PARAM,
+    rule: TermRule = ALL_COMMON_TERMS,
+    tolerance: float = TOLERANCE,
 ) -> Classifier:
     """Learn features and coefficients from cleaned campaigns."""
-    return fit_classifiers(campaigns, [reg_param], rule)[0]
+    return fit_classifiers(campaigns, [reg_param], rule, tolerance)[0]
 
 
 def fit_classifiers(
-    campaigns: DataFrame, reg_params: Sequence[float], rule: TermRule = ALL_COMMON_TERMS
+    campaigns: DataFrame,
+    reg_params: Sequence[float],
+    rule: TermRule = ALL_COMMON_TERMS,
+    tolerance: float = TOLERANCE,
 ) -> list[Classifier]:
     """One classifier per regularisation strength, all on the same features."""
     spark = campaigns.sparkSession
@@ -91,7 +98,7 @@ def fit_classifiers(
     )
     with scratch_table(labelled_vectors(campaigns, space)) as vectors:
         trainer = Trainer(vectors, space, len(reg_params))
-        fits = [partial(trainer.fit, reg_param) for reg_param in reg_params]
+        fits = [partial(trainer.fit, reg_param, tolerance=tolerance) for reg_param in reg_params]
         return [
             Classifier(space, regression, regression.summary.objectiveHistory[-1])
             for regression in run_concurrently(spark, fits, trainer.concurrent_fits)

@@ -11,6 +11,7 @@ from pledgecast.functions.metrics import log_loss
 from pledgecast.modeling import splits, tuning
 from pledgecast.modeling.classifier import fit_classifier, fit_classifiers
 from pledgecast.modeling.features import TermRule
+from pledgecast.modeling.regression import PRECISE_TOLERANCE
 from pledgecast.operators.signals import count_outcomes, launch_month
 from pledgecast.schemas import LABEL
 from pledgecast.sources.tables import small_table
@@ -26,15 +27,15 @@ def regularization_path(
 ) -> DataFrame:
     """The coefficients at each strength, a power of ten that is given by its ``reg_exponent``."""
     spark = campaigns.sparkSession
-    fits = (
-        classifier.coefficients(spark).select(F.lit(_exponent(reg_param)).alias("reg_exponent"), "*")
-        for reg_param, classifier in zip(reg_params, fit_classifiers(campaigns, reg_params))
+    listings = (
+        fit.coefficients(spark).select(F.lit(_exponent(reg_param)).alias("reg_exponent"), "*")
+        for reg_param, fit in zip(reg_params, fit_classifiers(campaigns, reg_params))
     )
-    return reduce(DataFrame.union, fits)
+    return reduce(DataFrame.union, listings)
 
 
 def grid_scores(campaigns: DataFrame, key: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
-    """Judge the whole tuning grid on one validation split, and mark the ``chosen`` candidate."""
+    """Evaluate the whole tuning grid on one validation split, and mark the ``chosen`` candidate."""
     assigned = splits.assign_split(campaigns, key, splits.TUNING_SHARES, seed)
     fitted, validated = (splits.part(assigned, name) for name in splits.TUNING_SHARES)
     trials = tuning.run_trials(fitted, validated, tuning.grid())
@@ -52,7 +53,7 @@ def grid_scores(campaigns: DataFrame, key: str, seed: int = splits.DEFAULT_SEED)
 
 
 def compare_term_rules(campaigns: DataFrame, variants: Mapping[str, TermRule]) -> DataFrame:
-    """Fit each named choice of terms on earlier years, and judge it on the latest year.
+    """Fit each named choice of terms on earlier years, and evaluate it on the latest year.
 
     There are no rows if the earlier years lack an outcome.
     """
@@ -70,7 +71,7 @@ def compare_term_rules(campaigns: DataFrame, variants: Mapping[str, TermRule]) -
 
 
 def backtest(campaigns: DataFrame) -> DataFrame:
-    """Fit on earlier years, and judge the classifier on each month of the latest year.
+    """Fit on earlier years, and evaluate the classifier on each month of the latest year.
 
     There are no rows if the earlier years lack an outcome.
     """
@@ -79,7 +80,7 @@ def backtest(campaigns: DataFrame) -> DataFrame:
         return small_table(campaigns.sparkSession, _BACKTEST_SCHEMA, [])
     earlier, latest = periods
     return (
-        fit_classifier(earlier)
+        fit_classifier(earlier, tolerance=PRECISE_TOLERANCE)
         .score(latest, "launched_at2", LABEL)
         .groupBy(launch_month())
         .agg(

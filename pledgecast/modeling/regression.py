@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Container
-from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
@@ -17,6 +16,8 @@ from pledgecast.schemas import FAILED, FUNDED, LABEL
 
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-6
+# For models whose single scores matter: a long text multiplies the error left in a coefficient.
+PRECISE_TOLERANCE = 1e-9
 
 # Every iteration is a job in which each task returns a whole gradient. Tasks are therefore sized
 # by the vector entries they hold: enough to outweigh that overhead, few enough to stay cached.
@@ -59,7 +60,9 @@ class Trainer:
         self.vectors = vectors.coalesce(self.n_tasks)
         self.space = space
 
-    def fit(self, reg_param: float, terms: Container[str] | None = None) -> LogisticRegressionModel:
+    def fit(
+        self, reg_param: float, terms: Container[str] | None = None, tolerance: float = TOLERANCE
+    ) -> LogisticRegressionModel:
         """Minimise the mean log loss plus an L2 penalty on the standardised coefficients.
 
         With ``terms``, all other terms are zeroed. A constant feature gets the coefficient 0, so
@@ -69,7 +72,7 @@ class Trainer:
             labelCol=LABEL,
             regParam=reg_param,
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=tolerance,
             threshold=DECISION_THRESHOLD,
             aggregationDepth=max(2, math.ceil(math.log(self.n_tasks, _MAX_FAN_IN))),
         )

@@ -1,4 +1,4 @@
-"""Dividing campaigns into those a model learns from and those it is judged on."""
+"""Dividing campaigns into those a model learns from and those it is evaluated on."""
 
 from collections.abc import Mapping
 from itertools import accumulate

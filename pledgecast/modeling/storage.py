@@ -73,7 +73,7 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
         [
             partial(LogisticRegressionModel.load, f"{path}/regression"),
             partial(_read_terms, spark, f"{path}/terms"),
-            *(partial(read_codes, spark, f"{path}/codes/{name}", name) for name in CATEGORY_FEATURES),
+            *(partial(read_codes, spark, f"{path}/codes/{key}", key) for key in CATEGORY_FEATURES),
         ],
     )
     space = FeatureSpace(manifest["n_campaigns"], terms, codes)

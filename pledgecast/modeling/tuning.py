@@ -76,7 +76,7 @@ def grid(
 def run_trials(
     fitted: DataFrame, held_out: DataFrame, candidates: Sequence[Candidate]
 ) -> list[Trial]:
-    """Fit each candidate on ``fitted`` alone and judge it on ``held_out``.
+    """Fit each candidate on ``fitted`` alone and evaluate it on ``held_out``.
 
     The text is counted once and vectorized once, with the terms of all candidates. Candidates that
     end up with the same terms and strength share a fit; on a large table, where every vocabulary
@@ -89,7 +89,8 @@ def run_trials(
     )
     terms = {rule: frozenset(space.terms) for rule, space in spaces.items()}
     settings = [(candidate.reg_param, terms[candidate.rule]) for candidate in candidates]
-    outcomes = _judge(fitted, held_out, unite(list(spaces.values())), list(dict.fromkeys(settings)))
+    shared_space = unite(list(spaces.values()))
+    outcomes = _evaluate(fitted, held_out, shared_space, list(dict.fromkeys(settings)))
     return [
         Trial(candidate, len(terms[candidate.rule]), **outcomes[setting].asDict())
         for candidate, setting in zip(candidates, settings)
@@ -103,14 +104,14 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 def tune(campaigns: DataFrame, candidates: Sequence[Candidate]) -> tuple[Classifier, list[Trial]]:
     """Choose a candidate by the campaigns' ``split``, and refit it on all but the test rows."""
-    fitted, validated = splits.part(campaigns, splits.FIT), splits.part(campaigns, splits.VALIDATION)
+    fitted, validated = (splits.part(campaigns, name) for name in (splits.FIT, splits.VALIDATION))
     trials = run_trials(fitted, validated, candidates)
     best = best_trial(trials).candidate
     training = splits.part(campaigns, splits.FIT, splits.VALIDATION)
     return fit_classifier(training, best.reg_param, best.rule), trials
 
 
-def _judge(
+def _evaluate(
     fitted: DataFrame, held_out: DataFrame, space: FeatureSpace, settings: Sequence[_Setting]
 ) -> dict[_Setting, Row]:
     with (

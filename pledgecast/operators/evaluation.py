@@ -1,4 +1,4 @@
-"""Judging a binary classifier by rows that hold an outcome and a ``probability``."""
+"""Evaluating a binary classifier by rows that hold an outcome and a ``probability``."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ CELLS = {
 
 
 def usable_scores(log: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """The logged rows with a known outcome and a valid probability, each with its ``prediction``."""
+    """The logged rows with a known outcome and a valid probability, with their ``prediction``."""
     usable = log.where(F.col(LABEL).isin(FAILED, FUNDED) & F.col("probability").between(0, 1))
     return usable.withColumn("prediction", predict(F.col("probability"), threshold))
 

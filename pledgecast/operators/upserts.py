@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.operators import cleaning
 from pledgecast.operators.ranking import top_k_per_group
-from pledgecast.sources.versions import VersionedTable
+from pledgecast.sources.versions import UNMERGED_FOLDER, VersionedTable
 
 
 def current_versions(records: DataFrame) -> DataFrame:
@@ -21,9 +21,13 @@ def upsert_campaigns(load: DataFrame, folder: str) -> None:
     Versions that fail the rules are stored too, though never returned: they keep an older, valid
     version from coming back when it arrives late. Loads can thus come in any order, or twice.
     """
-    VersionedTable(folder, current_versions).apply(cleaning.prepare(current_versions(load)))
+    _versions(folder).apply(cleaning.prepare(current_versions(load)))
 
 
 def read_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """The campaigns in ``folder`` whose current version satisfies the cleaning rules."""
-    return VersionedTable(folder, current_versions).read(spark).where(cleaning.passes())
+    return _versions(folder).read(spark).where(cleaning.passes())
+
+
+def _versions(folder: str) -> VersionedTable:
+    return VersionedTable(f"{folder}/{UNMERGED_FOLDER}", current_versions)

@@ -27,9 +27,8 @@ def count_words(lines: DataFrame, *keys: str, fold_case: bool = False) -> DataFr
     return explode_words(lines, *keys, fold_case=fold_case).groupBy(*keys, "word").count()
 
 
-def top_words(lines: DataFrame, k: int = REPORT_WORDS, fold_case: bool = False) -> DataFrame:
-    """The ``k`` most frequent words with their ``word_rank``."""
-    counts = count_words(lines, fold_case=fold_case)
+def most_frequent(counts: DataFrame, k: int = REPORT_WORDS) -> DataFrame:
+    """The ``k`` highest word counts with their ``word_rank``."""
     return top_k(counts, k, most_frequent_first("word"), "word_rank")
 
 

@@ -60,11 +60,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw records that cleaning drops; list their reasons and the fields at fault."""
+    """Quarantine the raw records that cleaning drops; list their reasons and checked fields."""
     records = table_path(data_dir, "raw_campaigns")
     report = run_job(spark, "quarantine", records, new_folder(spark, "quarantine"))
     checked = ("goal", "deadline", "created_at", "launched_at", "final_status")
-    return spark.read.parquet(report["output"]).select("record_id", "project_id", "reason", *checked)
+    quarantined = spark.read.parquet(report["output"])
+    return quarantined.select("record_id", "project_id", "reason", *checked)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

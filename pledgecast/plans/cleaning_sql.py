@@ -11,7 +11,7 @@ def _time(text: str) -> str:
         THEN make_timestamp({seconds} * 1000000) END"""
 
 
-def judged(raw: str) -> str:
+def checked(raw: str) -> str:
     """The raw rows of a table with everything that cleaning derives, and the ``reason`` to drop."""
     return f"""
         SELECT *,
@@ -53,14 +53,15 @@ def cleaned(raw: str, *passed_through: str) -> str:
                 amount AS goal,
                 {lower("keywords")} AS keywords,
                 status AS final_status,
-                country2, currency2, deadline2, launched_at2, days_campaign, created_at2, hours_prepa
-            FROM ({judged(raw)})
+                country2, currency2,
+                deadline2, launched_at2, days_campaign, created_at2, hours_prepa
+            FROM ({checked(raw)})
             WHERE reason IS NULL
         )
     """
 
 
-JUDGED_RECORDS = judged("raw_campaigns")
+CHECKED_RECORDS = checked("raw_campaigns")
 
 TYPED_NUMBERS = f"""
     SELECT record_id, amount AS goal, backers AS backers_count, status AS final_status,
@@ -68,19 +69,19 @@ TYPED_NUMBERS = f"""
             list_count([raw.goal, raw.backers_count, raw.final_status])
             - list_count([amount, backers, status])
         )::INTEGER AS n_lost
-    FROM ({JUDGED_RECORDS}) AS raw
+    FROM ({CHECKED_RECORDS}) AS raw
 """
 
 REPAIRED_CODES = f"""
     SELECT record_id, country2, currency2,
         country IS NULL AND country2 IS NOT NULL AS country_filled,
         currency IS NOT NULL AND currency2 IS NULL AS currency_voided
-    FROM ({JUDGED_RECORDS})
+    FROM ({CHECKED_RECORDS})
 """
 
 DURATIONS = f"""
     SELECT record_id, deadline2, launched_at2, created_at2, days_campaign, hours_prepa
-    FROM ({JUDGED_RECORDS})
+    FROM ({CHECKED_RECORDS})
 """
 
 FILLED_NUMBERS = """
@@ -104,7 +105,7 @@ FUNNEL = f"""
             WHEN reason = 'bad_status' THEN 3
             ELSE 4
         END AS fails_at
-        FROM ({JUDGED_RECORDS})
+        FROM ({CHECKED_RECORDS})
     )
     SELECT stage_no, stage, count(fails_at) AS n_in,
         count(*) FILTER (fails_at > stage_no) AS n_kept,
@@ -116,6 +117,6 @@ FUNNEL = f"""
 
 REJECTED_RECORDS = f"""
     SELECT record_id, project_id, reason, goal, deadline, created_at, launched_at, final_status
-    FROM ({JUDGED_RECORDS})
+    FROM ({CHECKED_RECORDS})
     WHERE reason IS NOT NULL
 """

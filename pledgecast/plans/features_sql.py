@@ -37,7 +37,8 @@ def _features(campaigns: str) -> str:
         SELECT row_id, feature, value
         FROM (SELECT row_id, days_campaign, hours_prepa, goal, {_CODES} FROM campaigns)
         UNPIVOT (
-            value FOR feature IN (days_campaign, hours_prepa, goal, country_indexed, currency_indexed)
+            value FOR feature
+            IN (days_campaign, hours_prepa, goal, country_indexed, currency_indexed)
         )
     """
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgecast.jobs import run_job
 from pledgecast.jobs.training import training_predictions
 from pledgecast.modeling import experiments, splits
-from pledgecast.modeling.classifier import fit_classifier
+from pledgecast.modeling.classifier import Classifier, fit_classifier
 from pledgecast.modeling.features import ALL_COMMON_TERMS, NO_TERMS, TermRule
+from pledgecast.modeling.regression import PRECISE_TOLERANCE
 from pledgecast.modeling.storage import save_classifier
 from pledgecast.plans.terms import english_stop_terms
 from pledgecast.schemas import LABEL
@@ -82,15 +83,19 @@ def score_live_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms that raise or lower each running campaign's score the most."""
     live = read_table(spark, data_dir, "live_campaigns").dropDuplicates(["row_id"])
-    return fit_classifier(_campaigns(spark, data_dir)).explain(live, "row_id", 3)
+    return _scoring_model(spark, data_dir).explain(live, "row_id", 3)
 
 
 def fit_and_save(spark: SparkSession, data_dir: str) -> str:
     """Fit the classifier on all finished campaigns; return the new folder that it is saved in."""
     model = new_folder(spark, "model")
-    save_classifier(spark, fit_classifier(_campaigns(spark, data_dir)), model)
+    save_classifier(spark, _scoring_model(spark, data_dir), model)
     return model
 
 
+def _scoring_model(spark: SparkSession, data_dir: str) -> Classifier:
+    return fit_classifier(_campaigns(spark, data_dir), tolerance=PRECISE_TOLERANCE)
+
+
 def _campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "training_campaigns")

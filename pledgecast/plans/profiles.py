@@ -28,7 +28,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def communication_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of the communication flag by frequency, to judge whether it is worth keeping."""
+    """Every value of the communication flag by frequency, to see whether it is worth keeping."""
     return profiling.ranked_values(_raw(spark, data_dir), "disable_communication")
 
 

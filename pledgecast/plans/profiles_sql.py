@@ -1,6 +1,6 @@
 """Profiles of raw records and training campaigns in DuckDB's SQL."""
 
-from pledgecast.plans.cleaning_sql import JUDGED_RECORDS
+from pledgecast.plans.cleaning_sql import CHECKED_RECORDS
 from pledgecast.schemas import CAMPAIGN_FIELDS
 
 # The raw fields that are numbers, and their typed counterparts.
@@ -13,7 +13,7 @@ def _top(k: int, *keys: str, where: str = "true") -> str:
     return f"""
         SELECT {", ".join(keys)}, count(*) AS count,
             row_number() OVER (ORDER BY count(*) DESC, {ties})::INTEGER AS value_rank
-        FROM ({JUDGED_RECORDS})
+        FROM ({CHECKED_RECORDS})
         WHERE {where}
         GROUP BY {", ".join(keys)}
         QUALIFY value_rank <= {k}
@@ -25,7 +25,7 @@ TABLE_SHAPE = """
     FROM raw_campaigns
 """
 
-SCHEMA_PROFILE = f"WITH records AS ({JUDGED_RECORDS})" + " UNION ALL ".join(
+SCHEMA_PROFILE = f"WITH records AS ({CHECKED_RECORDS})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {no} AS column_no,
         '{"int" if name in _TYPED else "string"}' AS data_type,
@@ -35,7 +35,7 @@ SCHEMA_PROFILE = f"WITH records AS ({JUDGED_RECORDS})" + " UNION ALL ".join(
     for no, name in enumerate(CAMPAIGN_FIELDS, 1)
 )
 
-NUMBER_SUMMARY = f"WITH records AS ({JUDGED_RECORDS})" + " UNION ALL ".join(
+NUMBER_SUMMARY = f"WITH records AS ({CHECKED_RECORDS})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count({typed}) AS n_values, avg({typed}) AS mean,
         stddev_samp({typed}) AS stddev, min({typed}) AS min_value, max({typed}) AS max_value
@@ -59,7 +59,7 @@ PREPARATION_HOURS = _top(20, "hours_prepa", where=_VALID_DURATIONS)
 
 CLASS_BALANCE = f"""
     SELECT status AS final_status, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
-    FROM ({JUDGED_RECORDS})
+    FROM ({CHECKED_RECORDS})
     WHERE {_VALID_DURATIONS} AND amount > 0
     GROUP BY status
 """

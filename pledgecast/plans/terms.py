@@ -18,7 +18,8 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's tokens without English stop words."""
     unwanted = english_stop_terms(spark, data_dir)
-    return _listed(tokens.remove_terms(_tokenized(spark, data_dir), unwanted, "row_id"), "n_removed")
+    content = tokens.remove_terms(_tokenized(spark, data_dir), unwanted, "row_id")
+    return _listed(content, "n_removed")
 
 
 def hapax_terms(spark: SparkSession, data_dir: str) -> DataFrame:

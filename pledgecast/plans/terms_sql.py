@@ -29,7 +29,9 @@ def vocabulary(condition: str) -> str:
 
 
 def _token_lists(kept: str, **removed: str) -> str:
-    counts = "".join(f", count(term) FILTER ({test})::INTEGER AS {n}" for n, test in removed.items())
+    counts = "".join(
+        f", count(term) FILTER ({test})::INTEGER AS {name}" for name, test in removed.items()
+    )
     return f"""
         WITH {corpus()},
         marked AS (

@@ -1,10 +1,11 @@
-"""DuckDB expressions for text that several of the reference queries share."""
+"""DuckDB expressions for text that several of the SQL modules share."""
 
 
 def lower(text: str) -> str:
     """Unicode's default lower-casing. DuckDB's own misses the dotted I and the final sigma."""
     final_sigma = r"([\p{Lu}\p{Ll}\p{Lt}])Σ([^\p{Lu}\p{Ll}\p{Lt}]|$)"
-    return rf"lower(replace(regexp_replace({text}, '{final_sigma}', '\1ς\2', 'g'), 'İ', 'i̇'))"
+    with_sigma = rf"regexp_replace({text}, '{final_sigma}', '\1ς\2', 'g')"
+    return f"lower(replace({with_sigma}, 'İ', 'i\N{COMBINING DOT ABOVE}'))"
 
 
 def tokens(text: str) -> str:

@@ -3,11 +3,12 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str) -> SparkSession:
+def build_session(app_name: str, ui: bool = False) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
+        .config("spark.ui.enabled", ui)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.checkpoint.compress", "true")
         .getOrCreate()
     )

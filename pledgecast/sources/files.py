@@ -29,7 +29,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
-    """Read UTF-8 text files as one ``line`` per row, blank lines included, and maybe its ``file``."""
+    """Read UTF-8 text files as one ``line`` per row, blank lines included.
+
+    ``with_file`` adds the path of each line's ``file``.
+    """
     origin = [F.col("_metadata.file_path").alias("file")] if with_file else []
     return spread(spark.read.text(path).select(*origin, F.col("value").alias("line")))
 

@@ -27,7 +27,7 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """Turn a bounded list into a frame. Going through Arrow keeps Python workers out of the plan."""
+    """Turn a bounded list into a frame. Passing it as Arrow keeps Python out of the plan."""
     layout = StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [()] * len(layout)
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(layout)), layout)

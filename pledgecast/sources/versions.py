@@ -7,7 +7,7 @@ are never read again and can be left to the storage's retention rules. A folder
 a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -17,6 +17,9 @@ from pledgecast.sources import folders
 
 FULL, DELTA = "full", "delta"
 
+# Where to keep versions that must be merged before use, so that no plain reader picks them up.
+UNMERGED_FOLDER = "unmerged"
+
 # Some clusters turn the success marker off.
 MARK_SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -35,15 +38,7 @@ class Version:
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The newest complete full version and the complete deltas after it, oldest first."""
-    live: dict[int, Version] = {}
-    for name in sorted(folders.child_names(spark, folder, _NAME_PATTERN), reverse=True):
-        number, kind, _ = name[1:].split("-", 2)
-        version = Version(int(number), kind, f"{folder}/{name}")
-        if version.number not in live and folders.is_complete(spark, version.path):
-            live[version.number] = version
-            if kind == FULL:
-                break
-    return list(reversed(live.values()))
+    return list(_newest_first(spark, folder))[::-1]
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
@@ -53,7 +48,7 @@ def current_paths(spark: SparkSession, path: str) -> list[str]:
 
 def replacement_path(spark: SparkSession, folder: str) -> str:
     """Name the subfolder for a full version that will replace the folder's current content."""
-    return _new_path(folder, _next_number(live_versions(spark, folder)), FULL)
+    return _new_path(folder, _next_number(spark, folder), FULL)
 
 
 def replace_parquet(rows: DataFrame, folder: str) -> str:
@@ -67,9 +62,9 @@ def replace_parquet(rows: DataFrame, folder: str) -> str:
 class VersionedTable:
     """A Parquet table that is kept current by writing only what changed.
 
-    ``merge`` folds the rows of several versions into one row per key, and must accept its own
-    output. Readers apply it; after ``max_deltas`` deltas a writer stores its result as a full
-    version, which bounds what readers have to fold. Without ``merge`` the table only grows.
+    ``merge`` folds rows into one per key, and must accept its own output. Readers apply it; after
+    ``max_deltas`` deltas a writer stores its result as a full version, which bounds what readers
+    have to fold. Without ``merge`` the table only grows.
     """
 
     folder: str
@@ -82,32 +77,46 @@ class VersionedTable:
         if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
         rows = _read(spark, live)
-        return self.merge(rows) if self.merge and live[-1].kind == DELTA else rows
+        return self.merge(rows) if self.merge and len(live) > 1 else rows
 
     def apply(self, changes: DataFrame, number: int | None = None) -> bool:
         """Store ``changes`` as the next version, and say whether they were new.
 
         A caller that numbers its changes can repeat them: a number already stored is skipped.
         """
-        spark = changes.sparkSession
-        live = live_versions(spark, self.folder)
-        if number is None:
-            number = _next_number(live)
-        elif number < _next_number(live):
+        next_number = _next_number(changes.sparkSession, self.folder)
+        number = next_number if number is None else number
+        if number < next_number:
             return False
-        kind = DELTA
-        if self.merge:
-            if not live or sum(version.kind == DELTA for version in live) >= self.max_deltas:
-                kind = FULL
-            if live and kind == FULL:
-                changes = _read(spark, live).unionByName(changes, allowMissingColumns=True)
-            changes = self.merge(changes)
-        _write(changes, _new_path(self.folder, number, kind))
+        kind, rows = self._next_version(changes)
+        _write(rows, _new_path(self.folder, number, kind))
         return True
 
+    def _next_version(self, changes: DataFrame) -> tuple[str, DataFrame]:
+        if self.merge is None:
+            return DELTA, changes
+        live = live_versions(changes.sparkSession, self.folder)
+        if not live:
+            return FULL, self.merge(changes)
+        if len(live) <= self.max_deltas:
+            return DELTA, self.merge(changes)
+        stored = _read(changes.sparkSession, live)
+        return FULL, self.merge(stored.unionByName(changes, allowMissingColumns=True))
+
+
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
+    previous = None
+    for name in sorted(folders.child_names(spark, folder, _NAME_PATTERN), reverse=True):
+        number, kind, _ = name[1:].split("-", 2)
+        if number != previous and folders.is_complete(spark, f"{folder}/{name}"):
+            yield Version(int(number), kind, f"{folder}/{name}")
+            if kind == FULL:
+                return
+            previous = number
+
 
-def _next_number(live: list[Version]) -> int:
-    return live[-1].number + 1 if live else 0
+def _next_number(spark: SparkSession, folder: str) -> int:
+    return next((version.number + 1 for version in _newest_first(spark, folder)), 0)
 
 
 def _new_path(folder: str, number: int, kind: str) -> str:

@@ -4,20 +4,22 @@ The totals live in stored tables and not in a stream's state, so no row is too l
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgecast.operators import cleaning, evaluation, words
-from pledgecast.sources.versions import VersionedTable
+from pledgecast.sources.versions import UNMERGED_FOLDER, VersionedTable
 from pledgecast.streaming.arrivals import first_deliveries
 from pledgecast.streaming.sinks import apply_batches
 
 
 def word_totals(folder: str) -> VersionedTable:
     """The ``count`` of each ``word``. A batch stores only its own words."""
-    return VersionedTable(folder, lambda rows: _add_up(rows, ["word"], ["count"]))
+    merge = partial(_add_up, keys=["word"], amounts=["count"])
+    return VersionedTable(f"{folder}/{UNMERGED_FOLDER}", merge)
 
 
 def count_words(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -28,8 +30,8 @@ def count_words(lines: DataFrame, folder: str, interval: str | None = None) -> S
 
 def daily_rejections(folder: str) -> VersionedTable:
     """The ``count`` of records per ``export_day`` and ``reason``. Small, so always stored whole."""
-    keys = ["export_day", "reason"]
-    return VersionedTable(folder, lambda rows: _add_up(rows, keys, ["count"]), max_deltas=0)
+    merge = partial(_add_up, keys=["export_day", "reason"], amounts=["count"])
+    return VersionedTable(folder, merge, max_deltas=0)
 
 
 def count_rejections(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -40,7 +42,8 @@ def count_rejections(raw: DataFrame, folder: str, interval: str | None = None) -
         F.coalesce("reason", F.lit("kept")).alias("reason"),
         F.lit(1).alias("count"),
     )
-    return apply_batches(first_deliveries(verdicts, "record_id"), daily_rejections(folder), interval)
+    new = first_deliveries(verdicts, "record_id")
+    return apply_batches(new, daily_rejections(folder), interval)
 
 
 def daily_f1(folder: str) -> VersionedTable:

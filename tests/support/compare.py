@@ -20,9 +20,9 @@ def run_sql(sql, data_dir):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 database.read_parquet(files).create_view(name)
         result = database.sql(sql)
-        types = (str(data_type).lower() for data_type in result.types)
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        return columns, result.fetchall()
+        names = (str(data_type).lower() for data_type in result.types)
+        types = (_SPARK_TYPES.get(name, name) for name in names)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(frame, sql, data_dir):

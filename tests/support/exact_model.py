@@ -102,8 +102,8 @@ class ExactModel:
             if math.isinf(campaign.hours_prepa or 0):
                 assert score.probability is None and score.prediction is None, score
             else:
-                (expected,) = self.probabilities([campaign])
-                assert math.isclose(score.probability, expected, rel_tol=0.005, abs_tol=1e-12), score
+                (exact,) = self.probabilities([campaign])
+                assert math.isclose(score.probability, exact, rel_tol=0.001, abs_tol=1e-12), score
                 assert score.prediction == (score.probability > 0.3), score
 
     def _solve(self, matrix):

@@ -39,7 +39,8 @@ _TIMES = [
 _CODES = [None, "", "US", "us", "US ", "EUR", "EURO", "False", "€€€", "🚀🚀🚀", "～", "\U00010000"]
 _TEXTS = [
     *("", " ", "   ", "a", " a  b  ", "a\tb", "a\xa0b ", "The the THE the,", "Café don't A_b 3D-x"),
-    *("İSTANBUL ΟΔΟΣ Σ STRAẞE \u212a", "灯森 — 🚀", "\ufeffmark", "e\u0301 é", "a\u2028b\x85", "x" * 5000),
+    *("İSTANBUL ΟΔΟΣ Σ STRAẞE \u212a", "灯森 — 🚀", "\ufeffmark", "e\u0301 é"),
+    *("a\u2028b\x85", "x" * 5000),
     *("～ \U00010000", "once twice twice", "the of and", " ".join(map(str, range(3000)))),
 ]
 _CSV_FIELDS = [
@@ -116,12 +117,12 @@ def _training_campaigns():
     rows = []
     for number in range(600):
         text = " ".join(draw.choices(words, [9, 6, 4, 4, 3, 2, 2, 0.2, 1], k=draw.randrange(9)))
-        funded = draw.random() < 0.2 + 0.5 * ("game" in text)
+        status = int(draw.random() < 0.2 + 0.5 * ("game" in text))
         text = _TEXTS[number] if number < len(_TEXTS) else text
         launch = f"{2015 + number % 7}-{1 + number % 12:02}-01 00:00:00"
         goal, hours = draw.choice([1, 500, 9000, 2**31 - 1]), round(draw.expovariate(0.01), 3)
         country, currency = draw.choice(_CODES), _CODES[number % 4]
-        rows.append((number - 5, None, text, goal, country, currency, launch, 30, hours, int(funded)))
+        rows.append((number - 5, None, text, goal, country, currency, launch, 30, hours, status))
     return rows
 
 

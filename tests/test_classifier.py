@@ -117,7 +117,9 @@ def test_predictions_equal_those_of_mllibs_own_stages(spark, sample_dir, classif
         feature.CountVectorizer(minDF=55, inputCol="words", outputCol="tf"),
         feature.IDF(inputCol="tf", outputCol="weights"),
         feature.StringIndexer(
-            inputCols=["country2", "currency2"], outputCols=PLAIN_FEATURES[-2:], handleInvalid="keep"
+            inputCols=["country2", "currency2"],
+            outputCols=["country_indexed", "currency_indexed"],
+            handleInvalid="keep",
         ),
         feature.VectorAssembler(inputCols=["weights", *PLAIN_FEATURES], outputCol="features"),
         LogisticRegression(labelCol="final_status", regParam=0.01, thresholds=[0.7, 0.3]),
@@ -125,7 +127,8 @@ def test_predictions_equal_those_of_mllibs_own_stages(spark, sample_dir, classif
     stock = Pipeline(stages=stages).fit(campaigns).transform(campaigns).collect()
     scores = classifier.score(campaigns).collect()
     assert [row.prediction for row in scores] == [row.prediction for row in stock]
-    assert [row.probability for row in scores] == pytest.approx([row.probability[1] for row in stock])
+    probabilities = [row.probability[1] for row in stock]
+    assert [row.probability for row in scores] == pytest.approx(probabilities)
 
 
 def test_a_loaded_model_scores_the_same(spark, classifier, live, tmp_path):

@@ -63,8 +63,8 @@ def test_the_first_broken_rule_is_the_reason(examples):
 
 def test_every_record_is_either_kept_or_rejected(spark, odd_dir):
     raw = read_table(spark, odd_dir, "raw_campaigns")
-    parts = (part(raw).select("record_id").collect() for part in (cleaning.clean, cleaning.rejected))
-    assert_same_rows(sum(parts, []), raw.select("record_id").collect())
+    kept, rejected = (part(raw).select("record_id") for part in (cleaning.clean, cleaning.rejected))
+    assert_same_rows(kept.union(rejected).collect(), raw.select("record_id").collect())
 
 
 def test_unknown_columns_pass_and_leaking_ones_go(examples):
@@ -89,7 +89,8 @@ def test_salvaged_lines_are_cleaned_as_by_sparks_lenient_functions(spark, sample
         )
         valid = "days >= 0 AND hours >= 0 AND goal > 0 AND status IN (0, 1) AND year <= 9999"
         expected = derived.where(valid).drop("year").collect()
-    assert_same_rows(clean_salvaged_campaigns(spark, sample_dir).select(*columns).collect(), expected)
+    cleaned = clean_salvaged_campaigns(spark, sample_dir)
+    assert_same_rows(cleaned.select(*columns).collect(), expected)
 
 
 def test_parser_yields_count_what_each_parser_gives(spark, any_dir):

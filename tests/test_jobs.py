@@ -12,7 +12,6 @@ from pledgecast.jobs import JOBS, run_job
 from pledgecast.jobs.reports import read_report
 from pledgecast.jobs.training import training_predictions
 from pledgecast.modeling.storage import load_classifier
-from pledgecast.operators import upserts
 from pledgecast.sources.files import read_csv, read_parquet
 from pledgecast.sources.tables import read_table, table_path
 from tests.support.odd_tables import HEADER, csv_line
@@ -83,11 +82,11 @@ def test_cleaning_again_replaces_the_output(spark, exports, tmp_path):
 def test_training_learns_from_the_cleaned_folder_alone(spark, model):
     report = read_report(spark, model)
     predictions = training_predictions(spark, model, "project_id", "final_status").collect()
-    tested = Counter((row.final_status, row.prediction) for row in predictions if row.split == "test")
+    cells = Counter((row.split, row.final_status, row.prediction) for row in predictions)
     assert report["n_rows"] == len(predictions) == 500 and len(report["candidates"]) == 2
     assert report["test_f1"] > 0.8
     for cell in report["test_confusion"]:
-        assert cell["count"] == tested[cell["final_status"], cell["prediction"]]
+        assert cell["count"] == cells["test", cell["final_status"], cell["prediction"]]
 
     copies = [row for row in predictions if row.project_id == "copied"]
     assert {row.split for row in copies} == {"fit", "validation", "test"}
@@ -121,7 +120,8 @@ def test_the_audit_counts_broken_lines_per_file(spark, exports, tmp_path):
     report = run_job(spark, "audit", exports, str(tmp_path))
     assert tuple(report["all_files"][0].values()) == (507, 1, 2, 1, 1, 0, 502)
     audited = read_parquet(spark, str(tmp_path)).collect()
-    assert {row.file.split("/")[-1]: row.n_lines for row in audited} == {"first": 401, "second": 106}
+    lengths = {row.file.split("/")[-1]: row.n_lines for row in audited}
+    assert lengths == {"first": 401, "second": 106}
 
 
 def test_scrubbing_refuses_an_existing_folder(spark, tmp_path):
@@ -139,11 +139,15 @@ def test_the_quarantine_keeps_all_raw_columns(spark, odd_dir, tmp_path):
     assert stored.count() == sum(row["count"] for row in report["reasons"]) > 0
 
 
-def test_upserting_leaves_one_row_per_campaign(spark, odd_dir, tmp_path):
+def test_a_snapshot_of_upserts_has_one_row_per_campaign(spark, odd_dir, tmp_path):
+    table, snapshot = str(tmp_path / "table"), str(tmp_path / "snapshot")
     for _ in range(2):
-        run_job(spark, "upsert", table_path(odd_dir, "raw_campaigns"), str(tmp_path))
-    stored = Counter(row.project_id for row in upserts.read_campaigns(spark, str(tmp_path)).collect())
+        run_job(spark, "upsert", table_path(odd_dir, "raw_campaigns"), table)
+    run_job(spark, "snapshot", table, snapshot)
+    stored = Counter(row.project_id for row in read_parquet(spark, snapshot).collect())
     assert set(stored.values()) == {1}
+    with pytest.raises(AnalysisException):
+        read_parquet(spark, table)
 
 
 def test_evaluation_covers_every_model_with_usable_scores(spark, odd_dir, tmp_path):
@@ -173,7 +177,7 @@ def test_the_command_line_offers_every_job_and_its_options():
     parser = cli.build_parser()
     assert all(name in parser.format_help() for name in JOBS)
     options = parser.parse_args(["train", "in", "out", "--min-dfs", "2", "3", "--seed", "7"])
-    assert (options.campaigns, options.min_dfs, options.seed, options.key) == ("in", [2, 3], 7, None)
+    assert (options.campaigns, options.min_dfs, options.seed) == ("in", [2, 3], 7)
 
 
 def test_an_unknown_job_is_refused(spark):

@@ -13,7 +13,7 @@ from tests.support.frames import plan_of, settings
 
 @pytest.fixture
 def skewed(spark):
-    """Half of the rows hold one key and a sixth hold none. The keys of the last rows are unknown."""
+    """Half of the rows hold one key and a sixth hold none. The last keys are unknown."""
     number = F.col("id")
     key = F.when(number % 2 == 0, "hot").when(number % 3 > 0, number.cast("string"))
     rows = spark.range(3000, numPartitions=4).withColumn("key", key)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from pledgecast.operators.cleaning import TIME_FIELDS
 from pledgecast.plans import cleaning, exports, features, models, profiles, scores, terms, words
 from tests.support.frames import plan_of
 
@@ -44,10 +45,10 @@ def test_shuffles_by_key_and_no_python(spark, tiny_dir, query, shuffles):
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
-        (profiles.preparation_hours_counts, {"deadline", "created_at", "launched_at"}),
+        (profiles.preparation_hours_counts, set(TIME_FIELDS)),
         (profiles.describe_numeric, {"goal", "backers_count", "final_status"}),
         (profiles.country_currency_pairs, {"country", "currency"}),
-        (cleaning.cleaning_funnel, {"goal", "deadline", "created_at", "launched_at", "final_status"}),
+        (cleaning.cleaning_funnel, {"goal", *TIME_FIELDS, "final_status"}),
         (terms.remove_hapax, {"row_id", "text"}),
         (words.word_count, {"line"}),
     ],
@@ -70,7 +71,9 @@ def test_cleaning_parses_each_line_and_number_once(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [words.preview_files, words.top_words_per_file, profiles.column_top_values], ids=name_of
+    "query",
+    [words.preview_files, words.top_words_per_file, profiles.column_top_values],
+    ids=name_of,
 )
 def test_groups_are_cut_before_they_are_shuffled(spark, tiny_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, tiny_dir)))

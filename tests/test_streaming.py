@@ -63,6 +63,8 @@ def test_word_totals(spark, odd_dir, inbox, output):
             totals.word_totals(str(output)).read(spark).collect(),
             words.count_words(read_lines(spark, inbox), fold_case=True).collect(),
         )
+    top = run_job(spark, "word-totals", str(output), top=3).collect()
+    assert top == run_job(spark, "word-count", inbox, top=3, lower=True).collect()
 
 
 def test_cleaned_campaigns(spark, odd_dir, inbox, output):
@@ -79,8 +81,8 @@ def test_daily_rejections(spark, odd_dir, inbox, output):
     for delivery in deliveries(spark, odd_dir, "raw_campaigns", again=40):
         delivery.write.mode("append").parquet(inbox)
         run_twice(spark, "stream-rejections", inbox, output)
-    judged = cleaning.add_rejection_reason(spark.read.parquet(inbox).distinct()).collect()
-    expected = Counter((row.exported_at.date(), row.reason or "kept") for row in judged)
+    checked = cleaning.add_rejection_reason(spark.read.parquet(inbox).distinct()).collect()
+    expected = Counter((row.exported_at.date(), row.reason or "kept") for row in checked)
     assert_same_rows(
         read_parquet(spark, str(output)).collect(), [(*key, n) for key, n in expected.items()]
     )

@@ -57,7 +57,8 @@ def test_splits_depend_on_the_key_and_the_seed_alone(spark):
 
 
 def test_each_candidate_scores_as_its_exact_fit(spark, filled_dir):
-    rows = splits.assign_split(training(spark, filled_dir), "row_id", splits.TUNING_SHARES).collect()
+    campaigns = training(spark, filled_dir)
+    rows = splits.assign_split(campaigns, "row_id", splits.TUNING_SHARES).collect()
     fitted = [row for row in rows if row.split == "fit"]
     validated = [row for row in rows if row.split == "validation"]
     scores = models.grid_scores(spark, filled_dir).collect()
@@ -118,7 +119,8 @@ def test_token_filters_score_as_their_exact_fits(spark, filled_dir):
         "stop_words": ExactModel(earlier, stop_words=stop_words(spark, filled_dir)),
         "no_text": ExactModel(earlier, min_df=math.inf),
     }
-    assert {row[0]: row[1:] for row in models.compare_token_filters(spark, filled_dir).collect()} == {
+    variants = models.compare_token_filters(spark, filled_dir).collect()
+    assert {row[0]: row[1:] for row in variants} == {
         name: pytest.approx((len(fit.idf), len(latest), fit.log_loss(latest), fit.f1(latest)), 1e-4)
         for name, fit in exact.items()
     }
