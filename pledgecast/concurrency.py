@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 def run_concurrently(
     spark: SparkSession, actions: Sequence[Callable[[], Any]], at_most: int | None = None
 ) -> list[Any]:
-    """Run ``actions`` in threads that keep the caller's job group; return the results in order."""
+    """Run ``actions`` in threads that keep the caller's job group; return the results in order.
+
+    After a failure, actions that have not started yet are dropped.
+    """
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=at_most or len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda action: action(), inheriting))

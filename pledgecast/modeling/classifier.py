@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pledgecast.concurrency import run_concurrently
 from pledgecast.modeling.features import (
     ALL_COMMON_TERMS,
+    INPUT_COLUMNS,
     TERM_PREFIX,
     FeatureSpace,
     TermRule,
@@ -47,7 +48,7 @@ class Classifier:
 
         An infinite preparation time has no meaningful score and gives nulls.
         """
-        features = self.space.transform(campaigns)
+        features = self.space.transform(campaigns.select(*dict.fromkeys([*kept, *INPUT_COLUMNS])))
         finite = (F.abs("hours_prepa") != float("inf")).alias("_finite")
         scored = add_scores(features.select(*kept, finite, "features"), self.regression)
         scores = (F.when(F.col("_finite"), F.col(name)).alias(name) for name in SCORE_COLUMNS)

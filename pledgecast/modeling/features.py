@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.concurrency import run_concurrently
+from pledgecast.functions.vectors import entries_at, stored_positions
 from pledgecast.operators import vocabulary
 from pledgecast.operators.categories import apply_codes, fit_codes
 from pledgecast.operators.cleaning import NUMERIC_FEATURES, fill_missing_numbers
@@ -23,6 +24,7 @@ from pledgecast.workspace import materialize
 # The categorical columns and the names of their codes.
 CATEGORY_FEATURES = {"country2": "country_indexed", "currency2": "currency_indexed"}
 PLAIN_FEATURES = (*NUMERIC_FEATURES, *CATEGORY_FEATURES.values())
+INPUT_COLUMNS = ("text", *NUMERIC_FEATURES, *CATEGORY_FEATURES)
 TERM_PREFIX = "term:"
 
 DEFAULT_MIN_DF = 55
@@ -88,25 +90,24 @@ class FeatureSpace:
 
     def list_features(self, campaigns: DataFrame, key: str) -> DataFrame:
         """Each campaign's vector as rows of ``feature`` and ``value``, without the absent terms."""
-        names = self.names
-        listed = F.lit(list(range(len(self.terms), len(names))))
-        if self.terms:
-            listed = F.concat(F.unwrap_udt("tfidf")["indices"], listed)
-        # A sparse vector lacks the zeros that are listed; a dense one has the absent terms too.
-        stored, values = F.unwrap_udt("features")["indices"], F.unwrap_udt("features")["values"]
-        entries = F.when(stored.isNotNull(), _zip(F.array_union(stored, listed), values)).otherwise(
-            _zip(listed, F.transform(listed, lambda position: values[position]))
-        )
-        spark = campaigns.sparkSession
-        positions = small_table(spark, "position int, feature string", enumerate(names))
+        # No more names than the vocabulary's size limit allows.
+        numbered = enumerate(self.names)
+        names = small_table(campaigns.sparkSession, "position int, feature string", numbered)
         return (
             self.transform(campaigns)
-            .select(key, entries.alias("entries"))
+            .select(key, self._listed_entries().alias("entries"))
             .select(key, F.inline_outer("entries"))
-            .join(F.broadcast(positions), "position")
+            .join(F.broadcast(names), "position")
             .select(key, "feature", F.zeroifnull("value").alias("value"))
         )
 
+    def _listed_entries(self) -> Column:
+        first_plain = len(self.terms)
+        listed = F.lit(list(range(first_plain, first_plain + len(PLAIN_FEATURES))))
+        if self.terms:
+            listed = F.concat(stored_positions(F.col("tfidf")), listed)
+        return entries_at(F.col("features"), listed)
+
 
 def fit_categories(campaigns: DataFrame) -> list[LookupTable]:
     """Learn the codes of country and currency."""
@@ -167,7 +168,3 @@ def _fit_vocabularies(
 
     selections = [partial(select, rule) for rule in rules]
     return dict(zip(rules, run_concurrently(campaigns.sparkSession, selections)))
-
-
-def _zip(positions: Column, values: Column) -> Column:
-    return F.arrays_zip(positions.alias("position"), values.alias("value"))

@@ -4,6 +4,8 @@ Shifted fields put free text into code columns, so their distinct values grow wi
 codes therefore stay in a table; Spark's StringIndexer would gather them all in one process.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,5 +35,6 @@ def apply_codes(
     """
     complaint = F.format_string("unknown value: %s", codes.key)
     unknown = F.raise_error(complaint) if strict else F.lit(codes.n_rows)
-    code = F.coalesce("code", unknown).cast("double")
-    return codes.attach(rows, ["code"], keep_unknown=True).withColumn(output, code).drop("code")
+    named = replace(codes, table=codes.table.withColumnRenamed("code", output))
+    coded = named.attach(rows.drop(output), [output], keep_unknown=True)
+    return coded.withColumn(output, F.coalesce(output, unknown).cast("double"))

@@ -55,6 +55,7 @@ def rank_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     )
     if numbered.rdd.getNumPartitions() <= 1:
         return numbered.withColumn(rank, F.col(rank) + 1).drop("_slice")
+    # One row per task, whatever the size of the table.
     slices = sorted(numbered.groupBy("_slice").agg(F.count("*"), F.min(rank)).collect())
     first_ranks = accumulate((size for _, size, _ in slices), initial=1)
     shifts = small_table(
@@ -70,29 +71,35 @@ def rank_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
 
 
 def running_totals(rows: DataFrame, group: str, order: str, amounts: Sequence[str]) -> DataFrame:
-    """Add ``<amount>_so_far``, summed up to the row's ``order``, and ``<amount>_total`` per group.
+    """Add ``<amount>_so_far``, summed up to the row, and ``<amount>_total`` of the row's group.
 
-    Groups are cut into even slices by range. One window adds up the slices' subtotals, one row per
-    slice, and another runs inside each slice, so no task sees more than a slice of a large group.
+    ``order`` must be unique within a group. Groups are cut into even slices by range, and each
+    slice starts from one extra row that carries over the slices before it. So no task sees more
+    than a slice of a large group.
     """
     sliced = materialize(
-        rows.repartitionByRange(group, order).withColumn(
-            "_slice", F.struct(F.col(group).alias("key"), F.spark_partition_id().alias("number"))
-        )
+        rows.repartitionByRange(group, order).withColumn("_slice", F.spark_partition_id())
     )
-    whole = Window.partitionBy("_slice.key")
-    earlier = whole.orderBy("_slice.number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "_slice",
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in amounts),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-        )
+    subtotals = sliced.groupBy(group, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carries = subtotals.select(
+        group,
+        "_slice",
+        F.lit(True).alias("_carry"),
+        *(F.sum(name).over(earlier).alias(name) for name in amounts),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+    )
+    inside = (
+        Window.partitionBy(group, "_slice")
+        .orderBy(F.desc_nulls_last("_carry"), order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {f"{name}_total": F.first(f"{name}_total").over(inside) for name in amounts}
+    so_far = {f"{name}_so_far": F.sum(name).over(inside) for name in amounts}
+    return (
+        sliced.unionByName(carries, allowMissingColumns=True)
+        .withColumns(totals | so_far)
+        .where(F.col("_carry").isNull())
+        .drop("_slice", "_carry")
     )
-    inside = Window.partitionBy("_slice").orderBy(order)
-    totals = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(inside) for name in amounts
-    }
-    return sliced.join(offsets, "_slice").withColumns(totals).drop("_slice")

@@ -134,37 +134,49 @@ def vocabulary_coverage(
     """For each ``min_df``: the vocabulary's size, its occurrences and the documents it misses.
 
     Each term carries one bit per vocabulary, so one further pass over the text serves them all.
-    That pass tokenizes only the few documents without any of the commonest terms.
     """
-    statistics = materialize(term_statistics(documents, min_df=min(min_dfs)))
     bits = {min_df: 1 << position for position, min_df in enumerate(min_dfs)}
+    terms = _mark_vocabularies(documents, bits, max_terms)
+    doubtful = _mark_doubtful_documents(documents, key, terms, sum(bits.values()))
+    marked = terms.table.unionByName(doubtful, allowMissingColumns=True)
+    is_term = F.col("tf").isNotNull()
 
-    def membership(min_df: int) -> Column:
+    def totals(min_df: int) -> Column:
+        has_bit = F.zeroifnull("bits").bitwiseAND(bits[min_df]) != 0
+        return F.struct(
+            F.lit(min_df).alias("min_df"),
+            F.count_if(is_term & has_bit).alias("n_terms"),
+            F.zeroifnull(F.sum(F.when(has_bit, F.col("tf")))).alias("n_occurrences"),
+            F.count_if(~is_term & ~has_bit).alias("n_uncovered"),
+        )
+
+    return marked.agg(F.array(*map(totals, bits)).alias("totals")).select(F.inline("totals"))
+
+
+def _mark_vocabularies(documents: DataFrame, bits: dict[int, int], max_terms: int) -> LookupTable:
+    """The terms of any of the vocabularies, each with the ``bits`` of those that hold it."""
+    statistics = materialize(term_statistics(documents, min_df=min(bits)))
+
+    def bit_if_admitted(min_df: int) -> Column:
         common = F.col("df") >= min_df
         admitted = common & among_most_frequent(statistics.where(common), max_terms)
         return F.when(admitted, bits[min_df]).otherwise(0)
 
-    memberships = run_concurrently(documents.sparkSession, [partial(membership, m) for m in bits])
-    marked = statistics.withColumn("bits", sum(memberships)).where(F.col("bits") != 0)
-    terms = LookupTable.build(marked, "term", "df")
+    cuts = [partial(bit_if_admitted, min_df) for min_df in bits]
+    marked = statistics.withColumn("bits", sum(run_concurrently(documents.sparkSession, cuts)))
+    return LookupTable.build(marked.where(F.col("bits") != 0), "term", "df")
 
-    everywhere = terms.table.where(F.col("bits") == sum(bits.values()))
-    commonest = [row.term for row in everywhere.orderBy(F.desc("df")).take(_COMMONEST_TERMS)]
-    doubtful = documents.where(~mentions_any(F.col("text"), commonest)).select(
-        key, F.explode_outer(tokenize(F.col("text"))).alias("term")
-    )
-    found = terms.attach(doubtful, ["bits"], keep_unknown=True)
-    coverage = found.groupBy(key).agg(F.bit_or("bits").alias("bits"))
-    # A row with a tf stands for a term, a row without for a document.
-    members = terms.table.unionByName(coverage, allowMissingColumns=True)
 
-    def totals(min_df: int) -> Column:
-        member = F.zeroifnull("bits").bitwiseAND(bits[min_df]) != 0
-        return F.struct(
-            F.lit(min_df).alias("min_df"),
-            F.count(F.when(member, F.col("tf"))).alias("n_terms"),
-            F.zeroifnull(F.sum(F.when(member, F.col("tf")))).alias("n_occurrences"),
-            F.count_if(~member & F.col("tf").isNull()).alias("n_uncovered"),
-        )
+def _mark_doubtful_documents(
+    documents: DataFrame, key: str, terms: LookupTable, all_bits: int
+) -> DataFrame:
+    """The documents that a vocabulary may miss, each with the ``bits`` of those that cover it.
 
-    return members.agg(F.array(*map(totals, bits)).alias("totals")).select(F.inline("totals"))
+    Nearly all documents use one of the commonest terms, and are ruled out without being tokenized.
+    """
+    everywhere = terms.table.where(F.col("bits") == all_bits)
+    commonest = [row.term for row in everywhere.orderBy(F.desc("df")).take(_COMMONEST_TERMS)]
+    doubtful = documents.where(~mentions_any(F.col("text"), commonest))
+    occurrences = doubtful.select(key, F.explode_outer(tokenize(F.col("text"))).alias("term"))
+    found = terms.attach(occurrences, ["bits"], keep_unknown=True)
+    return found.groupBy(key).agg(F.bit_or("bits").alias("bits"))

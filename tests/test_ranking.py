@@ -58,7 +58,8 @@ def test_running_totals_carry_across_slices(frame, rows):
     for row in rows:
         so_far[row[0]] += row[2]
         expected.append((*row, so_far[row[0]]))
+    totals = ranking.running_totals(frame, "group", "value", ["amount"])
     assert_same_rows(
-        ranking.running_totals(frame, "group", "value", ["amount"]).collect(),
+        totals.select(*frame.columns, "amount_so_far", "amount_total").collect(),
         [(*row, so_far[row[0]]) for row in expected],
     )

@@ -42,7 +42,7 @@ def deliveries(spark, data_dir, name, again=0):
 
 def forget_last_commit(output):
     """Leave the checkpoint as after a stop between storing a batch and noting that it is stored."""
-    commits = output / sinks.CHECKPOINT_FOLDER / "commits"
+    (commits,) = output.rglob(f"{sinks.CHECKPOINT_FOLDER}/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for path in (commits / str(last), commits / f".{last}.crc"):
         path.unlink()
