@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pledgecast.jobs import cleaning, scoring, streams, training, words
+from pledgecast.jobs import cleaning, scoring, streams, training, upkeep, words
 from pledgecast.jobs.reports import Report
 
 JOBS = {
@@ -29,6 +29,7 @@ JOBS = {
     "stream-rejections": streams.count_rejections,
     "stream-score": streams.score_launches,
     "stream-f1": streams.track_f1,
+    "superseded": upkeep.list_superseded,
 }
 
 

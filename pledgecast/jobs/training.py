@@ -1,17 +1,16 @@
 """Tuning, testing and saving the success classifier."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.concurrency import run_concurrently
-from pledgecast.jobs.reports import Report, read_report, store_report, table_rows
+from pledgecast.jobs.reports import Report, read_report, store_report
 from pledgecast.modeling import splits, storage, tuning
 from pledgecast.operators import evaluation, tokens, vocabulary
 from pledgecast.schemas import LABEL
 from pledgecast.sources.files import read_parquet, spread, stored_position
+from pledgecast.sources.versions import current_paths
 from pledgecast.workspace import materialize
 
 
@@ -34,7 +33,7 @@ def train(
     if min(min_dfs) <= 1:
         statistics = vocabulary.term_statistics(spread(read_parquet(spark, campaigns)))
         hapaxes = materialize(statistics.where(F.col("tf") == 1).select("term"))
-    source = {"campaigns": campaigns, "key": key, "seed": seed}
+    source = {"campaigns": current_paths(spark, campaigns), "key": key, "seed": seed}
     return _tune_and_save(spark, source, tuning.grid(reg_params, min_dfs, hapaxes), model)
 
 
@@ -59,7 +58,7 @@ def train_without_stop_words(
         unwanted = tokens.default_stop_terms(spark, language)
     else:
         unwanted = materialize(tokens.stop_terms(read_parquet(spark, stop_words), language))
-    source = {"campaigns": campaigns, "key": key, "seed": seed}
+    source = {"campaigns": current_paths(spark, campaigns), "key": key, "seed": seed}
     candidates = tuning.grid(reg_params, min_dfs, unwanted)
     return _tune_and_save(spark, source, candidates, model, replace=False, stop_words=unwanted)
 
@@ -81,8 +80,8 @@ def training_predictions(spark: SparkSession, model: str, *kept: str) -> DataFra
     )
 
 
-def _read_split(spark: SparkSession, campaigns: str, key: str | None, seed: int) -> DataFrame:
-    rows = read_parquet(spark, campaigns)
+def _read_split(spark: SparkSession, campaigns: list[str], key: str | None, seed: int) -> DataFrame:
+    rows = read_parquet(spark, *campaigns)
     return spread(splits.assign_split(rows, key or stored_position(), seed=seed))
 
 
@@ -97,14 +96,11 @@ def _tune_and_save(
     rows = _read_split(spark, **source)
     classifier, trials = tuning.tune(rows, candidates)
     tested = classifier.score(splits.part(rows, splits.TEST), LABEL)
-    n_rows, (test,) = run_concurrently(
-        spark,
-        [rows.count, partial(table_rows, evaluation.add_f1(evaluation.confusion_cells(tested)))],
-    )
+    test = evaluation.add_f1(evaluation.confusion_cells(tested)).first()
     best = tuning.best_trial(trials).candidate
     report = {
         **source,
-        "n_rows": n_rows,
+        "n_rows": rows.count(),
         "candidates": [_describe(trial) for trial in trials],
         "reg_param": best.reg_param,
         "min_df": best.rule.min_df,

@@ -28,7 +28,9 @@ from pledgecast.operators.ranking import top_k_per_group
 from pledgecast.sources.tables import small_table
 from pledgecast.workspace import scratch_table
 
+# The strength of the L2 penalty, unless it is tuned.
 DEFAULT_REG_PARAM = 0.01
+
 SCORE_COLUMNS = ("margin", "probability", "prediction")
 
 

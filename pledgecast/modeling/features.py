@@ -27,6 +27,7 @@ PLAIN_FEATURES = (*NUMERIC_FEATURES, *CATEGORY_FEATURES.values())
 INPUT_COLUMNS = ("text", *NUMERIC_FEATURES, *CATEGORY_FEATURES)
 TERM_PREFIX = "term:"
 
+# The fewest campaigns that a term must occur in, unless that number is tuned.
 DEFAULT_MIN_DF = 55
 
 

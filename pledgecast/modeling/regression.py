@@ -14,6 +14,7 @@ from pledgecast.functions.metrics import DECISION_THRESHOLD, predict, probabilit
 from pledgecast.modeling.features import PLAIN_FEATURES, FeatureSpace
 from pledgecast.schemas import FAILED, FUNDED, LABEL
 
+# A fit ends after this many iterations, or once it improves by less than the tolerance.
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-6
 # For models whose single scores matter: a long text multiplies the error left in a coefficient.

@@ -37,9 +37,10 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataF
     return spread(spark.read.text(path).select(*origin, F.col("value").alias("line")))
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read every ``*.parquet`` file of a folder or glob; of a versioned folder, the live ones."""
-    return spark.read.parquet(*current_paths(spark, path), pathGlobFilter="*.parquet")
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read every ``*.parquet`` file of folders or globs; of a versioned folder, the live ones."""
+    current = [live for path in paths for live in current_paths(spark, path)]
+    return spark.read.parquet(*current, pathGlobFilter="*.parquet")
 
 
 def stored_position() -> Column:

@@ -2,9 +2,8 @@
 
 A ``full`` version replaces everything before it and a ``delta`` adds to it. A version counts only
 once its success marker is there, so a job that stops half-way leaves the earlier output readable
-and can simply be run again. Nothing is deleted here: versions numbered below the newest full one
-are never read again and can be left to the storage's retention rules. A folder has one writer at
-a time.
+and can simply be run again. Nothing is deleted here; ``superseded_paths`` tells whoever owns the
+storage what may go. A folder has one writer at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -38,7 +37,7 @@ class Version:
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The newest complete full version and the complete deltas after it, oldest first."""
-    return list(_newest_first(spark, folder))[::-1]
+    return list(_live_newest_first(spark, folder))[::-1]
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
@@ -46,6 +45,14 @@ def current_paths(spark: SparkSession, path: str) -> list[str]:
     return [version.path for version in live_versions(spark, path)] or [path]
 
 
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The replaced and the abandoned versions, but none that may still be being written."""
+    live = live_versions(spark, folder)
+    newest = live[-1].number if live else -1
+    unread = (version for version in _listed(spark, folder) if version not in live)
+    return [version.path for version in unread if version.number <= newest]
+
+
 def replacement_path(spark: SparkSession, folder: str) -> str:
     """Name the subfolder for a full version that will replace the folder's current content."""
     return _new_path(folder, _next_number(spark, folder), FULL)
@@ -104,23 +111,29 @@ class VersionedTable:
         return FULL, self.merge(stored.unionByName(changes, allowMissingColumns=True))
 
 
-def _newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
-    previous = None
+def _listed(spark: SparkSession, folder: str) -> Iterator[Version]:
+    """All versions, complete or not, newest first."""
     for name in sorted(folders.child_names(spark, folder, _NAME_PATTERN), reverse=True):
         number, kind, _ = name[1:].split("-", 2)
-        if number != previous and folders.is_complete(spark, f"{folder}/{name}"):
-            yield Version(int(number), kind, f"{folder}/{name}")
-            if kind == FULL:
+        yield Version(int(number), kind, f"{folder.rstrip('/')}/{name}")
+
+
+def _live_newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
+    previous = None
+    for version in _listed(spark, folder):
+        if version.number != previous and folders.is_complete(spark, version.path):
+            yield version
+            if version.kind == FULL:
                 return
-            previous = number
+            previous = version.number
 
 
 def _next_number(spark: SparkSession, folder: str) -> int:
-    return next((version.number + 1 for version in _newest_first(spark, folder)), 0)
+    return next((version.number + 1 for version in _live_newest_first(spark, folder)), 0)
 
 
 def _new_path(folder: str, number: int, kind: str) -> str:
-    return f"{folder}/v{number:0{_NUMBER_WIDTH}}-{kind}-{uuid4().hex[:8]}"
+    return f"{folder.rstrip('/')}/v{number:0{_NUMBER_WIDTH}}-{kind}-{uuid4().hex[:8]}"
 
 
 def _read(spark: SparkSession, versions: list[Version]) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from pledgecast.modeling import storage
 from pledgecast.modeling.classifier import fit_classifier
-from pledgecast.modeling.features import NO_TERMS, PLAIN_FEATURES
+from pledgecast.modeling.features import NO_TERMS, PLAIN_FEATURES, FeatureSpace
 from pledgecast.modeling.pipeline import as_pipeline
+from pledgecast.modeling.regression import Trainer
 from pledgecast.plans import models
 from pledgecast.sources.tables import read_table
 from tests.support.compare import assert_same_rows
@@ -72,6 +73,13 @@ def test_fitting_needs_both_outcomes_and_no_others(spark, tiny_dir, status):
         fit_classifier(campaigns, rule=NO_TERMS)
 
 
+def test_only_small_fits_overlap(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, huge = (Trainer(spark.range(1), FeatureSpace(n, {}, []), 16) for n in (1_000, 10**12))
+    assert (small.n_tasks, small.concurrent_fits) == (1, cores)
+    assert huge.n_tasks > 100_000 and huge.concurrent_fits == 1
+
+
 def test_vectors_hold_the_terms_and_then_the_plain_features(spark, sample_dir, classifier):
     campaigns = training(spark, sample_dir)
     rows, names = campaigns.collect(), classifier.space.names

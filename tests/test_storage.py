@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pledgecast import workspace
+from pledgecast.jobs import run_job
 from pledgecast.sources import files, versions
 from pledgecast.sources.versions import VersionedTable
 from tests.support.frames import plan_of, settings
@@ -48,6 +49,16 @@ def test_a_replacement_deletes_nothing(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists() and ids(spark.read.parquet(first)) == [0]
 
 
+def test_replaced_and_abandoned_versions_are_superseded(spark, tmp_path):
+    folder = f"{tmp_path}/"
+    first = versions.replace_parquet(spark.range(1), folder)
+    leave_half_written(spark, folder)
+    assert run_job(spark, "superseded", folder) == {"superseded": []}
+    second = versions.replace_parquet(spark.range(2), folder)
+    superseded = versions.superseded_paths(spark, folder)
+    assert len(superseded) == 2 and first in superseded and second not in superseded
+
+
 def test_deltas_are_folded_and_compacted(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))

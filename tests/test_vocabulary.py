@@ -1,11 +1,12 @@
-"""Vocabularies that are cut to a size, against plain Python."""
+"""Vocabularies that are cut to a size, against plain Python, and very long texts."""
 
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pledgecast.operators import tokens, vocabulary
-from pledgecast.sources.tables import read_table
+from pledgecast.sources.tables import read_table, small_table
 from tests.support.compare import assert_same_rows
 from tests.support.exact_model import tokens_of
 
@@ -46,5 +47,14 @@ def test_coverage_respects_each_vocabularys_cut(campaigns, documents, max_terms)
     assert_same_rows(coverage.collect(), expected)
 
 
+def test_a_very_long_text_is_processed_whole(spark):
+    text = " ".join(f"w{number} Again" for number in range(150_000))
+    documents = small_table(spark, "id int, text string", [(1, text), (2, "")])
+    counts = vocabulary.term_counts(documents, "id").groupBy(F.col("count").alias("n")).count()
+    assert dict(counts.collect()) == {1: 150_000, 150_000: 1}
+    repeated = tokens.remove_hapax(documents, "id").orderBy("id").select("tokens", "n_removed")
+    assert repeated.collect() == [(["again"] * 150_000, 150_000), ([], 0)]
+
+
 def test_sparks_own_stop_list_is_available(spark):
     assert {"the", "of"} <= {row.term for row in tokens.default_stop_terms(spark).collect()}
