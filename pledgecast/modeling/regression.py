@@ -18,6 +18,7 @@ from pledgecast.schemas import FAILED, FUNDED, LABEL
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-6
 # For models whose single scores matter: a long text multiplies the error left in a coefficient.
+# Such a fit may reach the precision of doubles first; the solver then logs a failed line search.
 PRECISE_TOLERANCE = 1e-9
 
 # Every iteration is a job in which each task returns a whole gradient. Tasks are therefore sized
