@@ -4,14 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from pledgecast.workspace import materialize
+from pledgecast.workspace import materialize, shuffle_partitions
 
 BROADCAST_SETTING = "spark.pledgecast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+_MAX_SALTS = 64
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -20,10 +22,17 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The memory that a row of a flat table takes in a broadcast."""
+    """The memory that a row of scalars and arrays of scalars takes in a broadcast."""
+    sizes = []
+    for name, data_type in table.dtypes:
+        if data_type in ("string", "binary"):
+            sizes.append(F.octet_length(name))
+        if data_type.startswith("array"):
+            sizes.append(F.array_size(name).cast("bigint") * _FIELD_BYTES)
+        if data_type == "array<string>":
+            sizes.append(F.octet_length(F.array_join(name, "")))
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
-    texts = (name for name, data_type in table.dtypes if data_type == "string")
-    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return sum(map(F.zeroifnull, sizes), fixed)
 
 
 @dataclass(frozen=True)
@@ -48,28 +57,48 @@ class LookupTable:
         sizes = table.agg(F.count("*"), F.sum(row_bytes(table)), F.sum(uses)).first()
         return cls(table, key, uses, *(size or 0 for size in sizes))
 
-    def attach(self, rows: DataFrame, columns: list[str], keep_unknown: bool = False) -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        columns: list[str],
+        keep_unknown: bool = False,
+        unknown_are_rare: bool = False,
+    ) -> DataFrame:
         """Add the table's ``columns`` to ``rows``. Rows without a match go, or stay with nulls.
 
         A table within the broadcast budget is broadcast. Of a larger one, only the hot keys are:
         those whose share of all uses is at least their share of the budget. Shares add up to 1, so
-        they fit. Rows with other keys are shuffled, and none of those keys is frequent.
+        they fit. The other keys are joined with a salt, since a key that the table lacks may be
+        frequent too; a caller who knows better saves that with ``unknown_are_rare``. Either way,
+        ``rows`` is computed once.
         """
-        how = "left" if keep_unknown else "inner"
-        entries = self.table.select(self.key, *columns)
-        budget = broadcast_budget(rows.sparkSession)
+        spark = rows.sparkSession
+        budget = broadcast_budget(spark)
         if self.n_bytes <= budget:
-            return rows.join(F.broadcast(entries), self.key, how).select(*rows.columns, *columns)
-
-        is_hot = F.col(self.uses) / self.n_uses * budget >= row_bytes(self.table)
-        hot = self.table.where(is_hot).select(self.key, *columns, F.lit(True).alias("_hot"))
-        probed = rows.join(F.broadcast(hot), self.key, "left")
-        settled = F.col("_hot").isNotNull()
-        if keep_unknown:
-            settled |= F.col(self.key).isNull()
-        rest = probed.where(~settled).select(*rows.columns)
-        return (
-            probed.where(settled)
-            .select(*rows.columns, *columns)
-            .unionByName(rest.join(entries.hint("merge"), self.key, how))
+            entries = F.broadcast(self.table.select(self.key, *columns))
+            how = "left" if keep_unknown else "inner"
+            return rows.join(entries, self.key, how).select(*rows.columns, *columns)
+
+        n_salts = 1 if unknown_are_rare else min(_MAX_SALTS, 4 * shuffle_partitions(spark))
+        is_hot = F.col(self.uses) / max(self.n_uses, 1) * budget >= row_bytes(self.table)
+        entry = F.struct(F.lit(True).alias("_known"), *columns)
+        salts = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))).alias("_salt")
+        hot = self.table.where(is_hot).select(self.key, entry.alias("_hot"))
+        cold = self.table.where(~is_hot).select(self.key, entry.alias("_cold"), salts)
+
+        settled = F.col("_hot").isNotNull() | F.col(self.key).isNull()
+        scatter = _scatter(rows)
+        joined = (
+            rows.join(F.broadcast(hot), self.key, "left")
+            .withColumn("_salt", F.when(settled, scatter).otherwise(F.pmod(scatter, n_salts)))
+            .join(cold.hint("merge"), [self.key, "_salt"], "left")
         )
+        found = F.coalesce("_hot", "_cold")
+        kept = joined if keep_unknown else joined.where(found.isNotNull())
+        return kept.select(*rows.columns, *(found[name].alias(name) for name in columns))
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A number that tells rows and their tasks apart, and is the same when a task runs again."""
+    plain = (f.name for f in rows.schema if isinstance(f.dataType, (NumericType, StringType)))
+    return F.hash(F.spark_partition_id(), *plain)

@@ -1,5 +1,7 @@
 """The shared folder that holds intermediate results, so that losing an executor loses no work."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -19,7 +21,8 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and point Spark's checkpoints at it.
 
-    Only a local session may leave it unset: it then gets a temporary folder.
+    Only a local session may leave it unset: it then gets a temporary folder, which is removed
+    when the process ends.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -36,8 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals shuffled rows out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return a frame that reads from there."""
+    """Compute ``rows`` once into the shared folder and return a frame that reads from there.
+
+    Spark removes the files once the frame is out of use, provided that the application was started
+    with ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -54,4 +66,6 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return tempfile.mkdtemp(prefix="pledgecast-")
+    folder = tempfile.mkdtemp(prefix="pledgecast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

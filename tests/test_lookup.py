@@ -1,5 +1,7 @@
 """Skewed joins and category codes, within and beyond the broadcast budget."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -37,12 +39,22 @@ def test_a_table_within_the_budget_needs_no_shuffle(skewed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_hot_and_null_keys_stay_out_of_the_shuffle(skewed):
+@pytest.mark.parametrize("frequent", ["hot", "unknown", None])
+def test_no_frequent_key_unbalances_the_join(skewed, frequent):
     rows, lookup = skewed
+    rows = rows.withColumn("key", F.when(F.col("key") == "hot", frequent).otherwise(F.col("key")))
     attached = lookup.attach(rows, ["count"], keep_unknown=True)
     assert "SortMergeJoin" in plan_of(attached)
-    tasks = attached.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
-    assert dict(tasks.where("count > 1").collect()) == {"hot": 4, None: 4}
+    tasks = Counter(task for task, _ in attached.select(F.spark_partition_id(), "count").collect())
+    assert len(tasks) == 8
+    assert max(tasks.values()) < 1.6 * 3000 / 8
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_chained_lookups_compute_their_input_once(skewed):
+    rows, lookup = skewed
+    twice = lookup.attach(lookup.attach(rows, [], keep_unknown=True), ["count"], keep_unknown=True)
+    assert plan_of(twice).count(") Range") == 1
 
 
 def test_codes_go_by_frequency_and_unknown_values_share_the_next(spark):
