@@ -1,11 +1,12 @@
 """Recognising, checking and splitting single lines of a CSV export."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pledgecast.schemas import CAMPAIGN_FIELDS, EXPORT_SCHEMA
+from pledgecast.schemas import CAMPAIGN_FIELDS
 
 # Exports write this word, in lower case, for a missing value in any column.
 NULL_MARKER = "false"
@@ -58,29 +59,48 @@ def is_header(line: Column) -> Column:
     return line.startswith(HEADER_START)
 
 
-def sound_records(line: Column, dialect: Dialect) -> Column:
+def header_names(header: Column) -> Column:
+    """The names in a header, in lower case, with ``desc`` read as ``description``."""
+
+    def name_of(field: Column) -> Column:
+        name = F.lower(F.btrim(field, F.lit('" ')))
+        return F.when(name == "desc", "description").otherwise(name)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(f",({BACKSLASH.field})"), 1)
+    return F.transform(fields, name_of)
+
+
+def sound_records(line: Column, dialect: Dialect, n_fields: int) -> Column:
     """The line without its surplus fields, as a list of one; an empty list if it is ill-quoted.
 
     A line is ill-quoted if a quoted field never closes, or closes before its comma.
     """
-    field, further = dialect.field, len(CAMPAIGN_FIELDS) - 1
+    field, further = dialect.field, n_fields - 1
     pattern = rf"\A({field}(?:,{field}){{0,{further}}}+)(?:,{field})*+\z"
     return F.regexp_extract_all(line, F.lit(pattern), 1)
 
 
+def within_field_limit(line: Column, dialect: Dialect, n_fields: int) -> Column:
+    """The line, less surplus fields if it may have more of them than Spark's parser can take."""
+    before_limit = F.substring_index(line, ",", MAX_FIELDS - 1)
+    shortened = F.coalesce(F.get(sound_records(line, dialect, n_fields), 0), before_limit)
+    return F.when(F.octet_length(line) < MAX_FIELDS - 1, line).otherwise(shortened)
+
+
 def count_fields(line: Column, dialect: Dialect) -> Column:
     """The number of fields, empty ones included; null if the line is ill-quoted."""
     delimited, field = F.concat(F.lit(","), line), f",{dialect.field}"
     return F.when(delimited.rlike(rf"\A(?:{field})++\z"), F.regexp_count(delimited, F.lit(field)))
 
 
-def split_fields(line: Column, dialect: Dialect) -> Column:
-    """A struct of the campaign fields, by position. Missing ones are null.
+def split_fields(line: Column, dialect: Dialect, names: Sequence[str]) -> Column:
+    """A struct of the fields, given ``names`` by position. Missing ones are null.
 
     Each field must then go through ``restore_field``.
     """
     whole = F.replace(line, F.lit(_RECORD_END), F.lit(_STAND_IN))
-    return F.from_csv(whole, F.lit(EXPORT_SCHEMA), dialect.reader_options)
+    schema = ", ".join(f"{name} string" for name in names)
+    return F.from_csv(whole, F.lit(schema), dialect.reader_options)
 
 
 def restore_field(field: Column) -> Column:

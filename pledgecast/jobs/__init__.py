@@ -15,11 +15,15 @@ JOBS = {
     "audit": cleaning.audit_exports,
     "scrub": cleaning.scrub_exports,
     "clean": cleaning.clean_exports,
+    "clean-lines": cleaning.clean_lines,
+    "prepare": cleaning.prepare_records,
     "quarantine": cleaning.quarantine_records,
     "upsert": cleaning.upsert_records,
     "snapshot": cleaning.snapshot_campaigns,
     "train": training.train,
     "train-stop-words": training.train_without_stop_words,
+    "retrain": training.retrain,
+    "drift": scoring.measure_drift,
     "featurize": scoring.featurize_campaigns,
     "score": scoring.score_campaigns,
     "export-pipeline": scoring.export_pipeline,

@@ -1,52 +1,60 @@
 """From CSV exports to the feature table, and the care of what does not make it there."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.concurrency import run_concurrently
+from pledgecast.jobs.export_profile import profile_exports
 from pledgecast.jobs.reports import Report, store_report, table_rows
-from pledgecast.operators import cleaning, profiling, quality, upserts
+from pledgecast.operators import cleaning, profiling, upserts
 from pledgecast.sources import exports as export_files
 from pledgecast.sources import files
-from pledgecast.sources.versions import replace_parquet
+from pledgecast.sources.headers import Layouts, first_lines
+from pledgecast.sources.outputs import replace_parquet, replacing, write_rows
 from pledgecast.workspace import scratch_table
 
-_PROFILES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "numbers": quality.number_summary,
-    "communication_flags": quality.communication_flags,
-    "currencies_without_country": quality.currencies_without_country,
-    "country_currency_pairs": quality.code_pairs,
-    "preparation_hours": quality.preparation_hours,
-    "class_balance": quality.commonest_statuses,
-    "funnel": quality.funnel,
-}
-
 
 def clean_exports(
     spark: SparkSession, exports: str, output: str, *, parser: str = "strict"
 ) -> Report:
-    """Clean CSV exports into a Parquet folder, replacing its content, and report on the data."""
-    raw = export_files.read_exports(spark, exports, parser)
-    path, profiles = run_concurrently(
-        spark, [lambda: replace_parquet(cleaning.clean(raw), output), partial(_profile, raw)]
-    )
-    typed = dict(cleaning.type_numbers(raw).dtypes)
-    report = {
-        "n_rows": profiles["funnel"][0]["n_in"],
-        "n_columns": len(raw.columns),
-        "schema": [
-            {"column": name, "as_read": as_read, "typed": typed[name]}
-            for name, as_read in raw.dtypes
-        ],
-        **profiles,
-        "n_cleaned": profiles["funnel"][-1]["n_kept"],
-        "output": path,
-    }
-    store_report(spark, report, path)
-    return report
+    """Clean CSV exports into a Parquet folder, replacing its content, and report on the data.
+
+    Fields are bound by each file's header, and unknown ones pass through. Exports in the usual
+    layout are read once; if that pass meets other headers, a second one follows them.
+    """
+    chosen = export_files.parser_named(parser)
+    lines = files.spread(files.ordered_lines(files.located_lines(spark.read.text(exports))))
+    with replacing(spark, output) as run:
+        with _typed_lines(lines, chosen) as typed:
+            layouts = Layouts.of(first_lines(typed), "file")
+            if layouts.are_usual:
+                return _store(typed.drop("position"), layouts, run, output, "file")
+        with _typed_lines(lines, chosen, layouts) as typed:
+            return _store(typed.drop("position"), layouts, run, output, "file")
+
+
+def clean_lines(spark: SparkSession, lines: str, output: str, *, parser: str = "strict") -> Report:
+    """Like clean, for exports that are stored as Parquet rows of file_id, line_no and line.
+
+    Line 1 of each file is its header. Cleaned rows keep their file and line numbers.
+    """
+    chosen = export_files.parser_named(parser)
+    stored = files.read_parquet(spark, lines).select("file_id", "line_no", "line")
+    with replacing(spark, output) as run:
+        headers = stored.where(F.col("line_no") == 1).withColumnRenamed("line", "header")
+        layouts = Layouts.of(headers.dropDuplicates(["file_id"]), "file_id")
+        with _typed_lines(files.spread(stored), chosen, layouts) as typed:
+            return _store(typed, layouts, run, output)
+
+
+def prepare_records(spark: SparkSession, records: str, output: str) -> Report:
+    """Store the raw Parquet records that have no outcome yet, cleaned and ready to be scored."""
+    running = cleaning.without_outcome(files.spread(files.read_parquet(spark, records)))
+    return {"output": replace_parquet(running.distinct(), output)}
 
 
 def audit_exports(spark: SparkSession, exports: str, output: str) -> Report:
@@ -83,12 +91,25 @@ def snapshot_campaigns(spark: SparkSession, table: str, output: str) -> Report:
     return {"output": replace_parquet(upserts.read_campaigns(spark, table), output)}
 
 
-def _profile(raw: DataFrame) -> Report:
-    """Parse the exports once for all reports, keeping only the short fields that they read."""
-    with scratch_table(cleaning.read_numbers(raw).select(*quality.PROFILED_FIELDS)) as fields:
-
-        def fetch(profile: Callable[[DataFrame], DataFrame]) -> list:
-            return table_rows(profile(fields))
-
-        fetches = [partial(fetch, profile) for profile in _PROFILES.values()]
-        return dict(zip(_PROFILES, run_concurrently(raw.sparkSession, fetches)))
+@contextmanager
+def _typed_lines(
+    lines: DataFrame, parser: export_files.Parser, layouts: Layouts | None = None
+) -> Iterator[DataFrame]:
+    """Parse and type each line once, for the output and all reports. Dropped lines stay whole."""
+    typed = cleaning.read_numbers(parser.classify(lines, layouts))
+    dropped = F.when(~cleaning.passes().eqNullSafe(True), F.col("line"))
+    with scratch_table(typed.withColumn("line", dropped)) as stored:
+        yield stored
+
+
+def _store(typed: DataFrame, layouts: Layouts, run: str, output: str, *unwanted: str) -> Report:
+    spark = typed.sparkSession
+    kept = typed.where(cleaning.passes()).drop("line", "_kind", *unwanted)
+    cleaned = export_files.unfold_unknown(cleaning.arrange(kept), layouts.unknown)
+    _, profile = run_concurrently(
+        spark,
+        [partial(write_rows, cleaned, run), partial(profile_exports, typed, cleaned, layouts, run)],
+    )
+    report = {**profile, "output": output}
+    store_report(spark, report, run)
+    return report

@@ -6,7 +6,8 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgecast.sources import folders, versions
+from pledgecast.sources import folders, outputs
+from pledgecast.sources.files import current_paths
 
 Report = dict[str, Any]
 
@@ -26,7 +27,7 @@ def store_report(spark: SparkSession, report: Report, path: str) -> None:
 
 def read_report(spark: SparkSession, folder: str) -> Report:
     """The report of the run that wrote the current content of ``folder``."""
-    path = versions.current_paths(spark, folder)[-1]
+    path = outputs.latest_run(spark, folder) or current_paths(spark, folder)[-1]
     return json.loads(folders.read_text(spark, f"{path}/{_REPORT_FILE}"))
 
 

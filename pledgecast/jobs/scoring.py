@@ -1,32 +1,51 @@
 """Applying a saved classifier, and evaluating logged scores once the outcomes are known."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pledgecast.jobs.reports import Report
+from pledgecast.jobs.reports import Report, table_rows
+from pledgecast.modeling.drift import feature_drift
+from pledgecast.modeling.features import INPUT_COLUMNS
 from pledgecast.modeling.pipeline import as_pipeline
 from pledgecast.modeling.storage import load_classifier
 from pledgecast.operators import evaluation
 from pledgecast.sources.files import read_parquet, spread
-from pledgecast.sources.versions import replace_parquet
+from pledgecast.sources.outputs import replace_parquet
+
+# The columns that identify a delivered row, if a table has one.
+_ROW_KEYS = ("row_id", "record_id")
 
 
 def score_campaigns(
-    spark: SparkSession, campaigns: str, model: str, output: str, *, key: str = "row_id"
+    spark: SparkSession,
+    campaigns: str,
+    model: str,
+    output: str,
+    *,
+    key: str | None = None,
+    with_inputs: bool = False,
 ) -> Report:
-    """Store a saved model's prediction for each campaign; rows with the same key count once."""
+    """Store a saved model's prediction for each campaign; rows with the same key count once.
+
+    The key is row_id or record_id by default; without either, every row is scored.
+    ``with_inputs`` also stores the columns that the model reads.
+    """
     rows = spread(read_parquet(spark, campaigns))
-    scores = load_classifier(spark, model).score(rows, *dict.fromkeys([key, "project_id"]))
+    keys = _keys(rows, key)
+    kept = dict.fromkeys([*keys, "project_id", *(INPUT_COLUMNS if with_inputs else ())])
+    scores = load_classifier(spark, model).score(rows, *kept)
     # Scoring first keeps the text out of the shuffle.
-    return {"output": replace_parquet(scores.dropDuplicates([key]), output)}
+    return {"output": replace_parquet(scores.dropDuplicates(keys) if keys else scores, output)}
 
 
 def featurize_campaigns(
-    spark: SparkSession, campaigns: str, model: str, output: str, *, key: str = "row_id"
+    spark: SparkSession, campaigns: str, model: str, output: str, *, key: str | None = None
 ) -> Report:
-    """Store the feature vector that a saved model sees for each campaign."""
-    rows = read_parquet(spark, campaigns).dropDuplicates([key])
-    vectors = load_classifier(spark, model).space.transform(rows).select(key, "features")
-    return {"output": replace_parquet(vectors, output)}
+    """Store the feature vector that a saved model sees for each campaign, by the key of score."""
+    rows = read_parquet(spark, campaigns)
+    keys = _keys(rows, key)
+    space = load_classifier(spark, model).space
+    vectors = space.transform(rows.dropDuplicates(keys) if keys else rows)
+    return {"output": replace_parquet(vectors.select(*keys or ["project_id"], "features"), output)}
 
 
 def export_pipeline(spark: SparkSession, model: str, output: str) -> Report:
@@ -41,3 +60,16 @@ def evaluate_scores(spark: SparkSession, log: str, output: str) -> Report:
     thresholds = evaluation.best_threshold(scores, "model_id").drop("default_f1")
     models = evaluation.f1_scores(scores, "model_id").join(thresholds, "model_id")
     return {"output": replace_parquet(models, output)}
+
+
+def measure_drift(spark: SparkSession, training: str, running: str, output: str) -> Report:
+    """Store how far running campaigns have shifted from the training ones, bucket by bucket."""
+    live = read_parquet(spark, running)
+    drift = feature_drift(read_parquet(spark, training), live, *_keys(live, None))
+    stored = read_parquet(spark, replace_parquet(drift, output))
+    features = stored.select("feature", "psi").distinct().orderBy("feature")
+    return {"features": table_rows(features), "output": output}
+
+
+def _keys(rows: DataFrame, key: str | None) -> list[str]:
+    return [key] if key else [name for name in _ROW_KEYS if name in rows.columns][:1]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgecast.streaming import campaigns, totals
-from pledgecast.streaming.arrivals import arriving_lines, arriving_rows
+from pledgecast.streaming.arrivals import arriving_files, arriving_lines, arriving_rows
 
 
 def count_words(
@@ -19,9 +19,19 @@ def count_words(
 
 
 def clean_exports(
-    spark: SparkSession, exports: str, output: str, *, interval: str | None = None
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    *,
+    by_header: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Clean arriving CSV exports and append them to the feature table."""
+    """Clean arriving CSV exports and append them to a feature table of their own.
+
+    Fields are taken by position, or with ``by_header`` by the names in each file's first line.
+    """
+    if by_header:
+        return campaigns.clean_files(arriving_files(spark, exports), output, interval)
     return campaigns.clean_lines(arriving_lines(spark, exports), output, interval)
 
 

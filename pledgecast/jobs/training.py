@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.jobs.reports import Report, read_report, store_report
-from pledgecast.modeling import splits, storage, tuning
+from pledgecast.modeling import promotion, splits, storage, tuning
 from pledgecast.operators import evaluation, tokens, vocabulary
 from pledgecast.schemas import LABEL
-from pledgecast.sources.files import read_parquet, spread, stored_position
-from pledgecast.sources.versions import current_paths
+from pledgecast.sources.files import current_paths, read_parquet, spread, stored_position
 from pledgecast.workspace import materialize
 
 
@@ -63,6 +62,11 @@ def train_without_stop_words(
     return _tune_and_save(spark, source, candidates, model, replace=False, stop_words=unwanted)
 
 
+def retrain(spark: SparkSession, campaigns: str, model: str) -> DataFrame:
+    """Refit on all but the latest year, and replace the saved model if that does better there."""
+    return promotion.challenge(spread(read_parquet(spark, campaigns)), model)
+
+
 def training_predictions(spark: SparkSession, model: str, *kept: str) -> DataFrame:
     """What the saved model predicts for each campaign of its training run, and the row's ``split``.
 
@@ -94,13 +98,13 @@ def _tune_and_save(
     stop_words: DataFrame | None = None,
 ) -> Report:
     rows = _read_split(spark, **source)
-    classifier, trials = tuning.tune(rows, candidates)
+    classifier, trials, n_rows = tuning.tune(rows, candidates)
     tested = classifier.score(splits.part(rows, splits.TEST), LABEL)
     test = evaluation.add_f1(evaluation.confusion_cells(tested)).first()
     best = tuning.best_trial(trials).candidate
     report = {
         **source,
-        "n_rows": rows.count(),
+        "n_rows": n_rows,
         "candidates": [_describe(trial) for trial in trials],
         "reg_param": best.reg_param,
         "min_df": best.rule.min_df,

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 from pledgecast.jobs.reports import Report
+from pledgecast.sources.outputs import RUNS_FOLDER
+from pledgecast.sources.stored_tables import UNMERGED_FOLDER
 from pledgecast.sources.versions import superseded_paths
 
 
@@ -11,4 +13,6 @@ def list_superseded(spark: SparkSession, output: str) -> Report:
 
     A scoring stream keeps using the model that it started with, even if that is listed here.
     """
-    return {"superseded": [{"path": path} for path in superseded_paths(spark, output)]}
+    output = output.rstrip("/")
+    places = (output, f"{output}/{RUNS_FOLDER}", f"{output}/{UNMERGED_FOLDER}")
+    return {"superseded": [{"path": path} for at in places for path in superseded_paths(spark, at)]}

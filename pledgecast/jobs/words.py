@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgecast.jobs.reports import Report
 from pledgecast.operators import words
 from pledgecast.sources.files import read_lines
-from pledgecast.sources.versions import replace_parquet
+from pledgecast.sources.outputs import replace_parquet
 from pledgecast.streaming.totals import word_totals
 
 

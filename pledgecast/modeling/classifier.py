@@ -1,5 +1,6 @@
 """The success classifier: fitted features and the regression on them."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,14 +16,14 @@ from pledgecast.modeling.features import (
     TERM_PREFIX,
     FeatureSpace,
     TermRule,
-    fit_features,
+    fit_feature_spaces,
 )
 from pledgecast.modeling.regression import (
     TOLERANCE,
     Trainer,
     add_scores,
     labelled_vectors,
-    require_both_outcomes,
+    training_size,
 )
 from pledgecast.operators.ranking import top_k_per_group
 from pledgecast.sources.tables import small_table
@@ -83,9 +84,10 @@ def fit_classifier(
     reg_param: float = DEFAULT_REG_PARAM,
     rule: TermRule = ALL_COMMON_TERMS,
     tolerance: float = TOLERANCE,
+    outcomes: Counter | None = None,
 ) -> Classifier:
-    """Learn features and coefficients from cleaned campaigns."""
-    return fit_classifiers(campaigns, [reg_param], rule, tolerance)[0]
+    """Learn features and coefficients from cleaned campaigns, whose ``outcomes`` may be known."""
+    return fit_classifiers(campaigns, [reg_param], rule, tolerance, outcomes)[0]
 
 
 def fit_classifiers(
@@ -93,12 +95,11 @@ def fit_classifiers(
     reg_params: Sequence[float],
     rule: TermRule = ALL_COMMON_TERMS,
     tolerance: float = TOLERANCE,
+    outcomes: Counter | None = None,
 ) -> list[Classifier]:
     """One classifier per regularisation strength, all on the same features."""
     spark = campaigns.sparkSession
-    space, _ = run_concurrently(
-        spark, [partial(fit_features, campaigns, rule), partial(require_both_outcomes, campaigns)]
-    )
+    space = fit_feature_spaces(campaigns, [rule], partial(training_size, campaigns, outcomes))[rule]
     with scratch_table(labelled_vectors(campaigns, space)) as vectors:
         trainer = Trainer(vectors, space, len(reg_params))
         fits = [partial(trainer.fit, reg_param, tolerance=tolerance) for reg_param in reg_params]

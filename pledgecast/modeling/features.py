@@ -1,6 +1,6 @@
 """The classifier's input: TF-IDF weights, two durations, the goal and two category codes."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -129,15 +129,18 @@ def fit_features(campaigns: DataFrame, rule: TermRule = ALL_COMMON_TERMS) -> Fea
 
 
 def fit_feature_spaces(
-    campaigns: DataFrame, rules: Iterable[TermRule]
+    campaigns: DataFrame, rules: Iterable[TermRule], count: Callable[[], int] | None = None
 ) -> dict[TermRule, FeatureSpace]:
-    """``fit_features`` for several rules, from a single pass over the text."""
+    """``fit_features`` for several rules, from a single pass over the text.
+
+    A caller that has to ``count`` the campaigns anyway can save that pass too.
+    """
     vocabularies, codes, n_campaigns = run_concurrently(
         campaigns.sparkSession,
         [
             partial(_fit_vocabularies, campaigns, list(dict.fromkeys(rules))),
             partial(fit_categories, campaigns),
-            campaigns.count,
+            count or campaigns.count,
         ],
     )
     return {rule: FeatureSpace(n_campaigns, terms, codes) for rule, terms in vocabularies.items()}

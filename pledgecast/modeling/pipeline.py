@@ -2,20 +2,21 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StringIndexerModel
+from pyspark.sql import SparkSession
 
 from pledgecast.functions.numbers import MISSING_NUMBER
 from pledgecast.functions.text import TOKEN_PATTERN
 from pledgecast.modeling.classifier import Classifier
 from pledgecast.modeling.features import CATEGORY_FEATURES
 from pledgecast.operators.cleaning import NUMERIC_FEATURES
-from pledgecast.operators.lookup import LookupTable, broadcast_budget
+from pledgecast.operators.lookup import LookupTable
 
 
 def as_pipeline(classifier: Classifier) -> PipelineModel:
     """The stages from a cleaned campaign to MLlib's ``probability`` vector and ``prediction``.
 
-    A pipeline holds its category codes in memory. A classifier with more of them than the
-    broadcast budget allows is refused, and can still score through ``Classifier.score``.
+    A pipeline holds its category codes in memory. A classifier with more of them than Spark lets
+    one action return is refused, and can still score through ``Classifier.score``.
     """
     numbers = (
         f"nanvl(coalesce({name}, {MISSING_NUMBER}), {MISSING_NUMBER}) AS {name}"
@@ -37,8 +38,12 @@ def as_pipeline(classifier: Classifier) -> PipelineModel:
 
 
 def _indexer(codes: LookupTable) -> StringIndexerModel:
-    if codes.n_bytes > broadcast_budget(codes.table.sparkSession):
+    if 0 < _result_limit(codes.table.sparkSession) < codes.n_bytes:
         raise ValueError(f"{codes.key} has too many values for a pipeline: {codes.n_rows}")
     labels = [row[codes.key] for row in codes.table.orderBy("code").collect()]
     output = CATEGORY_FEATURES[codes.key]
     return StringIndexerModel.from_labels(labels, codes.key, output, handleInvalid="keep")
+
+
+def _result_limit(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().conf().getSizeAsBytes("spark.driver.maxResultSize", "1g")

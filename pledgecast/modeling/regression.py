@@ -1,13 +1,14 @@
 """Fitting and applying the L2-regularised logistic regression."""
 
 import math
-from collections.abc import Container
+from collections import Counter, defaultdict
+from collections.abc import Container, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.functions.metrics import DECISION_THRESHOLD, predict, probability_of
@@ -29,15 +30,27 @@ _MAX_TASK_ENTRIES = 20_000_000
 _MAX_FAN_IN = 32
 
 
-def require_both_outcomes(campaigns: DataFrame) -> None:
-    """Raise unless every campaign is failed or funded, and there are some of each."""
-    counts = (F.count_if(F.col(LABEL) == outcome) for outcome in (FAILED, FUNDED))
-    n_rows, n_failed, n_funded = campaigns.agg(F.count("*"), *counts).first()
-    if not n_failed or not n_funded or n_failed + n_funded != n_rows:
+def count_outcomes(campaigns: DataFrame, part: Column | None = None) -> dict[object, Counter]:
+    """For each of a few parts, its rows by outcome. Anything but failed and funded is None."""
+    outcome = F.when(F.col(LABEL).isin(FAILED, FUNDED), F.col(LABEL))
+    counts = defaultdict(Counter)
+    for name, status, count in campaigns.groupBy(F.lit(part), outcome).count().collect():
+        counts[name][status] = count
+    return counts
+
+
+def training_size(campaigns: DataFrame, outcomes: Counter | None = None) -> int:
+    """The number of campaigns; an error unless all are failed or funded, and some of each.
+
+    They are only counted if their ``outcomes`` are not known yet.
+    """
+    outcomes = count_outcomes(campaigns)[None] if outcomes is None else outcomes
+    if not outcomes[FAILED] or not outcomes[FUNDED] or outcomes[None]:
         raise ValueError(
-            "training needs both failed and funded campaigns and no others; "
-            f"of {n_rows} rows, {n_failed} failed and {n_funded} were funded"
+            f"training needs both failed and funded campaigns and no others; of {outcomes.total()} "
+            f"rows, {outcomes[FAILED]} failed and {outcomes[FUNDED]} were funded"
         )
+    return outcomes.total()
 
 
 def labelled_vectors(campaigns: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -59,7 +72,8 @@ class Trainer:
         most = space.n_entries // _MIN_TASK_ENTRIES
         self.n_tasks = max(1, fewest, min(most, cores // n_fits))
         self.concurrent_fits = math.ceil(cores / self.n_tasks)
-        self.vectors = vectors.coalesce(self.n_tasks)
+        has_enough = vectors.rdd.getNumPartitions() >= self.n_tasks
+        self.vectors = (vectors.coalesce if has_enough else vectors.repartition)(self.n_tasks)
         self.space = space
 
     def fit(
@@ -91,11 +105,23 @@ class Trainer:
 
 def add_scores(vectors: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the log-odds ``margin``, the ``probability`` of funding and the ``prediction``."""
-    raw = model.getRawPredictionCol()
-    margin = vector_to_array(F.col(raw))[FUNDED]
-    return (
-        model.transform(vectors)
-        .select(*vectors.columns, margin.alias("margin"))
-        .withColumn("probability", probability_of(F.col("margin")))
-        .withColumn("prediction", predict(F.col("probability"), model.getThreshold()))
-    )
+    return _add_decision(_add_margin(vectors, model, "margin"), model.getThreshold())
+
+
+def score_with_each(vectors: DataFrame, models: Sequence[LogisticRegressionModel]) -> DataFrame:
+    """Each row's outcome with the scores of every model by its ``model_no``, in one scan."""
+    names = [f"margin{number}" for number in range(len(models))]
+    for model, name in zip(models, names):
+        vectors = _add_margin(vectors, model, name)
+    margins = F.posexplode(F.array(*names)).alias("model_no", "margin")
+    return _add_decision(vectors.select(LABEL, margins), DECISION_THRESHOLD)
+
+
+def _add_margin(vectors: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
+    margin = vector_to_array(F.col(model.getRawPredictionCol()))[FUNDED]
+    return model.transform(vectors).select(*vectors.columns, margin.alias(name))
+
+
+def _add_decision(margins: DataFrame, threshold: float) -> DataFrame:
+    chances = margins.withColumn("probability", probability_of(F.col("margin")))
+    return chances.withColumn("prediction", predict(F.col("probability"), threshold))

@@ -41,7 +41,10 @@ def save_classifier(
     """
     if not replace:
         require_no_model(spark, folder)
-    path, space = versions.replacement_path(spark, folder), classifier.space
+    folders.claim(spark, folder, "saved models")
+    earlier, space = versions.latest(spark, folder), classifier.space
+    part = versions.Part(earlier.new_name())
+    path = earlier.path_of(part.name)
     tables = {f"codes/{codes.key}": codes.table for codes in space.codes}
     terms = ((position, *entry) for position, entry in enumerate(space.terms.items()))
     tables["terms"] = small_table(spark, _TERMS_SCHEMA, terms).coalesce(1)
@@ -52,7 +55,7 @@ def save_classifier(
 
     manifest = {"n_campaigns": space.n_campaigns, "objective": classifier.objective}
     folders.write_text(spark, f"{path}/{_MANIFEST}", json.dumps(manifest))
-    folders.mark_complete(spark, path)
+    earlier.commit(spark, [part])
     return path
 
 
@@ -81,7 +84,7 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
 
 
 def _newest(spark: SparkSession, folder: str) -> str:
-    return versions.current_paths(spark, folder)[-1]
+    return (versions.latest(spark, folder).paths or [folder])[-1]
 
 
 def _read_terms(spark: SparkSession, path: str) -> dict[str, int]:

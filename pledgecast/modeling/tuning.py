@@ -1,10 +1,11 @@
 """Comparing settings of the classifier on held-out campaigns, and refitting the best."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.concurrency import run_concurrently
@@ -20,9 +21,10 @@ from pledgecast.modeling.features import (
 )
 from pledgecast.modeling.regression import (
     Trainer,
-    add_scores,
+    count_outcomes,
     labelled_vectors,
-    require_both_outcomes,
+    score_with_each,
+    training_size,
 )
 from pledgecast.operators.evaluation import add_f1, count_cells
 from pledgecast.schemas import LABEL
@@ -50,12 +52,12 @@ class Trial:
 
     candidate: Candidate
     n_terms: int
-    tn: int
-    fp: int
-    fn: int
-    tp: int
-    log_loss: float | None
-    f1: float | None
+    tn: int = 0
+    fp: int = 0
+    fn: int = 0
+    tp: int = 0
+    log_loss: float | None = None
+    f1: float | None = None
 
     @property
     def n_rows(self) -> int:
@@ -74,7 +76,10 @@ def grid(
 
 
 def run_trials(
-    fitted: DataFrame, held_out: DataFrame, candidates: Sequence[Candidate]
+    fitted: DataFrame,
+    held_out: DataFrame,
+    candidates: Sequence[Candidate],
+    fitted_outcomes: Counter | None = None,
 ) -> list[Trial]:
     """Fit each candidate on ``fitted`` alone and evaluate it on ``held_out``.
 
@@ -82,17 +87,14 @@ def run_trials(
     end up with the same terms and strength share a fit; on a large table, where every vocabulary
     is full, that leaves one fit per strength.
     """
-    spark = fitted.sparkSession
     rules = [candidate.rule for candidate in candidates]
-    spaces, _ = run_concurrently(
-        spark, [partial(fit_feature_spaces, fitted, rules), partial(require_both_outcomes, fitted)]
-    )
+    spaces = fit_feature_spaces(fitted, rules, partial(training_size, fitted, fitted_outcomes))
     terms = {rule: frozenset(space.terms) for rule, space in spaces.items()}
     settings = [(candidate.reg_param, terms[candidate.rule]) for candidate in candidates]
     shared_space = unite(list(spaces.values()))
     outcomes = _evaluate(fitted, held_out, shared_space, list(dict.fromkeys(settings)))
     return [
-        Trial(candidate, len(terms[candidate.rule]), **outcomes[setting].asDict())
+        Trial(candidate, len(terms[candidate.rule]), **outcomes[setting])
         for candidate, setting in zip(candidates, settings)
     ]
 
@@ -102,29 +104,37 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: (trial.f1 or 0, trial.candidate.reg_param, -trial.n_terms))
 
 
-def tune(campaigns: DataFrame, candidates: Sequence[Candidate]) -> tuple[Classifier, list[Trial]]:
-    """Choose a candidate by the campaigns' ``split``, and refit it on all but the test rows."""
+def tune(
+    campaigns: DataFrame, candidates: Sequence[Candidate]
+) -> tuple[Classifier, list[Trial], int]:
+    """Choose a candidate by the campaigns' ``split``, and refit it on all but the test rows.
+
+    Returns that classifier, all trials and the number of campaigns, which are counted just once.
+    """
+    outcomes = count_outcomes(campaigns, F.col("split"))
     fitted, validated = (splits.part(campaigns, name) for name in (splits.FIT, splits.VALIDATION))
-    trials = run_trials(fitted, validated, candidates)
+    trials = run_trials(fitted, validated, candidates, outcomes[splits.FIT])
     best = best_trial(trials).candidate
-    training = splits.part(campaigns, splits.FIT, splits.VALIDATION)
-    return fit_classifier(training, best.reg_param, best.rule), trials
+    classifier = fit_classifier(
+        splits.part(campaigns, splits.FIT, splits.VALIDATION),
+        best.reg_param,
+        best.rule,
+        outcomes=outcomes[splits.FIT] + outcomes[splits.VALIDATION],
+    )
+    return classifier, trials, sum(counts.total() for counts in outcomes.values())
 
 
 def _evaluate(
     fitted: DataFrame, held_out: DataFrame, space: FeatureSpace, settings: Sequence[_Setting]
-) -> dict[_Setting, Row]:
-    with (
-        scratch_table(labelled_vectors(fitted, space)) as training,
-        scratch_table(labelled_vectors(held_out, space)) as validation,
-    ):
+) -> dict[_Setting, dict]:
+    with scratch_table(labelled_vectors(fitted, space)) as training:
         trainer = Trainer(training, space, len(settings))
-
-        def fit_and_score(reg_param: float, terms: frozenset[str]) -> Row:
-            scores = add_scores(validation, trainer.fit(reg_param, terms))
-            mean_loss = F.avg(log_loss(F.col(LABEL), F.col("margin"))).alias("log_loss")
-            return add_f1(scores.agg(*count_cells(), mean_loss)).first()
-
-        runs = [partial(fit_and_score, *setting) for setting in settings]
-        outcomes = run_concurrently(fitted.sparkSession, runs, trainer.concurrent_fits)
-        return dict(zip(settings, outcomes))
+        fits = [partial(trainer.fit, *setting) for setting in settings]
+        models = run_concurrently(fitted.sparkSession, fits, trainer.concurrent_fits)
+    scores = score_with_each(labelled_vectors(held_out, space), models)
+    mean_loss = F.avg(log_loss(F.col(LABEL), F.col("margin"))).alias("log_loss")
+    outcomes = {setting: {} for setting in settings}
+    for row in add_f1(scores.groupBy("model_no").agg(*count_cells(), mean_loss)).collect():
+        measures = row.asDict()
+        outcomes[settings[measures.pop("model_no")]] = measures
+    return outcomes

@@ -14,6 +14,7 @@ from pledgecast.schemas import FAILED, FUNDED, LABEL
 INTEGER_FIELDS = ("goal", "backers_count", "final_status")
 TIME_FIELDS = ("deadline", "launched_at", "created_at")
 TEXT_FIELDS = ("name", "description", "keywords")
+DERIVED_TIMES = ("deadline2", "launched_at2", "days_campaign", "created_at2", "hours_prepa")
 NUMERIC_FEATURES = ("days_campaign", "hours_prepa", "goal")
 
 # The flag is nearly constant. The other two are known only after launch and would leak the outcome.
@@ -77,12 +78,16 @@ def read_numbers(raw: DataFrame) -> DataFrame:
 
 def prepare(raw: DataFrame) -> DataFrame:
     """Give every raw row the cleaned layout, dropping none. Unknown columns pass through."""
-    typed = drop_unusable(read_numbers(raw))
-    prepared = merge_text(repair_codes(typed))
-    kept = [name for name in raw.columns if name in typed.columns]
-    derived = [name for name in typed.columns if name not in kept]
-    layout = [*kept, "country2", "currency2", *derived, "text"]
-    return prepared.select(*map(_quoted, layout)).drop("country", "currency")
+    return arrange(read_numbers(raw))
+
+
+def arrange(typed: DataFrame) -> DataFrame:
+    """``prepare`` for rows that have already been through ``read_numbers``."""
+    usable = drop_unusable(typed)
+    kept = [name for name in usable.columns if name not in DERIVED_TIMES]
+    layout = [*kept, "country2", "currency2", *DERIVED_TIMES, "text"]
+    prepared = merge_text(repair_codes(usable))
+    return prepared.select(*map(_quoted, dict.fromkeys(layout))).drop("country", "currency")
 
 
 def rules() -> dict[str, Column]:
@@ -105,6 +110,11 @@ def clean(raw: DataFrame) -> DataFrame:
     return prepare(raw).where(passes())
 
 
+def without_outcome(raw: DataFrame) -> DataFrame:
+    """The prepared rows that satisfy every rule but have neither failed nor been funded."""
+    return prepare(raw).where(passes("durations", "goal") & ~passes("status").eqNullSafe(True))
+
+
 def add_rejection_reason(raw: DataFrame) -> DataFrame:
     """Add ``reason`` to the unchanged raw rows: why ``clean`` drops the row, or null."""
     inputs = {*TIME_FIELDS, *INTEGER_FIELDS}

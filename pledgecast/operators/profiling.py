@@ -70,7 +70,11 @@ def top_values(rows: DataFrame, *keys: str, k: int) -> DataFrame:
 
 def value_shares(rows: DataFrame, key: str) -> DataFrame:
     """All value counts with their ``share`` of the rows."""
-    counts = value_counts(rows, key)
+    return add_shares(value_counts(rows, key))
+
+
+def add_shares(counts: DataFrame) -> DataFrame:
+    """Add each ``count``'s ``share`` of their sum."""
     return counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
 
 

@@ -3,25 +3,18 @@
 A ``typed`` argument is raw campaigns after ``cleaning.read_numbers``.
 """
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.operators import cleaning, profiling
-from pledgecast.operators.ranking import most_frequent_first
-from pledgecast.schemas import LABEL
+from pledgecast.operators.ranking import top_k
+from pledgecast.schemas import CAMPAIGN_FIELDS, LABEL
 from pledgecast.sources.exports import PARSERS
-
-# All that the summaries and frequency reports read.
-PROFILED_FIELDS = (
-    "disable_communication",
-    "country",
-    "currency",
-    *cleaning.INTEGER_FIELDS,
-    "days_campaign",
-    "hours_prepa",
-)
+from pledgecast.workspace import materialize
 
 # The length of the reports on codes, and of all other frequency reports.
 TOP_CODES = 50
@@ -33,11 +26,6 @@ def number_summary(typed: DataFrame) -> DataFrame:
     return profiling.describe_numeric(typed, cleaning.INTEGER_FIELDS)
 
 
-def communication_flags(raw: DataFrame, k: int = TOP_VALUES) -> DataFrame:
-    """The most frequent values of the communication flag."""
-    return profiling.top_values(raw, "disable_communication", k=k)
-
-
 def currencies_without_country(raw: DataFrame, k: int = TOP_CODES) -> DataFrame:
     """What the currency field holds most often where the country is missing."""
     return profiling.top_values(raw.where(F.col("country").isNull()), "currency", k=k)
@@ -58,9 +46,30 @@ def class_balance(typed: DataFrame) -> DataFrame:
     return profiling.value_shares(typed.where(cleaning.passes("durations", "goal")), LABEL)
 
 
-def commonest_statuses(typed: DataFrame, k: int = TOP_VALUES) -> DataFrame:
-    """The head of the ``class_balance``; shifted fields can put any number into the status."""
-    return class_balance(typed).orderBy(*most_frequent_first(LABEL)).limit(k)
+def frequency_tables(typed: DataFrame) -> dict[str, DataFrame]:
+    """Whole tables of counts for the flag, the codes, the hours and the status, from one pass."""
+    tables = {
+        "communication_flags": (["disable_communication"], F.lit(True)),
+        "currencies_without_country": (["currency"], F.col("country").isNull()),
+        "country_currency_pairs": (["country2", "currency2"], F.lit(True)),
+        "preparation_hours": (["hours_prepa"], cleaning.passes("durations")),
+        "class_balance": ([LABEL], cleaning.passes("durations", "goal")),
+    }
+    key_sets = [keys for keys, _ in tables.values()]
+    counts = (
+        F.when(F.grouping(keys[0]) == 0, F.count_if(f"_in_{title}")).alias(title)
+        for title, (keys, _) in tables.items()
+    )
+    counted = materialize(
+        cleaning.repair_codes(typed)
+        .withColumns({f"_in_{title}": counts_in for title, (_, counts_in) in tables.items()})
+        .groupingSets(key_sets, *chain(*key_sets))
+        .agg(*counts)
+    )
+    return {
+        title: counted.where(F.col(title) > 0).select(*keys, F.col(title).alias("count"))
+        for title, (keys, _) in tables.items()
+    }
 
 
 def funnel(typed: DataFrame) -> DataFrame:
@@ -109,3 +118,28 @@ def mark_repairs(raw: DataFrame) -> DataFrame:
             "currency_voided": F.col("currency").isNotNull() & F.col("currency2").isNull(),
         }
     )
+
+
+def preview(raw: DataFrame, key: str) -> DataFrame:
+    """The records with the lowest ``key`` as loaded, repaired and cleaned, one row per value."""
+    repaired = cleaning.merge_text(cleaning.repair_codes(cleaning.type_numbers(raw)))
+    mended = (*cleaning.TEXT_FIELDS, "goal", LABEL, "country2", "currency2")
+    stages = (
+        _first_records(raw, "raw", key, 20, CAMPAIGN_FIELDS),
+        _first_records(repaired, "repaired", key, 50, ("project_id", *cleaning.TIME_FIELDS, *mended)),
+        _first_records(cleaning.clean(raw), "cleaned", key, 5, ("project_id", "days_campaign", "text")),
+    )
+    return reduce(DataFrame.union, stages)
+
+
+def _first_records(
+    rows: DataFrame, stage: str, key: str, k: int, columns: Sequence[str]
+) -> DataFrame:
+    """The keys are found first, so that only the chosen records' texts are read and shuffled."""
+    first = [row[key] for row in rows.select(key).distinct().orderBy(key).take(k)]
+    chosen = rows.where(F.col(key).isin(first)).dropDuplicates([key])
+    return (
+        top_k(chosen, k, [key], "row_no")
+        .select(F.lit(stage).alias("stage"), key, "row_no", *(F.col(c).cast("string") for c in columns))
+        .unpivot(["stage", key, "row_no"], list(columns), "column_name", "value")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.operators import cleaning
 from pledgecast.operators.ranking import top_k_per_group
-from pledgecast.sources.versions import UNMERGED_FOLDER, VersionedTable
+from pledgecast.sources.stored_tables import KeyedTable
 
 
 def current_versions(records: DataFrame) -> DataFrame:
@@ -29,5 +29,5 @@ def read_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return _versions(folder).read(spark).where(cleaning.passes())
 
 
-def _versions(folder: str) -> VersionedTable:
-    return VersionedTable(f"{folder}/{UNMERGED_FOLDER}", current_versions)
+def _versions(folder: str) -> KeyedTable:
+    return KeyedTable(folder, "upserted campaigns", "project_id", current_versions)

@@ -116,15 +116,17 @@ def count_vectorize(documents: DataFrame, key: str, vocabulary: LookupTable) ->
     return vocabulary.attach(term_counts(documents, key), [])
 
 
-def tfidf(documents: DataFrame, key: str, vocabulary: LookupTable) -> DataFrame:
+def tfidf(
+    documents: DataFrame, key: str, vocabulary: LookupTable, has_all_terms: bool = False
+) -> DataFrame:
     """Each document's ``weight`` of the terms it holds, for a vocabulary fitted on them all."""
-    counted = vocabulary.attach(term_counts(documents, key), ["df"])
+    counted = vocabulary.attach(term_counts(documents, key), ["df"], unknown_are_rare=has_all_terms)
     return counted.select(key, "term", (F.col("count") * idf(documents)).alias("weight"))
 
 
 def top_terms(documents: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` terms with the highest TF-IDF weight in each document, out of all terms."""
-    weights = tfidf(documents, key, fit_vocabulary(documents, max_terms=None))
+    weights = tfidf(documents, key, fit_vocabulary(documents, max_terms=None), has_all_terms=True)
     return top_k_per_group(weights, key, k, [F.desc("weight"), "term"], "term_rank")
 
 

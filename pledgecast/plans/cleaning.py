@@ -1,6 +1,7 @@
 """Cleaning campaigns, step by step and as a whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgecast.jobs import run_job
 from pledgecast.operators import cleaning, quality
@@ -49,6 +50,19 @@ def clean_salvaged_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(exports.salvage_lines(_lines(spark, data_dir)))
 
 
+def clean_campaigns_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partners' exports, each read by its own header, with unknown fields as name=value."""
+    lines = table_path(data_dir, "partner_csv_lines")
+    report = run_job(spark, "clean-lines", lines, new_folder(spark, "cleaned"))
+    cleaned = spark.read.parquet(report["output"])
+    n_known = len(cleaned.columns) - len(report["unknown_columns"])
+    pairs = (
+        F.concat(F.lit(f"{name}="), cleaned[place])
+        for place, name in enumerate(report["unknown_columns"], n_known)
+    )
+    return cleaned.select(*cleaned.columns[:n_known], F.concat_ws("|", *pairs).alias("extra_fields"))
+
+
 def compare_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many export lines each parser reads and how many survive cleaning, to choose one."""
     return quality.parser_yields(_lines(spark, data_dir))

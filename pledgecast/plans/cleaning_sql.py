@@ -1,6 +1,6 @@
 """Cleaning campaigns in DuckDB's SQL."""
 
-from pledgecast.plans.exports_sql import PARSED_SCRUBBED_LINES
+from pledgecast.plans.exports_sql import PARSED_SCRUBBED_LINES, PARTNER_LINES_BY_HEADER
 from pledgecast.plans.text_sql import lower, number
 
 
@@ -97,6 +97,11 @@ CLEANED_RECORDS = cleaned("raw_campaigns", "record_id", "exported_at")
 
 CLEANED_SCRUBBED_LINES = cleaned(f"({PARSED_SCRUBBED_LINES})", "file_id", "line_no")
 
+CLEANED_PARTNER_LINES = f"""
+    SELECT * EXCLUDE (extra_fields), extra_fields
+    FROM ({cleaned(f"({PARTNER_LINES_BY_HEADER})", "file_id", "line_no", "extra_fields")})
+"""
+
 FUNNEL = f"""
     WITH records AS (
         SELECT CASE

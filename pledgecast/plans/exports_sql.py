@@ -7,19 +7,23 @@ _BACKSLASH_FIELD, _BACKSLASH_ESCAPE = r',("(?:[^"\\]|\\.)*"|[^",][^,]*|)', r'\\(
 _DOUBLED_FIELD, _DOUBLED_ESCAPE = r',("(?:[^"]|"")*"|[^",][^,]*|)', r'"(")'
 
 
+def _fields(field: str, escape: str) -> str:
+    return rf"""[
+        nullif(
+            CASE WHEN f[1] = '"' THEN regexp_replace(f[2:-2], '{escape}', '\1', 'g')
+            ELSE nullif(f, '') END,
+            'false'
+        )
+        FOR f IN regexp_extract_all(',' || line, '{field}', 1)
+    ]"""
+
+
 def _parsed(lines: str, field: str, escape: str) -> str:
     columns = ", ".join(f"fields[{no}] AS {name}" for no, name in enumerate(CAMPAIGN_FIELDS, 1))
-    return rf"""
+    return f"""
         SELECT file_id, line_no, {columns}
         FROM (
-            SELECT file_id, line_no, [
-                nullif(
-                    CASE WHEN f[1] = '"' THEN regexp_replace(f[2:-2], '{escape}', '\1', 'g')
-                    ELSE nullif(f, '') END,
-                    'false'
-                )
-                FOR f IN regexp_extract_all(',' || line, '{field}', 1)
-            ] AS fields
+            SELECT file_id, line_no, {_fields(field, escape)} AS fields
             FROM {lines}
             WHERE NOT regexp_matches(line, '^( *$|project_id,)')
                 AND regexp_full_match(',' || line, '({field})+')
@@ -42,6 +46,31 @@ PARSED_SCRUBBED_LINES = _parsed(
     _BACKSLASH_ESCAPE,
 )
 
+PARTNER_LINES_BY_HEADER = f"""
+    WITH split AS (
+        SELECT file_id, line_no, {_fields(_BACKSLASH_FIELD, _BACKSLASH_ESCAPE)} AS fields
+        FROM partner_csv_lines
+        WHERE NOT regexp_full_match(line, ' *')
+            AND regexp_full_match(',' || line, '({_BACKSLASH_FIELD})+')
+    ),
+    headers AS (
+        SELECT file_id, [if(lower(f) = 'desc', 'description', lower(f)) FOR f IN fields] AS names
+        FROM split
+        WHERE line_no = 1
+    )
+    SELECT file_id, line_no,
+        {", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in CAMPAIGN_FIELDS)},
+        coalesce(list_aggregate(
+            [
+                n || '=' || fields[list_position(names, n)]
+                FOR n IN list_sort(names) IF n NOT IN {CAMPAIGN_FIELDS}
+            ],
+            'string_agg', '|'
+        ), '') AS extra_fields
+    FROM split JOIN headers USING (file_id)
+    WHERE line_no > 1
+"""
+
 FILE_AUDIT = f"""
     WITH kinds AS (
         SELECT file_id, len(regexp_extract_all(',' || line, '{_BACKSLASH_FIELD}')) AS n_fields,

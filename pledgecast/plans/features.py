@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgecast.modeling import features
+from pledgecast.modeling import drift, features
 from pledgecast.operators import signals
 from pledgecast.sources.tables import read_table, read_text_table
 
@@ -32,6 +32,12 @@ def unseen_live_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.unseen_values(_live(spark, data_dir), _training(spark, data_dir), columns)
 
 
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the running campaigns' numbers and codes have shifted from the finished ones'."""
+    tables = (read_table(spark, data_dir, name) for name in ("training_campaigns", "live_campaigns"))
+    return drift.feature_drift(*tables, key="row_id")
+
+
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "training_campaigns")
 

@@ -64,3 +64,45 @@ UNSEEN_VALUES = f"""
     WHERE value IS NOT NULL
     GROUP BY kind, value
 """
+
+FEATURE_DRIFT = """
+    WITH both_sides AS (
+        SELECT *, false AS is_live FROM training_campaigns
+        UNION ALL BY NAME SELECT DISTINCT *, true AS is_live FROM live_campaigns
+    ),
+    numbers AS (
+        SELECT is_live, unnest(['goal', 'days_campaign', 'hours_prepa']) AS feature,
+            unnest([goal, days_campaign, hours_prepa]) AS value
+        FROM both_sides
+    ),
+    deciles AS (
+        SELECT feature, [ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+        FROM (
+            SELECT feature, list(value ORDER BY value) AS ordered
+            FROM numbers WHERE NOT is_live GROUP BY feature
+        )
+    ),
+    buckets AS (
+        SELECT is_live, feature,
+            CASE WHEN NOT isnan(value) THEN len([c FOR c IN cuts IF c < value])::VARCHAR END AS bucket
+        FROM numbers JOIN deciles USING (feature)
+        UNION ALL
+        SELECT is_live, unnest(['country2', 'currency2']), unnest([country2, currency2])
+        FROM both_sides
+    ),
+    shares AS (
+        SELECT *,
+            (n_training + 0.5::DOUBLE) / sum(n_training + 0.5::DOUBLE) OVER per_feature AS t,
+            (n_live + 0.5::DOUBLE) / sum(n_live + 0.5::DOUBLE) OVER per_feature AS l
+        FROM (
+            SELECT feature, bucket,
+                count(*) FILTER (NOT is_live) AS n_training, count(*) FILTER (is_live) AS n_live
+            FROM buckets GROUP BY ALL
+        )
+        WINDOW per_feature AS (PARTITION BY feature)
+    )
+    SELECT feature, bucket, n_training, n_live,
+        sum((l - t) * ln(l / t)) OVER (PARTITION BY feature) AS psi
+    FROM shares
+    WHERE (SELECT count(DISTINCT is_live) FROM both_sides) = 2
+"""

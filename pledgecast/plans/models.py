@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.jobs import run_job
 from pledgecast.jobs.training import training_predictions
-from pledgecast.modeling import experiments, splits
+from pledgecast.modeling import experiments, promotion, splits
 from pledgecast.modeling.classifier import Classifier, fit_classifier
 from pledgecast.modeling.features import ALL_COMMON_TERMS, NO_TERMS, TermRule
 from pledgecast.modeling.regression import PRECISE_TOLERANCE
@@ -80,6 +80,22 @@ def score_live_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(report["output"])
 
 
+def score_raw_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records without an outcome, prepared, stored and scored by a saved model."""
+    running, scores = new_folder(spark, "running"), new_folder(spark, "scores")
+    run_job(spark, "prepare", table_path(data_dir, "raw_campaigns"), running)
+    run_job(spark, "score", running, fit_and_save(spark, data_dir), scores, with_inputs=True)
+    inputs = ("text", "goal", "country2", "currency2", "days_campaign", "hours_prepa")
+    scored = spark.read.parquet(scores)
+    return scored.select("record_id", "project_id", *inputs, "probability", "prediction")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one more year of history gives a model that deserves to replace the saved one."""
+    campaigns = _campaigns(spark, data_dir)
+    return promotion.replay_latest_challenge(campaigns, new_folder(spark, "model"))
+
+
 def explain_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms that raise or lower each running campaign's score the most."""
     live = read_table(spark, data_dir, "live_campaigns").dropDuplicates(["row_id"])

@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from pledgecast.functions.numbers import lenient_integer
 from pledgecast.operators import cleaning, profiling, quality, signals, sketches
 from pledgecast.schemas import CAMPAIGN_FIELDS, LABEL
-from pledgecast.sources.tables import read_table, read_text_table
+from pledgecast.sources.tables import read_table, read_text_table, table_path
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows and columns of the raw records."""
-    return profiling.table_shape(_raw(spark, data_dir))
+    """The number of rows and columns of the raw records, as they are stored."""
+    return profiling.table_shape(spark.read.parquet(table_path(data_dir, "raw_campaigns")))
+
+
+def preview_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first records as loaded, after repair and after cleaning, to check each step by eye."""
+    return quality.preview(_raw(spark, data_dir), "record_id")
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Profiles of raw records and training campaigns in DuckDB's SQL."""
 
-from pledgecast.plans.cleaning_sql import CHECKED_RECORDS
+from pledgecast.plans.cleaning_sql import CHECKED_RECORDS, CLEANED_RECORDS
+from pledgecast.plans.text_sql import lower
 from pledgecast.schemas import CAMPAIGN_FIELDS
 
 # The raw fields that are numbers, and their typed counterparts.
@@ -92,3 +93,36 @@ SUCCESS_BY_COUNTRY_MONTH = """
     FROM training_campaigns
     GROUP BY country2, launch_month
 """
+
+
+def _preview(stage: str, rows: str, k: int, *columns: str) -> str:
+    return f"""
+        SELECT '{stage}' AS stage, record_id, row_no, unnest({list(columns)}) AS column_name,
+            unnest([{", ".join(f"{name}::VARCHAR" for name in columns)}]) AS value
+        FROM (
+            SELECT *, row_number() OVER (ORDER BY record_id)::INTEGER AS row_no
+            FROM (SELECT DISTINCT * FROM ({rows}))
+            QUALIFY row_no <= {k}
+        )
+    """
+
+
+_REPAIRED_RECORDS = f"""
+    SELECT * REPLACE (
+        {lower("name")} AS name, {lower("description")} AS description,
+        {lower("keywords")} AS keywords, amount AS goal, status AS final_status
+    )
+    FROM ({CHECKED_RECORDS})
+"""
+_REPAIRED_COLUMNS = (
+    *("project_id", "deadline", "created_at", "launched_at", "name", "description", "keywords"),
+    *("goal", "final_status", "country2", "currency2"),
+)
+
+CAMPAIGN_PREVIEWS = " UNION ALL ".join(
+    [
+        _preview("raw", "FROM raw_campaigns", 20, *CAMPAIGN_FIELDS),
+        _preview("repaired", _REPAIRED_RECORDS, 50, *_REPAIRED_COLUMNS),
+        _preview("cleaned", CLEANED_RECORDS, 5, "project_id", "days_campaign", "text"),
+    ]
+)

@@ -32,6 +32,7 @@ _UNLABELLED = (
 TABLE_SCHEMAS = {
     "text_lines": _LINES,
     "campaign_csv_lines": _LINES,
+    "partner_csv_lines": _LINES,
     "raw_campaigns": f"record_id bigint, exported_at timestamp_ntz, {EXPORT_SCHEMA}",
     "training_campaigns": f"{_UNLABELLED}, final_status int",
     "live_campaigns": _UNLABELLED,

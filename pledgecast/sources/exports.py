@@ -1,59 +1,132 @@
-"""Campaign exports: CSV files with a header line and 14 text fields."""
+"""Campaign exports: CSV files with a header line and, usually, 14 text fields in one order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.functions import csv_lines
 from pledgecast.functions.csv_lines import BACKSLASH, DOUBLED_QUOTES, Dialect
 from pledgecast.schemas import CAMPAIGN_FIELDS
-from pledgecast.sources.files import read_lines
+from pledgecast.sources import files
+from pledgecast.sources.headers import Layouts, first_lines
 
+RECORD, BLANK, HEADER, ILL_QUOTED = "record", "blank", "header", "ill_quoted"
 
-def parse_lines(lines: DataFrame, dialect: Dialect = BACKSLASH) -> DataFrame:
-    """Replace ``line`` by the campaign fields; other columns stay.
 
-    Blank lines and headers give no row. Neither do ill-quoted lines, whose fields would land in
-    the wrong columns. Short lines are padded with nulls and long ones lose their surplus fields.
-    """
-    sound = csv_lines.sound_records(F.col("line"), dialect)
-    return _split(_data_lines(lines).withColumn("line", F.explode(sound)), dialect)
+@dataclass(frozen=True)
+class Parser:
+    """A way to read lines, and to treat the ill-quoted ones, whose fields may be out of place.
 
+    They give no record, unless ``scrub`` mends them by blanking out runs of quotes or ``salvage``
+    keeps whatever Spark's parser makes of them.
+    """
 
-def parse_doubled_quotes(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` for exports that write a quote as two quotes."""
-    return parse_lines(lines, DOUBLED_QUOTES)
-
+    dialect: Dialect = BACKSLASH
+    scrub: bool = False
+    salvage: bool = False
+
+    def __call__(self, lines: DataFrame) -> DataFrame:
+        """Replace ``line`` by the campaign fields, taken by position; other columns stay.
+
+        Blank lines and headers give no row. Short lines are padded with nulls and long ones lose
+        their surplus fields.
+        """
+        line, width = F.col("line"), len(CAMPAIGN_FIELDS)
+        data = lines.where(~csv_lines.is_blank(line) & ~csv_lines.is_header(line))
+        records = data.withColumn("_record", F.explode(self._records(line, width)))
+        return self._split(records, CAMPAIGN_FIELDS).drop("line", "_record")
+
+    def classify(self, lines: DataFrame, layouts: Layouts | None = None) -> DataFrame:
+        """Give every line its ``_kind``, the campaign fields, and a list of ``_unknown`` fields.
+
+        Fields are taken by the names in ``layouts``, or else by position. Only records have any.
+        """
+        line = F.col("line")
+        is_header, names = csv_lines.is_header(line), CAMPAIGN_FIELDS
+        fields, unknown = list(map(F.col, names)), F.array().cast("array<string>")
+        bound = lines
+        if layouts:
+            bound = layouts.attach(lines)
+            is_header = F.coalesce(line == F.col("_header"), is_header)
+            names = [f"_field{place}" for place in range(layouts.n_fields)]
+            values = [
+                F.get(F.array(*names), F.col("_places")[number])
+                for number in range(len(CAMPAIGN_FIELDS) + len(layouts.unknown))
+            ]
+            fields = [value.alias(name) for name, value in zip(CAMPAIGN_FIELDS, values)]
+            unknown = F.array(*values[len(fields) :]).cast("array<string>")
+        skipped = F.when(csv_lines.is_blank(line), BLANK).when(is_header, HEADER)
+        record = F.explode_outer(F.when(skipped.isNull(), self._records(line, len(names))))
+        kind = F.when(F.col("_record").isNotNull(), RECORD).otherwise(skipped)
+        return self._split(bound.withColumn("_record", record), names).select(
+            *lines.columns,
+            F.coalesce(kind, F.lit(ILL_QUOTED)).alias("_kind"),
+            *fields,
+            unknown.alias("_unknown"),
+        )
 
-def parse_scrubbed_lines(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` after blanking out the runs of quotes that make lines ill-quoted."""
-    return parse_lines(lines.withColumn("line", csv_lines.scrub_quote_runs(F.col("line"))))
+    def _records(self, line: Column, n_fields: int) -> Column:
+        if self.salvage:
+            return F.array(csv_lines.within_field_limit(line, self.dialect, n_fields))
+        mended = csv_lines.scrub_quote_runs(line) if self.scrub else line
+        return csv_lines.sound_records(mended, self.dialect, n_fields)
 
+    def _split(self, records: DataFrame, names: Sequence[str]) -> DataFrame:
+        # Filters cannot be pushed through a generator, so none of them parses the line again.
+        fields = F.inline(F.array(csv_lines.split_fields(F.col("_record"), self.dialect, names)))
+        restored = {name: csv_lines.restore_field(F.col(name)) for name in names}
+        return records.select("*", fields).withColumns(restored)
 
-def salvage_lines(lines: DataFrame) -> DataFrame:
-    """Like ``parse_lines``, but ill-quoted lines keep whatever Spark's parser makes of them."""
-    return _split(_data_lines(lines), BACKSLASH)
 
+parse_doubled_quotes = Parser(DOUBLED_QUOTES)
+parse_scrubbed_lines = Parser(scrub=True)
+salvage_lines = Parser(salvage=True)
 
 PARSERS = {
-    "strict": parse_lines,
+    "strict": Parser(),
     "doubled-quotes": parse_doubled_quotes,
     "scrubbed": parse_scrubbed_lines,
     "permissive": salvage_lines,
 }
 
 
+def parse_lines(lines: DataFrame, dialect: Dialect = BACKSLASH) -> DataFrame:
+    """Replace ``line`` by the campaign fields, for every line that is soundly quoted."""
+    return Parser(dialect)(lines)
+
+
+def parser_named(name: str) -> Parser:
+    """One of the ``PARSERS``."""
+    if name not in PARSERS:
+        raise ValueError(f"unknown parser {name!r}; choose from {', '.join(PARSERS)}")
+    return PARSERS[name]
+
+
 def read_exports(spark: SparkSession, path: str, parser: str = "strict") -> DataFrame:
-    """Read export files into string columns with one of the ``PARSERS``.
+    """Read export files into string columns, named by each file's own header."""
+    chosen = parser_named(parser)
+    records, layouts = records_by_header(files.located_lines(spark.read.text(path)), chosen)
+    return unfold_unknown(records, layouts.unknown)
 
-    All but ``permissive`` take the 14 fields by position. That one salvages ill-quoted lines and
-    names the columns from the header, so it also reads exports with more or reordered columns.
-    """
-    if parser not in PARSERS:
-        raise ValueError(f"unknown parser {parser!r}; choose from {', '.join(PARSERS)}")
-    if parser != "permissive":
-        return PARSERS[parser](read_lines(spark, path))
-    table = spark.read.options(**BACKSLASH.reader_options).csv(path, header=True)
-    return table.withColumnRenamed("desc", "description")
+
+def records_by_header(located: DataFrame, parser: Parser) -> tuple[DataFrame, Layouts]:
+    """The campaign fields and the ``_unknown`` ones of whole files' ``located_lines``."""
+    lines = files.ordered_lines(located)
+    layouts = Layouts.of(first_lines(lines), "file")
+    records = parser.classify(files.spread(lines), layouts).where(F.col("_kind") == RECORD)
+    return records.select(*CAMPAIGN_FIELDS, "_unknown"), layouts
+
+
+def unfold_unknown(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make each of the ``_unknown`` fields a column, at the end. A name in use gains ``_1``."""
+    taken, columns = {name.lower() for name in records.columns}, {}
+    for place, name in enumerate(names):
+        while not name or name in taken or name in columns:
+            name += "_1"
+        columns[name] = F.col("_unknown")[place]
+    return records.withColumns(columns).drop("_unknown")
 
 
 def add_scrubbed_line(lines: DataFrame) -> DataFrame:
@@ -81,15 +154,3 @@ def audit_lines(lines: DataFrame, file: str, dialect: Dialect = BACKSLASH) -> Da
             *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
         )
     )
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    return lines.where(~csv_lines.is_blank(line) & ~csv_lines.is_header(line))
-
-
-def _split(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    # Filters cannot be pushed through a generator, so none of them parses the line again.
-    fields = F.inline(F.array(csv_lines.split_fields(F.col("line"), dialect)))
-    restored = {name: csv_lines.restore_field(F.col(name)) for name in CAMPAIGN_FIELDS}
-    return lines.select("*", fields).withColumns(restored).drop("line")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pledgecast.sources.versions import current_paths
+from pledgecast.sources import outputs, versions
 
 # Standard CSV quoting, without the trimming that Spark's writer does by default.
 _LOSSLESS_CSV = {
@@ -37,10 +37,32 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataF
     return spread(spark.read.text(path).select(*origin, F.col("value").alias("line")))
 
 
+def located_lines(text_files: DataFrame) -> DataFrame:
+    """Freshly read text as ``file``, ``line`` and whether the line is ``in_first_split``."""
+    return text_files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+    )
+
+
+def ordered_lines(located: DataFrame) -> DataFrame:
+    """Give ``located_lines`` a ``position`` that is lowest for the first line of each file."""
+    position = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    return located.select("file", position.alias("position"), "line")
+
+
 def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read every ``*.parquet`` file of folders or globs; of a versioned folder, the live ones."""
+    """Read every data file of folders or globs, whatever its name; of outputs, the current ones."""
     current = [live for path in paths for live in current_paths(spark, path)]
-    return spark.read.parquet(*current, pathGlobFilter="*.parquet")
+    return spark.read.parquet(*current, mergeSchema=len(current) > 1)
+
+
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """What to read for ``path``. For one of this library's outputs, they name its present rows."""
+    if run := outputs.latest_run(spark, path):
+        return outputs.run_files(spark, path, run)
+    return versions.latest(spark, path).paths or [path]
 
 
 def stored_position() -> Column:

@@ -1,12 +1,12 @@
 """The few folder operations that Spark's readers lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+_PURPOSE_MARKER = "_purpose"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,15 +21,49 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Leave the marker that Spark's own writers leave in a finished folder."""
-    file_system, location = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    file_system.createNewFile(location)
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` that readers take for data."""
+    return child_names(spark, folder, "[!_.]*")
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+def files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of all files in ``folder`` and its subfolders."""
+    file_system, location = _resolve(spark, folder)
+    waiting = [location]
+    while waiting:
+        for status in file_system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                yield status.getPath().toString()
+
+
+def claim(spark: SparkSession, folder: str, purpose: str) -> None:
+    """Reserve a new or empty folder for one kind of output; raise if it holds anything else.
+
+    Writers that shared a folder would hide or skip each other's rows.
+    """
+    marker = f"{folder}/{_PURPOSE_MARKER}"
+    if exists(spark, marker):
+        if (current := read_text(spark, marker)) != purpose:
+            raise FileExistsError(f"{folder} holds {current}, and cannot also hold {purpose}")
+    elif visible_names(spark, folder):
+        raise FileExistsError(f"{folder} holds other files; {purpose} needs a folder of its own")
+    else:
+        write_text(spark, marker, purpose)
+
+
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Give files new paths on the same file system. No existing file is replaced."""
+    if not targets:
+        return
+    file_system, _ = _resolve(spark, next(iter(targets)))
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    for source, target in targets.items():
+        location = as_path(target)
+        file_system.mkdirs(location.getParent())
+        if file_system.exists(location) or not file_system.rename(as_path(source), location):
+            raise OSError(f"could not move {source} to {target}")
 
 
 @contextmanager

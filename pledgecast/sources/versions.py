@@ -1,144 +1,89 @@
-"""Outputs that change atomically: every write goes to a new, numbered subfolder.
+"""Folders that change atomically: data goes to new subfolders, and a log says which ones count.
 
-A ``full`` version replaces everything before it and a ``delta`` adds to it. A version counts only
-once its success marker is there, so a job that stops half-way leaves the earlier output readable
-and can simply be run again. Nothing is deleted here; ``superseded_paths`` tells whoever owns the
-storage what may go. A folder has one writer at a time.
+Each version is one small, numbered file that lists its live parts. A job that stops before writing
+it leaves the earlier version readable and can simply be run again. Nothing is deleted here;
+``superseded_paths`` tells whoever owns the storage what may go. A folder has one writer at a time.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pledgecast.sources import folders
 
-FULL, DELTA = "full", "delta"
-
-# Where to keep versions that must be merged before use, so that no plain reader picks them up.
-UNMERGED_FOLDER = "unmerged"
-
-# Some clusters turn the success marker off.
-MARK_SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
+_LOG_FOLDER = "_versions"
 _NUMBER_WIDTH = 10
-_NAME_PATTERN = f"v{'[0-9]' * _NUMBER_WIDTH}-*-*"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One write to a versioned folder."""
-
-    number: int
-    kind: str
-    path: str
-
 
-def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The newest complete full version and the complete deltas after it, oldest first."""
-    return list(_live_newest_first(spark, folder))[::-1]
+# What the names of all parts start with.
+PART_PATTERN = f"v{'[0-9]' * _NUMBER_WIDTH}-*"
 
 
-def current_paths(spark: SparkSession, path: str) -> list[str]:
-    """What to read for ``path``: its live versions, or the path itself if it has none."""
-    return [version.path for version in live_versions(spark, path)] or [path]
-
-
-def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The replaced and the abandoned versions, but none that may still be being written."""
-    live = live_versions(spark, folder)
-    newest = live[-1].number if live else -1
-    unread = (version for version in _listed(spark, folder) if version not in live)
-    return [version.path for version in unread if version.number <= newest]
-
-
-def replacement_path(spark: SparkSession, folder: str) -> str:
-    """Name the subfolder for a full version that will replace the folder's current content."""
-    return _new_path(folder, _next_number(spark, folder), FULL)
-
+@dataclass(frozen=True)
+class Part:
+    """A subfolder. Tables note its ``schema`` and how often its rows have been compacted."""
 
-def replace_parquet(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as Parquet in place of earlier or half-written output; return where."""
-    path = replacement_path(rows.sparkSession, folder)
-    _write(rows, path)
-    return path
+    name: str
+    schema: dict | None = None
+    level: int = 0
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A Parquet table that is kept current by writing only what changed.
-
-    ``merge`` folds rows into one per key, and must accept its own output. Readers apply it; after
-    ``max_deltas`` deltas a writer stores its result as a full version, which bounds what readers
-    have to fold. Without ``merge`` the table only grows.
-    """
+class Version:
+    """The state of a folder after ``n_commits`` changes: its live ``parts``, oldest first."""
 
     folder: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    max_deltas: int = 16
+    n_commits: int = 0
+    parts: Sequence[Part] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's current rows."""
-        live = live_versions(spark, self.folder)
-        if not live:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        rows = _read(spark, live)
-        return self.merge(rows) if self.merge and len(live) > 1 else rows
+    @property
+    def paths(self) -> list[str]:
+        """Where the live parts are."""
+        return [self.path_of(part.name) for part in self.parts]
 
-    def apply(self, changes: DataFrame, number: int | None = None) -> bool:
-        """Store ``changes`` as the next version, and say whether they were new.
+    def path_of(self, name: str) -> str:
+        """Where the part of that name is, or will be."""
+        return f"{self.folder}/{name}"
 
-        A caller that numbers its changes can repeat them: a number already stored is skipped.
-        """
-        next_number = _next_number(changes.sparkSession, self.folder)
-        number = next_number if number is None else number
-        if number < next_number:
-            return False
-        kind, rows = self._next_version(changes)
-        _write(rows, _new_path(self.folder, number, kind))
-        return True
+    def new_name(self) -> str:
+        """An unused name for a part of the next version."""
+        return f"v{self.n_commits:0{_NUMBER_WIDTH}}-{uuid4().hex[:8]}"
 
-    def _next_version(self, changes: DataFrame) -> tuple[str, DataFrame]:
-        if self.merge is None:
-            return DELTA, changes
-        live = live_versions(changes.sparkSession, self.folder)
-        if not live:
-            return FULL, self.merge(changes)
-        if len(live) <= self.max_deltas:
-            return DELTA, self.merge(changes)
-        stored = _read(changes.sparkSession, live)
-        return FULL, self.merge(stored.unionByName(changes, allowMissingColumns=True))
+    def commit(self, spark: SparkSession, parts: Sequence[Part]) -> "Version":
+        """Make ``parts``, which must be written completely, the content of the folder."""
+        listing = json.dumps([asdict(part) for part in parts])
+        folders.write_text(spark, _entry(self.folder, self.n_commits), listing)
+        return Version(self.folder, self.n_commits + 1, parts)
 
 
-def _listed(spark: SparkSession, folder: str) -> Iterator[Version]:
-    """All versions, complete or not, newest first."""
-    for name in sorted(folders.child_names(spark, folder, _NAME_PATTERN), reverse=True):
-        number, kind, _ = name[1:].split("-", 2)
-        yield Version(int(number), kind, f"{folder.rstrip('/')}/{name}")
+def latest(spark: SparkSession, folder: str) -> Version:
+    """The current version. It is found by bisection, so a long history is never listed."""
+    folder = folder.rstrip("/")
 
+    def is_missing(number: int) -> bool:
+        return not folders.exists(spark, _entry(folder, number))
 
-def _live_newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
-    previous = None
-    for version in _listed(spark, folder):
-        if version.number != previous and folders.is_complete(spark, version.path):
-            yield version
-            if version.kind == FULL:
-                return
-            previous = version.number
+    beyond = 0
+    while not is_missing(beyond):
+        beyond = 2 * beyond + 1
+    n_commits = bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing)
+    if not n_commits:
+        return Version(folder)
+    listing = json.loads(folders.read_text(spark, _entry(folder, n_commits - 1)))
+    return Version(folder, n_commits, [Part(**part) for part in listing])
 
 
-def _next_number(spark: SparkSession, folder: str) -> int:
-    return next((version.number + 1 for version in _live_newest_first(spark, folder)), 0)
-
-
-def _new_path(folder: str, number: int, kind: str) -> str:
-    return f"{folder.rstrip('/')}/v{number:0{_NUMBER_WIDTH}}-{kind}-{uuid4().hex[:8]}"
-
-
-def _read(spark: SparkSession, versions: list[Version]) -> DataFrame:
-    return spark.read.parquet(*(version.path for version in versions))
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The replaced and the abandoned parts, but none that may still be being written."""
+    version = latest(spark, folder)
+    names = set(folders.child_names(spark, folder, PART_PATTERN))
+    unread = sorted(names - {part.name for part in version.parts})
+    finished = (name for name in unread if int(name[1 : 1 + _NUMBER_WIDTH]) < version.n_commits)
+    return list(map(version.path_of, finished))
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows.write.option(MARK_SUCCESS_OPTION, "true").parquet(path)
+def _entry(folder: str, number: int) -> str:
+    return f"{folder}/{_LOG_FOLDER}/{number:0{_NUMBER_WIDTH}}.json"

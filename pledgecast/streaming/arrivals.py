@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.schemas import TABLE_SCHEMAS
+from pledgecast.sources.files import located_lines
 
 # Bounds the size of a batch, so that a backlog is worked off in steps that are each committed.
 FILES_PER_BATCH = 1_000
@@ -14,6 +15,11 @@ def arriving_lines(spark: SparkSession, folder: str, max_files: int = FILES_PER_
     return spark.readStream.option("maxFilesPerTrigger", max_files).text(folder).toDF("line")
 
 
+def arriving_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``located_lines`` of the text files that arrive in ``folder``. Batches hold whole files."""
+    return located_lines(spark.readStream.option("maxFilesPerTrigger", max_files).text(folder))
+
+
 def arriving_rows(
     spark: SparkSession, folder: str, table: str, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pledgecast.modeling.storage import current_model, load_classifier
 from pledgecast.operators.cleaning import clean
 from pledgecast.sources import folders
-from pledgecast.sources.exports import parse_lines
-from pledgecast.sources.versions import VersionedTable
+from pledgecast.sources.exports import Parser, parse_lines, records_by_header, unfold_unknown
+from pledgecast.sources.stored_tables import GrowingTable
 from pledgecast.streaming.arrivals import first_deliveries
 from pledgecast.streaming.sinks import append_rows, apply_batches
 
@@ -16,7 +16,22 @@ _MODEL_PIN = "_model"
 
 def clean_lines(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Parse and clean arriving export lines, and append those that survive to ``folder``."""
-    return append_rows(clean(parse_lines(lines)), folder, interval)
+    return append_rows(clean(parse_lines(lines)), folder, "streamed campaigns", interval)
+
+
+def clean_files(located: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """``clean_lines`` for the ``located_lines`` of whole files, each read by its own header."""
+
+    def clean_batch(lines: DataFrame) -> DataFrame:
+        records, layouts = records_by_header(lines, Parser())
+        return unfold_unknown(clean(records), layouts.unknown)
+
+    return apply_batches(located, campaigns_by_header(folder), interval, clean_batch)
+
+
+def campaigns_by_header(folder: str) -> GrowingTable:
+    """The table of ``clean_files``. It gains a column whenever a header brings a new name."""
+    return GrowingTable(folder, "campaigns streamed by header")
 
 
 def score_launches(
@@ -27,10 +42,11 @@ def score_launches(
     The stream stays with the model that was current at its first start, even if a newer one has
     been saved since. All scores in one folder are therefore comparable.
     """
-    spark = campaigns.sparkSession
+    spark, table = campaigns.sparkSession, GrowingTable(folder, "streamed scores")
+    folders.claim(spark, folder, table.purpose)
     classifier = load_classifier(spark, _pinned_model(spark, model, folder))
     scores = classifier.score(campaigns, "row_id", "project_id").drop("margin")
-    return apply_batches(first_deliveries(scores, "row_id"), VersionedTable(folder), interval)
+    return apply_batches(first_deliveries(scores, "row_id"), table, interval)
 
 
 def _pinned_model(spark: SparkSession, model: str, folder: str) -> str:

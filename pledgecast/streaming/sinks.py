@@ -1,20 +1,24 @@
 """Storing a stream exactly once.
 
 A stream keeps its checkpoint inside its output folder, so the two cannot get out of step. Without
-an ``interval`` it works off what has arrived and stops; started again, it goes on from there.
+an ``interval`` it works off what has arrived and stops; started again, it goes on from there. A
+folder that holds any other output is refused.
 """
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pledgecast.sources.versions import VersionedTable
+from pledgecast.sources import folders
+from pledgecast.sources.stored_tables import GrowingTable
 
 CHECKPOINT_FOLDER = "_checkpoint"
 
+_FILE_SINK_LOG = "_spark_metadata"
+
 # A row can be delivered again at any time, so the ids seen so far never expire. RocksDB keeps them
 # on disk instead of on the heap, and with a changelog it uploads only what each batch added.
 _STATE_DEFAULTS = {
@@ -28,24 +32,42 @@ _STATE_DEFAULTS = {
 _start_lock = threading.Lock()
 
 
-def append_rows(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def append_rows(
+    rows: DataFrame, folder: str, purpose: str, interval: str | None = None
+) -> StreamingQuery:
     """Append to a Parquet folder, whose log hides the files of unfinished batches from readers."""
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    return _start(rows.sparkSession, writer, folder, interval)
+    spark = rows.sparkSession
+    _claim(spark, folder, purpose, folders.exists(spark, f"{folder}/{_FILE_SINK_LOG}"))
+    return _start(spark, rows.writeStream.format("parquet").option("path", folder), folder, interval)
 
 
 def apply_batches(
-    changes: DataFrame, table: VersionedTable, interval: str | None = None
+    changes: DataFrame,
+    table: GrowingTable,
+    interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Store each batch as the table's version of the same number, so that none is applied twice."""
+    """Store each batch under its number, so that none is applied twice.
+
+    ``prepare`` is for steps that need to see a batch as a whole.
+    """
 
     def store(batch: DataFrame, number: int) -> None:
-        if not table.apply(batch, number):
+        if not table.apply(prepare(batch) if prepare else batch, number):
             # Stored just before a stop. The stream's state still has to see the batch again.
             batch.write.format("noop").mode("append").save()
 
+    spark = changes.sparkSession
+    _claim(spark, table.folder, table.purpose, table.version(spark).n_commits > 0)
     writer = changes.writeStream.outputMode("update").foreachBatch(store)
-    return _start(changes.sparkSession, writer, table.folder, interval)
+    return _start(spark, writer, table.folder, interval)
+
+
+def _claim(spark: SparkSession, folder: str, purpose: str, has_batches: bool) -> None:
+    """A new stream counts from 0 again, and would take its first batches for ones it has stored."""
+    folders.claim(spark, folder, purpose)
+    if has_batches and not folders.exists(spark, f"{folder}/{CHECKPOINT_FOLDER}"):
+        raise FileExistsError(f"{folder} holds the batches of a stream whose checkpoint is gone")
 
 
 def _start(

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgecast.operators import cleaning, evaluation, words
-from pledgecast.sources.versions import UNMERGED_FOLDER, VersionedTable
+from pledgecast.sources.stored_tables import GrowingTable
 from pledgecast.streaming.arrivals import first_deliveries
 from pledgecast.streaming.sinks import apply_batches
 
 
-def word_totals(folder: str) -> VersionedTable:
+def word_totals(folder: str) -> GrowingTable:
     """The ``count`` of each ``word``. A batch stores only its own words."""
     merge = partial(_add_up, keys=["word"], amounts=["count"])
-    return VersionedTable(f"{folder}/{UNMERGED_FOLDER}", merge)
+    return GrowingTable(folder, "streamed word totals", merge)
 
 
 def count_words(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -28,10 +28,10 @@ def count_words(lines: DataFrame, folder: str, interval: str | None = None) -> S
     return apply_batches(occurrences, word_totals(folder), interval)
 
 
-def daily_rejections(folder: str) -> VersionedTable:
+def daily_rejections(folder: str) -> GrowingTable:
     """The ``count`` of records per ``export_day`` and ``reason``. Small, so always stored whole."""
     merge = partial(_add_up, keys=["export_day", "reason"], amounts=["count"])
-    return VersionedTable(folder, merge, max_deltas=0)
+    return GrowingTable(folder, "streamed daily rejections", merge, max_peers=0)
 
 
 def count_rejections(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -46,13 +46,13 @@ def count_rejections(raw: DataFrame, folder: str, interval: str | None = None) -
     return apply_batches(new, daily_rejections(folder), interval)
 
 
-def daily_f1(folder: str) -> VersionedTable:
+def daily_f1(folder: str) -> GrowingTable:
     """Confusion cells and ``f1`` per ``model_id`` and ``score_day``. Small, so stored whole."""
 
     def merge(rows: DataFrame) -> DataFrame:
         return evaluation.add_f1(_add_up(rows, ["model_id", "score_day"], evaluation.CELLS))
 
-    return VersionedTable(folder, merge, max_deltas=0)
+    return GrowingTable(folder, "streamed daily F1 scores", merge, max_peers=0)
 
 
 def track_f1(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -55,6 +55,7 @@ def build():
     return {
         "text_lines": _text_lines(),
         "campaign_csv_lines": _numbered(_csv_lines()),
+        "partner_csv_lines": _partner_lines(),
         "raw_campaigns": _raw_campaigns(),
         "training_campaigns": _training_campaigns(),
         "live_campaigns": _live_campaigns(),
@@ -93,6 +94,25 @@ def _csv_lines():
     return lines
 
 
+def _partner_lines():
+    """The usual layout, a reversed one with clashing extra names, and one without a status."""
+    extras = ("Town", "text", "LINE", "_kind", "file_id", "country_")
+    backwards = ",".join(reversed(csv_line().split(",")))
+    reversed_header = ",".join(f'"{name.upper()}"' for name in reversed(CAMPAIGN_FIELDS))
+    files = [
+        _csv_lines(),
+        [
+            ",".join([*extras, reversed_header.replace("DESCRIPTION", "Desc"), "last"]),
+            *(f"project_id,{field},l,k,f,,{backwards},{field},surplus" for field in _CSV_FIELDS),
+            f",,,,,,{backwards}",
+            "short",
+        ],
+        [HEADER.removesuffix(",final_status"), csv_line()],
+        ["other"],
+    ]
+    return [(file, no, line) for file, lines in enumerate(files) for no, line in enumerate(lines, 1)]
+
+
 def _raw_campaigns():
     pools = {
         **dict.fromkeys(("goal", "backers_count", "final_status"), _NUMBERS),

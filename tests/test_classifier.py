@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,8 +16,9 @@ from pledgecast.modeling.features import NO_TERMS, PLAIN_FEATURES, FeatureSpace
 from pledgecast.modeling.pipeline import as_pipeline
 from pledgecast.modeling.regression import Trainer
 from pledgecast.plans import models
+from pledgecast.plans.cleaning_sql import CHECKED_RECORDS, cleaned
 from pledgecast.sources.tables import read_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exact_model import ExactModel, tokens_of
 
 
@@ -80,6 +82,11 @@ def test_only_small_fits_overlap(spark):
     assert huge.n_tasks > 100_000 and huge.concurrent_fits == 1
 
 
+def test_vectors_in_too_few_splits_are_dealt_out(spark):
+    trainer = Trainer(spark.range(0, 100, 1, 2), FeatureSpace(40_000_000, {}, []), 16)
+    assert trainer.vectors.rdd.getNumPartitions() == trainer.n_tasks == 10
+
+
 def test_vectors_hold_the_terms_and_then_the_plain_features(spark, sample_dir, classifier):
     campaigns = training(spark, sample_dir)
     rows, names = campaigns.collect(), classifier.space.names
@@ -168,9 +175,29 @@ def test_an_exported_pipeline_scores_the_same(classifier, live, tmp_path):
     )
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_too_many_codes_for_a_pipeline_can_still_score(spark, sample_dir, classifier, live):
+def test_codes_that_no_action_could_return_are_refused_for_a_pipeline(classifier):
+    codes = [replace(table, n_bytes=1 << 40) for table in classifier.space.codes]
     with pytest.raises(ValueError, match="too many values"):
-        as_pipeline(classifier)
+        as_pipeline(replace(classifier, space=replace(classifier.space, codes=codes)))
+
+
+def test_raw_campaigns_without_an_outcome_get_the_scores_of_the_exact_fit(spark, filled_dir):
+    relabelled = f"""(
+        SELECT DISTINCT * REPLACE ('1' AS final_status) FROM raw_campaigns
+        WHERE record_id IN (SELECT record_id FROM ({CHECKED_RECORDS}) WHERE reason = 'bad_status')
+    )"""
+    scored = models.score_raw_campaigns(spark, filled_dir)
+    inputs = scored.drop("probability", "prediction")
+    prepared = f"SELECT {', '.join(inputs.columns)} FROM ({cleaned(relabelled, 'record_id')})"
+    assert_matches_sql(inputs, prepared, filled_dir)
+    rows = scored.collect()
+    exact = ExactModel(training(spark, filled_dir).collect()).probabilities(rows)
+    assert rows and [row.probability for row in rows] == pytest.approx(exact, rel=1e-3, abs=1e-6)
+    assert all(row.prediction == (row.probability > 0.3) for row in rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_join_budget_stops_neither_export_nor_scoring(spark, sample_dir, classifier, live):
+    assert as_pipeline(classifier).stages
     scores = classifier.score(live.distinct(), "row_id", "project_id").collect()
     ExactModel(training(spark, sample_dir).collect()).assert_scores(scores, live.collect())

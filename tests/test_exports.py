@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from pledgecast.functions.csv_lines import BACKSLASH, DOUBLED_QUOTES
+from pledgecast.functions.csv_lines import BACKSLASH, DOUBLED_QUOTES, MAX_FIELDS
 from pledgecast.plans.exports import scan_csv_permissive
 from pledgecast.schemas import CAMPAIGN_FIELDS, EXPORT_SCHEMA
 from pledgecast.sources import exports, files
 from pledgecast.sources.tables import read_table, small_table
 from tests.support.compare import assert_same_rows
+from tests.support.frames import settings
 from tests.support.odd_tables import HEADER, csv_line
 
 PIECES = [*'""",,\\\\a \t#é\x00\uffff', ',"', '",', "false"]
@@ -121,10 +122,27 @@ def test_each_parser_reads_export_files(spark, tmp_path, parser, descriptions):
     assert sorted(row.description for row in rows.collect()) == descriptions
 
 
-def test_the_permissive_parser_names_columns_from_the_header(spark, tmp_path):
+@pytest.mark.parametrize("parser", exports.PARSERS)
+def test_each_parser_names_columns_from_the_header(spark, tmp_path, parser):
     (tmp_path / "export.csv").write_text("goal,desc,extra\n5,text,false\n")
-    rows = exports.read_exports(spark, str(tmp_path), "permissive")
-    assert rows.first().asDict() == {"goal": "5", "description": "text", "extra": None}
+    rows = exports.read_exports(spark, str(tmp_path), parser)
+    expected = dict.fromkeys(CAMPAIGN_FIELDS) | {"goal": "5", "description": "text", "extra": None}
+    assert [row.asDict() for row in rows.collect()] == [expected]
+
+
+def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("goal,name\n" + "name,goal\n" * 3000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = exports.read_exports(spark, str(tmp_path)).groupBy("goal", "name").count().collect()
+    assert rows == [("name", "goal", 3000)]
+
+
+def test_salvaging_survives_more_fields_than_sparks_parser_takes(spark):
+    commas = "," * (MAX_FIELDS + 5)
+    lines = ["sound" + commas, 'ill,"a"b' + commas, f'quoted,"{commas}",last']
+    rows = sorted(exports.salvage_lines(numbered(spark, lines)).collect())
+    assert [row.project_id for row in rows] == ["sound", "ill", "quoted"]
+    assert (rows[2].name, rows[2].description) == (commas, "last")
 
 
 def test_an_unknown_parser_is_refused(spark, tmp_path):

@@ -3,15 +3,18 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from pledgecast import cli
 from pledgecast.jobs import JOBS, run_job
 from pledgecast.jobs.reports import read_report
 from pledgecast.jobs.training import training_predictions
 from pledgecast.modeling.storage import load_classifier
+from pledgecast.sources.exports import Parser
 from pledgecast.sources.files import read_csv, read_parquet
 from pledgecast.sources.tables import read_table, table_path
 from tests.support.odd_tables import HEADER, csv_line
@@ -69,13 +72,63 @@ def test_cleaning_reports_on_the_exports(spark, cleaned):
     assert [row["count"] for row in report["country_currency_pairs"]] == [402, 100, 1]
     assert report["preparation_hours"] == [{"hours_prepa": 1.0, "count": 502, "value_rank": 1}]
     assert [row["final_status"] for row in report["class_balance"]] == [1, 0, 2]
+    assert (report["n_data_lines"], report["n_ill_quoted"], report["n_blank_lines"]) == (504, 1, 1)
+    assert [row["line"] for row in report["some_ill_quoted_lines"]] == [csv_line(name='"open')]
+    assert len(report["some_typed_rows"]) == len(report["some_cleaned_rows"]) == 5
+    assert report["mismatched_headers"] == []
     assert read_parquet(spark, cleaned).count() == 500
 
 
+def test_long_frequency_tables_are_stored_whole(spark, tmp_path):
+    lines = [csv_line(disable_communication=f"f{no}", final_status=str(no % 30)) for no in range(60)]
+    exports = write_lines(tmp_path / "in", export=[HEADER, *lines])
+    report = run_job(spark, "clean", exports, str(tmp_path / "out"))
+    stored = {entry["title"]: entry for entry in report["whole_tables"]}
+    for title, n_rows in {"communication_flags": 60, "class_balance": 30}.items():
+        assert (len(report[title]), stored[title]["n_rows"]) == (stored[title]["n_shown"], n_rows)
+        counts = [row["count"] for row in spark.read.json(stored[title]["path"]).collect()]
+        assert (len(counts), sum(counts)) == (n_rows, 60)
+
+
+def test_usual_exports_are_parsed_once(spark, exports, tmp_path, monkeypatch):
+    seen, classify = spark.sparkContext.accumulator(0), Parser.classify
+    counting = F.udf(lambda line: seen.add(1) or line).asNondeterministic()
+
+    def classify_and_count(parser, lines, layouts=None):
+        return classify(parser, lines.withColumn("line", counting("line")), layouts)
+
+    monkeypatch.setattr(Parser, "classify", classify_and_count)
+    run_job(spark, "clean", exports, str(tmp_path))
+    assert seen.value == 507
+
+
+def test_cleaning_binds_fields_by_each_files_header(spark, tmp_path):
+    swapped = HEADER.replace("goal", "x").replace("backers_count", "goal").replace("x", "backers_count")
+    exports = write_lines(
+        tmp_path / "in",
+        usual=[HEADER, csv_line(project_id="usual")],
+        swapped=[f"{swapped},Town", csv_line(project_id="swapped", backers_count="900") + ",Lyon"],
+        headless=[csv_line(project_id="headless")],
+        short=["project_id,goal", "short,5"],
+    )
+    report = run_job(spark, "clean", exports, str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out")).select("project_id", "goal", "town")
+    assert sorted(stored.collect()) == [
+        ("headless", 1500, None),
+        ("swapped", 900, "Lyon"),
+        ("usual", 1500, None),
+    ]
+    reported = {
+        row["file"].split("/")[-1]: (len(row["missing"]), row["unknown"])
+        for row in report["mismatched_headers"]
+    }
+    assert reported == {"headless": (0, []), "short": (12, []), "swapped": (0, ["town"])}
+
+
 def test_cleaning_again_replaces_the_output(spark, exports, tmp_path):
     run_job(spark, "clean", exports, str(tmp_path))
     run_job(spark, "clean", f"{exports}/second", str(tmp_path), parser="permissive")
-    assert read_parquet(spark, str(tmp_path)).count() == 100
+    assert spark.read.parquet(str(tmp_path)).count() == len(pq.read_table(tmp_path)) == 100
     assert read_report(spark, str(tmp_path))["n_rows"] == 104
 
 
@@ -116,6 +169,18 @@ def test_a_saved_model_scores_featurizes_and_exports(spark, cleaned, model, tmp_
     assert pipeline.transform(read_parquet(spark, cleaned)).where("prediction = 1").count() > 200
 
 
+def test_rows_without_a_key_are_all_scored(spark, cleaned, model, tmp_path):
+    run_job(spark, "score", cleaned, model, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 500
+
+
+def test_drift_is_reported_per_feature(spark, odd_dir, tmp_path):
+    training, live = (table_path(odd_dir, name) for name in ("training_campaigns", "live_campaigns"))
+    shifted = run_job(spark, "drift", training, live, str(tmp_path))["features"]
+    unchanged = run_job(spark, "drift", training, training, str(tmp_path))["features"]
+    assert [row["psi"] for row in unchanged] == [0] * 5 and all(row["psi"] > 0 for row in shifted)
+
+
 def test_the_audit_counts_broken_lines_per_file(spark, exports, tmp_path):
     report = run_job(spark, "audit", exports, str(tmp_path))
     assert tuple(report["all_files"][0].values()) == (507, 1, 2, 1, 1, 0, 502)
@@ -160,7 +225,7 @@ def test_evaluation_covers_every_model_with_usable_scores(spark, odd_dir, tmp_pa
 def test_the_ranking_is_stored_in_rank_order(spark, tmp_path):
     texts = write_lines(tmp_path / "texts", page=[f"W{no % 70} w{no % 7}" for no in range(200)])
     run_job(spark, "word-ranking", texts, str(tmp_path / "out"), lower=True)
-    parts = sorted((tmp_path / "out").glob("*/*.parquet"))
+    parts = sorted((tmp_path / "out").glob("*.parquet"))
     ranks = [row.word_rank for part in parts for row in spark.read.parquet(str(part)).collect()]
     assert len(parts) > 1 and ranks == list(range(1, 71))
 

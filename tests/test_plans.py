@@ -18,6 +18,7 @@ from pledgecast.plans import (
     words,
     words_sql,
 )
+from pledgecast.sources.tables import read_table, table_path
 from tests.support.compare import assert_matches_sql
 
 QUERIES = {
@@ -30,6 +31,7 @@ QUERIES = {
     exports.csv_file_audit: exports_sql.FILE_AUDIT,
     exports.scrub_quote_runs: exports_sql.SCRUBBED_LINES,
     profiles.table_shape: profiles_sql.TABLE_SHAPE,
+    profiles.preview_campaigns: profiles_sql.CAMPAIGN_PREVIEWS,
     profiles.schema_profile: profiles_sql.SCHEMA_PROFILE,
     profiles.describe_numeric: profiles_sql.NUMBER_SUMMARY,
     profiles.communication_flag_counts: profiles_sql.COMMUNICATION_FLAGS,
@@ -45,6 +47,7 @@ QUERIES = {
     cleaning.fill_missing_numbers: cleaning_sql.FILLED_NUMBERS,
     cleaning.clean_loaded_campaigns: cleaning_sql.CLEANED_RECORDS,
     cleaning.clean_scrubbed_campaigns: cleaning_sql.CLEANED_SCRUBBED_LINES,
+    cleaning.clean_campaigns_by_header: cleaning_sql.CLEANED_PARTNER_LINES,
     cleaning.cleaning_funnel: cleaning_sql.FUNNEL,
     cleaning.rejected_campaigns: cleaning_sql.REJECTED_RECORDS,
     terms.tokenize_text: terms_sql.TOKENS,
@@ -64,6 +67,7 @@ QUERIES = {
     features.assemble_features: features_sql.TRAINING_FEATURES,
     features.featurize_live_campaigns: features_sql.LIVE_FEATURES,
     features.unseen_live_values: features_sql.UNSEEN_VALUES,
+    features.live_feature_drift: features_sql.FEATURE_DRIFT,
     scores.confusion_matrix: scores_sql.CONFUSION_MATRICES,
     scores.weighted_f1: scores_sql.F1_SCORES,
     scores.class_scores_by_country: scores_sql.CLASS_SCORES,
@@ -81,6 +85,7 @@ def test_query_matches_its_sql(spark, any_dir, query):
 
 # These rank whole tables or join lookup tables, and do so differently when those are large.
 SIZE_DEPENDENT = [
+    cleaning.clean_campaigns_by_header,
     profiles.communication_flag_counts,
     scores.best_threshold,
     scores.roc_auc,
@@ -92,3 +97,9 @@ SIZE_DEPENDENT = [
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
 def test_query_matches_its_sql_as_if_large(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), QUERIES[query], odd_dir)
+
+
+def test_the_shape_counts_the_stored_columns(spark, tiny_dir, tmp_path):
+    raw = read_table(spark, tiny_dir, "raw_campaigns")
+    raw.withColumn("category", raw.name).write.parquet(table_path(str(tmp_path), "raw_campaigns"))
+    assert profiles.table_shape(spark, str(tmp_path)).collect() == [(raw.count(), 17)]

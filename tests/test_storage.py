@@ -1,8 +1,11 @@
 """Versioned outputs, file readers and the shared folder."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pledgecast import workspace
 from pledgecast.jobs import run_job
-from pledgecast.sources import files, versions
-from pledgecast.sources.versions import VersionedTable
+from pledgecast.sources import files, folders, outputs
+from pledgecast.sources.stored_tables import GrowingTable, KeyedTable
 from tests.support.frames import plan_of, settings
 
 
@@ -21,19 +24,61 @@ def ids(frame):
 
 
 def leave_half_written(spark, folder):
-    unmarked = spark.range(90, 92).write.option(versions.MARK_SUCCESS_OPTION, "false")
-    unmarked.parquet(versions.replacement_path(spark, folder))
+    with pytest.raises(InterruptedError), outputs.replacing(spark, folder) as run:
+        outputs.write_rows(spark.range(90, 92), run)
+        raise InterruptedError
 
 
-def test_a_replacement_hides_earlier_and_half_written_output(spark, tmp_path):
+def assert_every_reader_gets(spark, folder, expected):
+    assert ids(files.read_parquet(spark, folder)) == expected
+    assert ids(spark.read.parquet(folder)) == expected
+    assert ids(spark.read.parquet(f"{folder}/*.parquet")) == expected
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == expected
+    assert sorted(duckdb.read_parquet(f"{folder}/**/*.parquet").fetchall()) == list(zip(expected))
+
+
+def superseded(spark, folder):
+    return [entry["path"] for entry in run_job(spark, "superseded", str(folder))["superseded"]]
+
+
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def newest(rows):
+    return rows.groupBy("id").agg(F.max_by(F.struct("*"), "age").alias("row")).select("row.*")
+
+
+def test_every_reader_gets_the_last_complete_run(spark, tmp_path):
     folder = str(tmp_path / "out")
-    spark.range(5).write.parquet(folder)
-    assert ids(files.read_parquet(spark, folder)) == [0, 1, 2, 3, 4]
-    versions.replace_parquet(spark.range(2), folder)
+    outputs.replace_parquet(spark.range(5), folder)
+    outputs.replace_parquet(spark.range(2), folder)
     leave_half_written(spark, folder)
-    assert ids(files.read_parquet(spark, folder)) == [0, 1]
-    versions.replace_parquet(files.read_parquet(spark, folder).where("id > 0"), folder)
-    assert ids(files.read_parquet(spark, folder)) == [1]
+    assert ids(spark.read.parquet(folder)) == ids(files.read_parquet(spark, folder)) == [0, 1]
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == [0, 1]
+    outputs.replace_parquet(files.read_parquet(spark, folder).where("id > 0"), folder)
+    assert_every_reader_gets(spark, folder, [1])
+    outputs.replace_parquet(spark.range(0), folder)
+    assert_every_reader_gets(spark, folder, [])
+
+
+@pytest.mark.parametrize("n_moves", [1, 5])
+def test_a_run_that_stops_while_publishing_is_still_read_whole(spark, tmp_path, monkeypatch, n_moves):
+    folder, move, budget = str(tmp_path), folders.move, iter(range(n_moves))
+
+    def move_a_few(spark, targets):
+        for source, target in targets.items():
+            if next(budget, None) is None:
+                raise InterruptedError
+            move(spark, {source: target})
+
+    outputs.replace_parquet(spark.range(0, 4, 1, 4), folder)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "move", move_a_few)
+        outputs.replace_parquet(spark.range(4, 8, 1, 4), folder)
+    assert ids(files.read_parquet(spark, folder)) == [4, 5, 6, 7]
+    outputs.replace_parquet(spark.range(8, 9), folder)
+    assert_every_reader_gets(spark, folder, [8])
 
 
 def test_half_written_output_alone_is_not_read(spark, tmp_path):
@@ -42,47 +87,84 @@ def test_half_written_output_alone_is_not_read(spark, tmp_path):
         files.read_parquet(spark, str(tmp_path))
 
 
-def test_a_replacement_deletes_nothing(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    first = versions.replace_parquet(spark.range(1), str(tmp_path))
-    versions.replace_parquet(spark.range(2), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists() and ids(spark.read.parquet(first)) == [0]
+def test_the_files_of_other_writers_are_not_touched(spark, tmp_path):
+    plain, mixed = str(tmp_path / "plain"), str(tmp_path / "mixed")
+    outputs.replace_parquet(spark.range(0), mixed)
+    for folder in (plain, mixed):
+        spark.range(3).write.mode("append").parquet(folder)
+        with pytest.raises(FileExistsError):
+            outputs.replace_parquet(spark.range(1), folder)
+        assert ids(spark.read.parquet(folder)) == [0, 1, 2]
 
 
-def test_replaced_and_abandoned_versions_are_superseded(spark, tmp_path):
+def test_replaced_and_abandoned_runs_are_kept_and_listed(spark, tmp_path):
     folder = f"{tmp_path}/"
-    first = versions.replace_parquet(spark.range(1), folder)
+    outputs.replace_parquet(spark.range(1), folder)
     leave_half_written(spark, folder)
-    assert run_job(spark, "superseded", folder) == {"superseded": []}
-    second = versions.replace_parquet(spark.range(2), folder)
-    superseded = versions.superseded_paths(spark, folder)
-    assert len(superseded) == 2 and first in superseded and second not in superseded
-
+    assert superseded(spark, folder) == []
+    outputs.replace_parquet(spark.range(2), folder)
+    runs = superseded(spark, folder)
+    assert [ids(spark.read.parquet(f"{run}/rows")) for run in runs] == [[0], [90, 91]]
 
-def test_deltas_are_folded_and_compacted(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = VersionedTable(str(tmp_path), add_up, max_deltas=2)
+def test_batches_are_folded_and_compacted(spark, tmp_path):
+    table = GrowingTable(str(tmp_path), "sums", add_up, max_peers=2)
     for size in range(1, 7):
         table.apply(spark.range(size).withColumn("n", F.lit(1)))
         assert dict(table.read(spark).collect()) == {key: size - key for key in range(size)}
-        assert len(versions.live_versions(spark, table.folder)) <= 3
+        assert len(table.version(spark).parts) <= 3
+    assert len(superseded(spark, tmp_path)) == 4
+
+
+def test_a_long_history_is_neither_listed_nor_left_in_pieces(spark, tmp_path, monkeypatch):
+    table, exists, probes = GrowingTable(str(tmp_path), "rows", max_peers=2), folders.exists, []
+    for number in range(28):
+        table.apply(spark.range(number, number + 1, 1, 1))
+    monkeypatch.setattr(folders, "child_names", None)
+    monkeypatch.setattr(folders, "exists", lambda *path: probes.append(path) or exists(*path))
+    assert [part.level for part in table.version(spark).parts] == [3, 0]
+    assert len(probes) <= 11
+    table.apply(spark.range(28, 29))
+    assert ids(table.read(spark)) == list(range(29))
 
 
 def test_a_numbered_change_is_stored_once(spark, tmp_path):
-    table = VersionedTable(str(tmp_path))
+    table = GrowingTable(str(tmp_path), "rows")
     with pytest.raises(FileNotFoundError):
         table.read(spark)
     stored = [table.apply(spark.range(number, number + 1), number) for number in (0, 1, 1, 0, 2)]
     assert stored == [True, True, False, False, True]
     assert ids(table.read(spark)) == [0, 1, 2]
+    with pytest.raises(ValueError, match="lacks the batches"):
+        table.apply(spark.range(1), 4)
+
 
+def test_a_small_load_leaves_the_base_unwritten_and_unshuffled(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "ages", "id", newest)
+    for load, age in ((spark.range(100), 1), (spark.range(3), 2), (spark.range(2, 5), 0)):
+        table.apply(load.withColumn("age", F.lit(age)))
+    assert dict(table.read(spark).collect()) == {key: 1 + (key < 3) for key in range(100)}
+    assert "partitioning" not in plan_of(table.read(spark))
+    assert len(superseded(spark, tmp_path)) == 1
 
-def test_a_glob_selects_parquet_files(spark, tmp_path):
-    for name, value in {"a1.parquet": 1, "a2.parquet": 2, "b.parquet": 3, "a3.bak": 4}.items():
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_new_column_survives_the_folding_of_the_overlay(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "ages", "id", newest)
+    table.apply(spark.range(3).withColumn("age", F.lit(1)))
+    table.apply(spark.range(1).withColumns({"age": F.lit(2), "category": F.lit("games")}))
+    before = table.read(spark).collect()
+    assert sorted(before) == [(0, 2, "games"), (1, 1, None), (2, 1, None)]
+    table.apply(spark.range(50).withColumn("age", F.lit(0)))
+    assert "Join" not in plan_of(table.read(spark))
+    assert sorted(table.read(spark).where("id < 3").collect()) == sorted(before)
+
+
+def test_a_folder_is_read_whole_and_a_glob_selects_files(spark, tmp_path):
+    for name, value in {"a1.parquet": 1, "a2.parquet": 2, "b.parquet": 3, "000001_0": 4}.items():
         pq.write_table(pa.table({"id": [value]}), tmp_path / name)
-    assert ids(files.read_parquet(spark, str(tmp_path))) == [1, 2, 3]
+    assert ids(files.read_parquet(spark, str(tmp_path))) == [1, 2, 3, 4]
+    assert ids(files.read_parquet(spark, f"{tmp_path}/*.parquet")) == [1, 2, 3]
     assert ids(files.read_parquet(spark, f"{tmp_path}/a*")) == [1, 2]
 
 
@@ -124,3 +206,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_sessions_temporary_folder_goes_with_its_process():
+    script = "from pledgecast import workspace; print(workspace._local_folder('local'))"
+    root = Path(workspace.__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=root, text=True).strip()
+    assert "pledgecast-" in printed and not Path(printed).exists()

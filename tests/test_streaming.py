@@ -15,11 +15,14 @@ from pledgecast.operators import cleaning, evaluation, words
 from pledgecast.sources import versions
 from pledgecast.sources.exports import read_exports
 from pledgecast.sources.files import read_lines, read_parquet
+from pledgecast.sources.outputs import replace_parquet
+from pledgecast.sources.stored_tables import GrowingTable
 from pledgecast.sources.tables import read_table
 from pledgecast.streaming import sinks, totals
 from pledgecast.streaming.arrivals import arriving_lines, arriving_rows, first_deliveries
 from tests.support.compare import assert_same_rows
 from tests.support.frames import table
+from tests.support.odd_tables import HEADER, csv_line
 
 
 @pytest.fixture
@@ -77,6 +80,35 @@ def test_cleaned_campaigns(spark, odd_dir, inbox, output):
     )
 
 
+def test_arriving_files_can_be_read_by_their_headers(spark, tmp_path, output):
+    inbox, swapped = tmp_path / "exports", HEADER.replace("goal", "x").replace("backers_count", "goal")
+    inbox.mkdir()
+    for name, header in {"usual": HEADER, "swapped": swapped}.items():
+        (inbox / name).write_text(f"{header}\n{csv_line(project_id=name)}")
+        run_job(spark, "stream-clean", str(inbox), str(output), by_header=True).awaitTermination()
+    stored = read_parquet(spark, str(output)).select("project_id", "goal", "x")
+    assert sorted(stored.collect()) == [("swapped", 12, "1500.0"), ("usual", 1500, None)]
+
+
+@pytest.mark.parametrize("job", ["stream-clean", "stream-word-count", "stream-f1", "stream-score"])
+def test_a_stream_refuses_the_folder_of_a_batch_job(spark, tmp_path, output, job):
+    replace_parquet(spark.range(3), str(output))
+    model = [str(tmp_path / "model")] if job == "stream-score" else []
+    with pytest.raises(FileExistsError, match="batch job"):
+        run_job(spark, job, str(output), *model, str(output))
+    assert spark.read.parquet(str(output)).count() == 3
+
+
+def test_a_streams_folder_is_refused_to_everyone_else(spark, odd_dir, inbox, output):
+    read_table(spark, odd_dir, "raw_campaigns").write.parquet(inbox)
+    run_job(spark, "stream-rejections", inbox, str(output)).awaitTermination()
+    with pytest.raises(FileExistsError, match="daily rejections"):
+        replace_parquet(spark.range(3), str(output))
+    (output / sinks.CHECKPOINT_FOLDER).rename(output / "_mislaid")
+    with pytest.raises(FileExistsError, match="checkpoint is gone"):
+        run_job(spark, "stream-rejections", inbox, str(output))
+
+
 def test_daily_rejections(spark, odd_dir, inbox, output):
     for delivery in deliveries(spark, odd_dir, "raw_campaigns", again=40):
         delivery.write.mode("append").parquet(inbox)
@@ -117,8 +149,7 @@ def test_a_batch_that_fails_half_written_is_stored_once(spark, odd_dir, inbox, o
     def run():
         run_job(spark, "stream-rejections", inbox, str(output)).awaitTermination()
 
-    def write_without_finishing(rows, path):
-        rows.write.option(versions.MARK_SUCCESS_OPTION, "false").parquet(path)
+    def fail_to_commit(*_):
         raise OSError("storage is away")
 
     first, second, _ = deliveries(spark, odd_dir, "raw_campaigns")
@@ -126,7 +157,7 @@ def test_a_batch_that_fails_half_written_is_stored_once(spark, odd_dir, inbox, o
     run()
     second.write.mode("append").parquet(inbox)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(versions, "_write", write_without_finishing)
+        patched.setattr(versions.Version, "commit", fail_to_commit)
         run()
     run()
     counted = sum(row["count"] for row in read_parquet(spark, str(output)).collect())
@@ -137,9 +168,9 @@ def test_a_backlog_is_worked_off_in_batches_without_repeats(spark, odd_dir, inbo
     for delivery in deliveries(spark, odd_dir, "score_log", again=40):
         delivery.write.mode("append").parquet(inbox)
     arriving = arriving_rows(spark, inbox, "score_log", max_files=1)
-    stored = versions.VersionedTable(str(output))
+    stored = GrowingTable(str(output), "scores")
     sinks.apply_batches(first_deliveries(arriving, "score_id"), stored).awaitTermination()
-    assert len(versions.live_versions(spark, str(output))) == 6
+    assert stored.version(spark).n_commits == 6
     assert stored.read(spark).count() == spark.read.parquet(inbox).distinct().count()
 
 
