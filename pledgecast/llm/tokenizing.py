@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from pledgecast.llm.texts import blocks
 
 _WORDS_PER_CALL = 500
-_WORD_BLOCK_BYTES = 32 << 20
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 20, 16 << 20
 _PROBE = "One  line,\n and it's\tanother. "
 
 
@@ -31,8 +32,7 @@ class Encoder:
         """Read a tokenizer from a file that only this process needs to see.
 
         ``by_word`` is for tokenizers that drop white space and treat each word on its own. They
-        then encode each distinct word of a block once, which gives the same ids several times
-        faster.
+        then encode a word once per task, which gives the same ids several times faster.
         """
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
@@ -44,43 +44,67 @@ class Encoder:
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list]]:
         """Turn batches of ``id`` and non-null ``text`` into runs of ids and their token arrays."""
-        tokenizer = _load(self.definition)
+        kind = _WordEncoder if self.by_word else _TextEncoder
+        encoder = kind(_load(self.definition), self.id_type)
         end = np.array([self.end_id], self.id_type)
         for batch in batches:
             done = 0
-            for encoded in self._encode_blocks(tokenizer, batch["text"]):
-                keys = batch["id"][done : done + len(encoded)]
-                yield keys, [np.concatenate([tokens, end]) for tokens in encoded]
-                done += len(encoded)
-
-    def _encode_blocks(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[np.ndarray]]:
-        if self.by_word:
-            for block in blocks(texts, _WORD_BLOCK_BYTES):
-                yield self._encode_by_word(tokenizer, block)
-        else:
-            for block in blocks(texts):
-                yield [np.array(ids, self.id_type) for ids in _encode(tokenizer, block.to_pylist())]
-
-    def _encode_by_word(self, tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+            for block in blocks(batch["text"], encoder.block_bytes):
+                encoded = [np.concatenate([ids, end]) for ids in encoder.encode(block)]
+                yield batch["id"][done : done + len(block)], encoded
+                done += len(block)
+
+
+class _TextEncoder:
+    block_bytes = 1 << 20
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+        self._tokenizer, self._id_type = tokenizer, id_type
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        return [np.array(ids, self._id_type) for ids in _encode(self._tokenizer, texts.to_pylist())]
+
+
+class _WordEncoder:
+    """Remembers the tokens of the first million words it meets, which include all common ones."""
+
+    block_bytes = 4 << 20
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+        self._tokenizer, self._id_type = tokenizer, id_type
+        self._words = pa.array([], pa.string())
+        self._tokens = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        vocabulary = pa.concat_arrays(
-            [
-                self._encode_words(tokenizer, words.dictionary[start : start + _WORDS_PER_CALL])
-                for start in range(0, len(words.dictionary), _WORDS_PER_CALL)
-            ]
-        )
-        tokens = vocabulary.take(words.indices)
+        tokens = self._look_up(words.dictionary).take(words.indices)
         bounds = tokens.offsets.to_numpy()[split.offsets.to_numpy()]
         return np.split(tokens.values.to_numpy(), bounds[1:-1])
 
-    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of distinct words."""
+        places = pc.index_in(self._words, value_set=words)
+        known = places.drop_null().to_numpy()
+        unknown = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        new_words = words.take(unknown)
+        new_tokens = [
+            self._encode_words(new_words[start : start + _WORDS_PER_CALL])
+            for start in range(0, len(new_words), _WORDS_PER_CALL)
+        ]
+        found = pa.concat_arrays([self._tokens.filter(places.is_valid()), *new_tokens])
+        if len(self._words) < _REMEMBERED_WORDS and self._words.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._tokens = pa.concat_arrays([self._tokens, *new_tokens])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in one call, and tell their tokens apart by where they start."""
-        encoding = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
-        token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
+        encoding = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
         word_starts = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy() + 1)])
         bounds = np.searchsorted(token_starts, word_starts).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, self.id_type))
+        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, self._id_type))
 
 
 def _load(definition: str) -> Tokenizer:
