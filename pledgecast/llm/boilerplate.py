@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgecast.functions.text import drop_positions
 from pledgecast.llm.frames import free_name, look_up
 from pledgecast.operators.lookup import LookupTable
 from pledgecast.workspace import materialize
@@ -27,6 +28,7 @@ def remove_boilerplate(
     key: str = "doc_id",
     text: str = "text",
     site: str = "source",
+    removed: str = "n_removed",
     min_sites: int = MIN_SITES,
     spare_copies: bool = False,
     sketch_bits: int = 12,
@@ -35,7 +37,7 @@ def remove_boilerplate(
 
     Lines end at a line feed and are compared by a 64-bit hash, without surrounding spaces, tabs and
     carriage returns. Blank lines stay, as do lines that only a few sites repeat, however often.
-    ``n_removed`` counts the lines cut and replaces a column of that name; all others pass through.
+    The column ``removed`` counts the lines cut and replaces one of that name; others pass through.
 
     A text of nothing but such lines is left blank. It may also be an article that many sites
     carry: ``spare_copies`` leaves it whole, so that near-duplicate removal can keep one copy.
@@ -43,28 +45,28 @@ def remove_boilerplate(
     Every row gives one row. Null texts stay null. A row without a site is cleaned but counts for
     no site. The ``key`` only spreads the work, and may be null or repeated.
     """
-    document = F.xxhash64(key, text)
+    document = F.unhex(F.md5(F.concat_ws(" ", F.hash(key), text)))
     occurrences = materialize(
-        documents.select(
-            document.alias("document"),
-            F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
-            F.explode(F.array_distinct(F.transform(_lines(text), _line_hash))).alias("line"),
-        ).where(F.col("line").isNotNull())
+        documents.select(document.alias("document"), F.col(site).alias("site"), _lines(text))
+        .select("document", "site", F.posexplode_outer("lines").alias("position", "line"))
+        .withColumns({"site": _hash(F.col("site")), "line": _hash(_content(F.col("line")))})
+        .where(F.col("line").isNotNull())
     )
     cuts = (
         widespread_lines(occurrences, min_sites, sketch_bits)
         .attach(occurrences, [])
         .groupBy("document")
-        .agg(F.collect_set("line").alias("lines"), F.count("*").alias("n_rows"))
+        .agg(F.collect_set("position").alias("positions"), F.count("*").alias("n_rows"))
     )
-    work = free_name(documents)
+    work = free_name(documents, removed)
     unwanted = LookupTable.build(cuts, "document", "n_rows")
-    marked = look_up(documents, document, unwanted, ["lines"], work)
-    cleaned = marked.withColumn(work, _cut_lines(text, F.col(work)["lines"], spare_copies))
-    result = F.col(work)
-    return cleaned.withColumns(
-        {text: F.coalesce(result["text"], text), "n_removed": F.zeroifnull(result["n_removed"])}
-    ).drop(work)
+    marked = look_up(documents, document, unwanted, ["positions"], work)
+    cut = F.col(work)
+    return (
+        marked.withColumn(work, _cut_lines(text, cut["positions"], spare_copies))
+        .withColumns({text: F.coalesce(cut["text"], text), removed: F.zeroifnull(cut["n_lines"])})
+        .drop(work)
+    )
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> LookupTable:
@@ -89,26 +91,26 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
 
 
 def _lines(text: str) -> Column:
-    return F.split(text, "\n")
+    return F.split(text, "\n").alias("lines")
+
 
+def _content(line: Column) -> Column:
+    return F.nullif(F.btrim(line, F.lit(_PADDING)), F.lit(""))
 
-def _line_hash(line: Column) -> Column:
-    content = F.btrim(line, F.lit(_PADDING))
-    return F.when(content != "", F.xxhash64(content))
 
+def _hash(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
-def _cut_lines(text: str, hashes: Column, spare_copies: bool) -> Column:
-    """The remaining ``text`` and ``n_removed``, or null if the text is to stay as it is."""
 
-    def is_wanted(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains(hashes, _line_hash(line)), F.lit(False))
+def _cut_lines(text: str, positions: Column, spare_copies: bool) -> Column:
+    """The remaining ``text`` and the ``n_lines`` cut, or null if the text is to stay as it is."""
 
-    def rejoin(kept: Column) -> Column:
-        n_removed = (F.size(_lines(text)) - F.size(kept)).cast("bigint")
-        result = F.struct(F.array_join(kept, "\n").alias("text"), n_removed.alias("n_removed"))
-        has_content = F.exists(kept, lambda line: _line_hash(line).isNotNull())
-        return F.when(has_content, result) if spare_copies else result
+    def cut(lines: Column) -> Column:
+        remainder = F.array_join(drop_positions(lines, positions), "\n")
+        return F.struct(remainder.alias("text"), F.size(positions).cast("bigint").alias("n_lines"))
 
-    # Going through a one-element array computes the kept lines once for all their uses.
-    rejoined = F.transform(F.array(F.filter(_lines(text), is_wanted)), rejoin)[0]
-    return F.when(hashes.isNotNull(), rejoined)
+    # Going through a one-element array splits the text once for all its lines.
+    result = F.transform(F.array(_lines(text)), cut)
+    if spare_copies:
+        result = F.filter(result, lambda left: F.btrim(left["text"], F.lit(f"{_PADDING}\n")) != "")
+    return F.when(positions.isNotNull(), F.get(result, 0))

@@ -16,9 +16,9 @@ def hash_sample(rows: DataFrame, key: str, limit: int, n_rows: int | None = None
     return rows.where(draw < 2 * limit).orderBy(draw, key).limit(limit)
 
 
-def free_name(rows: DataFrame) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
+def free_name(rows: DataFrame, *reserved: str) -> str:
+    """A name for a working column that is neither in ``rows`` nor ``reserved``."""
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     name = "_work"
     while name in taken:
         name += "_"

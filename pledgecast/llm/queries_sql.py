@@ -5,7 +5,7 @@ WITH lines AS (
     SELECT doc_id, source, line, place, trim(line, ' ' || chr(9) || chr(13)) AS content
     FROM (
         SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
-        FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+        FROM (SELECT DISTINCT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
     )
 ),
 shared AS (
@@ -40,13 +40,17 @@ windows AS (
         unnest(range(1, len(words) - size + 2)) AS places (first)
 ),
 phrases AS (
-    SELECT doc_id, size, unnest(
-        [{'first': i, 'phrase': array_to_string(words[i : i + size - 1], ' ')}
-            FOR i IN range(1, len(words) - size + 2)],
-        recursive := true
-    )
-    FROM worded, (SELECT DISTINCT size FROM windows)
-    WHERE doc_id IS NOT NULL
+    SELECT doc_id, first, size, array_to_string(following[1:size], ' ') AS phrase
+    FROM (
+        SELECT doc_id, first, list(word) OVER (
+            PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+        ) AS following
+        FROM (
+            SELECT DISTINCT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first
+            FROM worded
+            WHERE doc_id IS NOT NULL
+        )
+    ), (SELECT DISTINCT size FROM windows)
 ),
 hits AS (
     SELECT
