@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.llm.boilerplate import remove_boilerplate
 from pledgecast.llm.decontamination import drop_contaminated
+from pledgecast.llm.frames import free_name
 from pledgecast.llm.packing import pack_documents
 from pledgecast.llm.quality import drop_low_quality
 from pledgecast.llm.queries import corpus_encoder, quality_model, with_length
@@ -26,7 +27,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that many sources carry whole is left for the next stage, which keeps one copy.
     """
-    return with_length(remove_boilerplate(docs, spare_copies=True)).to(docs.schema)
+    stripped = remove_boilerplate(docs, removed=free_name(docs), spare_copies=True)
+    return with_length(stripped).to(docs.schema)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
