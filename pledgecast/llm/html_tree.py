@@ -1,6 +1,7 @@
 """A page as a tree of block elements and a list of text blocks, however broken its markup."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -37,12 +38,17 @@ _IMPLIED_ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """A block element, and the nearest block element around it."""
+    """An element, and the nearest block element around it."""
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None" = None
 
+    @property
+    def style(self) -> tuple[str, str | None]:
+        """Tag and class, which the repeated parts of a template share."""
+        return self.tag, self.attributes.get("class")
+
 
 @dataclass
 class Block:
@@ -52,6 +58,11 @@ class Block:
     text: str
     n_linked: int
 
+    @property
+    def is_headline(self) -> bool:
+        """Whether this is a title of the highest rank."""
+        return self.holder.tag == "h1"
+
 
 @dataclass
 class Page:
@@ -60,10 +71,27 @@ class Page:
     elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    def totals(self, measure: Callable[[Block], int]) -> Counter:
+        """For each element, the sum of a measure over all the blocks below it."""
+        totals = Counter()
+        for block in self.blocks:
+            totals[block.holder] += measure(block)
+        for element in reversed(self.elements[1:]):
+            totals[element.parent] += totals[element]
+        return totals
+
+    def only(self, kept: set[Element]) -> "Page":
+        """The page with just those elements and their own blocks."""
+        blocks = [block for block in self.blocks if block.holder in kept]
+        return Page([element for element in self.elements if element in kept], blocks)
+
+
+def parse_page(html: str, is_unwanted: Callable[[Element], bool]) -> Page:
+    """Parse markup as leniently as a browser, and decode its character references.
 
-def parse_page(html: str) -> Page:
-    """Parse markup as leniently as a browser, and decode its character references."""
-    builder = _TreeBuilder()
+    Inline elements dissolve into their blocks, so the unwanted ones are left out here.
+    """
+    builder = _TreeBuilder(is_unwanted)
     builder.feed(html)
     builder.close()
     return builder.page
@@ -77,8 +105,9 @@ class _OpenTag(NamedTuple):
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, is_unwanted: Callable[[Element], bool]):
         super().__init__()
+        self._is_unwanted = is_unwanted
         root = Element("body", {})
         self.page = Page([root])
         self._open = [_OpenTag("body", root)]
@@ -120,6 +149,9 @@ class _TreeBuilder(HTMLParser):
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         is_silent = parent.is_silent or tag in _SILENT_TAGS or _is_hidden(attributes)
+        # Class names in code listings mark syntax, such as comments.
+        if attributes and tag not in BLOCK_TAGS and not self._innermost(("pre", "code")):
+            is_silent = is_silent or self._is_unwanted(Element(tag, attributes))
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
         holder = parent.holder
         if tag in BLOCK_TAGS and not is_silent:
@@ -128,10 +160,10 @@ class _TreeBuilder(HTMLParser):
         self._depths[tag].append(len(self._open))
         self._open.append(_OpenTag(tag, holder, is_silent, is_link))
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
-    def _close(self, tags, within) -> None:
+    def _close(self, tags: Iterable[str], within: Iterable[str]) -> None:
         """Close the innermost of ``tags`` and all it holds, unless one of ``within`` is nearer."""
         depth = self._innermost(tags)
         if depth > self._innermost(within):

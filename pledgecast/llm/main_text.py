@@ -5,7 +5,6 @@ it: most to the nearest. A container's score is discounted by the share of its t
 The best container is the article, together with those of its siblings that continue it.
 """
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -13,31 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.llm.html_tree import HEADINGS, Block, Element, Page, parse_page
+from pledgecast.llm.page_furniture import is_content, is_furniture, without_furniture
 from pledgecast.llm.texts import map_texts
 
-# Tags, roles and words in class names that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
-)
-
-# Words in class names that mark content, and those that describe a layout, as in has-sidebar.
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
-
 # The elements that are paragraphs, and those that are only ever a part of an article.
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _PART_TAGS = _PARAGRAPH_TAGS | frozenset("blockquote details dl figure ol tbody tr ul".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = ",،、，"
 _FULL_PARAGRAPH_CHARS = 25
 _SHARES_BY_DISTANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -68,9 +49,9 @@ def main_text(html: Column) -> Column:
 
 def article_text(html: str) -> str:
     """``main_text`` of one page."""
-    page = _without_furniture(parse_page(html))
+    page = without_furniture(parse_page(html, is_furniture))
     tree = _Scores.of(page)
-    best = max(page.elements, key=tree.score)
+    best = max(_contenders(page, tree), key=tree.score)
     if not tree.score(best):
         return ""
     article = _whole_article(best, tree)
@@ -81,12 +62,12 @@ def article_text(html: str) -> str:
                 kept.add(element)
         elif element.parent is article.parent and _continues(element, article, best, tree):
             kept.add(element)
-    return "\n".join(block.text for block in page.blocks if block.holder in kept)
+    return "\n".join(block.text for block in page.only(kept).blocks)
 
 
 @dataclass
 class _Scores:
-    """Per element: its points, and the characters, linked characters and headlines below it."""
+    """Per element: its points, and the characters, links, blocks and headlines below it."""
 
     points: Counter
     n_chars: Counter
@@ -98,10 +79,10 @@ class _Scores:
     def of(cls, page: Page) -> "_Scores":
         tree = cls(
             Counter(),
-            _totals(page, lambda block: len(block.text)),
-            _totals(page, lambda block: block.n_linked),
-            _totals(page, lambda block: 1),
-            _totals(page, _is_headline),
+            page.totals(lambda block: len(block.text)),
+            page.totals(lambda block: block.n_linked),
+            page.totals(lambda block: 1),
+            page.totals(lambda block: block.is_headline),
         )
         for block in page.blocks:
             container, points = tree.container_of(block), _points(block.text)
@@ -115,7 +96,7 @@ class _Scores:
     def container_of(self, block: Block) -> Element:
         """A block's holder, or the holder's parent if the holder is just that paragraph."""
         holder = block.holder
-        is_bare_div = holder.tag == "div" and self.n_blocks[holder] == 1 and not _is_content(holder)
+        is_bare_div = holder.tag == "div" and self.n_blocks[holder] == 1 and not is_content(holder)
         return holder.parent if holder.tag in _PARAGRAPH_TAGS or is_bare_div else holder
 
     def link_density(self, element: Element) -> float:
@@ -124,7 +105,7 @@ class _Scores:
     def score(self, element: Element) -> float:
         score = self.points[element] * (1 - self.link_density(element))
         if score and element.parent:
-            score *= _CONTENT_BONUS if _is_content(element) else 1
+            score *= _CONTENT_BONUS if is_content(element) else 1
             score *= _HEADLINE_BONUS if self.n_headlines[element] else 1
         return score
 
@@ -134,65 +115,10 @@ def _points(text: str) -> float:
     return min(len(text) / _FULL_PARAGRAPH_CHARS, 1) * (1 + n_commas + min(len(text) / 100, 3))
 
 
-def _totals(page: Page, measure) -> Counter:
-    """For each element, the sum of a measure over all the blocks below it."""
-    totals = Counter()
-    for block in page.blocks:
-        totals[block.holder] += measure(block)
-    for element in reversed(page.elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _is_headline(block: Block) -> bool:
-    return block.holder.tag == "h1"
-
-
-def _without_furniture(page: Page) -> Page:
-    """Drop what is marked as furniture, unless it wraps the article or is the article's title."""
-    n_chars = _totals(page, lambda block: len(block.text) * (not _is_headline(block)))
-    n_headlines = _totals(page, _is_headline)
-    root, *others = page.elements
-    kept, in_article = {root}, set()
-    for element in others:
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        has_headline = n_headlines[element] > 0
-        is_wrapper = (
-            has_headline
-            and n_headlines[element] == n_headlines[root]
-            and 2 * n_chars[element] > n_chars[root]
-        )
-        is_title = has_headline and element in in_article
-        if element.parent in kept and (is_wrapper or is_title or not _is_furniture(element)):
-            kept.add(element)
-    return Page(
-        [element for element in page.elements if element in kept],
-        [block for block in page.blocks if block.holder in kept],
-    )
-
-
-def _names(element: Element) -> list[set[str]]:
-    """The words in each of an element's class names and its id, but for those of layouts."""
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return [words for words in worded if not words & _LAYOUT_WORDS]
-
-
-def _is_furniture(element: Element) -> bool:
-    return (
-        element.tag in _FURNITURE_TAGS
-        or element.attributes.get("role") in _FURNITURE_ROLES
-        or any(words & _FURNITURE_WORDS for words in _names(element))
-    )
-
-
-def _is_content(element: Element) -> bool:
-    return (
-        element.tag in ("article", "main")
-        or element.attributes.get("role") in ("article", "main")
-        or any(words & _CONTENT_WORDS for words in _names(element))
-    )
+def _contenders(page: Page, tree: _Scores) -> list[Element]:
+    """The article elements that have a title, if there are any, or else all elements."""
+    articles = (element for element in page.elements if element.tag == "article")
+    return [a for a in articles if tree.n_headlines[a] and tree.score(a)] or page.elements
 
 
 def _whole_article(best: Element, tree: _Scores) -> Element:
@@ -211,14 +137,15 @@ def _continues(sibling: Element, article: Element, best: Element, tree: _Scores)
     """Whether a sibling is the article's title, a loose paragraph of it, or its next part."""
     if tree.link_density(sibling) > _PROSE_LINK_DENSITY:
         return False
+    if tree.n_headlines[sibling]:
+        return not tree.n_headlines[article]
+    # Neighbouring table cells are the columns of a layout, however alike they are.
+    if sibling.style == article.style and sibling.tag != "td":
+        is_named = sibling.style != ("div", None)
+        return is_named or tree.points[sibling] >= _SIBLING_SHARE * tree.points[best]
     if article.tag in ("article", "main"):
-        return sibling.tag == "h1" and not tree.n_headlines[article]
-    style = sibling.tag, sibling.attributes.get("class")
-    is_alike = style == (article.tag, article.attributes.get("class")) and (
-        sibling.tag == "section" or style[1]
-    )
-    earns_it = tree.points[sibling] >= _SIBLING_SHARE * tree.score(best)
-    return sibling.tag in _PART_TAGS or bool(is_alike) or earns_it
+        return False
+    return sibling.tag in _PART_TAGS or tree.points[sibling] >= _SIBLING_SHARE * tree.score(best)
 
 
 def _is_link_list(element: Element, tree: _Scores) -> bool:
