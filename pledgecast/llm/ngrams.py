@@ -10,14 +10,15 @@ from pledgecast.llm.texts import passages
 
 
 def _byte_classes(*classes: str) -> bytes:
-    """A translation table that numbers the given classes from 0 and gives the rest the next."""
+    """A translation table that numbers classes from 0, and then the rest. Later classes win."""
     numbers = {ord(symbol): number for number, symbols in enumerate(classes) for symbol in symbols}
     return bytes(numbers.get(byte, len(classes)) for byte in range(256))
 
 
 _TOKEN_KINDS = _byte_classes(string.whitespace, string.punctuation)
-_LETTER_CASES = _byte_classes(string.ascii_uppercase, string.digits, ".,;:?'\"", string.whitespace)
-_IS_SYMBOL = 1
+_CHARACTER_CLASSES = _byte_classes(
+    string.ascii_uppercase, string.digits, string.punctuation, ".,;:?'\""
+)
 
 
 class SparseVector(NamedTuple):
@@ -30,9 +31,9 @@ class SparseVector(NamedTuple):
 def featurize(text: bytes, order: int, n_features: int) -> SparseVector:
     """Hash the n-grams of 1 to ``order`` tokens of a whole text into ``n_features`` slots.
 
-    Tokens are lower-cased words and runs of punctuation. Each n-gram counts a second time by the
-    shapes of its tokens, which lets a model recognise shouting or stuttering in unseen words. A
-    value is the square root of a slot's share, so a vector has length 1 however long its text is.
+    Tokens are lower-cased words and runs of punctuation. Each n-gram counts again by the shapes of
+    its tokens and by which of them repeat, so that a model can recognise shouting and stuttering
+    in unseen words. A value is the square root of a slot's share: every vector has length 1.
     """
     counted = (
         np.unique(_ngram_hashes(passage, order) % n_features, return_counts=True)
@@ -47,24 +48,23 @@ def featurize(text: bytes, order: int, n_features: int) -> SparseVector:
 
 
 def _ngram_hashes(passage: bytes, order: int) -> np.ndarray:
-    words, shapes = _tokens(passage)
     grams = []
-    for seed, tokens in enumerate((words, shapes)):
-        grams.append(combine([tokens], seed))
+    for view, tokens in enumerate(_tokens(passage)):
+        grams.append(combine([tokens], seed=view << 32))
         for offset in range(1, order):
             grams.append(combine([grams[-1][:-1] ^ tokens[offset:]]))
     return np.concatenate(grams)
 
 
-def _tokens(passage: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's hash, and its shape: its kind, its end characters and whether it repeats."""
+def _tokens(passage: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's hash, the classes of its end characters, and whether it repeats the last."""
     kinds = np.frombuffer(b"\0%b\0" % passage.translate(_TOKEN_KINDS), np.uint8)
     edges = np.flatnonzero(kinds[1:] != kinds[:-1])
-    kind = kinds[edges[:-1] + 1]
-    is_token = kind != 0
-    starts, ends, is_symbol = edges[:-1][is_token], edges[1:][is_token], kind[is_token] == _IS_SYMBOL
+    is_token = kinds[edges[:-1] + 1] != 0
+    starts, ends = edges[:-1][is_token], edges[1:][is_token]
     words = SpanHasher(passage.lower())(starts, ends)
-    cases = np.frombuffer(passage.translate(_LETTER_CASES), np.uint8)
-    shapes = (cases[starts] << 3 | cases[ends - 1]) << 2 | is_symbol.view(np.uint8) << 1
-    shapes[1:] |= words[1:] == words[:-1]
-    return words, shapes.astype(np.uint64)
+    classes = np.frombuffer(passage.translate(_CHARACTER_CLASSES), np.uint8)
+    shapes = (classes[starts] << 3 | classes[ends - 1]).astype(np.uint64)
+    repeats = np.zeros_like(words)
+    repeats[1:] = words[1:] == words[:-1]
+    return words, shapes, repeats

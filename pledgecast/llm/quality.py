@@ -26,6 +26,7 @@ class Training:
     """How a classifier is fitted.
 
     At most ``max_examples`` labelled documents are used, in shards of about ``shard_examples``.
+    Each shard is gone through until it has given ``steps`` updates, however few examples it has.
     ``alpha`` and ``beta`` set each feature's learning rate; ``l1`` and ``l2`` are the penalties.
     """
 
@@ -33,10 +34,10 @@ class Training:
     shard_examples: int = 1_000
     order: int = 2
     n_features: int = 1 << 20
-    epochs: int = 8
-    alpha: float = 4.0
+    steps: int = 8_000
+    alpha: float = 8.0
     beta: float = 0.3
-    l1: float = 0.01
+    l1: float = 0.05
     l2: float = 0.01
 
 
@@ -150,7 +151,8 @@ def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
     ]
     by_id = np.argsort(shard["id"].to_numpy())
     shuffler = np.random.default_rng(0)
-    steps = np.concatenate([shuffler.permutation(by_id) for _ in range(training.epochs)])
+    n_epochs = math.ceil(training.steps / len(vectors))
+    steps = np.concatenate([shuffler.permutation(by_id) for _ in range(n_epochs)])
     labels = shard["label"].to_numpy()
     weights = follow_the_leader([vectors[step] for step in steps], labels[steps], training)
     features = np.flatnonzero(weights)
