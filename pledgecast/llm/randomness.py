@@ -17,6 +17,9 @@ ENCODINGS = {
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 
+# The letters from the most to the least frequent in English text.
+_COMMON_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
+
 _SYMBOLS_PER_CELL = 4
 
 
@@ -32,12 +35,14 @@ def randomness(token: str, encoding: str) -> float:
     The result is close to uniform for random strings, and near 0 for words, counters and repeats.
     """
     alphabet = ENCODINGS[encoding]
-    numbering = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
-    symbols = np.frombuffer(token.encode().translate(numbering), np.uint8).astype(np.int64)
+    symbols = _numbered(token, alphabet)
+    # In this order the letters of words crowd into the first cell, which shows even in few symbols.
+    ranking = dict.fromkeys(_COMMON_LETTERS + _COMMON_LETTERS.upper() + alphabet)
+    commonest_first = "".join(symbol for symbol in ranking if symbol in alphabet)
     has_both_cases = "a" in alphabet and "A" in alphabet
     marked = np.array([s.islower() if has_both_cases else s.isdigit() for s in alphabet])
     tests = (
-        uniformity_test(symbols, len(alphabet)),
+        uniformity_test(_numbered(token, commonest_first), len(alphabet)),
         runs_test(marked[symbols], marked.mean()),
         serial_correlation_test(symbols, len(alphabet)),
     )
@@ -67,6 +72,11 @@ def serial_correlation_test(symbols: np.ndarray, base: int) -> float:
     return _normal_tails(scores[1:] @ scores[:-1] / math.sqrt(len(symbols) - 1))
 
 
+def _numbered(token: str, alphabet: str) -> np.ndarray:
+    numbering = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
+    return np.frombuffer(token.encode().translate(numbering), np.uint8).astype(np.int64)
+
+
 def _normal_tails(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 

@@ -6,6 +6,7 @@ encoding and length, the even part of the corpus's histogram tells how many toke
 (Storey, 2002), and a cut-off is set as low as the tolerated share of false discoveries allows.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -69,11 +70,12 @@ def find_secrets(
 def lowest_accepted_bin(histogram: Mapping[int, int], false_discovery_rate: float) -> int:
     """The lowest p-value, in hundredths, from which on enough of a stratum's tokens are random.
 
-    The first bin is never accepted. One token more than was seen is assumed to be random, or a
-    lone key with a middling p-value would have nothing to vouch for it.
+    The first bin is never accepted. The count of random tokens is raised by one and by its standard
+    error, or the few keys of a small stratum would be dismissed by the luck of their draw.
     """
-    n_even = 1 + sum(count for p_bin, count in histogram.items() if p_bin >= _FIRST_EVEN_BIN)
-    random_per_bin = n_even / (_N_BINS - _FIRST_EVEN_BIN)
+    n_even = sum(count for p_bin, count in histogram.items() if p_bin >= _FIRST_EVEN_BIN)
+    error = math.sqrt(n_even * _FIRST_EVEN_BIN / _N_BINS)
+    random_per_bin = (n_even + 1 + error) / (_N_BINS - _FIRST_EVEN_BIN)
     lowest, n_accepted = _N_BINS, 0
     for p_bin in range(_N_BINS - 1, 0, -1):
         n_accepted += histogram.get(p_bin, 0)
