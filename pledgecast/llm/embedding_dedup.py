@@ -123,8 +123,9 @@ def _route(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         crowd = forest.crowd_of(vectors).astype(np.int32)
         rows, leaves = forest.leaves(vectors)
         bounds = np.cumsum([0, *np.bincount(rows)], dtype=np.int32)
-        batch = batch.append_column("kin", pa.array(crowd, mask=crowd < 0))
-        yield batch.append_column("leaves", pa.ListArray.from_arrays(bounds, leaves[rows.argsort()]))
+        kin = pa.array(crowd, mask=crowd < 0)
+        lists = pa.ListArray.from_arrays(bounds, leaves[rows.argsort()])
+        yield batch.append_column("kin", kin).append_column("leaves", lists)
 
 
 def _verify(forest: Forest, leaf: int, left: pa.Table, right: pa.Table) -> pa.Table:

@@ -128,7 +128,8 @@ def _whole_article(best: Element, tree: _Scores) -> Element:
         element = element.parent
     if element:
         return element
-    while best.parent and (best.tag in _PART_TAGS or tree.n_chars[best.parent] == tree.n_chars[best]):
+    n_chars = tree.n_chars
+    while best.parent and (best.tag in _PART_TAGS or n_chars[best.parent] == n_chars[best]):
         best = best.parent
     return best
 

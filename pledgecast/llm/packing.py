@@ -120,8 +120,8 @@ def _cheapest_gap(n_with_gap: np.ndarray, length: int, may_open: bool) -> int:
 
 
 def _cut(keys: pa.Array, tokens: list[np.ndarray], capacity: int) -> pa.RecordBatch:
-    cuts = [(row, start) for row, ids in enumerate(tokens) for start in range(0, len(ids), capacity)]
-    pieces = [tokens[row][start : start + capacity] for row, start in cuts]
+    cuts = [(row, at) for row, ids in enumerate(tokens) for at in range(0, len(ids), capacity)]
+    pieces = [tokens[row][at : at + capacity] for row, at in cuts]
     rows, starts = np.array(cuts, np.int64).T
     return pa.record_batch(
         {
@@ -157,5 +157,6 @@ def _place(pieces: pa.Table, capacity: int, first_sequence: int) -> pa.Table:
 
 def _widen_ids(pieces: pa.RecordBatch, id_type: np.dtype) -> pa.RecordBatch:
     """Ids cross the shuffle in as few bytes as the vocabulary allows."""
-    wide = [np.frombuffer(ids, id_type).astype("<u4").tobytes() for ids in pieces["ids"].to_pylist()]
+    narrow = (np.frombuffer(ids, id_type) for ids in pieces["ids"].to_pylist())
+    wide = [ids.astype("<u4").tobytes() for ids in narrow]
     return pieces.set_column(pieces.schema.get_field_index("ids"), "ids", pa.array(wide))

@@ -38,10 +38,11 @@ def without_furniture(page: Page) -> Page:
     for element in others:
         if is_content(element) or element.parent in in_article:
             in_article.add(element)
-        has_headline = n_headlines[element] > 0
-        is_wrapper = n_headlines[element] == n_headlines[root] and 2 * n_chars[element] > n_chars[root]
-        is_spared = has_headline and (is_wrapper or element in in_article)
-        if element.parent in kept and (is_spared or not (element in remarks or is_furniture(element))):
+        has_most = 2 * n_chars[element] > n_chars[root]
+        is_wrapper = has_most and n_headlines[element] == n_headlines[root]
+        is_spared = n_headlines[element] > 0 and (is_wrapper or element in in_article)
+        is_unwanted = element in remarks or is_furniture(element)
+        if element.parent in kept and (is_spared or not is_unwanted):
             kept.add(element)
     return page.only(kept)
 

@@ -88,7 +88,8 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _loose_emails(text: str) -> Iterator[Span]:
     for sign in _AT_SIGN.finditer(text):
-        mailbox = _LOOSE_MAILBOX.search(text, max(sign.start() - _MAX_MAILBOX_CHARS, 0), sign.start())
+        earliest = max(sign.start() - _MAX_MAILBOX_CHARS, 0)
+        mailbox = _LOOSE_MAILBOX.search(text, earliest, sign.start())
         domain = _LOOSE_DOMAIN.match(text, sign.end())
         if mailbox and domain:
             yield Span(EMAIL, mailbox.start(), domain.end())

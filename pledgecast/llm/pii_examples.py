@@ -90,7 +90,8 @@ def _example(words: list[str], chance: Random) -> tuple[str, list[Span]]:
     text, spans = "".join(f"{word} " for word in words[max(at - _PASSAGE_WORDS, 0) : at]), []
     for _ in range(chance.choice((1, 1, 1, 2))):
         cue, value, kind = _insertion(chance)
-        text += cue and chance.choice((cue, cue.title())) + chance.choice((" ", ": ", " no. ", " is "))
+        if cue:
+            text += chance.choice((cue, cue.title())) + chance.choice((" ", ": ", " no. ", " is "))
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
         text += value + chance.choice((" ", " ", " ", ", ", ". ", "\n"))

@@ -45,7 +45,8 @@ def contamination(text, items, window=13):
     """A text's number of words, its hit positions and its items."""
 
     def words_of(content):
-        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (content or "").translate(_LOWER)))
+        lowered = (content or "").translate(_LOWER)
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
     words, hit, found = words_of(text), set(), set()
     for item_id, item_text in items:
