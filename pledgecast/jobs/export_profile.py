@@ -81,7 +81,8 @@ def _store_whole(title: str, table: DataFrame, run: str) -> Report:
     path = f"{run}/{title}"
     table.write.json(path, ignoreNullFields=False)
     n_rows = table.count()
-    return {"title": title, "n_rows": n_rows, "n_shown": min(n_rows, quality.TOP_VALUES), "path": path}
+    n_shown = min(n_rows, quality.TOP_VALUES)
+    return {"title": title, "n_rows": n_rows, "n_shown": n_shown, "path": path}
 
 
 def _describe_column(name: str) -> Report:

@@ -42,8 +42,9 @@ def feature_drift(training: DataFrame, live: DataFrame, key: str | None = None)
 def _deciles(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
     """The exact values at each tenth of the way through every column, in rising order."""
     values = rows.select(*(F.col(name).cast("double") for name in columns))
-    counts = values.unpivot([], list(columns), "feature", "value").dropna()
-    ranked = running_totals(counts.groupBy("feature", "value").count(), "feature", "value", ["count"])
+    cells = values.unpivot([], list(columns), "feature", "value").dropna()
+    counts = cells.groupBy("feature", "value").count()
+    ranked = running_totals(counts, "feature", "value", ["count"])
     reached, total = F.col("count_so_far") * N_BUCKETS, F.col("count_total")
     firsts = (F.min(F.when(reached >= k * total, F.col("value"))) for k in range(1, N_BUCKETS))
     return defaultdict(list, ranked.groupBy("feature").agg(F.array(*firsts)).collect())

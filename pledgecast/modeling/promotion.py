@@ -1,4 +1,4 @@
-"""Replacing the model in service only by one that does better on campaigns that neither has seen."""
+"""Replacing the model in service only by one that does better on held-out campaigns."""
 
 from functools import partial
 

@@ -123,11 +123,12 @@ def mark_repairs(raw: DataFrame) -> DataFrame:
 def preview(raw: DataFrame, key: str) -> DataFrame:
     """The records with the lowest ``key`` as loaded, repaired and cleaned, one row per value."""
     repaired = cleaning.merge_text(cleaning.repair_codes(cleaning.type_numbers(raw)))
-    mended = (*cleaning.TEXT_FIELDS, "goal", LABEL, "country2", "currency2")
+    mended = (*cleaning.TIME_FIELDS, *cleaning.TEXT_FIELDS, "goal", LABEL, "country2", "currency2")
+    cleaned = cleaning.clean(raw)
     stages = (
         _first_records(raw, "raw", key, 20, CAMPAIGN_FIELDS),
-        _first_records(repaired, "repaired", key, 50, ("project_id", *cleaning.TIME_FIELDS, *mended)),
-        _first_records(cleaning.clean(raw), "cleaned", key, 5, ("project_id", "days_campaign", "text")),
+        _first_records(repaired, "repaired", key, 50, ("project_id", *mended)),
+        _first_records(cleaned, "cleaned", key, 5, ("project_id", "days_campaign", "text")),
     )
     return reduce(DataFrame.union, stages)
 
@@ -138,8 +139,9 @@ def _first_records(
     """The keys are found first, so that only the chosen records' texts are read and shuffled."""
     first = [row[key] for row in rows.select(key).distinct().orderBy(key).take(k)]
     chosen = rows.where(F.col(key).isin(first)).dropDuplicates([key])
+    values = (F.col(name).cast("string") for name in columns)
     return (
         top_k(chosen, k, [key], "row_no")
-        .select(F.lit(stage).alias("stage"), key, "row_no", *(F.col(c).cast("string") for c in columns))
+        .select(F.lit(stage).alias("stage"), key, "row_no", *values)
         .unpivot(["stage", key, "row_no"], list(columns), "column_name", "value")
     )

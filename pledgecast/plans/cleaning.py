@@ -60,7 +60,8 @@ def clean_campaigns_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.lit(f"{name}="), cleaned[place])
         for place, name in enumerate(report["unknown_columns"], n_known)
     )
-    return cleaned.select(*cleaned.columns[:n_known], F.concat_ws("|", *pairs).alias("extra_fields"))
+    extra_fields = F.concat_ws("|", *pairs).alias("extra_fields")
+    return cleaned.select(*cleaned.columns[:n_known], extra_fields)
 
 
 def compare_parsers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ PARTNER_LINES_BY_HEADER = f"""
         WHERE line_no = 1
     )
     SELECT file_id, line_no,
-        {", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in CAMPAIGN_FIELDS)},
+        {", ".join(f"fields[list_position(names, '{n}')] AS {n}" for n in CAMPAIGN_FIELDS)},
         coalesce(list_aggregate(
             [
                 n || '=' || fields[list_position(names, n)]

@@ -34,8 +34,8 @@ def unseen_live_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the running campaigns' numbers and codes have shifted from the finished ones'."""
-    tables = (read_table(spark, data_dir, name) for name in ("training_campaigns", "live_campaigns"))
-    return drift.feature_drift(*tables, key="row_id")
+    training = read_table(spark, data_dir, "training_campaigns")
+    return drift.feature_drift(training, read_table(spark, data_dir, "live_campaigns"), "row_id")
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ FEATURE_DRIFT = """
     ),
     buckets AS (
         SELECT is_live, feature,
-            CASE WHEN NOT isnan(value) THEN len([c FOR c IN cuts IF c < value])::VARCHAR END AS bucket
+            if(NOT isnan(value), len([c FOR c IN cuts IF c < value])::VARCHAR, NULL) AS bucket
         FROM numbers JOIN deciles USING (feature)
         UNION ALL
         SELECT is_live, unnest(['country2', 'currency2']), unnest([country2, currency2])

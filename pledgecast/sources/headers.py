@@ -13,7 +13,7 @@ from pledgecast.workspace import materialize
 
 @dataclass(frozen=True)
 class Layouts:
-    """Each ``file``'s ``header`` and its ``names``, the ``unknown`` among all names, and the most.
+    """Each ``file``'s ``header`` and ``names``, the ``unknown`` names, and the greatest width.
 
     A file whose header is null has the campaign fields in their usual order.
     """
@@ -30,22 +30,25 @@ class Layouts:
         names = F.coalesce(csv_lines.header_names(F.col("header")), _usual())
         files = materialize(headers.select(file, "header", names.alias("names")))
         # The distinct names become the columns of a table, which bounds their number.
-        used = files.select(F.posexplode("names").alias("place", "name")).distinct().collect()
+        entries = F.size("names").alias("width"), F.posexplode("names").alias("place", "name")
+        used = files.select(*entries).distinct().collect()
         unknown = sorted({row.name for row in used} - {*CAMPAIGN_FIELDS})
-        n_fields = max((row.place + 1 for row in used), default=len(CAMPAIGN_FIELDS))
-        return cls(files, file, unknown, n_fields, files.where(F.col("names") != _usual()).isEmpty())
+        n_fields = max((row.width for row in used), default=len(CAMPAIGN_FIELDS))
+        usual = set(enumerate(CAMPAIGN_FIELDS))
+        are_usual = all((row.place, row.name) in usual and row.width == len(usual) for row in used)
+        return cls(files, file, unknown, n_fields, are_usual)
 
     def attach(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``_header``, and the ``_places`` of the campaign and unknown fields."""
         wanted = F.lit([*CAMPAIGN_FIELDS, *self.unknown])
         places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-        table = self.files.select(
-            self.file, F.col("header").alias("_header"), places.alias("_places"), F.lit(1).alias("n")
-        )
-        return LookupTable.measure(table, self.file, "n").attach(lines, ["_header", "_places"], True)
+        added = ["_header", "_places"]
+        table = self.files.select(self.file, "header", places).toDF(self.file, *added)
+        lookup = LookupTable.measure(table.withColumn("uses", F.lit(1)), self.file, "uses")
+        return lookup.attach(lines, added, keep_unknown=True)
 
     def mismatches(self) -> DataFrame:
-        """The files without the usual header, with the fields that are ``missing`` or ``unknown``."""
+        """The files without the usual header, with their ``missing`` and ``unknown`` fields."""
         names = F.col("names")
         return self.files.where(F.col("header").isNull() | (names != _usual())).select(
             self.file,
@@ -56,7 +59,7 @@ class Layouts:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Each ``file``'s ``header``: its line of lowest ``position``, if that names a campaign field."""
+    """Each ``file``'s ``header``: its line of lowest ``position``, if that names a known field."""
     first = lines.where(F.col("position").isNotNull()).groupBy("file")
     line = F.min_by("line", "position")
     names_a_field = F.arrays_overlap(csv_lines.header_names(line), _usual())

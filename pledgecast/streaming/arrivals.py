@@ -16,7 +16,7 @@ def arriving_lines(spark: SparkSession, folder: str, max_files: int = FILES_PER_
 
 
 def arriving_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``located_lines`` of the text files that arrive in ``folder``. Batches hold whole files."""
+    """The ``located_lines`` of the files that arrive in ``folder``. Batches hold whole files."""
     return located_lines(spark.readStream.option("maxFilesPerTrigger", max_files).text(folder))
 
 

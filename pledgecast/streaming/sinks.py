@@ -38,7 +38,8 @@ def append_rows(
     """Append to a Parquet folder, whose log hides the files of unfinished batches from readers."""
     spark = rows.sparkSession
     _claim(spark, folder, purpose, folders.exists(spark, f"{folder}/{_FILE_SINK_LOG}"))
-    return _start(spark, rows.writeStream.format("parquet").option("path", folder), folder, interval)
+    writer = rows.writeStream.format("parquet").option("path", folder)
+    return _start(spark, writer, folder, interval)
 
 
 def apply_batches(

@@ -110,7 +110,7 @@ def _partner_lines():
         [HEADER.removesuffix(",final_status"), csv_line()],
         ["other"],
     ]
-    return [(file, no, line) for file, lines in enumerate(files) for no, line in enumerate(lines, 1)]
+    return [(file, *line) for file, lines in enumerate(files) for line in enumerate(lines, 1)]
 
 
 def _raw_campaigns():

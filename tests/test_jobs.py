@@ -80,7 +80,7 @@ def test_cleaning_reports_on_the_exports(spark, cleaned):
 
 
 def test_long_frequency_tables_are_stored_whole(spark, tmp_path):
-    lines = [csv_line(disable_communication=f"f{no}", final_status=str(no % 30)) for no in range(60)]
+    lines = [csv_line(disable_communication=f"f{n}", final_status=str(n % 30)) for n in range(60)]
     exports = write_lines(tmp_path / "in", export=[HEADER, *lines])
     report = run_job(spark, "clean", exports, str(tmp_path / "out"))
     stored = {entry["title"]: entry for entry in report["whole_tables"]}
@@ -103,7 +103,7 @@ def test_usual_exports_are_parsed_once(spark, exports, tmp_path, monkeypatch):
 
 
 def test_cleaning_binds_fields_by_each_files_header(spark, tmp_path):
-    swapped = HEADER.replace("goal", "x").replace("backers_count", "goal").replace("x", "backers_count")
+    swapped = HEADER.replace("backers_count", "goal").replace("goal", "backers_count", 1)
     exports = write_lines(
         tmp_path / "in",
         usual=[HEADER, csv_line(project_id="usual")],
@@ -175,7 +175,7 @@ def test_rows_without_a_key_are_all_scored(spark, cleaned, model, tmp_path):
 
 
 def test_drift_is_reported_per_feature(spark, odd_dir, tmp_path):
-    training, live = (table_path(odd_dir, name) for name in ("training_campaigns", "live_campaigns"))
+    training, live = (table_path(odd_dir, f"{name}_campaigns") for name in ("training", "live"))
     shifted = run_job(spark, "drift", training, live, str(tmp_path))["features"]
     unchanged = run_job(spark, "drift", training, training, str(tmp_path))["features"]
     assert [row["psi"] for row in unchanged] == [0] * 5 and all(row["psi"] > 0 for row in shifted)

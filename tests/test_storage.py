@@ -63,7 +63,7 @@ def test_every_reader_gets_the_last_complete_run(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_moves", [1, 5])
-def test_a_run_that_stops_while_publishing_is_still_read_whole(spark, tmp_path, monkeypatch, n_moves):
+def test_a_half_published_run_is_still_read_whole(spark, tmp_path, monkeypatch, n_moves):
     folder, move, budget = str(tmp_path), folders.move, iter(range(n_moves))
 
     def move_a_few(spark, targets):

@@ -81,7 +81,8 @@ def test_cleaned_campaigns(spark, odd_dir, inbox, output):
 
 
 def test_arriving_files_can_be_read_by_their_headers(spark, tmp_path, output):
-    inbox, swapped = tmp_path / "exports", HEADER.replace("goal", "x").replace("backers_count", "goal")
+    swapped = HEADER.replace("goal", "x").replace("backers_count", "goal")
+    inbox = tmp_path / "exports"
     inbox.mkdir()
     for name, header in {"usual": HEADER, "swapped": swapped}.items():
         (inbox / name).write_text(f"{header}\n{csv_line(project_id=name)}")
