@@ -45,9 +45,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     those smallest ones. Every pass is stored, so a lost executor costs at most one of them.
     """
     n_lanes = shuffle_partitions(links.sparkSession)
-    ties = materialize(_spread_hubs(links, n_lanes))
+    ties = links.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("child"), F.least("node", "other").alias("parent")
+    )
     while True:
-        ties = materialize(_small_stars(_large_stars(ties, n_lanes), n_lanes))
+        for step in (_spread_hubs, _large_stars, _small_stars):
+            ties = step(ties, n_lanes)
+        ties = materialize(ties)
         if ties.where("moved").isEmpty():
             return ties.select(F.col("child").alias("node"), F.col("root").alias("component_id"))
 
@@ -56,14 +60,16 @@ def _lane(node: str, n_lanes: int) -> Column:
     return F.pmod(F.xxhash64(node), n_lanes)
 
 
-def _spread_hubs(links: DataFrame, n_lanes: int) -> DataFrame:
-    """Turn links into ties of a larger ``child`` to a ``parent`` that has one child per lane."""
-    child, parent = F.col("child"), F.col("parent")
-    first = F.min(child).over(Window.partitionBy(parent, _lane("child", n_lanes)))
+def _spread_hubs(ties: DataFrame, n_lanes: int) -> DataFrame:
+    """Leave a parent one child per foreign lane, before any task has to hold all its ties."""
+    child, parent, lane = F.col("child"), F.col("parent"), F.col("lane")
+    first = F.min(child).over(Window.partitionBy(parent, lane))
+    stays = (child == first) | (lane == _lane("parent", n_lanes))
     return (
-        links.where(F.col("node") != F.col("other"))
-        .select(F.greatest("node", "other").alias("child"), F.least("node", "other").alias("parent"))
-        .withColumn("parent", F.when(child == first, parent).otherwise(first))
+        ties.select(child, parent, _lane("child", n_lanes).alias("lane"))
+        .repartition(parent, lane)
+        .distinct()
+        .select(child, F.when(stays, parent).otherwise(first).alias("parent"))
     )
 
 
@@ -73,8 +79,7 @@ def _large_stars(ties: DataFrame, n_lanes: int) -> DataFrame:
     return (
         _retie(stars, n_lanes)
         .where(F.col("child") > F.col("centre"))
-        .select("child", "parent", (F.col("parent") != F.col("centre")).alias("moved"), "smallest")
-        .withColumnRenamed("smallest", "root")
+        .withColumns({"moved": F.col("parent") != F.col("centre"), "root": F.col("smallest")})
     )
 
 
