@@ -20,6 +20,7 @@ MIN_SITES = 10
 # The relative standard error of a sketch is this over the root of its number of registers.
 _ERROR_FACTOR = 1.04
 _DOUBT_IN_STANDARD_ERRORS = 6
+_FREQUENT_ROWS = 10_000
 _PADDING = " \t\r"
 
 
@@ -53,8 +54,7 @@ def remove_boilerplate(
         .where(F.col("line").isNotNull())
     )
     cuts = (
-        widespread_lines(occurrences, min_sites, sketch_bits)
-        .attach(occurrences, [])
+        widespread(occurrences, min_sites, sketch_bits)
         .groupBy("document")
         .agg(F.collect_set("position").alias("positions"), F.count("*").alias("n_rows"))
     )
@@ -69,25 +69,26 @@ def remove_boilerplate(
     )
 
 
-def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> LookupTable:
-    """The values of ``line`` that have at least ``min_sites`` values of ``site`` in stored rows."""
+def widespread(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The stored rows whose ``line`` occurs with at least ``min_sites`` values of ``site``."""
     error = _DOUBT_IN_STANDARD_ERRORS * _ERROR_FACTOR / math.sqrt(1 << sketch_bits)
-    doubt = max(min_sites * error, 1)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
-    suspects = materialize(
-        occurrences.groupBy("line")
-        .agg(estimate.alias("n_sites"), F.count("*").alias("n_rows"))
-        .where(F.col("n_sites") >= min_sites - doubt)
+    doubt, n_sites = max(min_sites * error, 1), F.col("n_sites")
+    is_possible, is_certain = n_sites >= min_sites - doubt, n_sites > min_sites + doubt
+
+    def spread(rows: DataFrame, count_sites: Column) -> DataFrame:
+        return rows.groupBy("line").agg(count_sites.alias("n_sites"), F.count("*").alias("n_rows"))
+
+    # Lines that a few sites repeat very often are listed too, so the join knows all its hot keys.
+    estimates = spread(occurrences, F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)))
+    listed = estimates.where(is_possible | (F.col("n_rows") > _FREQUENT_ROWS))
+    suspects = LookupTable.build(listed, "line", "n_rows")
+    suspicious = materialize(
+        suspects.attach(occurrences, ["n_sites"], unknown_are_rare=True).where(is_possible)
     )
-    is_certain = F.col("n_sites") > min_sites + doubt
-    confirmed = (
-        LookupTable.measure(suspects.where(~is_certain), "line", "n_rows")
-        .attach(occurrences, [])
-        .groupBy("line")
-        .agg(F.count_distinct("site").alias("n_sites"), F.count("*").alias("n_rows"))
-        .where(F.col("n_sites") >= min_sites)
-    )
-    return LookupTable.build(suspects.where(is_certain).unionByName(confirmed), "line", "n_rows")
+    recounted = spread(suspicious.where(~is_certain), F.count_distinct("site"))
+    settled = LookupTable.build(suspects.table.where(is_certain).union(recounted), "line", "n_rows")
+    counted = settled.attach(suspicious.drop("n_sites"), ["n_sites"], unknown_are_rare=True)
+    return counted.where(n_sites >= min_sites)
 
 
 def _lines(text: str) -> Column:

@@ -26,8 +26,8 @@ def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", 7))
     guessed = occurrences.groupBy("line").agg((estimate >= 200).alias("is_widespread"))
     assert not guessed.where("is_widespread != (line >= 200)").isEmpty()
-    found = boilerplate.widespread_lines(occurrences, min_sites=200, sketch_bits=7)
-    assert sorted(row.line for row in found.table.collect()) == list(range(200, 500))
+    found = boilerplate.widespread(occurrences, min_sites=200, sketch_bits=7)
+    assert sorted(found.groupBy("line").count().collect()) == [(n, n) for n in range(200, 500)]
 
 
 @pytest.mark.usefixtures("as_if_large")
