@@ -1,7 +1,7 @@
 """A page as a tree of block elements and a list of text blocks, however broken its markup."""
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -49,6 +49,13 @@ class Element:
         """Tag and class, which the repeated parts of a template share."""
         return self.tag, self.attributes.get("class")
 
+    def lineage(self) -> Iterator["Element"]:
+        """This element and those around it, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass
 class Block:

@@ -6,7 +6,6 @@ The best container is the article, together with those of its siblings that cont
 """
 
 from collections import Counter
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +49,7 @@ def main_text(html: Column) -> Column:
 def article_text(html: str) -> str:
     """``main_text`` of one page."""
     page = without_furniture(parse_page(html, is_furniture))
-    tree = _Scores.of(page)
+    tree = _Scores(page)
     best = max(_contenders(page, tree), key=tree.score)
     if not tree.score(best):
         return ""
@@ -65,33 +64,20 @@ def article_text(html: str) -> str:
     return "\n".join(block.text for block in page.only(kept).blocks)
 
 
-@dataclass
 class _Scores:
     """Per element: its points, and the characters, links, blocks and headlines below it."""
 
-    points: Counter
-    n_chars: Counter
-    n_linked: Counter
-    n_blocks: Counter
-    n_headlines: Counter
-
-    @classmethod
-    def of(cls, page: Page) -> "_Scores":
-        tree = cls(
-            Counter(),
-            page.totals(lambda block: len(block.text)),
-            page.totals(lambda block: block.n_linked),
-            page.totals(lambda block: 1),
-            page.totals(lambda block: block.is_headline),
-        )
+    def __init__(self, page: Page):
+        self.n_chars = page.totals(lambda block: len(block.text))
+        self.n_linked = page.totals(lambda block: block.n_linked)
+        self.n_blocks = page.totals(lambda block: 1)
+        self.n_headlines = page.totals(lambda block: block.is_headline)
+        self.own_points, self.points = Counter(), Counter()
         for block in page.blocks:
-            container, points = tree.container_of(block), _points(block.text)
-            for share in _SHARES_BY_DISTANCE:
-                if container is None:
-                    break
-                tree.points[container] += share * points
-                container = container.parent
-        return tree
+            self.own_points[self.container_of(block)] += _points(block.text)
+        for container, points in self.own_points.items():
+            for share, ancestor in zip(_SHARES_BY_DISTANCE, container.lineage()):
+                self.points[ancestor] += share * points
 
     def container_of(self, block: Block) -> Element:
         """A block's holder, or the holder's parent if the holder is just that paragraph."""
@@ -103,11 +89,13 @@ class _Scores:
         return self.n_linked[element] / max(self.n_chars[element], 1)
 
     def score(self, element: Element) -> float:
-        score = self.points[element] * (1 - self.link_density(element))
-        if score and element.parent:
-            score *= _CONTENT_BONUS if is_content(element) else 1
-            score *= _HEADLINE_BONUS if self.n_headlines[element] else 1
-        return score
+        """Hints raise only the points of an element's own paragraphs, so wrappers gain nothing."""
+        points, own = self.points[element], self.own_points[element]
+        if own and element.parent:
+            bonus = _CONTENT_BONUS if is_content(element) else 1
+            bonus *= _HEADLINE_BONUS if self.n_headlines[element] else 1
+            points += (bonus - 1) * own
+        return points * (1 - self.link_density(element))
 
 
 def _points(text: str) -> float:
@@ -123,11 +111,9 @@ def _contenders(page: Page, tree: _Scores) -> list[Element]:
 
 def _whole_article(best: Element, tree: _Scores) -> Element:
     """The article element around the best container, or else the container with its wrappers."""
-    element = best
-    while element and element.tag != "article":
-        element = element.parent
-    if element:
-        return element
+    for element in best.lineage():
+        if element.tag == "article":
+            return element
     n_chars = tree.n_chars
     while best.parent and (best.tag in _PART_TAGS or n_chars[best.parent] == n_chars[best]):
         best = best.parent
@@ -146,7 +132,8 @@ def _continues(sibling: Element, article: Element, best: Element, tree: _Scores)
         return is_named or tree.points[sibling] >= _SIBLING_SHARE * tree.points[best]
     if article.tag in ("article", "main"):
         return False
-    return sibling.tag in _PART_TAGS or tree.points[sibling] >= _SIBLING_SHARE * tree.score(best)
+    is_loose_part = sibling.tag in _PART_TAGS and not tree.n_headlines[article]
+    return is_loose_part or tree.own_points[sibling] >= _SIBLING_SHARE * tree.score(best)
 
 
 def _is_link_list(element: Element, tree: _Scores) -> bool:

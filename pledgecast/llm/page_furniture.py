@@ -1,7 +1,8 @@
 """What markup itself says about the parts of a page that surround an article."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import takewhile
 
 from pledgecast.llm.html_tree import Block, Element, Page
 
@@ -30,19 +31,22 @@ _BYLINE_CHARS = 60
 
 
 def without_furniture(page: Page) -> Page:
-    """Drop what is marked as furniture, unless it wraps the article or is the article's title."""
-    n_chars = page.totals(lambda block: len(block.text) * (not block.is_headline))
+    """Drop what is marked as furniture, unless it wraps the article.
+
+    Of the article's own header, the headline stays.
+    """
     n_headlines = page.totals(lambda block: block.is_headline)
+    wrappers, remarks = _wrappers(page, n_headlines), _remarks(page, n_headlines)
     root, *others = page.elements
-    kept, in_article, remarks = {root}, set(), _remarks(page)
+    kept, in_article, in_header = {root}, set(), set()
     for element in others:
-        if is_content(element) or element.parent in in_article:
+        if element.parent in in_article or is_content(element):
             in_article.add(element)
-        has_most = 2 * n_chars[element] > n_chars[root]
-        is_wrapper = has_most and n_headlines[element] == n_headlines[root]
-        is_spared = n_headlines[element] > 0 and (is_wrapper or element in in_article)
-        is_unwanted = element in remarks or is_furniture(element)
-        if element.parent in kept and (is_spared or not is_unwanted):
+        is_unwanted = element in remarks or (is_furniture(element) and element not in wrappers)
+        if element.parent in in_header or (is_unwanted and element in in_article):
+            in_header.add(element)
+            is_unwanted = not n_headlines[element]
+        if element.parent in kept and not is_unwanted:
             kept.add(element)
     return page.only(kept)
 
@@ -72,31 +76,50 @@ def _names(element: Element) -> list[set[str]]:
     return [words for words in worded if not words & _LAYOUT_WORDS]
 
 
-def _remarks(page: Page) -> set[Element]:
-    """Unmarked reader comments: siblings of one style that all open with a byline, after a title.
+def _wrappers(page: Page, n_headlines: Counter) -> set[Element]:
+    """The elements with most of the page's prose that are forms or also hold all its headlines."""
+    prose = page.totals(lambda block: len(block.text) * _is_prose(block))
+    root = page.elements[0]
+    return {
+        element
+        for element in page.elements
+        if 2 * prose[element] > prose[root]
+        and n_headlines[element] == n_headlines[root]
+        and (n_headlines[root] or element.tag == "form")
+    }
+
 
-    A parent that holds nothing else but a caption goes with them.
+def _remarks(page: Page, n_headlines: Counter) -> set[Element]:
+    """Unmarked reader comments: a list, after the article, of posts that all open with a byline.
+
+    A list that holds nothing else but a caption goes as a whole.
     """
     n_blocks = page.totals(lambda block: 1)
-    openings, has_begun = {}, False
+    openings, late = {}, set()
+    has_title, has_begun = not n_headlines[page.elements[0]], False
     for block in page.blocks:
-        element = block.holder
-        while element and element not in openings:
-            openings[element] = has_begun and n_blocks[element] > 1 and _is_byline(block)
-            element = element.parent
-        has_begun |= block.is_headline
+        for element in takewhile(lambda at: at not in openings, block.holder.lineage()):
+            openings[element] = block
+            if has_begun:
+                late.add(element)
+        has_begun |= has_title and _is_prose(block)
+        has_title |= block.is_headline
     runs = defaultdict(list)
     for element in openings:
-        if element.tag in _POST_TAGS:
+        if element.tag in _POST_TAGS and element.parent in late and not n_headlines[element.parent]:
             runs[element.parent, element.style].append(element)
     remarks = set()
-    for (parent, _), run in runs.items():
-        if len(run) > 1 and all(map(openings.get, run)):
-            is_whole = n_blocks[parent] <= sum(map(n_blocks.get, run)) + 1
-            remarks.update([parent, *run] if is_whole else run)
+    for (parent, _), posts in runs.items():
+        if len(posts) > 1 and all(n_blocks[p] > 1 and _is_byline(openings[p]) for p in posts):
+            is_whole = n_blocks[parent] <= sum(map(n_blocks.get, posts)) + 1
+            remarks.update([parent] if is_whole else posts)
     return remarks
 
 
+def _is_prose(block: Block) -> bool:
+    return len(block.text) - block.n_linked > _BYLINE_CHARS and not block.is_headline
+
+
 def _is_byline(block: Block) -> bool:
     tag, class_name = block.holder.style
     is_set_apart = tag in _BYLINE_TAGS or (tag == "p" and bool(class_name or block.n_linked))

@@ -27,8 +27,8 @@ FRAGMENTS = (
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1>{ASIDE}</header><nav>{LINKS}</nav><main><article>"
-    f"<header>{HEADLINE}</header>{BODY}<footer>{ASIDE}</footer></article><aside>{ASIDE}</aside>"
-    f"<section>{REMARKS}</section></main>",
+    f"<header>{HEADLINE}<p>By me</header>{BODY}<footer>{ASIDE}</footer></article>"
+    f"<aside>{ASIDE}</aside><section>{REMARKS}</section></main>",
     "class names": f'<div class="page has-sidebar"><div id="cookieNotice">{ASIDE}</div>'
     f'<div class="post">{HEADLINE}{FIRST}<div class="ad-slot">{ASIDE}</div>{SHORT}{SECOND}{LAST}'
     f'<div id="comments">{REMARKS * 5}</div></div><div class="sidebar">{ASIDE * 9}</div></div>',
@@ -44,6 +44,8 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>{HEADLINE}{'<br><br>'.join(PARAGRAPHS)}</div>",
     "divisions": f"<div>{HEADLINE}{BODY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
     "one big form": f"<form><div>{LINKS}</div><div>{HEADLINE}{BODY}</div></form>",
+    "hinted wrapper": f'<main><div class="a">{HEADLINE}{BODY}</div><div class="b">{ASIDE * 2}</div>'
+    f"<div>{REMARKS}</div>{ASIDE}</main>",
     "unclosed tags": f"<article>{HEADLINE}{BODY.replace('</p>', '<b>')}</article><footer>{ASIDE}",
     "things inside": f'<article>{HEADLINE}{FIRST}<script>a="</p><p>"</script><!-- <p>no -->{SHORT}'
     f'<form>{ASIDE}<button>Send</button></form><div hidden>{ASIDE}</div><span class="ad">Buy</span>'
@@ -57,6 +59,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert article_text(page).split("\n") == [TITLE, *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("wrapper", ["div", "form"])
+def test_an_article_without_a_headline_outscores_longer_comments(wrapper):
+    page = f'<{wrapper}>{LINKS}<div class="a">{BODY}</div><div class="b">{REMARKS * 3}</div>'
+    assert article_text(page).split("\n") == PARAGRAPHS
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;lt;\n\t<b>b</b>c&nbsp;&#x1F680; <a href=/>d</a> 1 < 2<li>e</article>"
     assert article_text(page) == "a&lt; bc 🚀 d 1 < 2\ne"
