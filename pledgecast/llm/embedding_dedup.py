@@ -54,7 +54,7 @@ def near_duplicate_vectors(
     width = F.size("vector")
     searches = (
         _search(distinct.where(width == size).drop("digest"), n_vectors, threshold, settings)
-        for size, n_vectors in distinct.groupBy(width).count().collect()
+        for size, n_vectors in distinct.groupBy(width).count().where("count > 1").collect()
     )
     nothing = small_table(embeddings.sparkSession, _LINKS, [])
     links = materialize(reduce(DataFrame.unionByName, searches, nothing))

@@ -95,7 +95,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep every page, by the rules or else by the labels of its host's documents."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, _page_outcomes(pages, data_dir), URL_RULES)
+    return filter_urls(pages, _page_outcomes(pages, data_dir), URL_RULES).drop("url")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
