@@ -50,7 +50,7 @@ _HARMLESS = (
     *("#.# ##.# #.## ##.#", "W-########", "W/##########", "HH-H-H-H-HHH", "W @ N#", "W @W", "W@#x"),
 )
 
-_PASSAGE_WORDS = 12
+_PASSAGE_CHARS = 160
 _MAY_BE_PERSONAL = re.compile(r"[0-9@]")
 
 
@@ -80,14 +80,16 @@ def planted_examples(
 
 def _examples(carrier: str, n_examples: int) -> list[tuple[str, list[Span]]]:
     chance = Random(carrier)
-    words = [word for word in carrier.split() if not _MAY_BE_PERSONAL.search(word)]
-    return [_example(words, chance) for _ in range(n_examples)]
+    return [_example(carrier, chance) for _ in range(n_examples)]
 
 
-def _example(words: list[str], chance: Random) -> tuple[str, list[Span]]:
+def _example(carrier: str, chance: Random) -> tuple[str, list[Span]]:
     """A passage with one insertion, or with two in a row whose digits run into each other."""
+    start = chance.randint(0, max(len(carrier) - _PASSAGE_CHARS, 0))
+    passage = carrier[start : start + _PASSAGE_CHARS].split()
+    words = [word for word in passage if not _MAY_BE_PERSONAL.search(word)]
     at = chance.randint(0, len(words))
-    text, spans = "".join(f"{word} " for word in words[max(at - _PASSAGE_WORDS, 0) : at]), []
+    text, spans = "".join(f"{word} " for word in words[:at]), []
     for _ in range(chance.choice((1, 1, 1, 2))):
         cue, value, kind = _insertion(chance)
         if cue:
@@ -95,7 +97,7 @@ def _example(words: list[str], chance: Random) -> tuple[str, list[Span]]:
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
         text += value + chance.choice((" ", " ", " ", ", ", ". ", "\n"))
-    return text + " ".join(words[at : at + _PASSAGE_WORDS]), spans
+    return text + " ".join(words[at:]), spans
 
 
 def _insertion(chance: Random) -> tuple[str, str, str | None]:

@@ -75,6 +75,11 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert len(redacted) == 2 * len(expected) and dict(redacted) == expected
 
 
+def test_examples_stay_short_however_long_a_word_is(spark):
+    examples = planted_examples(corpus(spark, ["a" * 1_000_000]), n_examples=40)
+    assert examples.agg(F.max(F.length("text"))).first()[0] < 400
+
+
 def test_examples_without_candidates_are_refused(spark):
     examples = small_table(spark, f"text string, spans {spans.SPANS}", [("a", []), (None, None)])
     with pytest.raises(ValueError, match="too few examples"):
