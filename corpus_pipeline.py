@@ -2,23 +2,32 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder
 and read again, so a failure costs one stage at most.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.llm.boilerplate import remove_boilerplate
 from pledgecast.llm.decontamination import drop_contaminated
 from pledgecast.llm.frames import free_name
-from pledgecast.llm.packing import pack_documents
+from pledgecast.llm.packing import assemble_sequences, pack_documents
 from pledgecast.llm.quality import drop_low_quality
 from pledgecast.llm.queries import corpus_encoder, quality_model, with_length
 from pledgecast.llm.simhash import drop_near_duplicates
 from pledgecast.llm.tables import read_corpus_table, read_corpus_texts
+from pledgecast.session import build_session
+from pledgecast.sources.outputs import replace_parquet
 from pledgecast.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labels, rejects."""
+    """Drop the documents that a classifier, fitted on the folder's labels, rejects.
+
+    Null texts score like empty ones and repeated rows alike. Without labels, all documents stay.
+    """
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
@@ -32,17 +41,26 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Wordless texts are one group."""
+    """Keep the smallest id of each group of near duplicates. Null and wordless texts are one.
+
+    Of a repeated row one copy stays, and documents without an id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that take a twentieth or more of their words from the benchmark."""
+    """Drop the documents that take a twentieth or more of their words from the benchmark.
+
+    Null and wordless texts quote nothing, and stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its ids, a place in a sequence."""
+    """Tokenize the documents and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is just its end token.
+    """
     return pack_documents(docs, corpus_encoder())
 
 
@@ -56,10 +74,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the packed pieces."""
+    """Apply all stages to the folder's ``documents`` and return the packed pieces.
+
+    Extra columns pass through all stages but the last, and no documents give no pieces.
+    """
     folder = new_folder(spark, "corpus")
     docs = read_corpus_texts(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder, and store one row of token ids per sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus")
+    parser.add_argument("output")
+    paths = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), paths.corpus)
+    replace_parquet(assemble_sequences(pieces), paths.output)
+
+
+if __name__ == "__main__":
+    main()
