@@ -6,27 +6,34 @@ format and context, and thresholds that were calibrated on held-out examples pic
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pledgecast.llm.frames import hash_sample
 from pledgecast.llm.pii_candidates import KINDS, certain_spans
 from pledgecast.llm.pii_features import CANDIDATES, feature_vector, propose
 from pledgecast.llm.spans import SPANS, Span, in_text_order
-from pledgecast.llm.texts import map_texts
+from pledgecast.llm.texts import map_texts, utf8
 from pledgecast.sources import folders
 from pledgecast.workspace import materialize
 
 _N_BINS = 20
 _ONE_HELD_OUT_IN = 4
 _CANDIDATES_PER_TASK = 50_000
+_CANDIDATES_PER_BATCH = 10_000
+_FINDINGS = f"known {SPANS}, candidates {CANDIDATES}"
 
 
 @dataclass(frozen=True)
@@ -68,12 +75,13 @@ def fit_pii_model(
     false alarms. Examples that give either part no candidate raise a ``ValueError``.
     """
     chosen = hash_sample(materialize(examples), "text", max_examples)
+    candidates = map_texts(F.col("text"), lambda text: list(propose(text)), CANDIDATES)
     span = F.struct(*Span._fields)
     labelled = materialize(
-        _with_features(chosen.select("*", F.inline(map_texts(F.col("text"), propose, CANDIDATES))))
+        _with_features(chosen.select("*", F.inline(candidates)))
         .withColumn("label", F.zeroifnull(F.array_contains("spans", span).cast("double")))
         .withColumn("held_out", F.pmod(F.hash("text"), _ONE_HELD_OUT_IN) == 0)
-        .select("kind", "features", "label", "held_out")
+        .select("kind", "features", "label", "held_out", F.xxhash64("text", span).alias("order"))
     )
     sizes = dict(labelled.groupBy("held_out").count().collect())
     if len(sizes) < 2:
@@ -82,7 +90,7 @@ def fit_pii_model(
     held_out = labelled.where("held_out")
     trees = GBTClassifier(
         maxIter=n_trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=4, seed=0
-    ).fit(fitting)
+    ).fit(fitting.sortWithinPartitions("order"))
     calibration = IsotonicRegression(
         featuresCol="rawPrediction", featureIndex=1, predictionCol="chance"
     )
@@ -100,25 +108,45 @@ def find_pii(
     them out. Null and empty texts have none. Every row gives one row, also a repeated one or one
     without a key. Other columns are ignored.
     """
-    findings = map_texts(
-        F.col(text),
-        lambda content: (certain_spans(content), propose(content)),
-        f"known {SPANS}, candidates {CANDIDATES}",
-    )
-    scanned = materialize(
-        documents.select(F.col(key).alias("id"), findings.alias("found")).select(
-            "id", "found.*", F.monotonically_increasing_id().alias("row")
-        )
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(key).alias("id"),
+        utf8(F.col(text)).alias("text"),
     )
+    key_type = texts.schema["id"].dataType.simpleString()
+    schema = StructType.fromDDL(f"row bigint, id {key_type}, {_FINDINGS}")
+    scanned = materialize(texts.mapInArrow(partial(_scan, to_arrow_schema(schema)), schema))
     accepted = _merge_overlaps(model.accept(scanned.select("row", F.inline("candidates"))))
-    everything = F.array_union("known", F.coalesce("accepted", F.array()))
-    return scanned.join(accepted.hint("merge"), "row", "left").select(
-        F.col("id").alias(key),
-        in_text_order(F.col("known"), KINDS).alias("known"),
-        in_text_order(everything, KINDS).alias("spans"),
+    known = F.col("known")
+    everything = F.array_union(known, F.coalesce("accepted", F.array()))
+    return (
+        scanned.where(known.isNotNull())
+        .join(accepted.hint("merge"), "row", "left")
+        .select(
+            F.col("id").alias(key),
+            in_text_order(known, KINDS).alias("known"),
+            in_text_order(everything, KINDS).alias("spans"),
+        )
     )
 
 
+def _scan(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of known spans per text, and rows of candidates: a table of numbers has millions."""
+    for batch in batches:
+        found, n_candidates = [], 0
+        for row, key, data in zip(*batch.columns):
+            text = data.as_py().decode(errors="replace")
+            found.append({"row": row, "id": key, "known": certain_spans(text)})
+            proposals = propose(text)
+            while some := list(islice(proposals, _CANDIDATES_PER_BATCH)):
+                found.append({"row": row, "candidates": some})
+                n_candidates += len(some)
+                if n_candidates >= _CANDIDATES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(found, schema)
+                    found, n_candidates = [], 0
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+
 def _with_features(candidates: DataFrame) -> DataFrame:
     # A generator keeps later filters from computing the features over again.
     return candidates.withColumn("features", F.explode(F.array(feature_vector())))

@@ -44,11 +44,12 @@ def certain_spans(text: str) -> list[Span]:
     return spans
 
 
-def candidate_spans(text: str) -> list[Span]:
+def candidate_spans(text: str) -> Iterator[Span]:
     """Everything that might be personal data, in overlapping readings. Most of it is not."""
-    colons = _IP_V6.finditer(text) if text.count(":") > 1 else ()
-    addresses = (Span(IP, *match.span()) for match in colons)
-    return sorted({*_loose_emails(text), *_digit_groups(text), *addresses})
+    yield from _loose_emails(text)
+    yield from _digit_groups(text)
+    if text.count(":") > 1:
+        yield from (Span(IP, *match.span()) for match in _IP_V6.finditer(text))
 
 
 def passes_luhn(value: str) -> bool:

@@ -1,5 +1,7 @@
 """Candidates for personal data as rows, and the format and context features of those rows."""
 
+from collections.abc import Iterator
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,21 +44,13 @@ _LEFT_CONTEXTS = (r"[\p{L}\d_]\z", r"\d[./-]\z", r"\d\)? \z", r"\p{L}[./=_-]\z",
 _RIGHT_CONTEXTS = (r"\A[\p{L}\d_]", r"\A[.,:/-]\d", r"\A\)? \(?\d", r"\A \d+\.\d", r"\A \d{9}")
 
 
-def propose(text: str) -> list[tuple]:
+def propose(text: str) -> Iterator[tuple]:
     """The ``CANDIDATES`` of a text, each with its characters, its context and its checks."""
-    return [
-        (
-            kind,
-            start,
-            end,
-            value := text[start:end],
-            text[max(start - _CONTEXT_CHARS, 0) : start],
-            text[end : end + _CONTEXT_CHARS],
-            passes_luhn(value),
-            is_ip_address(value),
-        )
-        for kind, start, end in candidate_spans(text)
-    ]
+    for kind, start, end in candidate_spans(text):
+        value = text[start:end]
+        before = text[max(start - _CONTEXT_CHARS, 0) : start]
+        after = text[end : end + _CONTEXT_CHARS]
+        yield kind, start, end, value, before, after, passes_luhn(value), is_ip_address(value)
 
 
 def feature_vector() -> Column:

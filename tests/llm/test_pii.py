@@ -42,7 +42,7 @@ def test_the_linear_scan_finds_what_the_plain_patterns_find(text):
 def test_a_long_run_takes_linear_time(unit):
     text, start = f"+1{unit * 200_000} @b.c", time.process_time()
     pii_candidates.certain_spans(text)
-    pii_candidates.candidate_spans(text)
+    list(pii_candidates.candidate_spans(text))
     assert time.process_time() - start < 10
 
 
@@ -75,6 +75,13 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert len(redacted) == 2 * len(expected) and dict(redacted) == expected
 
 
+def test_a_text_of_very_many_candidates_is_judged_to_its_end(spark, model):
+    text = " ".join(f"{number % 97}.{number % 7}" for number in range(3000)) + " call 202-555-0143"
+    (row,) = pii.find_pii(corpus(spark, [text]), model).collect()
+    assert len(list(pii_candidates.candidate_spans(text))) > 20_000
+    assert row.spans == [("phone", len(text) - 12, len(text))]
+
+
 def test_examples_stay_short_however_long_a_word_is(spark):
     examples = planted_examples(corpus(spark, ["a" * 1_000_000]), n_examples=40)
     assert examples.agg(F.max(F.length("text"))).first()[0] < 400

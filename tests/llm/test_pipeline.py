@@ -53,3 +53,11 @@ def test_junk_notices_copies_and_quotes_go_and_the_rest_stays(odd_corpus_dir, ru
     assert not any(NOTICE in text for text in texts if text != NOTICE)
     assert texts.count(prose("copied", 300)) == 1
     assert not any(prose("exam", 30) in text.lower() for text in texts)
+
+
+def test_the_command_line_stores_full_sequences(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", tiny_dir, str(tmp_path)])
+    corpus_pipeline.main()
+    lengths = [len(row.ids) / 4 for row in spark.read.parquet(str(tmp_path)).collect()]
+    assert max(lengths) == 4096 and sum(lengths) > 0.95 * 4096 * len(lengths)
