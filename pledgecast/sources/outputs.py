@@ -17,6 +17,7 @@ RUNS_FOLDER = "_runs"
 
 _PURPOSE = "the table of a batch job"
 _ROWS = "rows"
+_SUCCESS_MARKER = "_SUCCESS"
 _NAME_SEPARATOR = "."
 
 
@@ -60,22 +61,26 @@ def run_files(spark: SparkSession, folder: str, run: str) -> list[str]:
 
 
 def _publish(spark: SparkSession, folder: str, runs: versions.Version, earlier: list[str]) -> None:
+    """Swap the files. Spark's success marker is absent for as long as the folder is mixed."""
     (run,) = runs.paths
-    staged = f"{run}/{_ROWS}"
-    # Some readers search hidden subfolders too, so files that no longer count lose their suffix.
-    retired = {
-        f"{folder}/{name}": runs.path_of(name.replace(_NAME_SEPARATOR, f"/{_ROWS}/", 1))
-        for name in earlier
-    }
-    abandoned = {
-        path: path
-        for path in folders.files_below(spark, runs.folder)
-        if path.endswith(".parquet") and f"/{_name_of(run)}/" not in path
-    }
-    folders.move(spark, {old: f"{new}.superseded" for old, new in (abandoned | retired).items()})
+    staged, marker = f"{run}/{_ROWS}", f"{folder}/{_SUCCESS_MARKER}"
+    retired = {marker: f"{run}/{_SUCCESS_MARKER}"} if folders.exists(spark, marker) else {}
+    retired |= {path: path for path in _unpublished_files(spark, runs)}
+    for name in earlier:
+        retired[f"{folder}/{name}"] = runs.path_of(name.replace(_NAME_SEPARATOR, f"/{_ROWS}/", 1))
+    # Some readers search hidden subfolders too, so files that no longer count change their suffix.
+    folders.move(spark, {old: f"{new}.superseded" for old, new in retired.items()})
     prefix = f"{folder}/{_name_of(run)}{_NAME_SEPARATOR}"
     names = folders.child_names(spark, staged, "part-*")
     folders.move(spark, {f"{staged}/{name}": prefix + name for name in names})
+    folders.write_text(spark, marker, "")
+
+
+def _unpublished_files(spark: SparkSession, runs: versions.Version) -> Iterator[str]:
+    """What is left of the attempts at the newest run and at the one before it."""
+    for number in range(max(runs.n_commits - 2, 0), runs.n_commits):
+        for attempt in set(runs.attempts_at(spark, number)) - set(runs.paths):
+            yield from (p for p in folders.files_below(spark, attempt) if p.endswith(".parquet"))
 
 
 def _name_of(run: str) -> str:

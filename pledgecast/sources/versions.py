@@ -52,6 +52,11 @@ class Version:
         """An unused name for a part of the next version."""
         return f"v{self.n_commits:0{_NUMBER_WIDTH}}-{uuid4().hex[:8]}"
 
+    def attempts_at(self, spark: SparkSession, number: int) -> list[str]:
+        """The paths of all parts that were begun for one version, whether or not they made it."""
+        names = folders.child_names(spark, self.folder, f"v{number:0{_NUMBER_WIDTH}}-*")
+        return list(map(self.path_of, names))
+
     def commit(self, spark: SparkSession, parts: Sequence[Part]) -> "Version":
         """Make ``parts``, which must be written completely, the content of the folder."""
         listing = json.dumps([asdict(part) for part in parts])

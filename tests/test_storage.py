@@ -30,6 +30,7 @@ def leave_half_written(spark, folder):
 
 
 def assert_every_reader_gets(spark, folder, expected):
+    assert Path(folder, "_SUCCESS").exists()
     assert ids(files.read_parquet(spark, folder)) == expected
     assert ids(spark.read.parquet(folder)) == expected
     assert ids(spark.read.parquet(f"{folder}/*.parquet")) == expected
@@ -62,7 +63,7 @@ def test_every_reader_gets_the_last_complete_run(spark, tmp_path):
     assert_every_reader_gets(spark, folder, [])
 
 
-@pytest.mark.parametrize("n_moves", [1, 5])
+@pytest.mark.parametrize("n_moves", [2, 6])
 def test_a_half_published_run_is_still_read_whole(spark, tmp_path, monkeypatch, n_moves):
     folder, move, budget = str(tmp_path), folders.move, iter(range(n_moves))
 
@@ -77,6 +78,7 @@ def test_a_half_published_run_is_still_read_whole(spark, tmp_path, monkeypatch,
         patched.setattr(folders, "move", move_a_few)
         outputs.replace_parquet(spark.range(4, 8, 1, 4), folder)
     assert ids(files.read_parquet(spark, folder)) == [4, 5, 6, 7]
+    assert not (tmp_path / "_SUCCESS").exists()
     outputs.replace_parquet(spark.range(8, 9), folder)
     assert_every_reader_gets(spark, folder, [8])
 
