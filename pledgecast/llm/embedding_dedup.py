@@ -41,8 +41,9 @@ def near_duplicate_vectors(
     ``settings`` bounds the share of true ones that are missed.
 
     A vector that is null, empty, zero, or holds a null or non-finite number links with nothing, as
-    does a row without a key. Vectors of different lengths are never linked. A repeated row is a
-    copy like any other, and gets the same answer. Other columns are ignored; no rows give no rows.
+    does a row without a key. Vectors of different lengths are never linked. A key stands for one
+    vector: a repeated row is a copy like any other, and gets the same answer. Other columns are
+    ignored, and no rows give no rows.
     """
     rows = embeddings.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
     rows = rows.withColumn("digest", F.when(F.col("id").isNotNull(), _digest(F.col("vector"))))
@@ -96,7 +97,7 @@ def _search(
     vectors: DataFrame, n_vectors: int, threshold: float, settings: ForestSettings
 ) -> DataFrame:
     """The links among distinct vectors of one length."""
-    sample = hash_sample(vectors, "id", settings.sample_size, n_vectors).toArrow()
+    sample = hash_sample(vectors, "vector", settings.sample_size, n_vectors).toArrow()
     forest = Forest.grow(_matrix(sample), n_vectors, threshold, settings)
     routed = materialize(
         vectors.mapInArrow(

@@ -13,11 +13,12 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion disqus "
+    "foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
+    "notification pager pagination popup promo rail recommended related replies reply respond "
+    "responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar trending widget widgets".split()
 )
 
 # Words in class names that mark content, and those that describe a layout, as in has-sidebar.

@@ -45,6 +45,7 @@ _AMBIGUOUS = {PHONE: ("N#########", "0##########", "N##-####", "N## ### ####", "
 _HARMLESS = (
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "20##-0#-2# 1#:3#:0#", "1#:2#:3#", "19##-20##"),
     *("N ### ###", "N#.###.###", "$N######", "N####.##", "#.########", "1#########", "N#######"),
+    *("#.################", "N#.###############", "0.##########", "0x################"),
     *("1############", "978-#-###-#####-#", "978##########", "#.##.#.####", "v#.#.##.#"),
     *("#.#.#.#.#.#", "N##.9##.8##.7##", "## ## ### # ####", "19## 20## 19## 20## 20##"),
     *("#.# ##.# #.## ##.#", "W-########", "W/##########", "HH-H-H-H-HHH", "W @ N#", "W @W", "W@#x"),

@@ -66,6 +66,7 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
         "so +1 (202) 555-0143 4111111111111111 and": "so [PHONE] [CARD] and",
         "seen from 2001:db8::8a2e:7334 twice": "seen from [IP] twice",
         "On 2021-03-14 15:09:26 it cost 1 250 000.": "On 2021-03-14 15:09:26 it cost 1 250 000.",
+        "so pi is 3.1415926535897932 here": "so pi is 3.1415926535897932 here",
         "": "",
         None: None,
     }
