@@ -35,6 +35,12 @@ def row_bytes(table: DataFrame) -> Column:
     return sum(map(F.zeroifnull, sizes), fixed)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table that is cheap to compute against the broadcast budget."""
+    n_bytes = table.agg(F.zeroifnull(F.sum(row_bytes(table)))).first()[0]
+    return n_bytes <= broadcast_budget(table.sparkSession)
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """A table with one row per ``key``, whose ``uses`` column says how many rows hold that key."""

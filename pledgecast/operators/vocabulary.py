@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pledgecast.concurrency import run_concurrently
 from pledgecast.functions.metrics import inverse_document_frequency
 from pledgecast.functions.text import mentions_any, run_ends, tokenize
-from pledgecast.operators.lookup import LookupTable
+from pledgecast.operators.lookup import LookupTable, broadcast_budget, fits_broadcast
 from pledgecast.operators.ranking import rank_all, top_k_per_group
 from pledgecast.workspace import materialize
 
@@ -117,10 +117,21 @@ def count_vectorize(documents: DataFrame, key: str, vocabulary: LookupTable) ->
 
 
 def tfidf(
-    documents: DataFrame, key: str, vocabulary: LookupTable, has_all_terms: bool = False
+    documents: DataFrame,
+    key: str,
+    vocabulary: LookupTable,
+    excluded: DataFrame | None = None,
+    has_all_terms: bool = False,
 ) -> DataFrame:
-    """Each document's ``weight`` of the terms it holds, for a vocabulary fitted on them all."""
-    counted = vocabulary.attach(term_counts(documents, key), ["df"], unknown_are_rare=has_all_terms)
+    """Each document's ``weight`` of the terms it holds, for a vocabulary fitted on them all.
+
+    If the vocabulary is too large to broadcast, a short list of the terms ``excluded`` from it is
+    applied first: stop words are a good part of what would be shuffled.
+    """
+    counts = term_counts(documents, key)
+    if excluded is not None and vocabulary.n_bytes > broadcast_budget(documents.sparkSession):
+        counts = without_terms(counts, F.broadcast(excluded) if fits_broadcast(excluded) else None)
+    counted = vocabulary.attach(counts, ["df"], unknown_are_rare=has_all_terms)
     return counted.select(key, "term", (F.col("count") * idf(documents)).alias("weight"))
 
 

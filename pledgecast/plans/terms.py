@@ -76,9 +76,9 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's TF-IDF weights, without English stop words but with once-only terms."""
-    campaigns = _campaigns(spark, data_dir)
-    terms = vocabulary.fit_vocabulary(campaigns, excluded=english_stop_terms(spark, data_dir))
-    return vocabulary.tfidf(campaigns, "row_id", terms)
+    campaigns, unwanted = _campaigns(spark, data_dir), english_stop_terms(spark, data_dir)
+    terms = vocabulary.fit_vocabulary(campaigns, excluded=unwanted)
+    return vocabulary.tfidf(campaigns, "row_id", terms, unwanted)
 
 
 def top_terms_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
