@@ -1,6 +1,6 @@
 """Parquet tables that are kept current by writing only what changed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,13 +11,15 @@ from pyspark.sql.types import StructType
 from pledgecast.operators.lookup import broadcast_budget, row_bytes
 from pledgecast.sources import folders, versions
 from pledgecast.sources.versions import Part, Version
-from pledgecast.workspace import scratch_table
+from pledgecast.workspace import scratch_table, shuffle_partitions
 
 # Where to keep parts that must be merged before use, so that no plain reader picks them up.
-UNMERGED_FOLDER = "unmerged"
+UNMERGED_FOLDER = "_unmerged"
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class GrowingTable:
@@ -79,11 +81,15 @@ class GrowingTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of wide rows, one per non-null ``key``, that takes loads of changed rows.
+    """A table of wide rows, one per non-null ``key``, whose unchanged rows are never shuffled.
+
+    It is stored as a base, partitioned by a hash of the key, and an overlay with the final rows of
+    all keys changed since. A small load reads only the partitions of its keys and rewrites only
+    the overlay. Once the overlay's keys outgrow the broadcast budget, it is folded into a new base,
+    as many partitions at a time as the budget has room for. The first load fixes their number, at
+    the session's number of shuffle partitions.
 
-    It is stored as a base and an overlay that holds the final rows of all keys changed since. The
-    overlay's keys always fit the broadcast budget, so reading shuffles nothing, and a load merges
-    only the rows of its own keys. Once they no longer fit, the overlay is folded into a new base.
+    ``merge`` picks one of each key's rows, and the same one when it meets them again.
     """
 
     folder: str
@@ -93,39 +99,68 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows. Columns that a load lacked are null for its rows."""
-        return self._current(_read_stored(spark, self._version(spark)))
+        base, *overlay = _read_stored(spark, self._version(spark))
+        return _union([self._without(base, overlay), *overlay]).drop(_BUCKET)
 
     def apply(self, load: DataFrame) -> None:
         """Merge a load that has one row per key into the table."""
         spark = load.sparkSession
         folders.claim(spark, self.folder, self.purpose)
         version = self._version(spark)
+        n_buckets = version.parts[0].n_buckets if version.parts else shuffle_partitions(spark)
+        load = load.withColumn(_BUCKET, F.pmod(F.hash(self.key), n_buckets))
         if not version.parts:
-            version.commit(spark, [_write_part(load, version)])
+            version.commit(spark, [_write_base([load], version, n_buckets)])
             return
-        base, *overlay = stored = _read_stored(spark, version)
+        base, *overlay = _read_stored(spark, version)
         with scratch_table(load) as changes:
-            keys = _union([*overlay, changes]).select(self.key).distinct()
-            if keys.agg(F.zeroifnull(F.sum(row_bytes(keys)))).first()[0] <= broadcast_budget(spark):
-                touched = self._filter(base, changes, "semi")
-                kept, rows = version.parts[:1], self._current([touched, *overlay])
+            keys = _union([*overlay, changes]).select(_BUCKET, self.key).distinct()
+            key_bytes = dict(keys.groupBy(_BUCKET).agg(F.sum(row_bytes(keys))).collect())
+            if sum(key_bytes.values()) <= broadcast_budget(spark):
+                touched = base.where(F.col(_BUCKET).isin(*key_bytes))
+                newest = _write_part(self._new_overlay(touched, changes, overlay), version)
+                parts = [version.parts[0], newest]
             else:
-                kept, rows = [], self._current(stored)
-            part = _write_part(self.merge(_union([rows, changes])), version)
-        version.commit(spark, [*kept, part])
+                waves = _waves(key_bytes, n_buckets, broadcast_budget(spark))
+                folded = (self._folded([base, changes, *overlay], *wave) for wave in waves)
+                parts = [_write_base(folded, version, n_buckets)]
+        version.commit(spark, parts)
 
     def _version(self, spark: SparkSession) -> Version:
         return versions.latest(spark, f"{self.folder}/{UNMERGED_FOLDER}")
 
-    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        base, overlay = parts
-        return _union([self._filter(base, overlay, "anti"), overlay])
+    def _new_overlay(
+        self, base: DataFrame, changes: DataFrame, overlay: Sequence[DataFrame]
+    ) -> DataFrame:
+        challenged = self._without(self._filter(base, [changes], "semi"), overlay)
+        return self.merge(_union([challenged, *overlay, changes]))
+
+    def _folded(self, parts: Sequence[DataFrame], buckets: range, keys_fit: bool) -> DataFrame:
+        """Some partitions with everything merged in. Only one with too many keys is shuffled."""
+        in_wave = F.col(_BUCKET).between(buckets[0], buckets[-1])
+        base, changes, *overlay = (rows.where(in_wave) for rows in parts)
+        if not keys_fit:
+            return self.merge(_union([base, *overlay, changes]))
+        unchanged = self._without(base, [changes, *overlay])
+        return _union([unchanged, self._new_overlay(base, changes, overlay)])
+
+    def _without(self, rows: DataFrame, few: Sequence[DataFrame]) -> DataFrame:
+        return self._filter(rows, few, "anti") if few else rows
 
-    def _filter(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(few.select(self.key))
-        return rows.join(keys, rows[self.key] == keys[self.key], how)
+    def _filter(self, rows: DataFrame, few: Sequence[DataFrame], how: str) -> DataFrame:
+        keys = _union(few).select(F.col(self.key).alias("_key"))
+        return rows.join(F.broadcast(keys), F.col(self.key) == F.col("_key"), how)
+
+
+def _waves(key_bytes: dict[int, int], n_buckets: int, budget: int) -> Iterator[tuple[range, bool]]:
+    """Runs of buckets, and whether their keys fit the budget: only a single bucket's may not."""
+    first, n_bytes = 0, 0
+    for bucket in range(n_buckets):
+        if bucket > first and n_bytes + key_bytes.get(bucket, 0) > budget:
+            yield range(first, bucket), n_bytes <= budget
+            first, n_bytes = bucket, 0
+        n_bytes += key_bytes.get(bucket, 0)
+    yield range(first, n_buckets), n_bytes <= budget
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -146,3 +181,10 @@ def _write_part(rows: DataFrame, version: Version, level: int = 0) -> Part:
     part = Part(version.new_name(), rows.schema.jsonValue(), level)
     rows.write.parquet(version.path_of(part.name))
     return part
+
+
+def _write_base(waves: Iterable[DataFrame], version: Version, n_buckets: int) -> Part:
+    name = version.new_name()
+    for rows in waves:
+        rows.write.parquet(version.path_of(name), mode="append", partitionBy=_BUCKET)
+    return Part(name, rows.schema.jsonValue(), n_buckets=n_buckets)

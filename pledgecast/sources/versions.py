@@ -24,11 +24,12 @@ PART_PATTERN = f"v{'[0-9]' * _NUMBER_WIDTH}-*"
 
 @dataclass(frozen=True)
 class Part:
-    """A subfolder. Tables note its ``schema`` and how often its rows have been compacted."""
+    """A subfolder. Tables note its ``schema``, its ``level`` of compaction and its partitions."""
 
     name: str
     schema: dict | None = None
     level: int = 0
+    n_buckets: int = 0
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pledgecast import workspace
 from pledgecast.jobs import run_job
+from pledgecast.operators.lookup import BROADCAST_SETTING
 from pledgecast.sources import files, folders, outputs
 from pledgecast.sources.stored_tables import GrowingTable, KeyedTable
 from tests.support.frames import plan_of, settings
@@ -162,6 +163,20 @@ def test_a_new_column_survives_the_folding_of_the_overlay(spark, tmp_path):
     assert sorted(table.read(spark).where("id < 3").collect()) == sorted(before)
 
 
+def test_a_large_load_is_folded_in_without_merging_unchanged_rows(spark, tmp_path):
+    def note_and_merge(rows):
+        merged.extend(ids(rows))
+        return newest(rows)
+
+    table, merged = KeyedTable(str(tmp_path), "ages", "id", note_and_merge), []
+    with settings(spark, {BROADCAST_SETTING: "3000"}):
+        for load, age in ((spark.range(2000), 1), (spark.range(10), 3), (spark.range(5, 200), 2)):
+            table.apply(load.withColumn("age", F.lit(age)))
+    assert dict(table.read(spark).collect()) == {k: 1 + (k < 200) + (k < 10) for k in range(2000)}
+    assert "Join" not in plan_of(table.read(spark))
+    assert set(merged) == set(range(200))
+
+
 def test_a_folder_is_read_whole_and_a_glob_selects_files(spark, tmp_path):
     for name, value in {"a1.parquet": 1, "a2.parquet": 2, "b.parquet": 3, "000001_0": 4}.items():
         pq.write_table(pa.table({"id": [value]}), tmp_path / name)
