@@ -18,6 +18,9 @@ from pledgecast.llm.texts import map_texts
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _PART_TAGS = _PARAGRAPH_TAGS | frozenset("blockquote details dl figure ol tbody tr ul".split())
 
+# The classes, none among them, that say nothing about what a division holds.
+_GRID_CLASSES = (None, "block", "box", "card", "col", "container", "panel", "row", "wrapper")
+
 _COMMAS = ",،、，"
 _FULL_PARAGRAPH_CHARS = 25
 _SHARES_BY_DISTANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -53,7 +56,7 @@ def article_text(html: str) -> str:
     best = max(_contenders(page, tree), key=tree.score)
     if not tree.score(best):
         return ""
-    article = _whole_article(best, tree)
+    article = _whole_article(best, page, tree)
     kept = {article}
     for element in page.elements:
         if element.parent in kept:
@@ -109,27 +112,42 @@ def _contenders(page: Page, tree: _Scores) -> list[Element]:
     return [a for a in articles if tree.n_headlines[a] and tree.score(a)] or page.elements
 
 
-def _whole_article(best: Element, tree: _Scores) -> Element:
-    """The article element around the best container, or else the container with its wrappers."""
+def _whole_article(best: Element, page: Page, tree: _Scores) -> Element:
+    """The article element around the best container, or else the container with its wrappers.
+
+    A wrapper holds no prose but that of the container and of siblings with the same class.
+    """
     for element in best.lineage():
         if element.tag == "article":
             return element
-    n_chars = tree.n_chars
-    while best.parent and (best.tag in _PART_TAGS or n_chars[best.parent] == n_chars[best]):
-        best = best.parent
+    n_prose, n_alike = tree.n_chars - tree.n_linked, Counter()
+    for element in page.elements:
+        if _is_templated(element):
+            n_alike[element.parent, element.style] += n_prose[element]
+    while parent := best.parent:
+        holds_more = n_prose[parent] > max(n_prose[best], n_alike[parent, best.style])
+        if holds_more and best.tag not in _PART_TAGS:
+            break
+        best = parent
     return best
 
 
+def _is_templated(element: Element) -> bool:
+    """Whether a sibling of the same style is more of the same, and not another cell of a grid."""
+    tag, class_name = element.style
+    return tag != "td" and not (tag == "div" and class_name in _GRID_CLASSES)
+
+
 def _continues(sibling: Element, article: Element, best: Element, tree: _Scores) -> bool:
     """Whether a sibling is the article's title, a loose paragraph of it, or its next part."""
     if tree.link_density(sibling) > _PROSE_LINK_DENSITY:
         return False
     if tree.n_headlines[sibling]:
         return not tree.n_headlines[article]
-    # Neighbouring table cells are the columns of a layout, however alike they are.
-    if sibling.style == article.style and sibling.tag != "td":
-        is_named = sibling.style != ("div", None)
-        return is_named or tree.points[sibling] >= _SIBLING_SHARE * tree.points[best]
+    if sibling.style == article.style and _is_templated(sibling):
+        return True
+    if sibling.style == article.style and sibling.tag == "div":
+        return tree.points[sibling] >= _SIBLING_SHARE * tree.points[best]
     if article.tag in ("article", "main"):
         return False
     is_loose_part = sibling.tag in _PART_TAGS and not tree.n_headlines[article]

@@ -25,7 +25,8 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Letters that follow a digit are part of a generated name, such as c3ad1f, and mean nothing.
+_NAME_WORD = re.compile(r"([A-Z]?[a-z]+|[A-Z]+)|[0-9][0-9A-Za-z]*")
 _POST_TAGS = ("article", "div", "li")
 _BYLINE_TAGS = (*_POST_TAGS, "footer", "header", "h4", "h5", "h6")
 _BYLINE_CHARS = 60
@@ -93,7 +94,8 @@ def _wrappers(page: Page, n_headlines: Counter) -> set[Element]:
 def _remarks(page: Page, n_headlines: Counter) -> set[Element]:
     """Unmarked reader comments: a list, after the article, of posts that all open with a byline.
 
-    A list that holds nothing else but a caption goes as a whole.
+    A lone post counts only if its byline is a link. A list that holds nothing else but a caption
+    goes as a whole.
     """
     n_blocks = page.totals(lambda block: 1)
     openings, late = {}, set()
@@ -111,7 +113,8 @@ def _remarks(page: Page, n_headlines: Counter) -> set[Element]:
             runs[element.parent, element.style].append(element)
     remarks = set()
     for (parent, _), posts in runs.items():
-        if len(posts) > 1 and all(n_blocks[p] > 1 and _is_byline(openings[p]) for p in posts):
+        is_signed = len(posts) > 1 or 2 * openings[posts[0]].n_linked > len(openings[posts[0]].text)
+        if is_signed and all(n_blocks[p] > 1 and _is_byline(openings[p]) for p in posts):
             is_whole = n_blocks[parent] <= sum(map(n_blocks.get, posts)) + 1
             remarks.update([parent] if is_whole else posts)
     return remarks

@@ -46,6 +46,8 @@ LAYOUTS = {
     "one big form": f"<form><div>{LINKS}</div><div>{HEADLINE}{BODY}</div></form>",
     "hinted wrapper": f'<main><div class="a">{HEADLINE}{BODY}</div><div class="b">{ASIDE * 2}</div>'
     f"<div>{REMARKS}</div>{ASIDE}</main>",
+    "generated names": f'<div>{HEADLINE}<div class="c3ad1f"><div class="c0">{FIRST}{SHORT}</div>'
+    f'<div class="c0">{SECOND}{LAST}</div><div class="c1"><div><a href="/">me</a>{ASIDE}</div>',
     "unclosed tags": f"<article>{HEADLINE}{BODY.replace('</p>', '<b>')}</article><footer>{ASIDE}",
     "things inside": f'<article>{HEADLINE}{FIRST}<script>a="</p><p>"</script><!-- <p>no -->{SHORT}'
     f'<form>{ASIDE}<button>Send</button></form><div hidden>{ASIDE}</div><span class="ad">Buy</span>'
