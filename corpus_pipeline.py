@@ -1,12 +1,13 @@
 """From crawled documents to packed training sequences.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder
-and read again, so a failure costs one stage at most.
+and read again, so a lost executor costs a part of one stage at most.
 
     spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from pledgecast.llm.simhash import drop_near_duplicates
 from pledgecast.llm.tables import read_corpus_table, read_corpus_texts
 from pledgecast.session import build_session
 from pledgecast.sources.outputs import replace_parquet
-from pledgecast.workspace import new_folder
+from pledgecast.workspace import new_folder, scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,12 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Extra columns pass through all stages but the last, and no documents give no pieces.
     """
-    folder = new_folder(spark, "corpus")
-    docs = read_corpus_texts(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    *filters, (name, finish) = STAGES
+    docs, output = read_corpus_texts(spark, sf_dir), new_folder(spark, name)
+    with ExitStack() as stored:
+        for _, stage in filters:
+            # A stage's input is released as soon as its result is written.
+            with stored.pop_all():
+                docs = stored.enter_context(scratch_table(stage(spark, docs, sf_dir)))
+        finish(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def main() -> None:
