@@ -30,6 +30,7 @@ from pledgecast.llm.spans import listed
 from pledgecast.llm.tables import read_corpus_table, read_corpus_texts
 from pledgecast.llm.tokenizing import Encoder
 from pledgecast.llm.urls import ALLOW, BLOCK, Rule, path_of
+from pledgecast.operators.lookup import LookupTable
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -146,12 +147,10 @@ def _page_outcomes(pages: DataFrame, data_dir: str) -> DataFrame:
     """A page is bad if the document that it shows is labelled junk or toxic."""
     number = F.regexp_extract(path_of(F.col("url")), _DOCUMENT_NUMBER, 1).try_cast("bigint")
     labels = read_corpus_table(pages.sparkSession, data_dir, "labels")
-    return (
-        pages.select("url", number.alias("doc_id"))
-        .distinct()
-        .join(labels.select("doc_id", "quality", "toxic"), "doc_id")
-        .select("url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    )
+    is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1))
+    outcomes = labels.groupBy("doc_id").agg(is_bad.alias("bad"), F.count("*").alias("count"))
+    shown = pages.select("url", number.alias("doc_id")).distinct()
+    return LookupTable.build(outcomes, "doc_id", "count").attach(shown, ["bad"])
 
 
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:

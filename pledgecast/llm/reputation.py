@@ -94,7 +94,7 @@ def host_reputation(
 
 
 def _host_counts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per host: its pages to judge, its ``n`` labelled ones and the ``bad`` among those."""
+    """Per host: its pages to filter, its ``n`` labelled ones and the ``bad`` among those."""
     labelled = outcomes.where(F.col("bad").isNotNull()).select("url", F.col("bad").cast("boolean"))
     host = F.col("host")
     return (

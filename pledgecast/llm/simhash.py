@@ -70,13 +70,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    The smallest key stays, once even if its row is repeated. Rows without a key all stay.
+    The smallest key stays, once even if its row is repeated. Rows without a key all stay, and
+    different texts under one key stay or go together.
     """
     groups = near_duplicate_groups(documents, key, text, shingle_words, max_distance)
+    leads = F.bool_or(F.col(key) == F.col("component_id"))
     affected = LookupTable.build(
         groups.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("id"), (F.col(key) == F.col("component_id")).alias("is_first"))
-        .count()
+        .groupBy(F.col(key).alias("id"))
+        .agg(leads.alias("is_first"), F.count("*").alias("count"))
         .where(~F.col("is_first") | (F.col("count") > 1)),
         "id",
         "count",
@@ -87,7 +89,7 @@ def drop_near_duplicates(
     untouched = marked.where(is_first.isNull()).drop(fate)
     if affected.table.where("is_first").isEmpty():
         return untouched
-    return untouched.union(marked.where(is_first).drop(fate).dropDuplicates([key]))
+    return untouched.union(marked.where(is_first).drop(fate).dropDuplicates([key, text]))
 
 
 def group_fingerprints(

@@ -1,9 +1,12 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from pledgecast.llm.tables import read_corpus_table
+from pledgecast.workspace import shared_folder
 from tests.llm import brute_force
 from tests.llm.odd_corpus import NOTICE, junk, prose, stored_rows
 from tests.llm.test_packing import count_gapless_sequences, expected_pieces
@@ -12,13 +15,24 @@ from tests.support.compare import assert_same_rows
 
 @pytest.fixture
 def run_and_keep(spark, tmp_path, monkeypatch):
-    """Run the pipeline, and give the table that each stage wrote."""
+    """Run the pipeline, and give a copy of what each stage handed on."""
 
     def run(folder):
-        monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: str(tmp_path))
+        tables = []
+
+        def recording(name, stage):
+            def record(spark, docs, sf_dir):
+                docs.write.parquet(str(tmp_path / name))
+                tables.append(spark.read.parquet(str(tmp_path / name)))
+                return stage(spark, docs, sf_dir)
+
+            return name, record
+
+        stages = [recording(*stage) for stage in corpus_pipeline.STAGES]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
         packed = corpus_pipeline.run(spark, folder)
-        names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
-        return [*(spark.read.parquet(str(tmp_path / name)) for name in names), packed]
+        assert not list(Path(shared_folder(spark)).glob("scratch-*"))
+        return [*tables[1:], packed]
 
     return run
 

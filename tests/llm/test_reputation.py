@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgecast.llm import queries, reputation, urls
-from pledgecast.sources.tables import small_table
+from pledgecast.sources.tables import small_table, table_path
 from tests.llm.odd_corpus import stored_rows
 from tests.support.compare import assert_same_rows
 from tests.support.frames import evaluate, plan_of
@@ -30,31 +30,32 @@ def test_hosts_paths_and_rules_are_those_of_plain_string_work(spark, corpus_dir)
         ]
         return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
 
-    judged = queries.url_verdicts(spark, corpus_dir)
-    rows = judged.collect()
+    filtered = queries.url_verdicts(spark, corpus_dir)
+    rows = filtered.collect()
     assert_same_rows(
         [(r.page_id, r.host, r.path, r.rule, r.rule and r.verdict) for r in rows],
         [(key, *by_hand(url)) for key, url in stored_rows(corpus_dir, "pages", "page_id", "url")],
     )
     assert all((r.verdict == "block") == (r.bad_rate_low > 0.5) for r in rows if not r.rule)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(judged))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(filtered))
 
 
-def judge(spark, more_hosts, asked):
+def verdicts_of(spark, more_hosts, asked):
     hosts = {f"h{h}.good{d}.org": ((h + d) % 4, 30) for d in range(12) for h in range(4)}
     hosts |= {f"h{h}.spam.org": (29 - h, 30) for h in range(6)}
     hosts |= {f"h{h}.cheap{d}.biz": (30 - h, 30) for d in range(12) for h in range(2)}
     pages = small_table(spark, "url string", [(f"https://{host}/",) for host in asked])
     rules = [urls.Rule(urls.ALLOW, "ruled.spam.org")]
-    judged = reputation.filter_urls(pages, outcomes_of(spark, hosts | more_hosts), rules)
-    return {row.host: row for row in judged.collect()}
+    filtered = reputation.filter_urls(pages, outcomes_of(spark, hosts | more_hosts), rules)
+    return {row.host: row for row in filtered.collect()}
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_hosts_with_few_labels_inherit_the_standing_of_their_relatives(spark):
     blocked = {"h0.spam.org", "new.spam.org", "me@h1.spam.org.:80", "lucky.spam.org"}
     allowed = {"unlucky.good0.org", "new.good1.org", "ruled.spam.org", "new.org", "new.biz"}
-    hosts = judge(spark, {"unlucky.good0.org": (1, 1), "lucky.spam.org": (0, 1)}, blocked | allowed)
+    seen_once = {"unlucky.good0.org": (1, 1), "lucky.spam.org": (0, 1)}
+    hosts = verdicts_of(spark, seen_once, blocked | allowed)
     assert {host for host, row in hosts.items() if row.verdict == "block"} == blocked
     # Domains differ too much for a suffix alone to prove anything, but it does move the estimate.
     assert hosts["new.org"].bad_rate < 0.25 and hosts["new.biz"].bad_rate > 0.75
@@ -62,7 +63,7 @@ def test_hosts_with_few_labels_inherit_the_standing_of_their_relatives(spark):
 
 def test_many_labels_of_its_own_outweigh_a_hosts_relatives(spark):
     exceptions = {"honest.spam.org": (0, 60), "huge.good1.org": (3800, 4000)}
-    hosts = judge(spark, exceptions, [*exceptions, "new.good1.org"])
+    hosts = verdicts_of(spark, exceptions, [*exceptions, "new.good1.org"])
     assert {host for host, row in hosts.items() if row.verdict == "block"} == {"huge.good1.org"}
     assert hosts["new.good1.org"].bad_rate < 0.3
 
@@ -83,6 +84,18 @@ def test_posteriors_beat_raw_rates_and_their_bounds_hold(spark):
     assert 0.92 < np.mean([row.bad_rate_low <= truth[row.host] for row in rows]) < 0.98
 
 
+def test_the_query_blocks_a_host_whose_documents_are_labelled_bad(spark, tmp_path):
+    pages = [(no, f"http://h{no % 5}.example.org/en/{no + 100}.html?a=1") for no in range(200)]
+    labels = [(no + 100, int(no % 10 != 0), int(no % 10 == 5)) for no in range(100)]
+    for name, schema, rows in (
+        ("pages", "page_id int, url string", pages),
+        ("labels", "doc_id bigint, quality int, toxic int", labels),
+    ):
+        small_table(spark, schema, rows).write.parquet(table_path(str(tmp_path), name))
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert sorted(row.page_id for row in blocked.collect()) == list(range(0, 200, 5))
+
+
 def test_without_labels_or_rules_nothing_is_blocked(spark):
     pages = small_table(spark, "url string, bad boolean", [("http://a.org/", None), (None, None)])
     assert [row.verdict for row in reputation.filter_urls(pages, pages).collect()] == ["allow"] * 2

@@ -48,6 +48,6 @@ def test_other_shingle_lengths(spark, size):
 
 def test_one_row_of_each_group_stays_and_so_do_rows_without_a_key(spark):
     rows = [(3, "a b c"), (1, "A b  c"), (1, "A b  c"), (None, "a b c")]
-    rows += [(4, None), (5, ""), (6, "x")]
+    rows += [(4, None), (5, ""), (6, "x"), (6, "a b c")]
     kept = simhash.drop_near_duplicates(small_table(spark, "doc_id int, text string", rows))
-    assert_same_rows(kept.collect(), [(1, "A b  c"), (None, "a b c"), (4, None), (6, "x")])
+    assert_same_rows(kept.collect(), [(1, "A b  c"), (None, "a b c"), (4, None), *rows[-2:]])
