@@ -59,8 +59,9 @@ class Layouts:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Each ``file``'s ``header``: its line of lowest ``position``, if that names a known field."""
-    first = lines.where(F.col("position").isNotNull()).groupBy("file")
+    """Each ``file``'s ``header``: its first line that is not blank, if that names a known field."""
+    is_blank = csv_lines.is_blank(F.col("line")).eqNullSafe(True)
+    first = lines.where(F.col("position").isNotNull() & ~is_blank).groupBy("file")
     line = F.min_by("line", "position")
     names_a_field = F.arrays_overlap(csv_lines.header_names(line), _usual())
     return first.agg(F.when(names_a_field, line).alias("header"))

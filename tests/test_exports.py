@@ -124,7 +124,7 @@ def test_each_parser_reads_export_files(spark, tmp_path, parser, descriptions):
 
 @pytest.mark.parametrize("parser", exports.PARSERS)
 def test_each_parser_names_columns_from_the_header(spark, tmp_path, parser):
-    (tmp_path / "export.csv").write_text("goal,desc,extra\n5,text,false\n")
+    (tmp_path / "export.csv").write_text("\ufeff\ngoal,desc,extra\n5,text,false\n")
     rows = exports.read_exports(spark, str(tmp_path), parser)
     expected = dict.fromkeys(CAMPAIGN_FIELDS) | {"goal": "5", "description": "text", "extra": None}
     assert [row.asDict() for row in rows.collect()] == [expected]

@@ -13,6 +13,7 @@ from pledgecast.plans import models
 from pledgecast.plans.terms import english_stop_terms
 from pledgecast.sources.tables import read_table
 from tests.support.exact_model import ExactModel, assert_tuned
+from tests.support.frames import plan_of
 
 
 def training(spark, data_dir):
@@ -143,3 +144,23 @@ def test_studies_are_empty_if_earlier_years_lack_an_outcome(spark, odd_dir, kept
     campaigns = training(spark, odd_dir).where(kept)
     assert experiments.backtest(campaigns).collect() == []
     assert experiments.compare_term_rules(campaigns, {"no_text": NO_TERMS}).collect() == []
+
+
+def test_tuning_counts_once_and_validates_in_one_scan(spark, tiny_dir, monkeypatch):
+    count, score, counts, plans = regression.count_outcomes, tuning.score_with_each, [], []
+
+    def note_count(*arguments):
+        counts.append(count(*arguments))
+        return counts[-1]
+
+    def note_plan(vectors, models):
+        plans.append(plan_of(score(vectors, models)))
+        return score(vectors, models)
+
+    for module in (regression, tuning):
+        monkeypatch.setattr(module, "count_outcomes", note_count)
+    monkeypatch.setattr(tuning, "score_with_each", note_plan)
+    campaigns = splits.assign_split(training(spark, tiny_dir), "row_id")
+    _, trials, n_rows = tuning.tune(campaigns, tuning.grid([0.01, 0.1, 1.0], [55]))
+    assert n_rows == campaigns.count() and len({trial.log_loss for trial in trials}) == 3
+    assert len(counts) == 1 and [plan.count(") Scan parquet") for plan in plans] == [1]
