@@ -5,6 +5,7 @@ vectors, so tasks can report just a count per vector and the few links that keep
 Equal vectors are searched for once, and the members of a tight crowd are not compared at all.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -105,8 +106,19 @@ def _search(
         )
     )
     members = routed.withColumn("bucket", F.explode("leaves")).drop("leaves")
-    verified = compare_in_tiles(members, partial(_verify, forest), _LINKS, 2 * settings.leaf_size)
-    return verified.unionByName(_links_within_crowds(routed))
+    n_passes = _count_passes(forest, sample, n_vectors, settings.pass_bytes)
+    links = _links_within_crowds(routed)
+    for number in range(n_passes):
+        share = members.where(F.pmod(F.xxhash64("bucket"), n_passes) == number)
+        found = compare_in_tiles(share, partial(_verify, forest), _LINKS, 2 * settings.leaf_size)
+        links = links.unionByName(materialize(found))
+    return links
+
+
+def _count_passes(forest: Forest, sample: pa.Table, n_vectors: int, pass_bytes: int) -> int:
+    n_bytes = sample.nbytes / len(sample) * n_vectors
+    n_copies = len(forest.leaves(_matrix(sample))[0]) / len(sample)
+    return math.ceil(n_copies * n_bytes / max(pass_bytes, 2 * n_bytes))
 
 
 def _links_within_crowds(routed: DataFrame) -> DataFrame:

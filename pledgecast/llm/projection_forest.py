@@ -25,7 +25,8 @@ class ForestSettings:
     Trees are as deep as leaves of ``leaf_size`` vectors need, and splits overlap by ``spill``
     standard deviations to either side. There are ``min_trees`` of them, or as many as it takes for
     the share ``recall`` of pairs right at the threshold to meet; closer pairs meet more often.
-    Splits are fitted on at most ``sample_size`` vectors.
+    Splits are fitted on at most ``sample_size`` vectors. Each vector goes to many leaves, so these
+    are searched in passes that shuffle ``pass_bytes``, or twice the input if that is more.
     """
 
     leaf_size: int = 1024
@@ -33,6 +34,7 @@ class ForestSettings:
     min_trees: int = 8
     recall: float = 0.995
     sample_size: int = 4096
+    pass_bytes: int = 4 << 30
     seed: int = 0
 
 

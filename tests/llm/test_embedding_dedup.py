@@ -52,12 +52,14 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark, offset):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_crowds_of_copies_are_counted_exactly(spark):
+@pytest.mark.parametrize("pass_bytes", [1, 1 << 30])
+def test_crowds_of_copies_are_counted_exactly(spark, pass_bytes):
     draw = np.random.default_rng(1)
     others = unit_vectors(draw.standard_normal((500, 32)))
     tight, loose, equal = (np.repeat(others[[row]], 300, 0) for row in (0, 0, 1))
     crowds = [around(tight, 0.997, draw), around(loose[:150], 0.968, draw), equal]
-    found, exact = search(spark, np.vstack([others, *crowds, crowds[1][:20]]), leaf_size=64)
+    matrix = np.vstack([others, *crowds, crowds[1][:20]])
+    found, exact = search(spark, matrix, leaf_size=64, pass_bytes=pass_bytes)
     assert found == exact
 
 
