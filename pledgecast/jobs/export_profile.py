@@ -1,25 +1,26 @@
 """What a cleaning run has to say about its exports."""
 
+from collections import Counter
+from collections.abc import Callable
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.concurrency import run_concurrently
 from pledgecast.jobs.reports import Report, table_rows
 from pledgecast.operators import cleaning, quality
-from pledgecast.operators.profiling import add_shares
-from pledgecast.operators.ranking import most_frequent_first, top_k
+from pledgecast.operators.quality import FREQUENCY_TABLES, TOP_CODES, TOP_VALUES
+from pledgecast.operators.ranking import most_frequent_first, top_k_per_group
 from pledgecast.schemas import CAMPAIGN_FIELDS
 from pledgecast.sources.exports import BLANK, HEADER, ILL_QUOTED, RECORD
 from pledgecast.sources.headers import Layouts
+from pledgecast.workspace import materialize
 
 _PREVIEW_ROWS = 5
-_TOP_K_REPORTS = {
-    "currencies_without_country": quality.TOP_CODES,
-    "country_currency_pairs": quality.TOP_CODES,
-    "preparation_hours": quality.TOP_VALUES,
-}
+_CODE_TABLES = ("currencies_without_country", "country_currency_pairs")
 
 
 def profile_exports(lines: DataFrame, cleaned: DataFrame, layouts: Layouts, run: str) -> Report:
@@ -30,32 +31,25 @@ def profile_exports(lines: DataFrame, cleaned: DataFrame, layouts: Layouts, run:
     """
     kind = F.col("_kind")
     records = lines.where(kind == RECORD).drop("line", "_kind", "_unknown")
-    counts = quality.frequency_tables(records)
-    whole = {
-        "communication_flags": counts["communication_flags"],
-        "class_balance": add_shares(counts["class_balance"]),
-        "mismatched_headers": layouts.mismatches(),
-    }
     ill_quoted = lines.where(kind == ILL_QUOTED).select(layouts.file, "line")
     short = {
-        "lines": lines.groupBy(kind).count(),
-        "numbers": quality.number_summary(records),
-        **{
-            title: top_k(counts[title], k, _order(counts[title]), "value_rank")
-            for title, k in _TOP_K_REPORTS.items()
-        },
-        **{title: t.orderBy(*_order(t)).limit(quality.TOP_VALUES) for title, t in whole.items()},
-        "funnel": quality.funnel(records),
-        "some_ill_quoted_lines": ill_quoted.limit(_PREVIEW_ROWS),
-        "some_typed_rows": records.limit(_PREVIEW_ROWS),
-        "some_cleaned_rows": cleaned.limit(_PREVIEW_ROWS),
+        "numbers": partial(quality.number_summary, records),
+        "funnel": partial(quality.funnel, records),
+        "some_ill_quoted_lines": partial(ill_quoted.limit, _PREVIEW_ROWS),
+        "some_typed_rows": partial(records.limit, _PREVIEW_ROWS),
+        "some_cleaned_rows": partial(cleaned.limit, _PREVIEW_ROWS),
     }
-    stores = [partial(_store_whole, title, table, run) for title, table in whole.items()]
-    fetches = [partial(table_rows, table) for table in short.values()]
-    results = run_concurrently(lines.sparkSession, [*fetches, *stores])
-    tables = dict(zip(short, results))
-    n_lines = dict.fromkeys((RECORD, BLANK, HEADER, ILL_QUOTED), 0)
-    n_lines.update((row["_kind"], row["count"]) for row in tables.pop("lines"))
+    frequencies, mismatches, kinds, *fetched = run_concurrently(
+        lines.sparkSession,
+        [
+            partial(_frequencies, records, f"{run}/frequencies"),
+            partial(_mismatches, layouts, f"{run}/mismatched_headers"),
+            lines.groupBy(kind).count().collect,
+            *(partial(_fetch, build) for build in short.values()),
+        ],
+    )
+    long, tables = [*frequencies, mismatches], dict(zip(short, fetched))
+    n_lines = Counter(dict(kinds))
     stored_as = cleaned.columns[len(cleaned.columns) - len(layouts.unknown) :]
     return {
         "n_blank_lines": n_lines[BLANK],
@@ -66,23 +60,60 @@ def profile_exports(lines: DataFrame, cleaned: DataFrame, layouts: Layouts, run:
         "n_columns": len(CAMPAIGN_FIELDS) + len(layouts.unknown),
         "schema": [_describe_column(name) for name in (*CAMPAIGN_FIELDS, *layouts.unknown)],
         "unknown_columns": dict(zip(layouts.unknown, stored_as)),
+        **{table.title: table.first_rows for table in long},
+        "whole_tables": [table.describe() for table in long if table.n_rows],
         **tables,
-        "whole_tables": results[len(short) :],
         "n_cleaned": tables["funnel"][-1]["n_kept"],
     }
 
 
-def _order(table: DataFrame) -> list[Column | str]:
-    keys = [name for name in table.columns if name != "count"]
-    return most_frequent_first(*keys) if "count" in table.columns else keys[:1]
+class _LongTable(NamedTuple):
+    title: str
+    first_rows: list[Report]
+    n_rows: int
+    path: str
+
+    def describe(self) -> Report:
+        n_shown = len(self.first_rows)
+        return {"title": self.title, "n_rows": self.n_rows, "n_shown": n_shown, "path": self.path}
+
+
+def _fetch(build: Callable[[], DataFrame]) -> list[Report]:
+    return table_rows(build())
+
+
+def _frequencies(records: DataFrame, path: str) -> list[_LongTable]:
+    counts = materialize(quality.frequency_counts(records))
+    order = most_frequent_first(*chain(*FREQUENCY_TABLES.values()))
+    first, sizes, _ = run_concurrently(
+        records.sparkSession,
+        [
+            top_k_per_group(counts, "title", TOP_CODES, order, "value_rank").collect,
+            counts.groupBy("title").agg(F.struct(F.count("*"), F.sum("count"))).collect,
+            partial(counts.write.partitionBy("title").json, path),
+        ],
+    )
+
+    def table(title: str, keys: list[str]) -> _LongTable:
+        n_rows, total = dict(sizes).get(title, (0, 0))
+        own = sorted((row for row in first if row["title"] == title), key=lambda r: r.value_rank)
+        shown = [
+            {name: row[name] for name in (*keys, "count", "value_rank")}
+            | ({"share": row["count"] / total} if title == "class_balance" else {})
+            for row in own[: TOP_CODES if title in _CODE_TABLES else TOP_VALUES]
+        ]
+        return _LongTable(title, shown, n_rows, f"{path}/title={title}")
+
+    return [table(title, keys) for title, keys in FREQUENCY_TABLES.items()]
 
 
-def _store_whole(title: str, table: DataFrame, run: str) -> Report:
-    path = f"{run}/{title}"
-    table.write.json(path, ignoreNullFields=False)
-    n_rows = table.count()
-    n_shown = min(n_rows, quality.TOP_VALUES)
-    return {"title": title, "n_rows": n_rows, "n_shown": n_shown, "path": path}
+def _mismatches(layouts: Layouts, path: str) -> _LongTable:
+    if layouts.are_usual and layouts.are_present:
+        return _LongTable("mismatched_headers", [], 0, path)
+    files = layouts.mismatches()
+    files.write.json(path)
+    first = table_rows(files.orderBy(layouts.file).limit(TOP_VALUES))
+    return _LongTable("mismatched_headers", first, files.count(), path)
 
 
 def _describe_column(name: str) -> Report:

@@ -14,12 +14,20 @@ from pledgecast.operators import cleaning, profiling
 from pledgecast.operators.ranking import top_k
 from pledgecast.schemas import CAMPAIGN_FIELDS, LABEL
 from pledgecast.sources.exports import PARSERS
-from pledgecast.workspace import materialize
 
 # The length of the reports on codes, and of all other frequency reports.
 TOP_CODES = 50
 TOP_VALUES = 20
 
+# The frequency reports, and the columns that each one counts by.
+FREQUENCY_TABLES = {
+    "communication_flags": ["disable_communication"],
+    "currencies_without_country": ["currency"],
+    "country_currency_pairs": ["country2", "currency2"],
+    "preparation_hours": ["hours_prepa"],
+    "class_balance": [LABEL],
+}
+
 
 def number_summary(typed: DataFrame) -> DataFrame:
     """Count, mean, spread and range of goal, backers and status."""
@@ -46,30 +54,30 @@ def class_balance(typed: DataFrame) -> DataFrame:
     return profiling.value_shares(typed.where(cleaning.passes("durations", "goal")), LABEL)
 
 
-def frequency_tables(typed: DataFrame) -> dict[str, DataFrame]:
-    """Whole tables of counts for the flag, the codes, the hours and the status, from one pass."""
-    tables = {
-        "communication_flags": (["disable_communication"], F.lit(True)),
-        "currencies_without_country": (["currency"], F.col("country").isNull()),
-        "country_currency_pairs": (["country2", "currency2"], F.lit(True)),
-        "preparation_hours": (["hours_prepa"], cleaning.passes("durations")),
-        "class_balance": ([LABEL], cleaning.passes("durations", "goal")),
+def frequency_counts(typed: DataFrame) -> DataFrame:
+    """All rows of all the ``FREQUENCY_TABLES``, from one pass: ``title``, keys and ``count``.
+
+    A row's keys that belong to other tables are null.
+    """
+    counted_rows = {
+        "communication_flags": F.lit(True),
+        "currencies_without_country": F.col("country").isNull(),
+        "country_currency_pairs": F.lit(True),
+        "preparation_hours": cleaning.passes("durations"),
+        "class_balance": cleaning.passes("durations", "goal"),
     }
-    key_sets = [keys for keys, _ in tables.values()]
-    counts = (
-        F.when(F.grouping(keys[0]) == 0, F.count_if(f"_in_{title}")).alias(title)
-        for title, (keys, _) in tables.items()
-    )
-    counted = materialize(
+    key_sets = list(FREQUENCY_TABLES.values())
+    is_in = {title: F.grouping(keys[0]) == 0 for title, keys in FREQUENCY_TABLES.items()}
+    return (
         cleaning.repair_codes(typed)
-        .withColumns({f"_in_{title}": counts_in for title, (_, counts_in) in tables.items()})
+        .withColumns(counted_rows)
         .groupingSets(key_sets, *chain(*key_sets))
-        .agg(*counts)
+        .agg(
+            F.coalesce(*(F.when(is_in[t], t) for t in is_in)).alias("title"),
+            F.coalesce(*(F.when(is_in[t], F.count_if(t)) for t in is_in)).alias("count"),
+        )
+        .where(F.col("count") > 0)
     )
-    return {
-        title: counted.where(F.col(title) > 0).select(*keys, F.col(title).alias("count"))
-        for title, (keys, _) in tables.items()
-    }
 
 
 def funnel(typed: DataFrame) -> DataFrame:

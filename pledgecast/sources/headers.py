@@ -23,6 +23,7 @@ class Layouts:
     unknown: list[str]
     n_fields: int
     are_usual: bool
+    are_present: bool
 
     @classmethod
     def of(cls, headers: DataFrame, file: str) -> "Layouts":
@@ -30,13 +31,18 @@ class Layouts:
         names = F.coalesce(csv_lines.header_names(F.col("header")), _usual())
         files = materialize(headers.select(file, "header", names.alias("names")))
         # The distinct names become the columns of a table, which bounds their number.
-        entries = F.size("names").alias("width"), F.posexplode("names").alias("place", "name")
-        used = files.select(*entries).distinct().collect()
-        unknown = sorted({row.name for row in used} - {*CAMPAIGN_FIELDS})
-        n_fields = max((row.width for row in used), default=len(CAMPAIGN_FIELDS))
+        shape = F.size("names").alias("width"), F.col("header").isNull().alias("is_missing")
+        entries = files.select(*shape, F.posexplode("names").alias("place", "name"))
+        used = entries.distinct().collect()
         usual = set(enumerate(CAMPAIGN_FIELDS))
-        are_usual = all((row.place, row.name) in usual and row.width == len(usual) for row in used)
-        return cls(files, file, unknown, n_fields, are_usual)
+        return cls(
+            files,
+            file,
+            unknown=sorted({row.name for row in used} - {*CAMPAIGN_FIELDS}),
+            n_fields=max((row.width for row in used), default=len(usual)),
+            are_usual=all(row[2:] in usual and row.width == len(usual) for row in used),
+            are_present=not any(row.is_missing for row in used),
+        )
 
     def attach(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``_header``, and the ``_places`` of the campaign and unknown fields."""
