@@ -23,12 +23,15 @@ from pledgecast.session import build_session
 from pledgecast.sources.outputs import replace_parquet
 from pledgecast.workspace import new_folder, scratch_table
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's labels, rejects.
 
     Null texts score like empty ones and repeated rows alike. Without labels, all documents stay.
     """
+    _prefer_small_batches(spark)
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
@@ -62,9 +65,16 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just its end token.
     """
+    _prefer_small_batches(spark)
     return pack_documents(docs, corpus_encoder())
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark keeps several copies of a batch for Python outside its heap. A user's size stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("line_dedup", strip_boilerplate),
