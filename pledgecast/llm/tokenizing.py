@@ -54,6 +54,8 @@ class Encoder:
                 encoded = [np.concatenate([ids, end]) for ids in encoder.encode(block)]
                 yield batch["id"][done : done + len(block)], encoded
                 done += len(block)
+                # Workers outlive their tasks, and Arrow would hold on to its scratch memory.
+                pa.default_memory_pool().release_unused()
 
 
 class _TextEncoder:
