@@ -1,5 +1,6 @@
 """A page as a tree of block elements and a list of text blocks, however broken its markup."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -35,6 +36,9 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
+# Python refuses to convert thousands of digits, and eight already lie beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False)
 class Element:
@@ -99,7 +103,7 @@ def parse_page(html: str, is_unwanted: Callable[[Element], bool]) -> Page:
     Inline elements dissolve into their blocks, so the unwanted ones are left out here.
     """
     builder = _TreeBuilder(is_unwanted)
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.page
 

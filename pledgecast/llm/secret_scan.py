@@ -23,7 +23,7 @@ from pledgecast.workspace import materialize
 # Assignments to a telling name, cloud access key ids, and long hexadecimal numbers.
 KNOWN_FORMATS = {
     "assign": re.compile(
-        r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{6,}""",
+        r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         re.IGNORECASE | re.ASCII,
     ),
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
@@ -32,6 +32,7 @@ KNOWN_FORMATS = {
 RANDOM = "random"
 KINDS = (*KNOWN_FORMATS, RANDOM)
 
+_MIN_ASSIGNED_CHARS = 6
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _TOKEN_PART = re.compile(r"[A-Za-z0-9]{16,}")
 _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
@@ -67,6 +68,19 @@ def find_secrets(
     )
 
 
+def known_spans(text: str) -> list[Span]:
+    """The matches of the ``KNOWN_FORMATS``, which are leftmost and do not overlap within a kind.
+
+    An assignment of fewer than six characters is dropped, and its value is not tried as a name.
+    """
+    return [
+        Span(kind, *match.span())
+        for kind, pattern in KNOWN_FORMATS.items()
+        for match in pattern.finditer(text)
+        if all(len(value) >= _MIN_ASSIGNED_CHARS for value in match.groups())
+    ]
+
+
 def lowest_accepted_bin(histogram: Mapping[int, int], false_discovery_rate: float) -> int:
     """The lowest p-value, in hundredths, from which on enough of a stratum's tokens are random.
 
@@ -100,12 +114,7 @@ def _bin(p_value: Column) -> Column:
 
 
 def _scan(text: str) -> tuple[list[Span], list[tuple]]:
-    known = [
-        Span(kind, *match.span())
-        for kind, pattern in KNOWN_FORMATS.items()
-        for match in pattern.finditer(text)
-    ]
-    return known, list(_test_tokens(text))
+    return known_spans(text), list(_test_tokens(text))
 
 
 def _test_tokens(text: str) -> Iterator[tuple]:
