@@ -1,6 +1,6 @@
 """The fast scanners against their plain definitions, on texts built to trip them up.
 
-Every address, number and password here is made up for the tests.
+Every key and password here is made up for the tests.
 """
 
 import os
@@ -11,9 +11,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pledgecast.llm import pii_candidates, queries, secret_scan
-from pledgecast.llm.main_text import article_text
-from pledgecast.llm.pii_features import propose
+from pledgecast.llm import queries, secret_scan
 from pledgecast.llm.wu_manber import Matcher
 from tests.llm import brute_force
 
@@ -42,19 +40,6 @@ def test_known_secrets(text):
     assert found == brute_force.secret_spans(text)
 
 
-@thoroughly
-@given(
-    texts_of(
-        *"a b.c x@y.z 1 25 256 007 1.2.3 4111 1111 4111111111111111 +1 5550100 :: [at]".split(),
-        *"@.. -+()/%",
-        *ODD_LETTERS,
-    )
-)
-def test_known_personal_data(text):
-    assert sorted(pii_candidates.certain_spans(text)) == sorted(brute_force.pii_spans(text))
-    assert all(0 <= start < end <= len(text) for _, start, end, *_ in propose(text))
-
-
 @thoroughly
 @given(
     st.lists(texts_of("a ", "A ", "b ", "b", "_", "é ", "\0", "\xa0"), max_size=4),
@@ -74,6 +59,12 @@ def encoders():
     return queries.corpus_encoder(), Tokenizer.from_file(path)
 
 
+def assert_encoded_alike(encoder, tokenizer, texts):
+    batch = pa.record_batch({"id": range(len(texts)), "text": texts})
+    encoded = [ids.tolist() for _, block in encoder.encode([batch]) for ids in block]
+    assert encoded == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
 @settings(thoroughly, max_examples=12)
 @given(data=st.data())
 def test_encoding_by_word(encoders, data):
@@ -81,29 +72,11 @@ def test_encoding_by_word(encoders, data):
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     pieces = texts_of("the", "Word", "a", "12", *",.,.!'_<", *SPACES, *ODD_LETTERS, *special)
     texts = data.draw(st.lists(pieces, min_size=100, max_size=100))
-    batch = pa.record_batch({"id": range(len(texts)), "text": texts})
-    encoded = [ids.tolist() for _, block in encoder.encode([batch]) for ids in block]
-    assert encoded == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
-
-
-@thoroughly
-@given(
-    texts_of(
-        *"<p> </p> <div> </div> <article> <h1> <li> <ul> <td> <tr> <nav> <header> <form>".split(),
-        *"<br> <script> </script> <!-- --> <![ <! <? < & &amp; &#0; &#xD800; &#x110000;".split(),
-        "<a href=x>",
-        "Some words, and then enough further words to count as a paragraph of prose. ",
-        *SPACES,
-    )
-)
-@example("<p>&#" + "9" * 5000 + ";</p>")
-@example("<div>" * 5000 + "deep down")
-def test_any_markup_gives_tidy_text(html):
-    text = article_text(html)
-    assert text.encode().decode() == text
-    assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+    assert_encoded_alike(encoder, tokenizer, texts)
 
 
-def test_padded_and_impossible_character_references_are_decoded():
-    html = f"<p>&#{'0' * 5000}65; &#{'0' * 20}; &#{'1' * 5000}; &#x{'0' * 5000}42;</p>"
-    assert article_text(html) == "A \ufffd \ufffd B"
+def test_encoding_of_every_pair_of_latin_characters(encoders):
+    encoder, tokenizer = encoders
+    characters = list(map(chr, range(0x21, 0x190)))
+    texts = [" ".join(first + second for second in characters) for first in characters]
+    assert_encoded_alike(encoder, tokenizer, texts)

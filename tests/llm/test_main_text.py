@@ -72,6 +72,11 @@ def test_references_white_space_and_inline_markup():
     assert article_text(page) == "a&lt; bc 🚀 d 1 < 2\ne"
 
 
+def test_padded_and_impossible_character_references_are_decoded():
+    page = f"<p>&#{'0' * 5000}65; &#{'0' * 20}; &#{'1' * 5000}; &#x{'0' * 5000}42;</p>"
+    assert article_text(page) == "A \ufffd \ufffd B"
+
+
 def test_a_page_of_furniture_has_no_text():
     assert article_text(f'{LINKS}<div class="ad">{ASIDE}</div><article></article><footer>x') == ""
 
