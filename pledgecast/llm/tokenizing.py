@@ -15,6 +15,7 @@ from pledgecast.llm.texts import blocks
 
 _WORDS_PER_CALL = 500
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 20, 16 << 20
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _PROBE = "One  line,\n and it's\tanother. "
 
 
@@ -75,6 +76,8 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
         self._tokenizer, self._id_type = tokenizer, id_type
+        self._spelling = _plain_spelling(tokenizer)
+        self._plain_letters = "".join(map(chr, self._spelling))
         self._words = pa.array([], pa.string())
         self._tokens = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
 
@@ -90,16 +93,27 @@ class _WordEncoder:
         places = pc.index_in(self._words, value_set=words)
         known = places.drop_null().to_numpy()
         unknown = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
-        new_words = words.take(unknown)
+        remainders = pc.utf8_ltrim(words.take(unknown), self._plain_letters)
+        is_plain = pc.binary_length(remainders).to_numpy() == 0
+        plain, mixed = unknown[is_plain], unknown[~is_plain]
         new_tokens = [
-            self._encode_words(new_words[start : start + _WORDS_PER_CALL])
-            for start in range(0, len(new_words), _WORDS_PER_CALL)
+            *map(self._encode_plain_words, _portions(words.take(plain))),
+            *map(self._encode_words, _portions(words.take(mixed))),
         ]
         found = pa.concat_arrays([self._tokens.filter(places.is_valid()), *new_tokens])
         if len(self._words) < _REMEMBERED_WORDS and self._words.nbytes < _REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
+            self._words = pa.concat_arrays([self._words, words.take(plain), words.take(mixed)])
             self._tokens = pa.concat_arrays([self._tokens, *new_tokens])
-        return found.take(np.argsort(np.concatenate([known, unknown])))
+        return found.take(np.argsort(np.concatenate([known, plain, mixed])))
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of plain letters need no splitting, so they go straight to the model's merges."""
+        spelled = " ".join(words.to_pylist()).translate(self._spelling).split(" ")
+        ids, bounds = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, self._id_type))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in one call, and tell their tokens apart by where they start."""
@@ -110,6 +124,28 @@ class _WordEncoder:
         return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, self._id_type))
 
 
+def _portions(words: pa.Array) -> Iterator[pa.Array]:
+    return (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model sees each Latin letter that reads alike anywhere in a word and splits none."""
+
+    def pieces(word: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+        return {}
+    alone = {letter: "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+    return {
+        ord(letter): seen
+        for letter, seen in alone.items()
+        if pieces(f"{letter}a{letter * 2}") == [f"{seen}a{seen * 2}"]
+    }
+
+
 def _detach_marks(texts: pa.Array) -> pa.Array:
     """Put a space between a letter and a comma or full stop, which saves a quarter of the words."""
     _, offsets, data = texts.buffers()
