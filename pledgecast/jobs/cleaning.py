@@ -13,7 +13,7 @@ from pledgecast.jobs.reports import Report, store_report, table_rows
 from pledgecast.operators import cleaning, profiling, upserts
 from pledgecast.sources import exports as export_files
 from pledgecast.sources import files
-from pledgecast.sources.headers import Layouts, first_lines
+from pledgecast.sources.headers import Layouts
 from pledgecast.sources.outputs import replace_parquet, replacing, write_rows
 from pledgecast.workspace import scratch_table
 
@@ -30,7 +30,7 @@ def clean_exports(
     lines = files.spread(files.ordered_lines(files.located_lines(spark.read.text(exports))))
     with replacing(spark, output) as run:
         with _typed_lines(lines, chosen) as typed:
-            layouts = Layouts.of(first_lines(typed), "file")
+            layouts = Layouts.of_stored(typed)
             if layouts.are_usual:
                 return _store(typed.drop("position"), layouts, run, output, "file")
         with _typed_lines(lines, chosen, layouts) as typed:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pledgecast.functions import csv_lines
@@ -10,6 +10,8 @@ from pledgecast.operators.lookup import LookupTable
 from pledgecast.schemas import CAMPAIGN_FIELDS
 from pledgecast.workspace import materialize
 
+_USUAL_HEADER = ",".join(CAMPAIGN_FIELDS)
+
 
 @dataclass(frozen=True)
 class Layouts:
@@ -44,6 +46,21 @@ class Layouts:
             are_present=not any(row.is_missing for row in used),
         )
 
+    @classmethod
+    def of_stored(cls, lines: DataFrame) -> "Layouts":
+        """Read the ``first_lines`` of a stored table, unless all plainly are the usual header.
+
+        That test compares two positions per file, and so needs neither a sort nor a parser.
+        """
+        line, position = F.col("line"), F.col("position")
+        is_usual = line.isin(_USUAL_HEADER, _USUAL_HEADER.replace("description", "desc"))
+        opens_so = F.min(position).eqNullSafe(F.min(F.when(is_usual, position))).alias("is_usual")
+        headers = first_lines(lines)
+        if _leading_lines(lines).agg(opens_so).where("NOT is_usual").count():
+            return cls.of(headers, "file")
+        files = headers.withColumn("names", _usual())
+        return cls(files, "file", [], len(CAMPAIGN_FIELDS), are_usual=True, are_present=True)
+
     def attach(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``_header``, and the ``_places`` of the campaign and unknown fields."""
         wanted = F.lit([*CAMPAIGN_FIELDS, *self.unknown])
@@ -66,11 +83,14 @@ class Layouts:
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each ``file``'s ``header``: its first line that is not blank, if that names a known field."""
-    is_blank = csv_lines.is_blank(F.col("line")).eqNullSafe(True)
-    first = lines.where(F.col("position").isNotNull() & ~is_blank).groupBy("file")
     line = F.min_by("line", "position")
     names_a_field = F.arrays_overlap(csv_lines.header_names(line), _usual())
-    return first.agg(F.when(names_a_field, line).alias("header"))
+    return _leading_lines(lines).agg(F.when(names_a_field, line).alias("header"))
+
+
+def _leading_lines(lines: DataFrame) -> GroupedData:
+    is_blank = csv_lines.is_blank(F.col("line")).eqNullSafe(True)
+    return lines.where(F.col("position").isNotNull() & ~is_blank).groupBy("file")
 
 
 def _usual() -> Column:
