@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.functions.text import drop_positions
-from pledgecast.llm.frames import free_name, look_up
+from pledgecast.llm.frames import free_name, look_up, with_frequent_keys
 from pledgecast.operators.lookup import LookupTable
 from pledgecast.workspace import materialize
 
@@ -59,8 +59,8 @@ def remove_boilerplate(
         .agg(F.collect_set("position").alias("positions"), F.count("*").alias("n_rows"))
     )
     work = free_name(documents, removed)
-    unwanted = LookupTable.build(cuts, "document", "n_rows")
-    marked = look_up(documents, document, unwanted, ["positions"], work)
+    table = with_frequent_keys(LookupTable.build(cuts, "document", "n_rows"), documents, document)
+    marked = look_up(documents, document, table, ["positions"], work)
     cut = F.col(work)
     return (
         marked.withColumn(work, _cut_lines(text, cut["positions"], spare_copies))

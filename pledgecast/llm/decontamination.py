@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.llm.frames import free_name, look_up
+from pledgecast.llm.frames import free_name, look_up, with_frequent_keys
 from pledgecast.llm.texts import map_blocks, utf8
 from pledgecast.llm.wu_manber import Matcher
 from pledgecast.operators.lookup import LookupTable, broadcast_budget, row_bytes
@@ -93,6 +93,7 @@ def _with_matches(
     merged = hits.groupBy("digest").agg(
         F.max("count").alias("count"), *(F.flatten(F.collect_list(n)).alias(n) for n in lists)
     )
+    table = with_frequent_keys(LookupTable.build(merged, "digest", "count"), documents, digest)
     more = free_name(matched)
     own, others = F.col(output), F.col(more)
     unions = (
@@ -100,7 +101,7 @@ def _with_matches(
         for name in lists
     )
     return (
-        look_up(matched, digest, LookupTable.build(merged, "digest", "count"), lists, more)
+        look_up(matched, digest, table, lists, more)
         .withColumn(output, F.struct(own["n_words"].alias("n_words"), *unions))
         .drop(more)
     )

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.operators.lookup import LookupTable
+from pledgecast.operators.lookup import LookupTable, broadcast_budget
+from pledgecast.workspace import materialize
+
+_FREQUENT_ROWS = 1000
 
 
 def hash_sample(rows: DataFrame, key: str, limit: int, n_rows: int | None = None) -> DataFrame:
@@ -30,9 +33,22 @@ def look_up(
 ) -> DataFrame:
     """Add the table's ``columns`` for each row's ``key`` as the struct ``output``.
 
-    Its fields are null for keys that the table lacks, none of which may be frequent. The names of
-    the rows' own columns do not matter.
+    Its fields are null for keys that the table lacks, none of which may be frequent; see
+    ``with_frequent_keys``. The names of the rows' own columns do not matter.
     """
     keyed = rows.select(F.struct("*").alias("_row"), key.alias(table.key))
     found = table.attach(keyed, columns, keep_unknown=True, unknown_are_rare=True)
     return found.select("_row.*", F.struct(*columns).alias(output))
+
+
+def with_frequent_keys(table: LookupTable, rows: DataFrame, key: Column) -> LookupTable:
+    """Add the rows' frequent keys that ``table`` lacks, with nulls, so that a join spreads them.
+
+    That costs a count of the keys, which a table small enough to be broadcast does without.
+    """
+    if table.n_bytes <= broadcast_budget(rows.sparkSession):
+        return table
+    counts = rows.groupBy(key.alias(table.key)).agg(F.count("*").alias(table.uses))
+    lacking = counts.where(F.col(table.uses) > _FREQUENT_ROWS).join(table.table, table.key, "anti")
+    completed = table.table.unionByName(materialize(lacking), allowMissingColumns=True)
+    return LookupTable.measure(completed, table.key, table.uses)
