@@ -1,11 +1,15 @@
 """Spans of text: a ``kind``, a ``start`` and an exclusive ``end``, counted in code points."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgecast.llm.frames import free_name, look_up, with_frequent_keys
+from pledgecast.llm.texts import utf8
+from pledgecast.operators.lookup import LookupTable
+
 SPAN_FIELDS = "kind: string, start: int, end: int"
 SPANS = f"array<struct<{SPAN_FIELDS}>>"
 
@@ -40,14 +44,41 @@ def listed(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans become one mark."""
-    return F.udf(_redact, "string", useArrow=True)(text, spans)
-
-
-def _redact(text: str | None, spans: Iterable | None) -> str | None:
-    if text is None or spans is None:
-        return text
-    parts, done = [], 0
+    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans become one mark.
+
+    Texts without spans stay as they are. In the others, broken UTF-8 becomes U+FFFD.
+    """
+    affected = F.when(F.size(spans) > 0, text.cast("binary"))
+    return F.coalesce(F.udf(_redact, "string", useArrow=True)(affected, spans), text)
+
+
+def redact_documents(
+    documents: DataFrame, find: Callable[[DataFrame], DataFrame], text: str = "text"
+) -> DataFrame:
+    """Redact what ``find`` reports, such as ``find_secrets``, or ``find_pii`` with its model.
+
+    ``find`` turns rows of ``doc_id`` and ``text`` into ``doc_id`` and ``spans``. Those are matched
+    to texts by content, so documents need no key. Every row gives one row, also a repeated one.
+    Null texts stay null, and other columns pass through.
+    """
+    digest, fields = F.unhex(F.sha2(utf8(F.col(text)), 256)), list(Span._fields)
+    found = (
+        find(documents.select(digest.alias("doc_id"), F.col(text).alias("text")))
+        .where(F.size("spans") > 0)
+        .groupBy("doc_id", *(F.col("spans")[name].alias(name) for name in fields))
+        .count()
+    )
+    table = with_frequent_keys(LookupTable.build(found, "doc_id", "count"), documents, digest)
+    work = free_name(documents)
+    spans = F.arrays_zip(*(F.col(work)[name].alias(name) for name in fields))
+    marked = look_up(documents, digest, table, fields, work)
+    return marked.withColumn(text, redact(F.col(text), spans)).drop(work)
+
+
+def _redact(data: bytes | None, spans: Iterable | None) -> str | None:
+    if data is None:
+        return None
+    text, parts, done = data.decode(errors="replace"), [], 0
     for start, end, kind in sorted((span["start"], span["end"], span["kind"]) for span in spans):
         if start >= done:
             parts += [text[done:start], f"[{kind.upper()}]"]

@@ -12,6 +12,7 @@ from pledgecast.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.odd_corpus import prose
 from tests.llm.span_reports import assert_reports_spans
+from tests.support.compare import assert_same_rows
 
 FRAGMENTS = [*"a_@.+-() é", "@b.c", "0", "25", "256", "1.1.", "4111", "1111 1111", "+1202"]
 
@@ -74,6 +75,8 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     found = pii.find_pii(documents, model)
     redacted = found.select("doc_id", spans.redact(F.col("doc_id"), F.col("spans"))).collect()
     assert len(redacted) == 2 * len(expected) and dict(redacted) == expected
+    in_place = spans.redact_documents(documents, lambda rows: pii.find_pii(rows, model))
+    assert_same_rows(in_place.collect(), redacted)
 
 
 def test_a_text_of_very_many_candidates_is_judged_to_its_end(spark, model):
