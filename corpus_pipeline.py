@@ -7,7 +7,8 @@ and read again, so a lost executor costs a part of one stage at most.
 """
 
 import argparse
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,16 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+@contextmanager
+def _batch_size_restored(spark: SparkSession) -> Iterator[None]:
+    was_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("line_dedup", strip_boilerplate),
@@ -91,7 +102,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     *filters, (name, finish) = STAGES
     docs, output = read_corpus_texts(spark, sf_dir), new_folder(spark, name)
-    with ExitStack() as stored:
+    with _batch_size_restored(spark), ExitStack() as stored:
         for _, stage in filters:
             # A stage's input is released as soon as its result is written.
             with stored.pop_all():

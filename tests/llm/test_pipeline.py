@@ -30,7 +30,9 @@ def run_and_keep(spark, tmp_path, monkeypatch):
 
         stages = [recording(*stage) for stage in corpus_pipeline.STAGES]
         monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        settings = spark.conf.getAll
         packed = corpus_pipeline.run(spark, folder)
+        assert spark.conf.getAll == settings
         assert not list(Path(shared_folder(spark)).glob("scratch-*"))
         return [*tables[1:], packed]
 
