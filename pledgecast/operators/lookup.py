@@ -63,6 +63,20 @@ class LookupTable:
         sizes = table.agg(F.count("*"), F.sum(row_bytes(table)), F.sum(uses)).first()
         return cls(table, key, uses, *(size or 0 for size in sizes))
 
+    def broadcast_cutoff(self) -> int:
+        """A low number of uses above which all keys fit in one broadcast; 0 if the table does."""
+        room = broadcast_budget(self.table.sparkSession)
+        if self.n_bytes > room:
+            # One row per power of two, whatever the size of the table.
+            levels = self.table.groupBy(F.ceil(F.log2(self.uses))).agg(
+                F.max(self.uses).alias("uses"), F.sum(row_bytes(self.table)).alias("n_bytes")
+            )
+            for uses, n_bytes in sorted(levels.select("uses", "n_bytes").collect(), reverse=True):
+                if n_bytes > room:
+                    return uses
+                room -= n_bytes
+        return 0
+
     def attach(
         self,
         rows: DataFrame,

@@ -1,8 +1,11 @@
 """Top-k, ranks and running totals that never send a whole table or group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,32 @@ def top_k_per_group(rows: DataFrame, group: str, k: int, order: Order, rank: str
     return keep_first(rows, group)
 
 
+def drop_outranked(
+    rows: DataFrame, group: str, k: int, least: str, most: str, tiebreak: str
+) -> DataFrame:
+    """Drop rows that ``k`` others of their numbered ``group`` are sure to beat. Needs no shuffle.
+
+    Rows rank by a falling score, known only to lie between ``least`` and ``most``, and then by
+    ``tiebreak``; none of these may be null. Each batch is judged alone, so memory is bounded and
+    the first ``k`` rows of a group always stay. Few others do if a group's rows come together.
+    """
+    order = [(group, "ascending"), (least, "descending"), (tiebreak, "ascending")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = batch.sort_by(order)
+            _, starts, sizes = np.unique(ranked[group], return_index=True, return_counts=True)
+            kth = ranked.take(np.repeat(starts + np.clip(k, 1, sizes) - 1, sizes))
+            may_win = pc.if_else(
+                pc.equal(ranked[most], kth[least]),
+                pc.less_equal(ranked[tiebreak], kth[tiebreak]),
+                pc.greater(ranked[most], kth[least]),
+            )
+            yield ranked.filter(may_win)
+
+    return rows.mapInArrow(cut, rows.schema)
+
+
 def rank_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     """Sort the whole table and number it from 1 without gaps. The result stays in that order.
 

@@ -10,7 +10,7 @@ from pledgecast.concurrency import run_concurrently
 from pledgecast.functions.metrics import inverse_document_frequency
 from pledgecast.functions.text import mentions_any, run_ends, tokenize
 from pledgecast.operators.lookup import LookupTable, broadcast_budget, fits_broadcast
-from pledgecast.operators.ranking import rank_all, top_k_per_group
+from pledgecast.operators.ranking import drop_outranked, rank_all, top_k_per_group
 from pledgecast.workspace import materialize
 
 # The size of a vocabulary unless told otherwise, as in Spark's CountVectorizer.
@@ -106,9 +106,10 @@ def number_terms(statistics: DataFrame) -> DataFrame:
     return ranked.withColumn("term_index", F.col("term_index") - 1)
 
 
-def idf(fitted_documents: DataFrame) -> Column:
+def idf(fitted_documents: DataFrame, df: Column | None = None) -> Column:
     """The IDF for a ``df`` column that was counted on ``fitted_documents``."""
-    return inverse_document_frequency(F.col("df"), fitted_documents.agg(F.count("*")).scalar())
+    df = F.col("df") if df is None else df
+    return inverse_document_frequency(df, fitted_documents.agg(F.count("*")).scalar())
 
 
 def count_vectorize(documents: DataFrame, key: str, vocabulary: LookupTable) -> DataFrame:
@@ -122,13 +123,15 @@ def tfidf(
     vocabulary: LookupTable,
     excluded: DataFrame | None = None,
     has_all_terms: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Each document's ``weight`` of the terms it holds, for a vocabulary fitted on them all.
 
     If the vocabulary is too large to broadcast, a short list of the terms ``excluded`` from it is
-    applied first: stop words are a good part of what would be shuffled.
+    applied first: stop words are a good part of what would be shuffled. A caller who needs only
+    some of the documents' ``term_counts`` weighted passes those as ``counts``.
     """
-    counts = term_counts(documents, key)
+    counts = term_counts(documents, key) if counts is None else counts
     if excluded is not None and vocabulary.n_bytes > broadcast_budget(documents.sparkSession):
         counts = without_terms(counts, F.broadcast(excluded) if fits_broadcast(excluded) else None)
     counted = vocabulary.attach(counts, ["df"], unknown_are_rare=has_all_terms)
@@ -137,7 +140,9 @@ def tfidf(
 
 def top_terms(documents: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` terms with the highest TF-IDF weight in each document, out of all terms."""
-    weights = tfidf(documents, key, fit_vocabulary(documents, max_terms=None), has_all_terms=True)
+    terms = fit_vocabulary(documents, max_terms=None)
+    contenders = _contending_counts(documents, key, terms, k)
+    weights = tfidf(documents, key, terms, has_all_terms=True, counts=contenders)
     return top_k_per_group(weights, key, k, [F.desc("weight"), "term"], "term_rank")
 
 
@@ -166,6 +171,33 @@ def vocabulary_coverage(
     return marked.agg(F.array(*map(totals, bits)).alias("totals")).select(F.inline("totals"))
 
 
+def _contending_counts(documents: DataFrame, key: str, terms: LookupTable, k: int) -> DataFrame:
+    """The term counts that may be among a document's ``k`` heaviest, given all its ``terms``.
+
+    The commonest terms are broadcast, so their weights are known. Any other has a ``df`` between 1
+    and the cutoff, which bounds its weight. So terms are ruled out where their document is read,
+    and only its best ``k`` and the rare ones that might beat them are left to be shuffled and
+    sorted. Counts that take no more room in all than one broadcast are not worth the extra step.
+    """
+    if terms.n_uses * terms.n_bytes <= terms.n_rows * broadcast_budget(documents.sparkSession):
+        return term_counts(documents, key)
+
+    def weight_if_rare_in(n_documents: int) -> Column:
+        return F.col("count") * idf(documents, F.coalesce("df", F.lit(n_documents)))
+
+    cutoff = terms.broadcast_cutoff()
+    common = terms.table.where(F.col("df") > cutoff) if cutoff else terms.table
+    numbered = documents.withColumn("_document", F.monotonically_increasing_id())
+    bounded = (
+        term_counts(numbered, key, "_document")
+        .join(F.broadcast(common.select("term", "df")), "term", "left")
+        .withColumns({"_least": weight_if_rare_in(cutoff), "_most": weight_if_rare_in(1)})
+        .drop("df")
+    )
+    contending = drop_outranked(bounded, "_document", k, "_least", "_most", "term")
+    return contending.select(key, "term", "count")
+
+
 def _mark_vocabularies(documents: DataFrame, bits: dict[int, int], max_terms: int) -> LookupTable:
     """The terms of any of the vocabularies, each with the ``bits`` of those that hold it."""
     statistics = materialize(term_statistics(documents, min_df=min(bits)))

@@ -31,6 +31,17 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def shuffled_rows(frame):
+    """The rows that a frame's shuffles moved. It must have been collected, without adaptation."""
+
+    def moved(node):
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(moved(children.apply(number)) for number in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    return moved(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name, None) for name in changes}
